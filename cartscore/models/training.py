@@ -7,7 +7,7 @@ pass without a shuffle of rows, and a lost task is simply run again, with the sa
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
+from cartscore.models.checkpoint import Checkpoint
 from cartscore.models.feature_space import FeatureSpace
 from cartscore.models.network import Layer, Network
 from cartscore.models.replica import REPLICA_SCHEMA, Replica, average_replicas, unpack_state
@@ -100,9 +101,16 @@ class Trainer:
         state = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)])
         return TrainingState([], 0.0, state.astype(np.float32).tobytes())
 
-    def network(self, state: TrainingState) -> Network:
-        """The network that a state holds."""
-        return self._untrained.over(unpack_state(state.state)[0])
+    def checkpoint(self, state: TrainingState) -> Checkpoint:
+        """The network that a state holds, ready to score with or to save."""
+        network = self._untrained.over(unpack_state(state.state)[0])
+        return Checkpoint(state.epochs_done - 1, self._space, network)
+
+    def epochs(self, shards: DataFrame, state: TrainingState, until: int) -> Iterator[TrainingState]:
+        """The state after each further epoch, until that many are done."""
+        while state.epochs_done < until:
+            state = self.run_epoch(shards, state)
+            yield state
 
     def shard(self, train: DataFrame) -> DataFrame:
         """Divide the training rows into shards whose content and order depend on the ids alone."""
@@ -165,5 +173,6 @@ def _untrained_network(space: FeatureSpace, settings: TrainingSettings) -> Netwo
         )
         for inputs, units in pairwise(sizes)
     ]
-    embedding = random.normal(size=(len(space.region_names), settings.embedding_dim))
+    # Region vectors start close together, so that their later distances are learned, not drawn.
+    embedding = random.normal(0, 0.001, (len(space.region_names), settings.embedding_dim))
     return Network(embedding, layers, uniform(sizes[-1], sizes[-1]), uniform(sizes[-1]))

@@ -1,6 +1,9 @@
 """Comparisons between regions, between checkpoints, and between training and scoring."""
 
-from pyspark.sql import DataFrame
+from typing import Any
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
@@ -12,6 +15,7 @@ from cartscore.operators.features import high_value, median_ticket
 from cartscore.operators.ordering import group_medians
 from cartscore.operators.scoring import scorable_features
 from cartscore.schemas import LABEL
+from cartscore.session import small_frame
 
 
 def region_behaviour(profiles: DataFrame) -> DataFrame:
@@ -39,6 +43,25 @@ def region_behaviour(profiles: DataFrame) -> DataFrame:
     )
 
 
+def region_neighbours(spark: SparkSession, checkpoint: Checkpoint) -> DataFrame:
+    """Each region's learned `embedding`, the `nearest_region` and the `distance` to it.
+
+    Regions that lie close together shift the network's predictions in the same way.
+    """
+    names, vectors = checkpoint.space.region_names, checkpoint.network.region_embedding
+
+    def line(code: int) -> dict[str, Any]:
+        own = {"region": names[code], "embedding": vectors[code].tolist()}
+        if len(names) == 1:
+            return own
+        distances = np.linalg.norm(vectors - vectors[code], axis=1)
+        distances[code] = np.inf
+        return own | {"nearest_region": names[distances.argmin()], "distance": distances.min()}
+
+    schema = "region string, embedding array<double>, nearest_region string, distance double"
+    return small_frame(spark, map(line, range(len(names))), schema)
+
+
 def segment_migration(profiles: DataFrame, old: Checkpoint, new: Checkpoint) -> DataFrame:
     """How people move between segments when one checkpoint replaces another, from one scan."""
     both = scorable_features(profiles).withColumns(

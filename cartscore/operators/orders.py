@@ -13,6 +13,7 @@ from cartscore.operators.skew import as_lookup, count_copies, repeat_copies
 from cartscore.schemas import PERSON
 
 _ORDER_FACTS = ("order_id", "order_purchase_timestamp", "dias_entrega", "dias_retraso")
+_PREFIX = "customer_zip_code_prefix"
 
 
 def _item_amounts() -> list[Column]:
@@ -74,13 +75,11 @@ def summarise_reviews(reviews: DataFrame) -> DataFrame:
 
 def locate_buyers(customers: DataFrame, points: DataFrame) -> DataFrame:
     """Each buyer record's person, with the position and region of their postal prefix."""
-    prefix = "customer_zip_code_prefix"
     places = cleaning.locate_zip_prefixes(points).withColumnRenamed(
-        "geolocation_zip_code_prefix", prefix
-    )
-    return customers.join(as_lookup(places), prefix, "left").select(
-        "customer_id", PERSON, *places.columns
+        "geolocation_zip_code_prefix", _PREFIX
     )
+    located = customers.join(as_lookup(places), _PREFIX, "left")
+    return located.selectExpr("customer_id", PERSON, *places.columns)
 
 
 class OrderLookups(NamedTuple):
@@ -125,5 +124,7 @@ def join_orders(orders: DataFrame, buyers: DataFrame, *summaries: DataFrame) ->
 
 def enrich_orders(orders: DataFrame, lookups: OrderLookups) -> DataFrame:
     """The wide order table: one row for each raw order row, repeats included."""
-    looked_up = [name for lookup in lookups for name in lookup.columns[1:]]
-    return repeat_copies(join_orders(orders, *lookups), "order_id").select(*_ORDER_FACTS, *looked_up)
+    summarised = [name for summary in lookups[1:] for name in summary.columns[1:]]
+    return repeat_copies(join_orders(orders, *lookups), "order_id").selectExpr(
+        *_ORDER_FACTS, PERSON, _PREFIX, *summarised, "lat_promedio", "lng_promedio", "region"
+    )

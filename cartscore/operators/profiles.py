@@ -7,6 +7,7 @@ streams all share this path, and a person with very many orders is folded on the
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,32 +20,46 @@ from cartscore.operators.orders import (
     join_orders,
     summarise_amounts,
     summarise_payments,
+    summarise_reviews,
 )
+from cartscore.operators.skew import COPIES
 from cartscore.schemas import LABEL, MEASURES, PERSON, PROFILE
 
 # The day to which tenure and recency are measured unless another is given.
 DEFAULT_CUTOFF = date(2018, 10, 1)
 
-# Each total: the aggregate that folds it, and what a row of `join_orders` contributes.
+
+class Total(NamedTuple):
+    """A total's type, the aggregate that folds it, and what a row of `join_orders` contributes."""
+
+    kind: str
+    fold: str
+    contribution: str
+
+
 TOTALS = {
-    "orders": ("sum", "copies"),
-    "ticket_sum": ("sum", "copies * ticket_cents"),
-    "ticket_count": ("sum", "if(ticket_cents IS NULL, 0, copies)"),
-    "ticket_max": ("max", "ticket_cents"),
-    "freight_sum": ("sum", "copies * freight_cents"),
-    "installments_max": ("max", "cuotas_maximas"),
-    "card_used": ("max", "uso_credito"),
-    "review_sum": ("sum", "copies * score_promedio"),
-    "review_count": ("sum", "if(score_promedio IS NULL, 0, copies)"),
-    "negative_reviews": ("sum", "copies * review_negativa"),
-    "delivery_sum": ("sum", "copies * dias_entrega"),
-    "delivery_count": ("sum", "if(dias_entrega IS NULL, 0, copies)"),
-    "delay_sum": ("sum", "copies * dias_retraso"),
-    "delay_count": ("sum", "if(dias_retraso IS NULL, 0, copies)"),
-    "categories": ("sum", "copies * categorias_distintas"),
-    "first_located": ("min", "if(region IS NULL, NULL, struct(order_id, region))"),
-    "first_purchase": ("min", "order_purchase_timestamp"),
-    "last_purchase": ("max", "order_purchase_timestamp"),
+    "orders": Total("bigint", "sum", "copies"),
+    "ticket_sum": Total("bigint", "sum", "copies * ticket_cents"),
+    "ticket_count": Total("bigint", "sum", "if(ticket_cents IS NULL, 0, copies)"),
+    "ticket_max": Total("bigint", "max", "ticket_cents"),
+    "freight_sum": Total("bigint", "sum", "copies * freight_cents"),
+    "installments_max": Total("int", "max", "cuotas_maximas"),
+    "card_used": Total("int", "max", "uso_credito"),
+    "review_sum": Total("double", "sum", "copies * score_promedio"),
+    "review_count": Total("bigint", "sum", "if(score_promedio IS NULL, 0, copies)"),
+    "negative_reviews": Total("bigint", "sum", "copies * review_negativa"),
+    "delivery_sum": Total("bigint", "sum", "copies * dias_entrega"),
+    "delivery_count": Total("bigint", "sum", "if(dias_entrega IS NULL, 0, copies)"),
+    "delay_sum": Total("bigint", "sum", "copies * dias_retraso"),
+    "delay_count": Total("bigint", "sum", "if(dias_retraso IS NULL, 0, copies)"),
+    "categories": Total("bigint", "sum", "copies * categorias_distintas"),
+    "first_located": Total(
+        "struct<order_id: string, region: string>",
+        "min",
+        "if(region IS NULL, NULL, struct(order_id, region))",
+    ),
+    "first_purchase": Total("timestamp_ntz", "min", "order_purchase_timestamp"),
+    "last_purchase": Total("timestamp_ntz", "max", "order_purchase_timestamp"),
 }
 REVIEW_TOTALS = ("review_sum", "review_count", "negative_reviews")
 
@@ -73,17 +88,39 @@ def person_totals(
 ) -> DataFrame:
     """Fold rows of `join_orders` into the named totals. Orders without a person drop out."""
     in_cents = {name: cents(amount) for name, amount in _CENTS.items() if amount in orders.columns}
+    folds = {name: f"{TOTALS[name].fold}({TOTALS[name].contribution})" for name in totals}
     return (
         orders.where(f"{PERSON} IS NOT NULL")
         .select("*", *named(**in_cents))
         .groupBy(PERSON, *by)
-        .agg(*named(**{name: "{}({})".format(*TOTALS[name]) for name in totals}))
+        .agg(*named(**folds))
     )
 
 
 def merged_totals() -> list[Column]:
     """The aggregates that fold several rows of totals into one."""
-    return named(**{name: f"{fold}({name})" for name, (fold, _) in TOTALS.items()})
+    return named(**{name: f"{total.fold}({name})" for name, total in TOTALS.items()})
+
+
+def new_order_totals(orders: DataFrame, lookups: OrderLookups) -> DataFrame:
+    """What a batch of raw orders adds to the totals of the people who placed them."""
+    return person_totals(join_orders(orders, *lookups.needed_by(orders)))
+
+
+def late_review_totals(known: Mapping[str, DataFrame], reviews: DataFrame) -> DataFrame:
+    """What late reviews change in the totals of the orders that the `known` raw tables hold.
+
+    An order's mean score is no sum, so its earlier summary is taken back and its new one added.
+    """
+    reviewed = reviews.select("order_id").distinct()
+    orders, earlier = (
+        known[table].join(reviewed, "order_id", "left_semi")
+        for table in ("shop_orders", "order_reviews")
+    )
+    before = summarise_reviews(earlier).withColumn("sign", F.lit(-1))
+    after = summarise_reviews(earlier.unionByName(reviews)).withColumn("sign", F.lit(1))
+    changes = join_orders(orders, known["shop_customers"], before.unionByName(after))
+    return person_totals(changes.withColumn(COPIES, F.expr(f"sign * {COPIES}")), REVIEW_TOTALS)
 
 
 def _prone_to_credit() -> Column:

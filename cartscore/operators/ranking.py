@@ -17,6 +17,9 @@ from cartscore.schemas import LABEL
 # Bins per unit of asinh(logit): 0.00025 wide near 0, and wider in proportion further out.
 _BINS_PER_UNIT = 4096
 
+# One task ranks this many rows in less time than it takes to schedule a distributed sort.
+_FEW_ROWS = 50_000
+
 # Twice the pairs that the positives at a cut win, so that a tie counts one.
 _PAIRS_WON = "CAST(pos AS DECIMAL(18)) * (2 * (all_neg - running_neg) + neg)"
 _PRECISION = "running_pos / (running_pos + running_neg)"
@@ -57,13 +60,20 @@ def _areas() -> list[Column]:
     )
 
 
-def ranking_quality(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+def ranking_quality(
+    rows: DataFrame, score: str, by: Sequence[str] = (), row_count: int | None = None
+) -> DataFrame:
     """Each group's `profiles` and `positives`, and its exact `auroc` and `auprc`.
 
     Ties count half in `auroc`, which is null unless both labels occur. `auprc` is the average
     precision, a step sum in which tied rows enter together; it is null without positives.
+    A caller that knows the `row_count` spares a small table the distributed sort.
     """
-    return exact_cuts(rows, score, by).groupBy(*by).agg(*_areas())
+    if row_count is not None and row_count <= _FEW_ROWS:
+        cuts = coarse_cuts(rows.coalesce(1).groupBy(*by, score).agg(*label_counts()), score, by)
+    else:
+        cuts = exact_cuts(rows, score, by)
+    return cuts.groupBy(*by).agg(*_areas())
 
 
 def binned_ranking_quality(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,8 @@ from cartscore.functions.regions import UNKNOWN_REGION
 from cartscore.functions.segments import conversion_rate, is_candidate
 from cartscore.models.checkpoint import Checkpoint
 from cartscore.operators.scoring import with_scores
-from cartscore.schemas import MEASURES, PERSON, RESPONSE
+from cartscore.operators.skew import drop_copies
+from cartscore.schemas import MEASURES, PERSON, REQUEST, RESPONSE
 
 # The members of a request, in the order in which they are checked.
 MEMBERS = (PERSON, *MEASURES, "region")
@@ -30,44 +31,36 @@ def validate_deliveries(requests: DataFrame) -> DataFrame:
     """Parse and check each row's `body`.
 
     `status` is `malformed` unless the body is exactly one JSON object, `invalid` if a member breaks
-    its rule, with `bad_field` naming the first, and otherwise `ok`. Rows that are ok hold a complete
-    typed profile and the number of members `defaulted`; only the others keep their `body`.
+    its rule, with `bad_field` naming the first, and otherwise `ok`. Rows that are ok hold a
+    complete typed profile and the number of members `defaulted`; only the others keep their `body`.
     """
-    values = {name: _number(f"sent.{name}") for name in MEASURES}
-    values["total_ordenes"] = _whole_number("sent.total_ordenes")
-    values |= {name: _text(f"sent.{name}") for name in (PERSON, "region")}
-    defaults = {
-        name: f"if(array_contains(names, '{name}'), {values[name]}, {default!r})"
-        for name, default in REQUEST_DEFAULTS.items()
-    }
-    typed = _parse_bodies(requests).select(
-        "request_id",
-        "sent_at",
-        "body",
-        *named(
-            **(values | defaults),
-            well_formed="sent IS NOT NULL",
-            defaulted=F.size(F.array_except(F.lit(list(REQUEST_DEFAULTS)), "names")),
-        ),
+    values = {PERSON: _text(PERSON), **{name: _number(name) for name in MEASURES}}
+    values |= {"total_ordenes": _whole_number("total_ordenes"), "region": _text("region")}
+    for name, default in REQUEST_DEFAULTS.items():
+        values[name] = f"if(array_contains(absent, '{name}'), {default!r}, {values[name]})"
+    typed = _parse_bodies(requests).selectExpr(
+        *REQUEST.names,
+        *(f"{value} AS {name}" for name, value in values.items()),
+        "size(absent) AS defaulted",
+        "sent IS NULL AS malformed",
     )
     first_null = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in MEMBERS)
-    status = "CASE WHEN NOT well_formed THEN 'malformed' WHEN bad_field IS NULL THEN 'ok'"
-    checked = (
-        typed.withColumn("bad_field", F.expr(f"CASE WHEN NOT well_formed THEN NULL {first_null} END"))
-        .withColumn("status", F.expr(f"{status} ELSE 'invalid' END"))
-        .withColumn("body", F.expr(f"if({_IS_OK}, NULL, body)"))
-    )
-    # A filter can't pass a generator. Without one, each test of `status` would parse the body again.
-    outcome = F.struct("status", "bad_field", "body", *MEMBERS, "defaulted")
-    return checked.select("request_id", "sent_at", F.inline(F.array(outcome)))
+    checked = typed.selectExpr("*", f"CASE WHEN malformed THEN NULL {first_null} END AS bad_field")
+    outcome = [
+        "if(malformed, 'malformed', if(bad_field IS NULL, 'ok', 'invalid')) AS status",
+        "bad_field",
+        "if(malformed OR bad_field IS NOT NULL, body, NULL) AS body",
+        *MEMBERS,
+        "defaulted",
+    ]
+    # Filters can't pass a generator. Without one, each test of `status` would parse the body anew.
+    generator = f"inline(array(struct({', '.join(outcome)})))"
+    return checked.selectExpr("request_id", "sent_at", generator)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """`validate_deliveries` with each request once, however often and late it is delivered.
-
-    Repeats are dropped after parsing, when valid requests no longer carry their bodies.
-    """
-    return validate_deliveries(requests).dropDuplicates(["request_id"])
+    """`validate_deliveries` with each request once, however often and late it is delivered."""
+    return validate_deliveries(drop_copies(requests, "request_id"))
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -75,11 +68,14 @@ def accepted(validated: DataFrame) -> DataFrame:
     return validated.where(_IS_OK).drop("status", "bad_field", "body")
 
 
+def verdicts(validated: DataFrame) -> DataFrame:
+    """Every request's status and reason, without its profile."""
+    return validated.selectExpr("request_id", "sent_at", "status", "bad_field", "body")
+
+
 def rejected(validated: DataFrame) -> DataFrame:
-    """The other requests, with body and reason."""
-    return validated.where(f"NOT {_IS_OK}").select(
-        "request_id", "sent_at", "status", "bad_field", "body"
-    )
+    """The requests that aren't ok, with body and reason."""
+    return verdicts(validated).where(f"NOT {_IS_OK}")
 
 
 def answer(validated: DataFrame, checkpoint: Checkpoint) -> DataFrame:
@@ -108,37 +104,63 @@ def daily_campaign(validated: DataFrame, checkpoint: Checkpoint) -> DataFrame:
     return days.select(*days.columns[:-1], rate, "mean_score")
 
 
+def latest_requests(requests: DataFrame) -> DataFrame:
+    """Each person's most recent valid request. A person who sends many is folded map-side."""
+    return (
+        accepted(validate_deliveries(requests))
+        .groupBy(PERSON)
+        .agg(F.expr(f"max(struct(sent_at, request_id, {', '.join(MEMBERS[1:])})) AS latest"))
+        .select(PERSON, "latest.*")
+    )
+
+
 def _parse_bodies(requests: DataFrame) -> DataFrame:
-    """Add `sent`, the members as variants or null if the body is malformed, and their `names`.
+    """Add `sent` (the members, or null if malformed), the `absent` names and each measure's JSON.
 
     Spark's parser ignores whatever follows the first value. So the body is parsed as the first
     element of an array whose second is a seal that no body can contain: its own checksum.
     """
-    seal = F.expr("string(xxhash64(body))")
-    sealed = F.concat(F.lit("["), "body", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    seal = "string(xxhash64(body))"
+    sealed = F.expr(f"""concat('[', body, ',{{"seal":"', {seal}, '"}}]')""")
     schema = f"array<struct<{', '.join(f'{name}: variant' for name in MEMBERS)}, seal: string>>"
-    intact = F.expr("size(parsed) = 2") & (F.expr("get(parsed, 1).seal") == seal)
-    return requests.withColumn("parsed", F.from_json(sealed, schema, _STRICT_JSON)).withColumns(
-        {"sent": F.when(intact, F.get("parsed", 0)), "names": F.json_object_keys("body")}
+    optional = ", ".join(f"'{name}'" for name in REQUEST_DEFAULTS)
+    all_sent = " AND ".join(f"sent.{name} IS NOT NULL" for name in REQUEST_DEFAULTS)
+    absent = f"if({all_sent}, array(), array_except(array({optional}), json_object_keys(body)))"
+    intact = f"size(parsed) = 2 AND get(parsed, 1).seal = {seal}"
+    return (
+        requests.withColumn("parsed", F.from_json(sealed, schema, _STRICT_JSON))
+        .selectExpr(*REQUEST.names, f"if({intact}, get(parsed, 0), NULL) AS sent")
+        .selectExpr("*", f"{absent} AS absent", *(f"to_json(sent.{m}) AS {m}" for m in MEASURES))
     )
 
 
-def _text(member: str) -> str:
+def _text(name: str) -> str:
     """SQL for a member's value if it is a string."""
-    return f"if(schema_of_variant({member}) = 'STRING', string({member}), NULL)"
+    return f"if(schema_of_variant(sent.{name}) = 'STRING', string(sent.{name}), NULL)"
+
+
+def _digits(json: str) -> str:
+    """SQL for a JSON value as the text of a number: a boolean is 1 or 0, and quotes come off."""
+    unquoted = f"""btrim({json}, '"')"""
+    return f"""CASE left({json}, 1)
+        WHEN 't' THEN '1'
+        WHEN 'f' THEN '0'
+        WHEN '"' THEN if({unquoted} RLIKE r'{DECIMAL_NUMBER}', {unquoted}, NULL)
+        ELSE {json}
+    END"""
 
 
-def _number(member: str) -> str:
-    """SQL for a member's value if it is a finite number, bare or in quotes, or a boolean."""
-    allowed = f"string({member}) RLIKE r'{DECIMAL_NUMBER}' OR schema_of_variant({member}) = 'BOOLEAN'"
-    value = f"try_cast({member} AS DOUBLE)"
-    return f"if(abs({value}) < double('Infinity') AND ({allowed}), {value}, NULL)"
+def _number(json: str) -> str:
+    """SQL for a JSON value if it is a finite number, bare or in quotes, or a boolean."""
+    value = f"try_cast({_digits(json)} AS DOUBLE)"
+    return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
 
 
-def _whole_number(member: str) -> str:
+def _whole_number(json: str) -> str:
     """SQL for a `_number` that is whole and fits 64 bits. Large ones are read as decimals."""
-    small, large = _number(member), f"try_cast(string({member}) AS DECIMAL(38, 19))"
+    small = f"try_cast({_digits(json)} AS DOUBLE)"
+    large = f"try_cast({_digits(json)} AS DECIMAL(38, 19))"
     return f"""CASE
-        WHEN abs({small}) < 1e15 THEN if({small} % 1 = 0, bigint({small}), NULL)
-        WHEN abs({small}) < 1e19 THEN if({large} % 1 = 0, try_cast({large} AS BIGINT), NULL)
+        WHEN abs({small}) < 1e15 THEN if({small} = rint({small}), try_cast({small} AS BIGINT), NULL)
+        WHEN abs({small}) < 1e19 THEN if({large} = floor({large}), try_cast({large} AS BIGINT), NULL)
     END"""

@@ -1,5 +1,9 @@
 """Building blocks that keep a hot key from landing in one task."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +15,22 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per value of a numeric key, in a table or over the whole life of a stream.
+
+    Spark thins out a table's copies on the map side, but would send all of a stream's to the task
+    that holds their key. So a stream first loses the copies within each of its Arrow batches.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(firsts)
+
+    thinned = rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows
+    return thinned.dropDuplicates([key])
+
+
 def repeat_copies(rows: DataFrame, key: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row `copies` times, numbering the repeats from 1 in `copy_no`.
 

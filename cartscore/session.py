@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -61,6 +62,16 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> li
         return [future.result() for future in running]
 
 
+def one_ahead[Item](spark: SparkSession, items: Iterator[Item]) -> Iterator[Item]:
+    """Yield each item while the Spark jobs that produce the next one are already running."""
+    fetch = inheritable_thread_target(spark)(lambda: list(islice(items, 1)))
+    with ThreadPoolExecutor(1) as pool:
+        upcoming = pool.submit(fetch)
+        while fetched := upcoming.result():
+            upcoming = pool.submit(fetch)
+            yield from fetched
+
+
 def small_frame(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str
 ) -> DataFrame:

@@ -1,11 +1,14 @@
 """The artefact folder: what feature preparation fits, and later jobs load."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartscore.functions.regions import UNKNOWN_REGION
 from cartscore.models.feature_space import FeatureSpace
+from cartscore.models.linear import LinearModel
 from cartscore.schemas import FEATURES
 from cartscore.session import in_parallel, small_frame
 from cartscore.sources.run_log import RunLog
@@ -15,8 +18,20 @@ from cartscore.sources.tables import replace_table
 MOST_REGIONS = 10_000
 
 _SCALER = "feature string, feature_index int, mean double, scale double"
-_REGION_CODES = "region string, region_encoded int"
+_REGION_CODES = "region string, region_encoded int, profiles bigint"
 _FEATURE_LIST = "feature_names array<string>, median_ticket double"
+_LINEAR_MODEL = """
+    space struct<
+        feature_names: array<string>,
+        scaler_mean: array<double>,
+        scaler_scale: array<double>,
+        region_names: array<string>
+    >,
+    intercept double,
+    feature_coefficients array<double>,
+    region_coefficients array<double>,
+    objective double
+"""
 
 
 @dataclass(frozen=True)
@@ -39,11 +54,6 @@ class Artefacts:
         """The checkpoint table with the best network of the last finished training run."""
         return f"{self.folder}/model"
 
-    @property
-    def linear_model(self) -> str:
-        """The table with the linear model that was saved last."""
-        return f"{self.folder}/linear_model"
-
     @property
     def run_log(self) -> RunLog:
         """The log of all training runs."""
@@ -64,31 +74,46 @@ class Artefacts:
     def save_feature_list(self, median_ticket: float | None) -> None:
         """Save the order of the features, and the median ticket that they were derived with."""
         record = {"feature_names": list(FEATURES), "median_ticket": median_ticket}
-        replace_table(small_frame(self.spark, [record], _FEATURE_LIST), f"{self.folder}/feature_list")
+        self._save_record("feature_list", record, _FEATURE_LIST)
 
-    def load_features(self) -> FittedFeatures:
-        """Load the feature list, scaler and region codes."""
-        listed, scaler, codes = in_parallel(
+    def save_linear_model(self, model: LinearModel) -> None:
+        """Save a linear model together with its scaler and region codes."""
+        self._save_record("linear_model", model.to_record(), _LINEAR_MODEL)
+
+    def load_linear_model(self) -> LinearModel:
+        """The linear model that was saved last."""
+        return LinearModel.from_record(self._read("linear_model", _LINEAR_MODEL).first().asDict(True))
+
+    def region_codes(self) -> DataFrame:
+        """Each region's code and number of profiles, as saved."""
+        return self._read("region_codes", _REGION_CODES)
+
+    def load_scaler(self) -> FittedFeatures:
+        """Load the feature list and scaler, but no regions."""
+        listed, scaler = in_parallel(
             self.spark,
-            [
-                self._read("feature_list", _FEATURE_LIST).first,
-                self._read("scaler", _SCALER).collect,
-                self._read("region_codes", _REGION_CODES)
-                .orderBy("region_encoded")
-                .limit(MOST_REGIONS + 1)
-                .collect,
-            ],
+            [self._read("feature_list", _FEATURE_LIST).first, self._read("scaler", _SCALER).collect],
         )
-        if len(codes) > MOST_REGIONS:
-            raise ValueError(f"A model can't be trained on more than {MOST_REGIONS} regions.")
         fitted = {row.feature: row for row in scaler}
         space = FeatureSpace(
             feature_names=listed.feature_names,
             scaler_mean=[fitted[name].mean for name in listed.feature_names],
             scaler_scale=[fitted[name].scale for name in listed.feature_names],
-            region_names=[row.region for row in codes] or [UNKNOWN_REGION],
+            region_names=[UNKNOWN_REGION],
         )
         return FittedFeatures(space, listed.median_ticket)
 
+    def load_features(self) -> FittedFeatures:
+        """Load the feature list, scaler and region codes, to train a model with."""
+        regions = self.region_codes().orderBy("region_encoded").limit(MOST_REGIONS + 1)
+        fitted, codes = in_parallel(self.spark, [self.load_scaler, regions.collect])
+        if len(codes) > MOST_REGIONS:
+            raise ValueError(f"A model can't be trained on more than {MOST_REGIONS} regions.")
+        names = [row.region for row in codes] or fitted.space.region_names
+        return replace(fitted, space=replace(fitted.space, region_names=names))
+
+    def _save_record(self, table: str, record: Mapping[str, Any], schema: str) -> None:
+        replace_table(small_frame(self.spark, [record], schema), f"{self.folder}/{table}")
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")

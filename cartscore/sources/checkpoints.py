@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartscore.models.checkpoint import Checkpoint
 from cartscore.schemas import CHECKPOINT
 from cartscore.session import small_frame
+from cartscore.sources.tables import replace_partitions, replace_table
 
 
 def read_checkpoint_table(spark: SparkSession, path: str) -> DataFrame:
@@ -46,14 +47,12 @@ def load_in_groups(spark: SparkSession, path: str, size: int = 20) -> Iterator[l
 
 def replace_checkpoints(spark: SparkSession, checkpoints: Iterable[Checkpoint], path: str) -> None:
     """Make some checkpoints the whole content of a table."""
-    _frame(spark, checkpoints).write.parquet(path, mode="overwrite")
+    replace_table(_frame(spark, checkpoints), path)
 
 
 def add_checkpoints(spark: SparkSession, checkpoints: Iterable[Checkpoint], path: str) -> None:
     """Add checkpoints to a table divided by epoch. Adding an epoch again replaces it."""
-    _frame(spark, checkpoints).write.option("partitionOverwriteMode", "dynamic").parquet(
-        path, mode="overwrite", partitionBy="epoch_no"
-    )
+    replace_partitions(_frame(spark, checkpoints), path, "epoch_no")
 
 
 def _frame(spark: SparkSession, checkpoints: Iterable[Checkpoint]) -> DataFrame:

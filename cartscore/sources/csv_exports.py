@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cartscore.schemas import RAW_TABLES
 from cartscore.session import in_parallel
-from cartscore.sources.folders import exists
+from cartscore.sources.folders import exists, replaceable
 
 # The spellings of a missing value. They must fill the whole field, and case matters.
 MISSING_MARKERS = (
@@ -55,7 +55,7 @@ def export_path(folder: str, table: str) -> str:
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write a frame as the whole content of a CSV folder, with null as an empty field."""
-    frame.write.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    frame.write.options(**CSV_DIALECT).csv(replaceable(frame.sparkSession, path), mode="overwrite")
 
 
 def read_export(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:

@@ -1,13 +1,17 @@
 """Folders on any file system that Spark can reach, and the cluster's shared scratch space."""
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The names that Spark gives to data files, partition folders, markers and their checksums.
+_SPARK_OUTPUT = re.compile(r"\.?(part-\d|\w+=|_SUCCESS|_temporary|spark-staging-)")
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,12 +29,37 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def create_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.mkdirs(location):
+        raise OSError(f"The folder {folder} could not be created.")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. This fails if it exists, so two writers can't both claim a name."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return an output path once it is clear that it holds nothing but earlier Spark output.
+
+    Spark's overwrite mode empties whatever it is pointed at, which makes a mistyped path costly.
+    """
+    for name in list_names(spark, path):
+        if not _SPARK_OUTPUT.match(name):
+            raise FileExistsError(f"{path} is not replaced, because no Spark job wrote {name}.")
+    return path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach."""
     context = spark.sparkContext

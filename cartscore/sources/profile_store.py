@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 from cartscore.functions.times import parse_time, time_text
 from cartscore.schemas import PERSON, PROFILE
 from cartscore.sources.csv_exports import CSV_DIALECT, write_csv
-from cartscore.sources.tables import replace_table
+from cartscore.sources.folders import create_folder
+from cartscore.sources.tables import replace_json, replace_table
 from cartscore.sources.upsert_table import UpsertTable
 
 log = logging.getLogger(__name__)
@@ -47,8 +48,10 @@ def stored_columns(spark: SparkSession, store: str) -> list[str]:
 def save_profiles(profiles: DataFrame, store: str, backup: str | None = None) -> SavedProfiles:
     """Replace the store. If that fails and a backup location is given, write CSV there instead."""
     try:
+        # An unreachable store fails here, before the profiles have been computed for nothing.
+        create_folder(profiles.sparkSession, store)
         return SavedProfiles("parquet", store, replace_table(profiles, store))
-    except (Py4JJavaError, PySparkException) as error:
+    except (OSError, Py4JJavaError, PySparkException) as error:
         if backup is None:
             raise
         cause = " ".join(str(error).splitlines()[:2])
@@ -70,7 +73,7 @@ def restore_backup(spark: SparkSession, backup: str) -> DataFrame:
 
 def export_documents(profiles: DataFrame, folder: str) -> None:
     """Replace a folder of JSON lines, one document per profile, for a document store to import."""
-    _times_as_text(profiles).write.json(folder, mode="overwrite", ignoreNullFields=False)
+    replace_json(_times_as_text(profiles), folder)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartscore.session import small_frame
-from cartscore.sources.folders import exists
+from cartscore.sources.folders import exists, list_names
 
+# An epoch's row also holds the optimiser's `steps` and `state`, so that one write both logs the
+# epoch and makes it the point to resume from.
 LOG_TABLES = {
     "params": "param string, param_value string",
-    "epochs": "epoch_no int, attempt int, loss double, auprc double, auroc double, saved boolean",
+    "epochs": (
+        "epoch_no int, attempt int, loss double, auprc double, auroc double, saved boolean, "
+        "setup string, steps double, state binary"
+    ),
     "candidates": "candidate_no int, penalty double, auprc double, auroc double, selected boolean",
     "outcomes": "best_epoch int, best_auprc double, threshold double, final_model string",
 }
@@ -44,10 +49,15 @@ class RunLog:
 
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
         """One of the `LOG_TABLES`, for all runs or for one."""
-        schema = f"{LOG_TABLES[table]}, run_id string"
-        if exists(self.spark, path := f"{self.folder}/{table}"):
-            rows = self.spark.read.schema(schema).parquet(path)
+        schema, root = f"{LOG_TABLES[table]}, run_id string", f"{self.folder}/{table}"
+        path = root if run_id is None else f"{root}/run_id={run_id}"
+        if exists(self.spark, path):
+            rows = self.spark.read.schema(schema).option("basePath", root).parquet(path)
         else:
             rows = small_frame(self.spark, [], schema)
-        rows = rows.select("run_id", *rows.columns[:-1])
-        return rows if run_id is None else rows.where(F.col("run_id") == run_id)
+        return rows.selectExpr("run_id", *rows.columns[:-1])
+
+    def has(self, table: str, run_id: str) -> bool:
+        """Whether a run has logged anything to a table."""
+        files = list_names(self.spark, f"{self.folder}/{table}/run_id={run_id}")
+        return any(name.startswith("part-") for name in files)

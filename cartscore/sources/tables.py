@@ -1,14 +1,18 @@
-"""Parquet tables, always read with a declared schema."""
+"""Tables in Parquet or JSON lines, always read with a declared schema."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartscore.schemas import RAW_TABLES, TABLES
+from cartscore.sources.folders import replaceable
 
 # Sellers are loaded and checked, but take no part in a profile.
 PROFILE_SOURCES = tuple(name for name in RAW_TABLES if name != "sellers")
 
+# The tables that orders are joined to.
+LOOKUP_SOURCES = tuple(name for name in PROFILE_SOURCES if name != "shop_orders")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: one Parquet file, or a folder of them."""
@@ -28,6 +32,25 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 def replace_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a frame as the whole content of a table, and return the table as written."""
     frame.write.option("partitionOverwriteMode", "static").parquet(
+        replaceable(frame.sparkSession, path), mode="overwrite", partitionBy=partition_by
+    )
+    return _read_like(frame, path)
+
+
+def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> DataFrame:
+    """Replace only the partitions that a frame has rows for, and return the whole table."""
+    frame.write.option("partitionOverwriteMode", "dynamic").parquet(
         path, mode="overwrite", partitionBy=partition_by
     )
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    return _read_like(frame, path)
+
+
+def replace_json(frame: DataFrame, path: str) -> DataFrame:
+    """Write a frame as the whole content of a folder of JSON lines, with nulls spelt out."""
+    spark = frame.sparkSession
+    frame.write.json(replaceable(spark, path), mode="overwrite", ignoreNullFields=False)
+    return spark.read.json(path, frame.schema, mode="FAILFAST")
+
+
+def _read_like(frame: DataFrame, path: str) -> DataFrame:
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
