@@ -7,12 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import as_rows
-from cartscore.models.linear import (
-    DEFAULT_PENALTY,
-    LinearModel,
-    fit_linear_model,
-    with_input_vector,
-)
+from cartscore.functions.numbers import sigmoid
+from cartscore.models.linear import DEFAULT_PENALTY, LinearModel, Objective, fit_linear_models
 from cartscore.operators import classification, sampling
 from cartscore.operators.features import training_features
 from cartscore.operators.ranking import ranking_quality
@@ -35,22 +31,16 @@ class _Experiment:
         fitted, self.split = in_parallel(
             spark, [self.artefacts.load_features, partial(sampling.stratified_split, profiles)]
         )
-        self._space = fitted.space
+        self.space = fitted.space
         self.rows = training_features(profiles, fitted.median_ticket)
-        self.train = with_input_vector(self.rows.where(~self.split.is_test()), fitted.space)
-        self.class_weight = sampling.class_weight(self.split.counts.pos_weight)
-
-    def fit(self, weighted: DataFrame, penalty: float = DEFAULT_PENALTY) -> LinearModel:
-        """Fit a model on train rows that have a `weight`."""
-        return fit_linear_model(weighted, self._space, penalty)
-
-    def fit_balanced(self, penalty: float = DEFAULT_PENALTY) -> LinearModel:
-        """Fit a model on the train rows with class weights."""
-        return self.fit(self.train.withColumn("weight", self.class_weight), penalty)
-
-    def predict_test(self, name: str, models: Mapping[str | int, LinearModel]) -> DataFrame:
-        """Each test row's label and `probability` under each model, from one scan."""
-        lines = ({name: key, "probability": model.probability()} for key, model in models.items())
+        self.train = self.rows.where(~self.split.is_test())
+        # A lone label needs no balancing, and lone positives would otherwise weigh nothing.
+        both_labels = all(self.split.train_counts)
+        self.class_weight = sampling.class_weight(self.split.counts.pos_weight if both_labels else 1)
+
+    def test_logits(self, name: str, models: Mapping[str | int, LinearModel]) -> DataFrame:
+        """Each test row's label and `logit` under each model, from one scan."""
+        lines = ({name: key, "logit": model.logit()} for key, model in models.items())
         return self.rows.where(self.split.is_test()).select(LABEL, as_rows(lines))
 
 
@@ -62,8 +52,9 @@ def fit_coefficients(
     fitted, counts = in_parallel(
         spark, [saved.load_features, partial(sampling.count_labels, profiles)]
     )
-    rows = with_input_vector(training_features(profiles, fitted.median_ticket), fitted.space)
-    model = fit_linear_model(sampling.with_class_weights(rows, counts), fitted.space, penalty)
+    rows = training_features(profiles, fitted.median_ticket)
+    objective = Objective(sampling.class_weight(counts.pos_weight), penalty)
+    [model] = fit_linear_models(rows, fitted.space, [objective])
     saved.save_linear_model(model)
     terms = {} if model.objective is None else model.terms()
     return small_frame(
@@ -78,7 +69,9 @@ def score_with_baseline(
 ) -> DataFrame:
     """Fit and save a class-weighted model on the train rows, and score every profile with it."""
     experiment = _Experiment(spark, store, artefacts)
-    experiment.artefacts.save_linear_model(experiment.fit_balanced(penalty))
+    objective = Objective(experiment.class_weight, penalty)
+    [model] = fit_linear_models(experiment.train, experiment.space, [objective])
+    experiment.artefacts.save_linear_model(model)
     probability = experiment.artefacts.load_linear_model().probability()
     return experiment.rows.select(
         PERSON, LABEL, experiment.split.subset().alias("subset"), probability.alias("probability")
@@ -93,20 +86,23 @@ def compare_imbalance_strategies(
     A row that is drawn several times enters a fit once, weighted by its number of draws.
     """
     experiment = _Experiment(spark, store, artefacts)
-    split, train, weight = experiment.split, experiment.train, experiment.class_weight
+    split = experiment.split
     rates = split.train_counts.draw_rates(split.counts.pos_weight)
-    drawn = sampling.with_draws(train, PERSON, LABEL, rates)
     strategies = {
-        "none": train.withColumn("weight", F.lit(1.0)),
-        "weights": train.withColumn("weight", weight),
-        "resample": drawn.withColumn("weight", F.col(COPIES).cast("double")),
-        "both": drawn.withColumn("weight", F.col(COPIES) * weight),
+        "none": Objective("1"),
+        "weights": Objective(experiment.class_weight),
+        "resample": Objective(COPIES),
+        "both": Objective(f"{COPIES} * {experiment.class_weight}"),
     }
-    models = in_parallel(spark, (partial(experiment.fit, rows) for rows in strategies.values()))
-    scored = experiment.predict_test("strategy", dict(zip(strategies, models)))
+    train = sampling.with_draws(experiment.train, rates)
+    models = fit_linear_models(train, experiment.space, list(strategies.values()))
+    logits = experiment.test_logits("strategy", dict(zip(strategies, models)))
     every_strategy = small_frame(spark, ({"strategy": s} for s in strategies), "strategy string")
-    trials = scored.unionByName(every_strategy, allowMissingColumns=True).withColumn(
-        "threshold_pct", F.explode(F.lit(list(threshold_pcts)))
+    trials = logits.unionByName(every_strategy, allowMissingColumns=True).select(
+        "strategy",
+        LABEL,
+        sigmoid(F.col("logit")).alias("probability"),
+        F.explode(F.lit(list(threshold_pcts))).alias("threshold_pct"),
     )
     threshold = F.expr("threshold_pct / 100")
     outcomes = classification.count_outcomes(trials, threshold, "strategy", "threshold_pct")
@@ -118,13 +114,13 @@ def select_penalty(
 ) -> DataFrame:
     """Fit a model per penalty, log them all, and save the one with the best average precision."""
     experiment = _Experiment(spark, store, artefacts)
-    fits = in_parallel(spark, (partial(experiment.fit_balanced, penalty) for penalty in penalties))
-    models = {number: fit for number, fit in enumerate(fits, 1) if fit.objective is not None}
+    objectives = [Objective(experiment.class_weight, penalty) for penalty in penalties]
+    models = dict(enumerate(fit_linear_models(experiment.train, experiment.space, objectives), 1))
     quality = {}
-    if models:
-        scored = experiment.predict_test("candidate_no", models)
+    if all(experiment.split.train_counts):
+        logits = experiment.test_logits("candidate_no", models)
         row_count = len(models) * experiment.split.test_counts.rows
-        measured = ranking_quality(scored, "probability", ["candidate_no"], row_count)
+        measured = ranking_quality(logits, "logit", ["candidate_no"], row_count)
         quality = {row.candidate_no: row.asDict() for row in sorted(measured.collect())}
     eligible = {number: line["auprc"] for number, line in quality.items() if line["auprc"]}
     winner = max(eligible, key=eligible.get, default=None)

@@ -13,7 +13,7 @@ from cartscore.functions.segments import THRESHOLD
 from cartscore.models.checkpoint import Checkpoint
 from cartscore.models.training import Trainer, TrainingSettings, TrainingState
 from cartscore.operators import classification
-from cartscore.operators.features import model_inputs, training_features
+from cartscore.operators.features import training_features
 from cartscore.operators.ranking import ranking_quality
 from cartscore.operators.sampling import LabelCounts, held_out_counts, stratified_split
 from cartscore.schemas import FEATURES, LABEL, PERSON
@@ -100,19 +100,26 @@ def train_network(
     trainer = Trainer(fitted.space, settings, split.train_counts, split.counts.pos_weight)
     progress = _Progress(run, trainer.initial_state(), setup=(settings, fitted, split))
     rows = training_features(profiles, fitted.median_ticket)
-    train = model_inputs(rows.where(~split.is_test()), fitted.space, LABEL)
     until = settings.epochs if stop_after is None else min(stop_after, settings.epochs)
-    with cached(trainer.shard(train)) as shards, cached(rows.where(split.is_test())) as test:
-        for state in one_ahead(spark, trainer.epochs(shards, progress.state, until)):
-            checkpoint = trainer.checkpoint(state)
-            logits = test.select(LABEL, checkpoint.logit().alias("logit"))
-            [quality] = ranking_quality(logits, "logit", row_count=split.test_counts.rows).collect()
-            progress.record(state, checkpoint, quality)
+    with cached(rows.where(split.is_test())) as test:
+        # While one epoch trains, the one before is evaluated and the one before that is logged.
+        states = one_ahead(spark, trainer.epochs(rows.where(~split.is_test()), progress.state, until))
+        evaluated = (
+            (state, _evaluate(trainer.checkpoint(state), test, split.test_counts)) for state in states
+        )
+        for state, quality in one_ahead(spark, evaluated):
+            progress.record(state, trainer.checkpoint(state), quality)
         if progress.state.epochs_done == settings.epochs:
             _finish(run, trainer.checkpoint(progress.state), progress.best, test)
     return run
 
 
+def _evaluate(checkpoint: Checkpoint, test: DataFrame, counts: LabelCounts) -> Row:
+    logits = test.select(LABEL, checkpoint.logit().alias("logit"))
+    [quality] = ranking_quality(logits, "logit", row_count=counts.rows).collect()
+    return quality
+
+
 class _Progress:
     """How far a run has come: read from its log at the start, and appended to after each epoch."""
 

@@ -1 +1,8 @@
 """The propensity network, its distributed training and the linear baseline."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get the code they need from this package with their closure, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

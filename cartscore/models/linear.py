@@ -1,24 +1,30 @@
-"""The linear baseline: logistic regression on the standardised features and region indicators."""
+"""The linear baseline: logistic regression on the standardised features and region indicators.
+
+Models are fitted by Newton's method, all candidates in the same passes. With so few inputs that
+takes about a dozen passes in all, where Spark ML's L-BFGS takes over a hundred for each model.
+"""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any, Self
+from functools import partial
+from typing import Any, NamedTuple, Self
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.functions.numbers import sigmoid
+from cartscore.models.blocks import in_blocks
 from cartscore.models.feature_space import FeatureSpace
 from cartscore.schemas import LABEL
 
 # The factor of the sum of squared coefficients in the objective.
 DEFAULT_PENALTY = 0.0005
 
-_MOST_ITERATIONS = 500
-_TOLERANCE = 1e-7
+# A fit ends when a further step would lower the objective by less than this share of it.
+_TOLERANCE = 1e-8
+_MOST_PASSES = 200
 
 
 @dataclass(frozen=True)
@@ -49,41 +55,110 @@ class LinearModel:
             **dict(zip(regions, self.region_coefficients)),
         }
 
-    def probability(self) -> Column:
-        """The prediction for rows that have the unscaled features and a `region`."""
+    def logit(self) -> Column:
+        """The logit of rows that have the unscaled features and a `region`."""
         inputs = zip(self.feature_coefficients, self.space.standardised().values())
         features = F.expr(" + ".join(f"{factor!r}D * ({value})" for factor, value in inputs))
-        region = F.zeroifnull(F.get(F.lit(self.region_coefficients), self.space.region_code()))
-        return sigmoid(features + region + self.intercept)
-
-
-def with_input_vector(features: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Add `inputs`: the standardised features, then one indicator per region."""
-    indicators = (f"double(_code = {code})" for code in range(len(space.region_names)))
-    inputs = F.expr(f"array({', '.join([*space.standardised().values(), *indicators])})")
-    coded = features.withColumn("_code", space.region_code())
-    return coded.withColumn("inputs", array_to_vector(inputs)).drop("_code")
-
-
-def fit_linear_model(
-    rows: DataFrame, space: FeatureSpace, penalty: float = DEFAULT_PENALTY
-) -> LinearModel:
-    """Minimise the mean log loss by `weight`, plus `penalty` times the squared coefficients."""
-    examples = rows.where("weight > 0").select("inputs", LABEL, "weight")
-    lowest, highest = examples.agg(F.min(LABEL), F.max(LABEL)).first()
-    width, regions = len(space.feature_names), len(space.region_names)
-    if lowest == highest:
-        certain = math.inf if highest == 1 else -math.inf
-        return LinearModel(space, certain, [0.0] * width, [0.0] * regions, None)
-    fitted = LogisticRegression(
-        featuresCol="inputs",
-        labelCol=LABEL,
-        weightCol="weight",
-        regParam=2 * penalty,
-        standardization=False,
-        maxIter=_MOST_ITERATIONS,
-        tol=_TOLERANCE,
-    ).fit(examples)
-    coefficients = fitted.coefficients.toArray().tolist()
-    objective = fitted.summary.objectiveHistory[-1]
-    return LinearModel(space, fitted.intercept, coefficients[:width], coefficients[width:], objective)
+        regions = F.expr(f"array({', '.join(f'{shift!r}D' for shift in self.region_coefficients)})")
+        return features + F.zeroifnull(F.get(regions, self.space.region_code())) + self.intercept
+
+    def probability(self) -> Column:
+        """The prediction for rows that have the unscaled features and a `region`."""
+        return sigmoid(self.logit())
+
+
+class Objective(NamedTuple):
+    """The mean log loss by a SQL `weight`, plus `penalty` times the squared coefficients."""
+
+    weight: str
+    penalty: float = DEFAULT_PENALTY
+
+
+def fit_linear_models(
+    rows: DataFrame, space: FeatureSpace, objectives: Sequence[Objective]
+) -> list[LinearModel]:
+    """Minimise each objective over rows that have the unscaled features, a region and a label."""
+    if any(objective.penalty <= 0 for objective in objectives):
+        raise ValueError("The penalty must be positive, as the inputs are linearly dependent.")
+    inputs = ["1D", *space.standardised().values()]
+    weights = (f"double({objective.weight})" for objective in objectives)
+    columns = (f"{sql} AS c{n}" for n, sql in enumerate([*inputs, "code", LABEL, *weights]))
+    searches = [_Search(space, objective.penalty) for objective in objectives]
+    with in_blocks(rows.withColumn("code", space.region_code()).selectExpr(*columns)) as blocks:
+        for _ in range(_MOST_PASSES):
+            trials = {n: search.trial for n, search in enumerate(searches) if not search.model}
+            if not trials:
+                return [search.model for search in searches]
+            sums = blocks.add_up(partial(_loss_derivatives, trials, len(inputs)))
+            if sums is None:
+                return [_constant_model(space, label=0) for _ in searches]
+            for number, own_sums in zip(trials, sums.reshape(len(trials), -1)):
+                searches[number].advance(own_sums)
+    raise ArithmeticError(f"The linear model did not converge in {_MOST_PASSES} passes.")
+
+
+def _loss_derivatives(
+    trials: Mapping[int, np.ndarray], width: int, _partition: int, blocks: Iterable[np.ndarray]
+) -> Iterator[np.ndarray]:
+    """For each block and trial: both labels' weight, the loss, and a line per coefficient.
+
+    A line holds the second derivatives against the `width` numeric inputs, then the slope.
+    """
+    for block in blocks:
+        inputs, regions, labels = block[:, :width], block[:, width].astype(int), block[:, width + 1]
+        columns, sums = np.ascontiguousarray(inputs.T), []
+        for number, trial in trials.items():
+            weights, shifts = block[:, width + 2 + number], trial[width:]
+            logits = trial[:width] @ columns + shifts[regions]
+            chances = (1 + np.tanh(logits / 2)) / 2
+            loss = weights @ np.logaddexp(0, np.where(labels == 1, -logits, logits))
+            terms = weights * np.vstack([columns * (chances * (1 - chances)), chances - labels])
+            by_region = np.array([np.bincount(regions, term, len(shifts)) for term in terms])
+            lines = np.vstack([columns @ terms.T, by_region.T])
+            sums += [[weights @ (1 - labels), weights @ labels, loss], lines.ravel()]
+        yield np.concatenate(sums)
+
+
+class _Search:
+    """Newton's method for one objective. A step that doesn't lower the objective is halved."""
+
+    def __init__(self, space: FeatureSpace, penalty: float) -> None:
+        self._space, self._width = space, 1 + len(space.feature_names)
+        self.trial = self._best = np.zeros(self._width + len(space.region_names))
+        self._penalties = np.where(np.arange(len(self.trial)) == 0, 0, penalty)
+        self._lowest = math.inf
+        self.model: LinearModel | None = None
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take the `_loss_derivatives` at `trial`, and set the next trial or the final `model`."""
+        negatives, positives, loss = sums[:3]
+        if not (negatives and positives):
+            self.model = _constant_model(self._space, label=int(positives > 0))
+            return
+        objective = float(loss / (negatives + positives) + self._penalties @ self.trial**2)
+        if not objective <= self._lowest:
+            self.trial = (self.trial + self._best) / 2
+            return
+        self._best, self._lowest = self.trial, objective
+        lines = sums[3:].reshape(len(self.trial), -1) / (negatives + positives)
+        slope = lines[:, -1] + 2 * self._penalties * self.trial
+        step = self._newton_step(lines[:, :-1], slope)
+        if slope @ step / 2 > _TOLERANCE * objective:
+            self.trial = self.trial - step
+            return
+        [intercept], features, regions = (p.tolist() for p in np.split(self.trial, [1, self._width]))
+        self.model = LinearModel(self._space, intercept, features, regions, objective)
+
+    def _newton_step(self, curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
+        """Regions exclude each other, so their block is diagonal and is eliminated first."""
+        width, ridge = self._width, 2 * self._penalties
+        mixed = curvature[width:]
+        diagonal = mixed[:, 0] + ridge[width:]
+        reduced = curvature[:width] + np.diag(ridge[:width]) - (mixed.T / diagonal) @ mixed
+        numeric = np.linalg.solve(reduced, slope[:width] - (mixed.T / diagonal) @ slope[width:])
+        return np.concatenate([numeric, (slope[width:] - mixed @ numeric) / diagonal])
+
+
+def _constant_model(space: FeatureSpace, label: int) -> LinearModel:
+    features, regions = [0.0] * len(space.feature_names), [0.0] * len(space.region_names)
+    return LinearModel(space, math.inf if label else -math.inf, features, regions, None)

@@ -4,16 +4,11 @@ The inputs are the standardised features and a learned vector for the region. Ea
 linear, batch-normalised and rectified; the output is one logit.
 """
 
-import sys
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
 import numpy as np
-from pyspark import cloudpickle
-
-# Tasks get this module's code along with their closure, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NORM_EPSILON = 1e-5
 

@@ -1,150 +1,129 @@
-"""What one training task does: take Adam steps on its shard, and be averaged with the others."""
+"""What one training task does in an epoch: draw from its shard and take Adam steps."""
 
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
 
 from cartscore.models.network import NORM_EPSILON, Network
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# `state` holds the weights and Adam's two moments, as three rows of single-precision numbers.
-REPLICA_SCHEMA = "shard bigint, draws bigint, loss double, steps double, state binary"
-
 _NORM_MOMENTUM = 0.1
 _FIRST_DECAY = 0.9
 _SECOND_DECAY = 0.999
 _ADAM_EPSILON = 1e-8
 
-
-def unpack_state(state: bytes) -> np.ndarray:
-    """The three rows of a packed state."""
-    return np.frombuffer(state, np.float32).reshape(3, -1)
+# Decay drives unused weights towards subnormal numbers, on which arithmetic is many times slower.
+_NEGLIGIBLE = 1e-15
 
 
 @dataclass(frozen=True)
 class Replica:
-    """One epoch's starting point and settings, which every shard receives."""
+    """An epoch's settings and starting `state`: rows of weights and of Adam's two moments."""
 
     shape: Network
-    state: bytes
+    state: np.ndarray
     steps: float
     learning_rate: float
     weight_decay: float
     batch_size: int
     dropout: Sequence[float]
     pos_weight: float
+    draw_rates: tuple[float, float]
     seed: Sequence[int]
 
-    def train(self, shard: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Train on a shard's `features`, `region` and `label`, drawing each row `copies` times."""
-        batches = list(shard)
-        if not batches:
-            return
-        rows = pa.Table.from_batches(batches)
-        features = rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        regions, labels = rows["region"].to_numpy(), rows["label"].to_numpy()
+    def train(self, shard_no: int, blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """Train on a class-balanced draw from rows of features, region code and label.
 
-        number = TaskContext.get().partitionId()
-        random = np.random.default_rng([*self.seed, number])
-        draws = random.permutation(np.repeat(np.arange(len(rows)), rows["copies"].to_numpy()))
+        The result is [1, mean loss, steps, state] times the number of draws, so that the sum over
+        all shards gives their weighted average.
+        """
+        if not (matrices := list(blocks)):
+            return
+        rows = np.concatenate(matrices)
+        random = np.random.default_rng([*self.seed, shard_no])
+        copies = random.poisson(np.take(self.draw_rates, rows[:, -1].astype(int)))
+        draws = random.permutation(np.repeat(np.arange(len(rows)), copies))
+        if not len(draws):
+            return
         # A remainder of a few rows would give noisy batch statistics, so it joins the last batch.
         cuts = range(self.batch_size, len(draws) - self.batch_size // 4, self.batch_size)
 
-        state, steps, loss = unpack_state(self.state).copy(), self.steps, 0.0
+        state, steps, loss = self.state.copy(), self.steps, 0.0
         gradient = np.zeros_like(state[0])
         network, slopes, decay = self.shape.over(state[0]), self.shape.over(gradient), self._decay()
         for batch in np.split(draws, cuts):
-            inputs = features[batch], regions[batch], labels[batch]
-            loss += self.backpropagate(network, slopes, *inputs, random) * len(batch) / len(draws)
+            loss += self.backpropagate(network, slopes, rows[batch], random) * len(batch)
             steps += 1
             _adam_step(state, gradient + decay * state[0], steps, self.learning_rate)
-        yield from _replica_row(number, len(draws), loss, steps, state).to_batches()
+        yield len(draws) * np.concatenate([[1, loss / len(draws), steps], state.ravel()])
 
     def backpropagate(
-        self,
-        network: Network,
-        slopes: Network,
-        features: np.ndarray,
-        regions: np.ndarray,
-        labels: np.ndarray,
-        random: np.random.Generator,
+        self, network: Network, slopes: Network, batch: np.ndarray, random: np.random.Generator
     ) -> float:
         """Return a batch's mean weighted log loss and write its gradient into `slopes`.
 
         The network's running normalisation statistics move towards those of the batch.
         """
-        size = len(labels)
-        units = np.hstack([features, network.region_embedding[regions]])
+        size, regions, labels = len(batch), batch[:, -2].astype(int), batch[:, -1]
+        ones = np.ones(size, batch.dtype)
+        units = np.hstack([batch[:, :-2], network.region_embedding[regions]])
         trace = []
-        for layer, dropout in zip(network.hidden_layers, self.dropout):
-            linear = units @ layer.weight.T + layer.bias
-            mean, variance = linear.mean(axis=0), linear.var(axis=0)
-            unbiased = variance * size / max(size - 1, 1)
-            layer.norm_mean[:] += _NORM_MOMENTUM * (mean - layer.norm_mean)
-            layer.norm_var[:] += _NORM_MOMENTUM * (unbiased - layer.norm_var)
-            spread = np.sqrt(variance + NORM_EPSILON)
-            normal = (linear - mean) / spread
-            shifted = normal * layer.norm_gamma + layer.norm_beta
-            kept = (shifted > 0) & (random.random(shifted.shape, np.float32) >= dropout)
-            gate = kept.astype(units.dtype) / (1 - dropout)
-            trace.append((units, normal, spread, gate))
-            units = shifted * gate
+        for layer, dropout in zip(network.hidden_layers, self.dropout, strict=True):
+            inputs, centred = units, units @ layer.weight.T
+            mean = ones @ centred / size
+            centred -= mean
+            squares = np.einsum("ij,ij->j", centred, centred)
+            layer.norm_mean[:] += _NORM_MOMENTUM * (mean + layer.bias - layer.norm_mean)
+            layer.norm_var[:] += _NORM_MOMENTUM * (squares / max(size - 1, 1) - layer.norm_var)
+            spread, boost = np.sqrt(squares / size + NORM_EPSILON), 1 / (1 - dropout)
+            units = centred * (boost * layer.norm_gamma / spread)
+            units += boost * layer.norm_beta
+            gate = ((units > 0) & _survivors(units.shape, dropout, random)).astype(units.dtype)
+            units *= gate
+            trace.append((inputs, centred, spread, boost, gate))
         logits = units @ network.output_weight + network.output_bias
 
         weights = np.where(labels == 1, self.pos_weight, 1.0) / size
         loss = weights @ np.logaddexp(0, np.where(labels == 1, -logits, logits))
-        error = (weights * (np.exp(-np.logaddexp(0, -logits)) - labels)).astype(units.dtype)
+        error = (weights * ((1 + np.tanh(logits / 2)) / 2 - labels)).astype(units.dtype)
 
         slopes.output_weight[:] = error @ units
         slopes.output_bias[...] = error.sum()
         error = np.outer(error, network.output_weight)
         for layer, slope in zip(reversed(network.hidden_layers), reversed(slopes.hidden_layers)):
-            inputs, normal, spread, gate = trace.pop()
+            inputs, centred, spread, boost, gate = trace.pop()
             error *= gate
-            slope.norm_beta[:] = error.sum(axis=0)
-            slope.norm_gamma[:] = (error * normal).sum(axis=0)
-            error -= (slope.norm_beta + normal * slope.norm_gamma) / size
-            error *= layer.norm_gamma / spread
-            slope.weight[:] = error.T @ inputs
-            error = error @ layer.weight
+            shift, stretch = ones @ error, np.einsum("ij,ij->j", error, centred) / spread
+            slope.norm_beta[:], slope.norm_gamma[:] = boost * shift, boost * stretch
+            centred *= stretch / (spread * size)
+            error -= centred
+            error -= shift / size
+            gain = (boost * layer.norm_gamma / spread)[:, np.newaxis]
+            slope.weight[:] = gain * (error.T @ inputs)
+            error = error @ (gain * layer.weight)
         slopes.region_embedding[:] = 0
-        np.add.at(slopes.region_embedding, regions, error[:, features.shape[1] :])
+        np.add.at(slopes.region_embedding, regions, error[:, batch.shape[1] - 2 :])
         return float(loss)
 
     def _decay(self) -> np.ndarray:
         """The weight decay of each entry; running statistics are not learned and have none."""
-        decay = np.full(self.shape.flat().size, self.weight_decay, np.float32)
+        decay = np.full_like(self.state[0], self.weight_decay)
         for layer in self.shape.over(decay).hidden_layers:
             layer.norm_mean[:] = layer.norm_var[:] = 0
         return decay
 
 
-def average_replicas(replicas: pa.Table) -> pa.Table:
-    """Merge replica rows into one, weighing each by its draws. Their order doesn't matter."""
-    rows = replicas.sort_by("shard").to_pydict()
-    states = [unpack_state(state) for state in rows["state"]]
-    loss, steps, state = (
-        np.average(values, axis=0, weights=rows["draws"])
-        for values in (rows["loss"], rows["steps"], states)
-    )
-    return _replica_row(rows["shard"][0], sum(rows["draws"]), loss, steps, state)
+def _survivors(shape: tuple[int, int], dropout: float, random: np.random.Generator) -> np.ndarray:
+    """Which units dropout spares. Each 64 random bits serve four units."""
+    count = shape[0] * shape[1]
+    draws = random.bit_generator.random_raw(count // 4 + 1).view(np.uint16)[:count]
+    return draws.reshape(shape) >= int(dropout * 2**16)
 
 
 def _adam_step(state: np.ndarray, gradient: np.ndarray, step: float, rate: float) -> None:
     weights, first, second = state
     first += (1 - _FIRST_DECAY) * (gradient - first)
-    second += (1 - _SECOND_DECAY) * (gradient * gradient - second)
+    second += (1 - _SECOND_DECAY) * (gradient * gradient + _NEGLIGIBLE**2 - second)
     scale = np.sqrt(second / (1 - _SECOND_DECAY**step)) + _ADAM_EPSILON
     weights -= rate / (1 - _FIRST_DECAY**step) * first / scale
-
-
-def _replica_row(shard: int, draws: int, loss: float, steps: float, state: np.ndarray) -> pa.Table:
-    packed = state.astype(np.float32).tobytes()
-    return pa.Table.from_pylist(
-        [{"shard": shard, "draws": draws, "loss": loss, "steps": float(steps), "state": packed}]
-    )
+    state[:2] *= np.abs(state[:2]) > _NEGLIGIBLE

@@ -15,18 +15,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartscore.functions.columns import named
+from cartscore.models.blocks import Blocks, in_blocks
 from cartscore.models.checkpoint import Checkpoint
 from cartscore.models.feature_space import FeatureSpace
 from cartscore.models.network import Layer, Network
-from cartscore.models.replica import REPLICA_SCHEMA, Replica, average_replicas, unpack_state
-from cartscore.operators.sampling import SEED, TEST_SHARE, LabelCounts, with_draws
+from cartscore.models.replica import Replica
+from cartscore.operators.sampling import SEED, TEST_SHARE, LabelCounts
 from cartscore.operators.skew import COPIES, repeat_copies
 from cartscore.schemas import LABEL, PERSON
 
-# The most replicas that are averaged in one place; more are merged in levels.
-_FAN_IN = 64
-
 # A positive that is due more draws per epoch than this is shared out between shards.
 _MOST_DRAWS_PER_ROW = 100
 
@@ -53,8 +50,8 @@ class TrainingSettings:
         More shards mean more parallel work but fewer steps for each, so both grow with the square
         root of the data until shards reach the size that a task should hold in memory.
         """
-        balanced = math.sqrt(rows / (16 * self.batch_size))
-        return max(2, math.ceil(balanced), math.ceil(rows / self.most_shard_rows))
+        balanced = math.sqrt(rows / (8 * self.batch_size))
+        return max(2, round(balanced), math.ceil(rows / self.most_shard_rows))
 
     def rate_after(self, losses: Sequence[float | None]) -> float:
         """The learning rate after some epochs: halved whenever the loss has stopped falling."""
@@ -69,7 +66,10 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class TrainingState:
-    """All that is needed to go on training: each finished epoch's loss, and the optimiser."""
+    """All that is needed to go on training: each finished epoch's loss, and the optimiser.
+
+    `state` packs the weights and Adam's two moments, as three rows of single-precision numbers.
+    """
 
     losses: list[float | None]
     steps: float
@@ -77,11 +77,16 @@ class TrainingState:
 
     @property
     def epochs_done(self) -> int:
+        """The number of finished epochs."""
         return len(self.losses)
 
+    def unpacked(self) -> np.ndarray:
+        """The three rows of `state`."""
+        return np.frombuffer(self.state, np.float32).reshape(3, -1)
+
 
 class Trainer:
-    """Trains on the rows of a training table whose labels number `counts`."""
+    """Trains on rows of unscaled features whose labels number `counts`."""
 
     def __init__(
         self, space: FeatureSpace, settings: TrainingSettings, counts: LabelCounts, pos_weight: int
@@ -90,7 +95,7 @@ class Trainer:
         self._settings = settings
         self._pos_weight = pos_weight
         self._shard_count = settings.shard_count(counts.rows)
-        self._untrained = _untrained_network(space, settings)
+        self._untrained = untrained_network(space, settings)
         negative_rate, positive_rate = counts.draw_rates(pos_weight)
         self._positive_shares = max(1, math.ceil(positive_rate / _MOST_DRAWS_PER_ROW))
         self._rates = (negative_rate, positive_rate / self._positive_shares)
@@ -103,59 +108,53 @@ class Trainer:
 
     def checkpoint(self, state: TrainingState) -> Checkpoint:
         """The network that a state holds, ready to score with or to save."""
-        network = self._untrained.over(unpack_state(state.state)[0])
+        network = self._untrained.over(state.unpacked()[0])
         return Checkpoint(state.epochs_done - 1, self._space, network)
 
-    def epochs(self, shards: DataFrame, state: TrainingState, until: int) -> Iterator[TrainingState]:
-        """The state after each further epoch, until that many are done."""
-        while state.epochs_done < until:
-            state = self.run_epoch(shards, state)
-            yield state
+    def epochs(self, train: DataFrame, state: TrainingState, until: int) -> Iterator[TrainingState]:
+        """The state after each further epoch on the train rows, until that many are done."""
+        with in_blocks(self._shards(train), np.float32) as shards:
+            while state.epochs_done < until:
+                state = self._run_epoch(shards, state)
+                yield state
 
-    def shard(self, train: DataFrame) -> DataFrame:
-        """Divide the training rows into shards whose content and order depend on the ids alone."""
-        rows = train.withColumn("key", F.xxhash64(PERSON))
+    def _shards(self, train: DataFrame) -> DataFrame:
+        """Divide the rows into shards whose content and order depend on the ids alone."""
+        rows = train.withColumn("copy_no", F.lit(1))
         if self._positive_shares > 1:
-            positives = rows.where(f"{LABEL} = 1").withColumn(COPIES, F.lit(self._positive_shares))
-            shares = repeat_copies(positives, "key").withColumn("key", F.xxhash64("key", "copy_no"))
-            rows = rows.where(f"{LABEL} = 0").unionByName(shares.drop("copy_no"))
-        inputs = named(
-            features=f"CAST(array({', '.join(self._space.feature_names)}) AS ARRAY<FLOAT>)",
-            region="region_encoded",
-            label=LABEL,
+            shared = train.where(f"{LABEL} = 1").withColumn(COPIES, F.lit(self._positive_shares))
+            rows = rows.where(f"{LABEL} = 0").unionByName(repeat_copies(shared, PERSON))
+        scaled = (f"float({value}) AS {name}" for name, value in self._space.standardised().items())
+        inputs = rows.withColumn("code", self._space.region_code()).selectExpr(
+            f"xxhash64({PERSON}, copy_no) AS key", *scaled, "code", LABEL
         )
-        shards = rows.select("key", *inputs).repartition(self._shard_count, "key")
-        return shards.sortWithinPartitions(*shards.columns)
+        shards = inputs.repartition(self._shard_count, "key").sortWithinPartitions(*inputs.columns)
+        return shards.drop("key")
 
-    def run_epoch(self, shards: DataFrame, state: TrainingState) -> TrainingState:
-        """Train on a fresh class-balanced draw from the shards."""
+    def _run_epoch(self, shards: Blocks, state: TrainingState) -> TrainingState:
         settings = self._settings
         replica = Replica(
             shape=self._untrained,
-            state=state.state,
+            state=state.unpacked(),
             steps=state.steps,
             learning_rate=settings.rate_after(state.losses),
             weight_decay=settings.weight_decay,
             batch_size=settings.batch_size,
             dropout=settings.dropout,
             pos_weight=self._pos_weight,
+            draw_rates=self._rates,
             seed=(settings.seed, state.epochs_done),
         )
-        drawn = with_draws(shards, "key", "label", self._rates, f"{settings.seed}/{state.epochs_done}")
-        replicas = drawn.drop("key").mapInArrow(replica.train, REPLICA_SCHEMA)
-        merged = _FAN_IN
-        while merged < self._shard_count:
-            neighbours = replicas.groupBy(F.expr(f"shard DIV {merged}"))
-            replicas = neighbours.applyInArrow(average_replicas, REPLICA_SCHEMA)
-            merged *= _FAN_IN
-        results = replicas.toArrow()
-        if not results.num_rows:
+        total = shards.add_up(replica.train)
+        if total is None:
             return TrainingState([*state.losses, None], state.steps, state.state)
-        [mean] = average_replicas(results).to_pylist()
-        return TrainingState([*state.losses, mean["loss"]], mean["steps"], mean["state"])
+        mean = total / total[0]
+        loss, steps = mean[1:3].tolist()
+        return TrainingState([*state.losses, loss], steps, mean[3:].astype(np.float32).tobytes())
 
 
-def _untrained_network(space: FeatureSpace, settings: TrainingSettings) -> Network:
+def untrained_network(space: FeatureSpace, settings: TrainingSettings) -> Network:
+    """A network of the settings' shape, with random weights from their seed."""
     random = np.random.default_rng(settings.seed)
 
     def uniform(inputs: int, *shape: int) -> np.ndarray:

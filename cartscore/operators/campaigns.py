@@ -14,9 +14,9 @@ from cartscore.functions.segments import (
     is_candidate,
     segment,
 )
-from cartscore.operators.ordering import sort_into_ranges, with_running_totals
+from cartscore.operators.ordering import with_running_totals
 from cartscore.schemas import LABEL, PERSON, SCORE
-from cartscore.session import small_frame
+from cartscore.session import cached, small_frame
 
 LISTED_CANDIDATES = 10
 
@@ -79,30 +79,22 @@ def top_candidates(scored: DataFrame, count: int = LISTED_CANDIDATES) -> DataFra
 
 
 def contact_ranks(scored: DataFrame) -> DataFrame:
-    """Every candidate with their `overall_rank` and `region_rank`, from one distributed sort."""
+    """Every candidate with their `overall_rank` and `region_rank`, however large a region is."""
     columns = (PERSON, "region", "segmento", "score_credito")
-    ranked = sort_into_ranges(scored.where(is_candidate()).select(*columns), *_best_first())
-    ranked = with_running_totals(ranked, {"overall": "1"})
-    ranked = with_running_totals(ranked, {"regional": "1"}, by=["region"])
-    return ranked.selectExpr(
-        *columns, "running_overall AS overall_rank", "running_regional AS region_rank"
-    )
+    with cached(scored.where(is_candidate()).selectExpr(*columns)) as candidates:
+        overall = with_running_totals(candidates, _best_first())
+    ranked = overall.selectExpr(*columns, "running_rows AS overall_rank")
+    regional = with_running_totals(ranked, ["overall_rank"], by=["region"])
+    return regional.selectExpr(*columns, "overall_rank", "running_rows AS region_rank")
 
 
 def gains(scored: DataFrame, buckets: int = 100) -> DataFrame:
     """What a campaign that contacts people in score order has reached after each equal bucket."""
-    ranges = sort_into_ranges(scored.select(PERSON, "score_credito", LABEL), *_best_first())
+    with cached(scored.selectExpr(PERSON, "score_credito", LABEL)) as scores:
+        ranked = with_running_totals(scores, _best_first())
     bucket = F.expr(f"int(({buckets} * running_rows + all_rows - 1) DIV all_rows) AS bucket")
-    per_bucket = (
-        with_running_totals(ranges, {"rows": "1"})
-        .groupBy(bucket)
-        .agg(
-            *named(
-                profiles="count(*)",
-                positives=f"count_if({LABEL} = 1)",
-                min_score="min(score_credito)",
-            )
-        )
+    per_bucket = ranked.groupBy(bucket).agg(
+        *named(profiles="count(*)", positives=f"sum({LABEL})", min_score="min(score_credito)")
     )
     cumulative = per_bucket.selectExpr(
         "*",

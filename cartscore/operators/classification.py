@@ -132,6 +132,6 @@ def mean_log_loss(rows: DataFrame, pos_weight: int) -> DataFrame:
             profiles="count(*)",
             pos_weight=f"{pos_weight}L",
             log_loss="avg(loss)",
-            weighted_loss=F.avg(class_weight(pos_weight) * F.col("loss")),
+            weighted_loss=f"avg({class_weight(pos_weight)} * loss)",
         )
     )

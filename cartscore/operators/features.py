@@ -9,7 +9,7 @@ from cartscore.functions.columns import flag, named
 from cartscore.functions.numbers import at_least
 from cartscore.functions.regions import region_or_unknown
 from cartscore.models.feature_space import FeatureSpace
-from cartscore.operators.ordering import exact_median, sort_into_ranges, with_running_totals
+from cartscore.operators.ordering import exact_median, with_running_totals
 from cartscore.schemas import FEATURES, LABEL, MEASURES, PERSON
 
 _DAYS_PER_MONTH = 30
@@ -115,17 +115,14 @@ def fit_scaler(features: DataFrame) -> DataFrame:
 def fit_region_codes(profiles: DataFrame) -> DataFrame:
     """Each region that occurs, its code in code point order and its number of profiles."""
     regions = profiles.groupBy(region_or_unknown().alias("region")).count()
-    numbered = with_running_totals(sort_into_ranges(regions, "region"), {"regions": "1"})
-    return numbered.selectExpr(
-        "region", "int(running_regions - 1) AS region_encoded", "count AS profiles"
+    return with_running_totals(regions, ["region"]).selectExpr(
+        "region", "int(running_rows - 1) AS region_encoded", "count AS profiles"
     )
 
 
-def model_inputs(features: DataFrame, space: FeatureSpace, *keep: str) -> DataFrame:
-    """The standardised features and `region_encoded` of each person, then the columns to keep."""
-    return features.select(
-        PERSON, *named(**space.standardised(), region_encoded=space.region_code()), *keep
-    )
+def model_inputs(features: DataFrame, space: FeatureSpace) -> DataFrame:
+    """The standardised features and `region_encoded` of each person."""
+    return features.select(PERSON, *named(**space.standardised(), region_encoded=space.region_code()))
 
 
 def estimate_median_ticket(profiles: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -4,71 +4,83 @@ A window over a whole table, or over a group with a third of its rows, runs in o
 does Spark's own exact `median`. These operators cut the order into ranges instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
-from cartscore.session import cached
 from cartscore.sources.folders import checkpointed
 
-_RANGE = "_range"
-_POSITION = "_position"
-
-
-def sort_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort rows into consecutive ranges of similar size, for `with_running_totals`.
-
-    The order must be free of large ties, since a tie stays in one range. Spark picks the range
-    bounds anew on each evaluation, so the result is checkpointed to keep them fixed.
-    """
-    with cached(rows):
-        ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        places = {_RANGE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-        return checkpointed(ranges.withColumns(places))
+# The lower 33 bits of a monotonically increasing id count the rows of its partition.
+_PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1}) + 1"
 
 
 def with_running_totals(
-    ranges: DataFrame, amounts: Mapping[str, str], by: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    amounts: Sequence[str] = (),
+    by: Sequence[str] = (),
+    few_groups: bool = True,
 ) -> DataFrame:
-    """Sum SQL expressions along the order of `sort_into_ranges`, within each `by` group.
+    """Count rows, and sum whole-number columns, along an order within each `by` group.
+
+    `running_rows` and `running_<amount>` reach up to and including the row; `all_rows` and
+    `all_<amount>` cover its group. The order must be free of large ties, since a tie stays in one
+    range. Spark samples the rows to find the ranges, so rows that are costly should be cached.
 
-    For each name in `amounts`, `running_<name>` sums up to and including the row, and `all_<name>`
-    sums the whole group. Each range is summed on its own and then shifted by the ranges before it;
-    only one subtotal per range and group ever meets in one task.
+    Each range is summed on its own and then shifted by the ranges before it. There is one shift per
+    range and group, which is broadcast unless the caller can't vouch for `few_groups`.
     """
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    inside = Window.partitionBy("_stretch").orderBy(_POSITION).rowsBetween(*so_far)
-    group = Window.partitionBy(*(f"_stretch.{name}" for name in by))
-    across = group.orderBy(f"_stretch.{_RANGE}").rowsBetween(*so_far)
-
-    # A struct as the join key lets null group values match each other.
-    rows = ranges.withColumn("_stretch", F.struct(_RANGE, *by))
-    subtotals = rows.groupBy("_stretch").agg(
-        *named(**{name: f"sum({amount})" for name, amount in amounts.items()})
+    ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    # A struct as the key lets null group values match each other.
+    local = named(
+        stretch=f"struct({', '.join(['spark_partition_id() AS range_no', *by])})",
+        running_rows=_PLACE_IN_PARTITION,
+        **{f"running_{name}": _sum_in_partition(name) for name in amounts},
     )
-    offsets = subtotals.select(
-        "_stretch",
-        *((F.sum(name).over(across) - F.col(name)).alias(f"_before_{name}") for name in amounts),
-        *(F.sum(name).over(group).alias(f"all_{name}") for name in amounts),
+    # Each evaluation would draw new range bounds; the checkpoint fixes them for both readers.
+    summed = checkpointed(ranges.select("*", *local))
+
+    steps = {"rows": "1", **{name: name for name in amounts}}
+    stretches = summed.groupBy("stretch").agg(
+        *named(**{f"size_{name}": f"sum({step})" for name, step in steps.items()}),
+        *named(**{f"end_{name}": f"max(running_{name})" for name in steps}),
     )
-    running = {
-        f"running_{name}": F.col(f"_before_{name}") + F.expr(f"sum({amount})").over(inside)
-        for name, amount in amounts.items()
-    }
-    return (
-        rows.join(offsets, "_stretch")
-        .withColumns(running)
-        .drop("_stretch", *(f"_before_{name}" for name in amounts))
+    group = f"PARTITION BY {', '.join(f'stretch.{name}' for name in by)}" if by else ""
+    shifts = stretches.selectExpr(
+        "stretch",
+        *(f"sum(size_{n}) OVER ({group} ORDER BY stretch) - end_{n} AS shift_{n}" for n in steps),
+        *(f"sum(size_{n}) OVER ({group}) AS all_{n}" for n in steps),
     )
+    return summed.join(F.broadcast(shifts) if few_groups else shifts, "stretch").selectExpr(
+        *rows.columns,
+        *(f"running_{name} + shift_{name} AS running_{name}" for name in steps),
+        *(f"all_{name}" for name in steps),
+    )
+
+
+def _sum_in_partition(amount: str) -> Column:
+    """The running sum of counts in a partition's own order. A window would shuffle once more."""
+
+    @F.arrow_udf("bigint")
+    def running_sum(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        carried = 0
+        for batch in batches:
+            counts = batch.to_numpy()
+            yield pa.array(carried + np.cumsum(counts, dtype=np.int64))
+            carried += int(counts.sum())
+
+    return running_sum.asNondeterministic()(amount)
 
 
 def group_medians(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """The exact `median` of a column in each group that has a non-null value."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(*by, column).count()
-    ranked = with_running_totals(sort_into_ranges(counts, *by, column), {"rows": "count"}, by)
-    holds_middle = "2 * running_rows >= all_rows AND 2 * (running_rows - count) <= all_rows"
+    counts = rows.where(f"{column} IS NOT NULL").groupBy(*by, column).count()
+    ranked = with_running_totals(counts, [column], ["count"], by, few_groups=not by)
+    holds_middle = "2 * running_count >= all_count AND 2 * (running_count - count) <= all_count"
     return ranked.where(holds_middle).groupBy(*by).agg(F.avg(column).alias("median"))
 
 
@@ -81,16 +93,16 @@ def exact_median(
     and those outside as its ends, which leaves the median where it was. Up to `most_values` such
     counts are read off locally; more are ranked on the cluster.
     """
-    values = rows.select(F.col(column).cast("double").alias("value")).dropna()
+    values = rows.selectExpr(f"double({column}) AS value").where("value IS NOT NULL")
     margin = 2 / accuracy
-    sketch = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], accuracy)
-    count, bracket = values.agg(F.count("*"), sketch).first()
+    sketch = f"percentile_approx(value, array({0.5 - margin}D, {0.5 + margin}D), {accuracy})"
+    [(count, bracket)] = values.selectExpr("count(*)", sketch).collect()
     if count == 0:
         return None
     # Half of the margin covers the sketch's error; the other half must span both middle rows.
     if count * margin / 2 >= 2:
-        low, high = map(F.lit, bracket)
-        values = values.select(F.least(F.greatest("value", low), high).alias("value"))
+        low, high = bracket
+        values = values.selectExpr(f"least(greatest(value, {low!r}D), {high!r}D) AS value")
     counts = values.groupBy("value").count().orderBy("value").take(most_values + 1)
     if len(counts) > most_values:
         return group_medians(values, "value", by=()).first()["median"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
 from cartscore.functions.segments import MAX_SCORE, THRESHOLD
-from cartscore.operators.ordering import sort_into_ranges, with_running_totals
+from cartscore.operators.ordering import with_running_totals
 from cartscore.schemas import LABEL
 
 # Bins per unit of asinh(logit): 0.00025 wide near 0, and wider in proportion further out.
@@ -33,8 +33,7 @@ def label_counts() -> list[Column]:
 def exact_cuts(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The cuts of a score that may have any number of distinct values."""
     counts = rows.groupBy(*by, score).agg(*label_counts())
-    ranges = sort_into_ranges(counts, *by, F.desc(score))
-    return with_running_totals(ranges, {"pos": "pos", "neg": "neg"}, by)
+    return with_running_totals(counts, [F.desc(score)], ["pos", "neg"], by)
 
 
 def coarse_cuts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:

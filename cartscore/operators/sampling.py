@@ -59,38 +59,36 @@ def count_labels(profiles: DataFrame) -> LabelCounts:
     return LabelCounts(counts.negatives, counts.positives)
 
 
-def class_weight(pos_weight: int) -> Column:
-    """A row's weight in the loss."""
-    return F.expr(f"if({LABEL} = 1, {pos_weight}D, 1D)")
+def class_weight(pos_weight: int) -> str:
+    """The SQL expression for a row's weight in the loss."""
+    return f"if({LABEL} = 1, {pos_weight}D, 1D)"
 
 
 def with_class_weights(profiles: DataFrame, counts: LabelCounts) -> DataFrame:
     """Add each row's `weight`, and its `draw_probability` in one weighted draw."""
     all_weights = counts.negatives + counts.positives * counts.pos_weight
-    return profiles.withColumn("weight", class_weight(counts.pos_weight)).withColumn(
-        "draw_probability", F.col("weight") / max(all_weights, 1)
+    weight = class_weight(counts.pos_weight)
+    return profiles.selectExpr(
+        "*", f"{weight} AS weight", f"{weight} / {max(all_weights, 1)} AS draw_probability"
     )
 
 
-def with_draws(
-    rows: DataFrame, key: str, label: str, rates: tuple[float, float], seed: int | str = SEED
-) -> DataFrame:
-    """Sample with replacement: keep the rows that are drawn, with their number of `copies`.
+def with_draws(profiles: DataFrame, rates: tuple[float, float], seed: int = SEED) -> DataFrame:
+    """Add `copies`: how often a sample with replacement draws the row, at its label's mean rate.
 
-    Each row decides by itself how often it is drawn (a Poisson bootstrap), so nothing is shuffled.
+    Each row decides that by itself (a Poisson bootstrap), so nothing is shuffled.
     """
     negative, positive = (poisson("_chance", rate) for rate in rates)
     return (
-        rows.withColumn("_chance", uniform(key, f"draw/{seed}"))
-        .withColumn(COPIES, F.when(F.col(label) == 1, positive).otherwise(negative))
-        .where(f"_chance >= if({label} = 1, {math.exp(-rates[1])!r}D, {math.exp(-rates[0])!r}D)")
+        profiles.withColumn("_chance", uniform(PERSON, f"draw/{seed}"))
+        .withColumn(COPIES, F.when(F.col(LABEL) == 1, positive).otherwise(negative))
         .drop("_chance")
     )
 
 
 def weighted_resample(profiles: DataFrame, counts: LabelCounts, seed: int = SEED) -> DataFrame:
     """A class-balanced sample about as large as the input: one row per draw, with its `copy_no`."""
-    drawn = with_draws(profiles, PERSON, LABEL, counts.draw_rates(counts.pos_weight), seed)
+    drawn = with_draws(profiles, counts.draw_rates(counts.pos_weight), seed)
     return repeat_copies(drawn, PERSON).withColumn("copy_no", F.expr("int(copy_no)"))
 
 

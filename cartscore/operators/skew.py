@@ -36,11 +36,10 @@ def repeat_copies(rows: DataFrame, key: str, chunk: int = 10_000) -> DataFrame:
 
     The repeats are cut into chunks that are spread over tasks before they are written out.
     """
-    starts = f"explode(sequence(1L, {COPIES}, {chunk}))"
+    starts = f"explode(if({COPIES} > 0, sequence(1L, {COPIES}, {chunk}), array()))"
     numbers = f"explode(sequence(_start, least(_start + {chunk - 1}, {COPIES})))"
     return (
-        rows.where(f"{COPIES} > 0")
-        .withColumn("_start", F.expr(starts))
+        rows.withColumn("_start", F.expr(starts))
         .repartition(key, "_start")
         .withColumn("copy_no", F.expr(numbers))
         .drop("_start", COPIES)
