@@ -8,12 +8,10 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartscore.functions.columns import named
 from cartscore.functions.times import time_literal
 from cartscore.operators import profiles
-from cartscore.operators.orders import OrderLookups
+from cartscore.operators.orders import join_delivery
 from cartscore.schemas import PERSON, PROFILE
 from cartscore.session import cached
 from cartscore.sources.tables import PROFILE_SOURCES, read_table, read_tables
@@ -27,49 +25,41 @@ class CurrentProfiles:
         self, spark: SparkSession, store: str, cutoff: date = profiles.DEFAULT_CUTOFF
     ) -> None:
         totals = ", ".join(f"{name} {total.kind}" for name, total in profiles.TOTALS.items())
-        schema = f"{PROFILE.toDDL()}, {totals}, first_delivery bigint, last_delivery bigint"
+        schema = f"{PROFILE.toDDL()}, {totals}, was_stored boolean, delivery_no bigint"
         self._table = UpsertTable(spark, store, PERSON, schema)
         self._cutoff = cutoff
 
     def build(self, raw: Mapping[str, DataFrame]) -> None:
         """Fill a new store from the raw tables, as delivery 0."""
-        self._save(_delivered(profiles.person_totals(profiles.joined_orders(raw)), 0), 0)
+        self.add(profiles.joined_orders(raw), 0)
 
     def merge(
         self, known: Mapping[str, DataFrame], orders: DataFrame, reviews: DataFrame, number: int
     ) -> None:
         """Merge new orders and reviews. `known` has the raw tables without them."""
-        all_reviews = known["order_reviews"].unionByName(reviews)
-        lookups = OrderLookups.from_raw({**known, "order_reviews": all_reviews})
-        changes = profiles.new_order_totals(orders, lookups).unionByName(
-            profiles.late_review_totals(known, reviews), allowMissingColumns=True
-        )
-        self.add(changes, number)
-
-    def add(self, changes: DataFrame, number: int) -> None:
-        """Add rows of totals to those in the store, and rewrite only these people's profiles."""
-        with cached(_delivered(changes, number)) as delivered:
-            stored = self._table.lookup(delivered).selectExpr(*delivered.columns)
-            span = named(first_delivery="min(first_delivery)", last_delivery="max(last_delivery)")
-            people = delivered.unionByName(stored).groupBy(PERSON)
-            self._save(people.agg(*profiles.merged_totals(), *span), number)
+        self.add(join_delivery(known, orders, reviews), number)
+
+    def add(self, joined_orders: DataFrame, number: int) -> None:
+        """Add rows of `join_orders` to the totals, and rewrite only their people's profiles."""
+        merged = self._table.versions()
+        if number in merged:
+            return
+        changes = profiles.person_totals(joined_orders)
+        if not merged:
+            self._save(changes.selectExpr("*", "false AS was_stored"), number)
+            return
+        with cached(changes):
+            self._save(profiles.add_totals(changes, self._table.near(changes)), number)
 
     def read(self) -> DataFrame:
         """The current profiles, each with the `merge_action` that the last delivery took."""
         last = max(self._table.versions(), default=0)
-        action = (
-            F.when(F.col("first_delivery") == last, "inserted")
-            .when(F.col("last_delivery") == last, "updated")
-            .otherwise("kept")
-        )
-        return self._table.read().select(*PROFILE.names, action.alias("merge_action"))
+        action = f"if(delivery_no < {last}, 'kept', if(was_stored, 'updated', 'inserted'))"
+        return self._table.read().selectExpr(*PROFILE.names, f"{action} AS merge_action")
 
     def _save(self, totals: DataFrame, number: int) -> None:
-        self._table.upsert(profiles.with_profile(totals, time_literal(self._cutoff)), number)
-
-
-def _delivered(totals: DataFrame, number: int) -> DataFrame:
-    return totals.selectExpr("*", f"{number}L AS first_delivery", f"{number}L AS last_delivery")
+        rows = profiles.with_profile(totals, time_literal(self._cutoff))
+        self._table.upsert(rows.selectExpr("*", f"{number}L AS delivery_no"), number)
 
 
 def merge_delivery(

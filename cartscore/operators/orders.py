@@ -3,17 +3,18 @@
 from collections.abc import Mapping
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
 from cartscore.functions.numbers import money_sum
 from cartscore.operators import cleaning
-from cartscore.operators.skew import as_lookup, count_copies, repeat_copies
+from cartscore.operators.skew import COPIES, as_lookup, count_copies, prefilter, repeat_copies
 from cartscore.schemas import PERSON
 
 _ORDER_FACTS = ("order_id", "order_purchase_timestamp", "dias_entrega", "dias_retraso")
 _PREFIX = "customer_zip_code_prefix"
+_REVIEW_SUMMARY = {"score_promedio": "avg(review_score)", "review_negativa": "max(review_negativa)"}
 
 
 def _item_amounts() -> list[Column]:
@@ -64,13 +65,23 @@ def summarise_payments(payments: DataFrame) -> DataFrame:
     )
 
 
+def _reviews_by_order(reviews: DataFrame) -> GroupedData:
+    return cleaning.score_reviews(reviews.where("order_id IS NOT NULL")).groupBy("order_id")
+
+
 def summarise_reviews(reviews: DataFrame) -> DataFrame:
     """Each order's mean review score, and whether any of its reviews was negative."""
-    return (
-        cleaning.score_reviews(reviews.where("order_id IS NOT NULL"))
-        .groupBy("order_id")
-        .agg(*named(score_promedio="avg(review_score)", review_negativa="max(review_negativa)"))
+    return _reviews_by_order(reviews).agg(*named(**_REVIEW_SUMMARY))
+
+
+def revise_reviews(earlier: DataFrame, late: DataFrame) -> DataFrame:
+    """Two summaries of each order with a late review: the old with `sign` -1, the new with 1."""
+    reviews = earlier.withColumn("late", F.lit(False)).unionByName(
+        late.withColumn("late", F.lit(True))
     )
+    before = {name: f"{fold} FILTER (WHERE NOT late)" for name, fold in _REVIEW_SUMMARY.items()}
+    old, new = F.struct(named(sign="-1", **before)), F.struct(named(sign="1", **_REVIEW_SUMMARY))
+    return _reviews_by_order(reviews).agg(F.inline(F.when(F.bool_or("late"), F.array(old, new))))
 
 
 def locate_buyers(customers: DataFrame, points: DataFrame) -> DataFrame:
@@ -102,11 +113,11 @@ class OrderLookups(NamedTuple):
         )
 
     def needed_by(self, orders: DataFrame) -> Self:
-        """Only the rows that some orders refer to, so that a small batch shuffles little."""
+        """Little but the rows that some orders refer to, so that a small batch shuffles little."""
         buyers, *summaries = self
         return type(self)(
-            buyers.join(orders.select("customer_id"), "customer_id", "left_semi"),
-            *(part.join(orders.select("order_id"), "order_id", "left_semi") for part in summaries),
+            prefilter(buyers, orders, "customer_id"),
+            *(prefilter(summary, orders, "order_id") for summary in summaries),
         )
 
 
@@ -116,10 +127,38 @@ def join_orders(orders: DataFrame, buyers: DataFrame, *summaries: DataFrame) ->
     Repeats of an order travel as one row with a number of `copies`. So no `order_id` is hot in the
     joins, which can then reuse the partitioning that the summaries already have.
     """
-    joined = count_copies(cleaning.clean_orders(orders).select("customer_id", *_ORDER_FACTS))
+    return _join_summaries(orders, *summaries).join(buyers, "customer_id", "left")
+
+
+def join_delivery(known: Mapping[str, DataFrame], orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How new orders and reviews change the rows of `join_orders` over the `known` raw tables.
+
+    A known order with a new review appears twice: as it was, with negative `copies` that take it
+    back, and as it is now. The known tables are scanned, but only what is touched is shuffled.
+    """
+    touched = orders.select("order_id").union(reviews.select("order_id"))
+    by_order = ("shop_orders", "order_items", "order_payments", "order_reviews")
+    near = {table: prefilter(known[table], touched, "order_id") for table in by_order}
+    buying = orders.unionByName(near["shop_orders"])
+    current = {
+        "shop_customers": prefilter(known["shop_customers"], buying, "customer_id"),
+        "order_reviews": near["order_reviews"].unionByName(reviews),
+    }
+    buyers, *summaries = OrderLookups.from_raw({**known, **near, **current})
+    revised = (
+        _join_summaries(near["shop_orders"], revise_reviews(near["order_reviews"], reviews))
+        .where("sign IS NOT NULL")
+        .withColumn(COPIES, F.expr(f"sign * {COPIES}"))
+    )
+    changes = _join_summaries(orders, *summaries).unionByName(revised, allowMissingColumns=True)
+    return changes.join(buyers, "customer_id", "left")
+
+
+def _join_summaries(orders: DataFrame, *summaries: DataFrame) -> DataFrame:
+    joined = count_copies(cleaning.clean_orders(orders).selectExpr("customer_id", *_ORDER_FACTS))
     for summary in summaries:
         joined = joined.join(summary, "order_id", "left")
-    return joined.join(buyers, "customer_id", "left")
+    return joined
 
 
 def enrich_orders(orders: DataFrame, lookups: OrderLookups) -> DataFrame:

@@ -20,9 +20,7 @@ from cartscore.operators.orders import (
     join_orders,
     summarise_amounts,
     summarise_payments,
-    summarise_reviews,
 )
-from cartscore.operators.skew import COPIES
 from cartscore.schemas import LABEL, MEASURES, PERSON, PROFILE
 
 # The day to which tenure and recency are measured unless another is given.
@@ -61,7 +59,6 @@ TOTALS = {
     "first_purchase": Total("timestamp_ntz", "min", "order_purchase_timestamp"),
     "last_purchase": Total("timestamp_ntz", "max", "order_purchase_timestamp"),
 }
-REVIEW_TOTALS = ("review_sum", "review_count", "negative_reviews")
 
 _CENTS = {"ticket_cents": "ticket_total", "freight_cents": "flete_total"}
 
@@ -97,30 +94,15 @@ def person_totals(
     )
 
 
-def merged_totals() -> list[Column]:
-    """The aggregates that fold several rows of totals into one."""
-    return named(**{name: f"{total.fold}({name})" for name, total in TOTALS.items()})
-
-
-def new_order_totals(orders: DataFrame, lookups: OrderLookups) -> DataFrame:
-    """What a batch of raw orders adds to the totals of the people who placed them."""
-    return person_totals(join_orders(orders, *lookups.needed_by(orders)))
-
-
-def late_review_totals(known: Mapping[str, DataFrame], reviews: DataFrame) -> DataFrame:
-    """What late reviews change in the totals of the orders that the `known` raw tables hold.
-
-    An order's mean score is no sum, so its earlier summary is taken back and its new one added.
-    """
-    reviewed = reviews.select("order_id").distinct()
-    orders, earlier = (
-        known[table].join(reviewed, "order_id", "left_semi")
-        for table in ("shop_orders", "order_reviews")
+def add_totals(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new totals of the people in `changes`, and whether each `was_stored` before."""
+    merges = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({}, {})", "max": "greatest({}, {})"}
+    merged = (
+        f"{merges[total.fold].format(f'changes.{name}', f'stored.{name}')} AS {name}"
+        for name, total in TOTALS.items()
     )
-    before = summarise_reviews(earlier).withColumn("sign", F.lit(-1))
-    after = summarise_reviews(earlier.unionByName(reviews)).withColumn("sign", F.lit(1))
-    changes = join_orders(orders, known["shop_customers"], before.unionByName(after))
-    return person_totals(changes.withColumn(COPIES, F.expr(f"sign * {COPIES}")), REVIEW_TOTALS)
+    both = changes.alias("changes").join(stored.alias("stored"), PERSON, "left")
+    return both.selectExpr(PERSON, *merged, "stored.orders IS NOT NULL AS was_stored")
 
 
 def _prone_to_credit() -> Column:

@@ -1,4 +1,4 @@
-"""Building blocks that keep a hot key from landing in one task."""
+"""Building blocks that keep shuffles small, and a hot key from landing in one task."""
 
 from collections.abc import Iterable, Iterator
 
@@ -54,3 +54,15 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
     other side's hot partitions if not.
     """
     return aggregate.hint("rebalance")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, address_bits: int = 19) -> DataFrame:
+    """Keep the rows whose key occurs in `wanted` and few others, without shuffling `rows`.
+
+    The wanted keys are hashed into a bitmap of 2**address_bits words, so what is broadcast has a
+    fixed bound. The more keys there are, the more strays pass; an exact join must follow.
+    """
+    word = f"shiftrightunsigned(xxhash64({key}), {64 - address_bits})"
+    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND {bit} & _bits != 0"), "semi")

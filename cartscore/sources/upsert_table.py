@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartscore.operators.skew import prefilter
 from cartscore.session import small_frame
 from cartscore.sources.folders import create_marker, list_names
 
@@ -50,10 +51,11 @@ class UpsertTable:
         untouched = oldest.join(changes.select(self.key), self.key, "left_anti")
         return untouched.unionByName(self._newest(changes)).select(*oldest.columns)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys."""
-        rows = self._stack(self._read_live_parts())
-        return self._newest(rows.join(keys.select(self.key), self.key, "left_semi"))
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the given keys and of few others; no other rows are shuffled."""
+        parts = self._read_live_parts()
+        rows = prefilter(self._stack(parts), keys, self.key)
+        return self._newest(rows) if len(parts) > 1 else rows.drop("_part")
 
     def superseded_parts(self) -> list[str]:
         """The folders that a snapshot has replaced, for a retention policy to expire."""

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartscore.jobs.deliveries import CurrentProfiles
 from cartscore.operators.cleaning import clean_orders
-from cartscore.operators.orders import OrderLookups, summarise_payments
-from cartscore.operators.profiles import DEFAULT_CUTOFF, new_order_totals
-from cartscore.session import cached, in_parallel
+from cartscore.operators.orders import OrderLookups, join_orders, summarise_payments
+from cartscore.operators.profiles import DEFAULT_CUTOFF
+from cartscore.session import in_parallel
 from cartscore.sources.folders import scratch_folder
 from cartscore.sources.tables import LOOKUP_SOURCES, read_tables, replace_table
 from cartscore.sources.upsert_table import UpsertTable
@@ -54,7 +54,6 @@ def update_profiles(
 
     def merge(orders: DataFrame, batch_no: int) -> None:
         current = CurrentProfiles(orders.sparkSession, store, cutoff)
-        with cached(orders):
-            current.add(new_order_totals(orders, lookups), batch_no)
+        current.add(join_orders(orders, *lookups.needed_by(orders)), batch_no)
 
     return feed.start(feed.read("shop_orders").writeStream.foreachBatch(merge))
