@@ -88,11 +88,13 @@ def compare_imbalance_strategies(
     experiment = _Experiment(spark, store, artefacts)
     split = experiment.split
     rates = split.train_counts.draw_rates(split.counts.pos_weight)
+    # The loss is a mean by weight. Weighing the draws must not make the penalty count for more.
+    draw_weight = (1 + split.counts.pos_weight) / 2
     strategies = {
         "none": Objective("1"),
         "weights": Objective(experiment.class_weight),
         "resample": Objective(COPIES),
-        "both": Objective(f"{COPIES} * {experiment.class_weight}"),
+        "both": Objective(f"{COPIES} * {experiment.class_weight}", DEFAULT_PENALTY / draw_weight),
     }
     train = sampling.with_draws(experiment.train, rates)
     models = fit_linear_models(train, experiment.space, list(strategies.values()))

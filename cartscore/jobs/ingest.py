@@ -5,8 +5,10 @@ from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from cartscore.functions.columns import named
 from cartscore.operators.profiles import DEFAULT_CUTOFF, build_profiles, build_snapshots
 from cartscore.operators.ranking import label_counts
 from cartscore.session import in_parallel
@@ -44,16 +46,26 @@ def ingest_profiles(
     If the store can't be written and a `backup` location is given, the profiles go there as CSV.
     """
     raw = read_exports(spark, exports, single_line)
-    labels = Observation()
-    profiles = build_profiles(raw, cutoff).observe(labels, *label_counts())
+    sizes, labels = {table: Observation() for table in PROFILE_SOURCES}, Observation()
+    counted = {t: raw[t].observe(size, *named(rows="count(*)")) for t, size in sizes.items()}
+    profiles = build_profiles(counted, cutoff).observe(labels, *label_counts())
     saved, sellers = in_parallel(
         spark, [partial(save_profiles, profiles, store, backup), raw["sellers"].count]
     )
-    log.info("Read %d sellers, which are part of no profile.", sellers)
+    rows_read = {table: _rows_seen(size) for table, size in sizes.items()} | {"sellers": sellers}
+    log.info("Rows read: %s", rows_read)
     log.info("Saved the profiles to %s; their labels: %s", saved.location, labels.get)
     return saved
 
 
+def _rows_seen(size: Observation) -> int | None:
+    """None for a table that Spark dropped from the plan once a side of a join proved empty."""
+    try:
+        return size.get.get("rows")
+    except Py4JJavaError:
+        return None
+
+
 def convert_exports(
     spark: SparkSession,
     exports: str,

@@ -120,6 +120,11 @@ def check_release(spark: SparkSession, store: str, model: str, output: str) -> D
     return replace_table(report.selectExpr("*", "failed = 0 AS passed"), output)
 
 
+def all_passed(report: DataFrame) -> bool:
+    """Whether a report of `check_release` clears the release."""
+    return report.where("NOT passed").isEmpty()
+
+
 def _absent_parts(record: Mapping[str, Any]) -> list[str]:
     return [
         part

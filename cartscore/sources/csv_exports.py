@@ -1,5 +1,6 @@
 """The marketplace's CSV exports: UTF-8, a header, and quotes doubled inside quoted fields."""
 
+import csv
 from collections.abc import Iterable
 from functools import partial
 
@@ -69,8 +70,9 @@ def read_export(spark: SparkSession, path: str, table: str, multiline: bool = Tr
     """
     if not exists(spark, path):
         raise ExportError(f"The export of {table} is missing: nothing is at {path}.")
-    dialect = {**CSV_DIALECT, "multiLine": multiline}
-    header = spark.read.options(**{**dialect, "multiLine": False}).csv(path).columns
+    header, line_end = _read_header(spark, path)
+    # Left to detect the line end by itself, Spark would also rewrite it inside quoted text.
+    dialect = {**CSV_DIALECT, "multiLine": multiline, "lineSep": line_end}
     declared = RAW_TABLES[table]
     if absent := [name for name in declared.names if name not in header]:
         raise ExportError(f"The export of {table} at {path} lacks the columns {', '.join(absent)}.")
@@ -91,6 +93,13 @@ def read_exports(
     return dict(zip(RAW_TABLES, in_parallel(spark, readers)))
 
 
+def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The column names and line end of an export's first file, which the others must share."""
+    first = spark.read.text(path, lineSep="\n").first()
+    line = first.value if first else ""
+    return next(csv.reader([line])), "\r\n" if line.endswith("\r") else "\n"
+
+
 def _typed(column: T.StructField) -> str:
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
     text = f"CASE WHEN {column.name} NOT IN ({markers}) THEN {column.name} END"

@@ -62,8 +62,9 @@ def save_profiles(profiles: DataFrame, store: str, backup: str | None = None) ->
 
 
 def read_backup(spark: SparkSession, backup: str) -> DataFrame:
-    """The rows of a CSV backup, with the purchase times as text."""
-    return spark.read.options(**CSV_DIALECT).csv(backup, schema=TEXT_PROFILE, enforceSchema=False)
+    """The rows of a CSV backup, with the purchase times as text. Only an id can be empty text."""
+    rows = spark.read.options(**CSV_DIALECT).csv(backup, schema=TEXT_PROFILE, enforceSchema=False)
+    return rows.fillna("", PERSON)
 
 
 def restore_backup(spark: SparkSession, backup: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartscore.schemas import TABLES
 from cartscore.session import configured
+from cartscore.sources.upsert_table import UpsertTable
 
 # No row may be dropped for being late, so state never expires. RocksDB keeps it off the heap, and
 # with a changelog each batch uploads only what it changed.
@@ -43,3 +44,17 @@ class Feed:
         state = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
         with configured(self.spark, state):
             return writer.trigger(**trigger).option("checkpointLocation", self.progress).start()
+
+    def start_upserts(
+        self, aggregate: DataFrame, table: UpsertTable, first_version: int = 0
+    ) -> StreamingQuery:
+        """Start a stream that upserts the changed rows of an aggregate, one version per batch."""
+
+        def upsert(changed: DataFrame, batch_no: int) -> None:
+            if first_version + batch_no in table.versions():
+                # The table has this batch already, but the state only advances by computing it.
+                changed.write.format("noop").mode("append").save()
+            else:
+                table.upsert(changed, first_version + batch_no)
+
+        return self.start(aggregate.writeStream.outputMode("update").foreachBatch(upsert))

@@ -35,8 +35,8 @@ def payment_summaries(spark: SparkSession, output: str) -> UpsertTable:
 
 def update_payment_summaries(feed: Feed, output: str) -> StreamingQuery:
     """Keep each order's payment summary current; a batch writes only the orders it touches."""
-    changed = summarise_payments(feed.read("order_payments")).writeStream.outputMode("update")
-    return feed.start(changed.foreachBatch(payment_summaries(feed.spark, output).upsert))
+    summaries = summarise_payments(feed.read("order_payments"))
+    return feed.start_upserts(summaries, payment_summaries(feed.spark, output))
 
 
 def prepare_lookups(spark: SparkSession, data_dir: str) -> OrderLookups:

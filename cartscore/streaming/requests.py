@@ -50,8 +50,8 @@ def daily_summaries(spark: SparkSession, output: str) -> UpsertTable:
 def update_daily_summaries(feed: Feed, checkpoint: Checkpoint, output: str) -> StreamingQuery:
     """Keep a campaign summary per day; a request counts on the day it was sent, however late."""
     validated = requests.validate_requests(feed.read("score_requests"))
-    changed = requests.daily_campaign(validated, checkpoint).writeStream.outputMode("update")
-    return feed.start(changed.foreachBatch(daily_summaries(feed.spark, output).upsert))
+    days = requests.daily_campaign(validated, checkpoint)
+    return feed.start_upserts(days, daily_summaries(feed.spark, output))
 
 
 def latest_scores(spark: SparkSession, output: str) -> UpsertTable:
@@ -73,10 +73,5 @@ def update_latest_scores(
             "*", "bigint(NULL) AS request_id", "CAST(NULL AS TIMESTAMP_NTZ) AS sent_at"
         )
         table.upsert(unrequested.selectExpr(*_LATEST_SCORE), version=0)
-
-    def upsert(latest: DataFrame, batch_no: int) -> None:
-        scored = scoring.with_scores(latest, checkpoint)
-        table.upsert(scored.selectExpr(*_LATEST_SCORE), version=batch_no + 1)
-
-    changed = requests.latest_requests(feed.read("score_requests"))
-    return feed.start(changed.writeStream.outputMode("update").foreachBatch(upsert))
+    latest = scoring.with_scores(requests.latest_requests(feed.read("score_requests")), checkpoint)
+    return feed.start_upserts(latest.selectExpr(*_LATEST_SCORE), table, first_version=1)

@@ -3,12 +3,14 @@
 import os
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from cartscore.models.checkpoint import Checkpoint
-from cartscore.plans.inputs import in_service
+from cartscore.plans.inputs import in_service, model_path
 from cartscore.session import build_session
+from tests.rows import odd_tables, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,19 @@ def medium_dir() -> str:
 @pytest.fixture(scope="session")
 def checkpoint(spark: SparkSession, tiny_dir: str) -> Checkpoint:
     return in_service(spark, tiny_dir)
+
+
+@pytest.fixture(scope="session")
+def checkpoint_rows(tiny_dir: str) -> list[dict]:
+    return pq.read_table(model_path(tiny_dir)).to_pylist()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory, checkpoint_rows: list[dict]) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    return write_data_dir(folder, model_checkpoints=checkpoint_rows, **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory, checkpoint_rows: list[dict]) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("empty"), model_checkpoints=checkpoint_rows[:1])
