@@ -34,5 +34,5 @@ def poisson(chance: str, rate: float) -> Column:
         return F.expr(f"CAST(rint({rate!r}D + sqrt({rate!r}D) * {deviate}) AS BIGINT)")
     largest = math.ceil(rate + 7 * math.sqrt(rate) + 7)
     masses = (math.exp(-rate) * rate**count / math.factorial(count) for count in range(largest))
-    steps = (f"WHEN {chance} < {below!r}D THEN {n}L" for n, below in enumerate(accumulate(masses)))
-    return F.expr(f"CASE {' '.join(steps)} ELSE {largest}L END")
+    steps = ", ".join(f"{below!r}D" for below in accumulate(masses))
+    return F.expr(f"bigint(size(filter(array({steps}), step -> step <= {chance})))")

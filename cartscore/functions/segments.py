@@ -59,6 +59,6 @@ def is_candidate() -> Column:
 
 
 def conversion_rate(candidates: str, evaluated: str) -> Column:
-    """Candidates per evaluated profile. Whole-number division rounds exactly, half up, to 4 places."""
+    """Candidates per evaluated profile, rounded half up to 4 places by whole-number division."""
     divisor = f"greatest({evaluated}, 1)"
     return F.expr(f"((20000 * {candidates} + {divisor}) DIV (2 * {divisor})) / 10000")

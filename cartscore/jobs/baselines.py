@@ -35,8 +35,8 @@ class _Experiment:
         self.rows = training_features(profiles, fitted.median_ticket)
         self.train = self.rows.where(~self.split.is_test())
         # A lone label needs no balancing, and lone positives would otherwise weigh nothing.
-        both_labels = all(self.split.train_counts)
-        self.class_weight = sampling.class_weight(self.split.counts.pos_weight if both_labels else 1)
+        pos_weight = self.split.counts.pos_weight if all(self.split.train_counts) else 1
+        self.class_weight = sampling.class_weight(pos_weight)
 
     def test_logits(self, name: str, models: Mapping[str | int, LinearModel]) -> DataFrame:
         """Each test row's label and `logit` under each model, from one scan."""

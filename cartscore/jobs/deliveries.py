@@ -41,11 +41,10 @@ class CurrentProfiles:
 
     def add(self, joined_orders: DataFrame, number: int) -> None:
         """Add rows of `join_orders` to the totals, and rewrite only their people's profiles."""
-        merged = self._table.versions()
-        if number in merged:
+        if number < self._table.next_version():
             return
         changes = profiles.person_totals(joined_orders)
-        if not merged:
+        if number == 0:
             self._save(changes.selectExpr("*", "false AS was_stored"), number)
             return
         with cached(changes):
@@ -53,7 +52,7 @@ class CurrentProfiles:
 
     def read(self) -> DataFrame:
         """The current profiles, each with the `merge_action` that the last delivery took."""
-        last = max(self._table.versions(), default=0)
+        last = self._table.next_version() - 1
         action = f"if(delivery_no < {last}, 'kept', if(was_stored, 'updated', 'inserted'))"
         return self._table.read().selectExpr(*PROFILE.names, f"{action} AS merge_action")
 
@@ -73,13 +72,14 @@ def merge_delivery(
     """Merge a folder of new orders and late reviews into a profile store.
 
     `data_dir` holds the orders and reviews that the store already has, and the other tables in
-    full. An empty store is first built from it. Deliveries are numbered from 1.
+    full. A new store is first built from it. Deliveries are numbered from 1, without gaps.
     """
     if number < 1:
         raise ValueError(f"Deliveries are numbered from 1, not {number}.")
     known = read_tables(spark, data_dir, PROFILE_SOURCES)
     current = CurrentProfiles(spark, store, cutoff)
     current.build(known)
-    orders, reviews = (read_table(spark, delivery, name) for name in ("shop_orders", "order_reviews"))
+    orders = read_table(spark, delivery, "shop_orders")
+    reviews = read_table(spark, delivery, "order_reviews")
     current.merge(known, orders, reviews, number)
     return current.read()

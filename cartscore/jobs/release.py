@@ -62,11 +62,13 @@ def _measure_checkpoints(
     spark: SparkSession, store: str, model: str, measure: _Measure
 ) -> list[dict[str, Any]]:
     """A line of metrics per checkpoint, oldest first. A group of checkpoints shares one scan."""
-    features, lines = scoring.scorable_features(read_profiles(spark, store)), {}
+    features, lines = scoring.scorable_features(read_profiles(spark, store)), []
     for group in load_in_groups(spark, model):
-        lines |= {c.epoch_no: {"epoch_no": c.epoch_no, "profiles": 0, "positives": 0} for c in group}
-        lines |= {row.epoch_no: row.asDict() for row in measure(features, group)}
-    return [lines[epoch_no] for epoch_no in sorted(lines)]
+        measured = {row.epoch_no: row.asDict() for row in measure(features, group)}
+        for checkpoint in group:
+            no_profiles = {"epoch_no": checkpoint.epoch_no, "profiles": 0, "positives": 0}
+            lines.append(measured.get(checkpoint.epoch_no, no_profiles))
+    return lines[::-1]
 
 
 def _exactly(features: DataFrame, checkpoints: Sequence[Checkpoint]) -> list[Row]:

@@ -2,11 +2,11 @@
 
 import hashlib
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from cartscore.functions.numbers import sigmoid
 from cartscore.functions.segments import THRESHOLD
@@ -16,8 +16,9 @@ from cartscore.operators import classification
 from cartscore.operators.features import training_features
 from cartscore.operators.ranking import ranking_quality
 from cartscore.operators.sampling import LabelCounts, held_out_counts, stratified_split
+from cartscore.operators.scoring import logits_by_epoch
 from cartscore.schemas import FEATURES, LABEL, PERSON
-from cartscore.session import cached, in_parallel, one_ahead
+from cartscore.session import as_ready, cached, in_parallel
 from cartscore.sources.artefacts import Artefacts
 from cartscore.sources.checkpoints import add_checkpoints, load_in_service, replace_checkpoints
 from cartscore.sources.profile_store import read_profiles
@@ -26,10 +27,22 @@ from cartscore.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
-_EPOCH_METRICS = ("epoch_no", "attempt", "loss", "auprc", "auroc", "saved")
+# Training goes on while finished epochs are evaluated and logged. Where epochs take less time
+# than that, up to this many share one evaluation.
+_EPOCHS_AHEAD = 5
+
 _HOLDOUT = f"{PERSON} string, {LABEL} int, probability double, predicted int"
 
 
+class _Epoch(NamedTuple):
+    epoch_no: int
+    attempt: int
+    loss: float | None
+    auprc: float | None
+    auroc: float | None
+    saved: bool
+
+
 @dataclass(frozen=True)
 class TrainingRun:
     """What one run has left in an artefact folder."""
@@ -43,7 +56,7 @@ class TrainingRun:
 
     def epochs(self) -> DataFrame:
         """Each finished epoch's loss and held-out quality, and whether it was `saved`."""
-        return self.artefacts.run_log.read("epochs", self.run_id).selectExpr(*_EPOCH_METRICS)
+        return self.artefacts.run_log.read("epochs", self.run_id).selectExpr(*_Epoch._fields)
 
     def holdout(self) -> DataFrame:
         """The last epoch's `probability` and `predicted` label for each held-out profile."""
@@ -93,49 +106,39 @@ def train_network(
             lambda: stratified_split(profiles, settings.test_share, settings.seed),
         ],
     )
+    trainer = Trainer(fitted.space, settings, split.train_counts, split.counts.pos_weight)
+    progress = _Progress(run, trainer, setup=(settings, fitted, split))
     if not run_log.has("params", run.run_id):
         regions = len(fitted.space.region_names)
         run_log.append_params(run.run_id, run_parameters(settings, split.counts, regions))
 
-    trainer = Trainer(fitted.space, settings, split.train_counts, split.counts.pos_weight)
-    progress = _Progress(run, trainer.initial_state(), setup=(settings, fitted, split))
-    rows = training_features(profiles, fitted.median_ticket)
+    rows, is_test = training_features(profiles, fitted.median_ticket), split.is_test()
     until = settings.epochs if stop_after is None else min(stop_after, settings.epochs)
-    with cached(rows.where(split.is_test())) as test:
-        # While one epoch trains, the one before is evaluated and the one before that is logged.
-        states = one_ahead(spark, trainer.epochs(rows.where(~split.is_test()), progress.state, until))
-        evaluated = (
-            (state, _evaluate(trainer.checkpoint(state), test, split.test_counts)) for state in states
-        )
-        for state, quality in one_ahead(spark, evaluated):
-            progress.record(state, trainer.checkpoint(state), quality)
+    epochs = trainer.epochs(rows.where(~is_test), progress.state, until)
+    with cached(rows.where(is_test)) as test:
+        for states in as_ready(spark, epochs, _EPOCHS_AHEAD):
+            progress.record(states, test, split.test_counts.rows)
         if progress.state.epochs_done == settings.epochs:
             _finish(run, trainer.checkpoint(progress.state), progress.best, test)
     return run
 
 
-def _evaluate(checkpoint: Checkpoint, test: DataFrame, counts: LabelCounts) -> Row:
-    logits = test.select(LABEL, checkpoint.logit().alias("logit"))
-    [quality] = ranking_quality(logits, "logit", row_count=counts.rows).collect()
-    return quality
-
-
 class _Progress:
-    """How far a run has come: read from its log at the start, and appended to after each epoch."""
+    """How far a run has come: read from its log at the start, and appended to as epochs finish."""
 
-    def __init__(self, run: TrainingRun, untrained: TrainingState, setup: object) -> None:
-        self._run, self._log = run, run.artefacts.run_log
+    def __init__(self, run: TrainingRun, trainer: Trainer, setup: object) -> None:
+        self._run, self._log, self._trainer = run, run.artefacts.run_log, trainer
         self._setup = hashlib.sha256(repr(setup).encode()).hexdigest()
         self._attempt = 1
-        self.state = untrained
-        self.best: Row | None = None
+        self.state = trainer.initial_state()
+        self.best: _Epoch | None = None
         if self._log.has("epochs", run.run_id):
             self._resume()
 
     def _resume(self) -> None:
-        history = sorted(self._run.epochs().collect())
+        history = sorted(_Epoch(*row) for row in self._run.epochs().collect())
         logged = self._log.read("epochs", self._run.run_id)
-        [last] = logged.where(F.col("epoch_no") == history[-1].epoch_no).collect()
+        [last] = logged.where(f"epoch_no = {history[-1].epoch_no}").collect()
         if last.setup != self._setup:
             raise ValueError(
                 f"Run {self._run.run_id} began with other profiles, features or settings."
@@ -144,26 +147,31 @@ class _Progress:
         self.state = TrainingState([epoch.loss for epoch in history], last.steps, bytes(last.state))
         self.best = next((epoch for epoch in reversed(history) if epoch.saved), None)
 
-    def record(self, state: TrainingState, checkpoint: Checkpoint, quality: Row) -> None:
-        """Save an improved checkpoint and then log the epoch, which makes it final."""
-        epoch = Row(
-            epoch_no=checkpoint.epoch_no,
-            attempt=self._attempt,
-            loss=state.losses[-1],
-            auprc=quality.auprc,
-            auroc=quality.auroc,
-            saved=(quality.auprc or 0) > (self.best.auprc if self.best else 0),
-        )
-        if epoch.saved:
-            add_checkpoints(self._log.spark, [checkpoint], self._run.path("checkpoints"))
-            self.best = epoch
-        restart = {"setup": self._setup, "steps": state.steps, "state": state.state}
-        self._log.append("epochs", self._run.run_id, [epoch.asDict() | restart])
-        self.state = state
-        log.info("Run %s finished %s", self._run.run_id, epoch.asDict())
-
-
-def _finish(run: TrainingRun, final: Checkpoint, best: Row | None, test: DataFrame) -> None:
+    def record(self, states: Sequence[TrainingState], test: DataFrame, test_rows: int) -> None:
+        """Evaluate epochs and save those that improve. Logging them, last, makes them final."""
+        checkpoints = [self._trainer.checkpoint(state) for state in states]
+        logits = logits_by_epoch(test, checkpoints)
+        measured = ranking_quality(logits, "logit", ["epoch_no"], len(states) * test_rows)
+        quality = {row.epoch_no: (row.auprc, row.auroc) for row in measured.collect()}
+        lines, improved = [], []
+        for state, checkpoint in zip(states, checkpoints):
+            epoch_no, loss = checkpoint.epoch_no, state.losses[-1]
+            auprc, auroc = quality.get(epoch_no, (None, None))
+            saved = (auprc or 0) > (self.best.auprc if self.best else 0)
+            epoch = _Epoch(epoch_no, self._attempt, loss, auprc, auroc, saved)
+            log.info("Run %s: %s", self._run.run_id, epoch._asdict())
+            restart = {"setup": self._setup, "steps": state.steps, "state": state.state}
+            lines.append(epoch._asdict() | restart)
+            if saved:
+                self.best = epoch
+                improved.append(checkpoint)
+        if improved:
+            add_checkpoints(test.sparkSession, improved, self._run.path("checkpoints"))
+        self._log.append("epochs", self._run.run_id, lines)
+        self.state = states[-1]
+
+
+def _finish(run: TrainingRun, final: Checkpoint, best: _Epoch | None, test: DataFrame) -> None:
     """Report on the last epoch and publish the best; with no held-out positive that is the last."""
     spark = run.artefacts.spark
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from cartscore.models.feature_space import FeatureSpace
 from cartscore.models.network import Network
@@ -28,28 +29,32 @@ class Checkpoint:
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> Self:
         """The checkpoint that a row of a checkpoint table holds."""
-        return cls(record["epoch_no"], FeatureSpace.from_record(record), Network.from_record(record))
+        space, network = FeatureSpace.from_record(record), Network.from_record(record)
+        return cls(record["epoch_no"], space, network)
 
     def to_record(self) -> dict[str, Any]:
         """The checkpoint as a row of a checkpoint table."""
         return {"epoch_no": self.epoch_no, **asdict(self.space), **self.network.to_record()}
 
     def logit(self) -> Column:
-        """The logit of rows that have the unscaled features and a `region`.
+        """The logit of rows that have the unscaled features, none of them null, and a `region`.
 
-        Scaling and region lookup run in the JVM, and only their results cross to Python, in Arrow
-        batches. The weights, of a size fixed by the network's shape, travel with the task.
+        The columns cross to Python as they are, in Arrow batches, so several checkpoints applied to
+        the same rows share one transfer. The weights, of a fixed size, travel with the task.
         """
-        width = len(self.space.feature_names)
+        space = self.space
+        mean, scale = np.array([space.scaler_mean, space.scaler_scale])[:, :, np.newaxis]
         # Code -1 finds the mean vector, for a network that never met the unknown region.
         vectors = self.network.region_embedding.astype(np.float64)
         network = replace(self.network, region_embedding=np.vstack([vectors, vectors.mean(axis=0)]))
 
-        @F.arrow_udf("double")
-        def network_logit(features: pa.Array, regions: pa.Array) -> pa.Array:
-            inputs = features.flatten().to_numpy().clip(-_LARGEST_INPUT, _LARGEST_INPUT)
-            return pa.array(network.logits(inputs.reshape(-1, width), regions.to_numpy()))
+        @F.arrow_udf(DoubleType())
+        def network_logit(regions: pa.Array, *features: pa.Array) -> pa.Array:
+            inputs = np.array([column.to_numpy() for column in features], np.float64)
+            inputs.clip(-_LARGEST_INPUT, _LARGEST_INPUT, out=inputs)
+            inputs -= mean
+            inputs /= scale
+            return pa.array(network.logits(inputs, regions.to_numpy()))
 
-        scaled = F.expr(f"array({', '.join(self.space.standardised().values())})")
         # Left deterministic, the call would be copied into later filters and so be made twice.
-        return network_logit.asNondeterministic()(scaled, self.space.region_code())
+        return network_logit.asNondeterministic()(space.region_code(), *space.feature_names)

@@ -57,8 +57,9 @@ class LinearModel:
 
     def logit(self) -> Column:
         """The logit of rows that have the unscaled features and a `region`."""
-        inputs = zip(self.feature_coefficients, self.space.standardised().values())
-        features = F.expr(" + ".join(f"{factor!r}D * ({value})" for factor, value in inputs))
+        factors = np.divide(self.feature_coefficients, self.space.scaler_scale).tolist()
+        terms = zip(self.space.feature_names, self.space.scaler_mean, factors)
+        features = F.expr(" + ".join(f"({x} - {mean!r}D) * {by!r}D" for x, mean, by in terms))
         regions = F.expr(f"array({', '.join(f'{shift!r}D' for shift in self.region_coefficients)})")
         return features + F.zeroifnull(F.get(regions, self.space.region_code())) + self.intercept
 
@@ -146,7 +147,8 @@ class _Search:
         if slope @ step / 2 > _TOLERANCE * objective:
             self.trial = self.trial - step
             return
-        [intercept], features, regions = (p.tolist() for p in np.split(self.trial, [1, self._width]))
+        intercept, *features = self.trial[: self._width].tolist()
+        regions = self.trial[self._width :].tolist()
         self.model = LinearModel(self._space, intercept, features, regions, objective)
 
     def _newton_step(self, curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:

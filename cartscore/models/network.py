@@ -14,7 +14,7 @@ NORM_EPSILON = 1e-5
 
 # Matrix products round differently for different shapes. Blocks of one fixed shape give equal
 # profiles equal logits wherever they lie in a batch, and keep the activations in the CPU cache.
-_BLOCK_ROWS = 384
+_BLOCK_SIZE = 384
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,10 @@ class Layer:
     norm_beta: np.ndarray
 
     def folded(self) -> tuple[np.ndarray, np.ndarray]:
-        """The matrix and offset that do the linear step and the normalisation at once."""
+        """The matrix and column of offsets that do the linear step and normalisation at once."""
         gain = self.norm_gamma / np.sqrt(self.norm_var + NORM_EPSILON)
-        return self.weight.T * gain, (self.bias - self.norm_mean) * gain + self.norm_beta
+        offset = (self.bias - self.norm_mean) * gain + self.norm_beta
+        return gain[:, np.newaxis] * self.weight, offset[:, np.newaxis]
 
 
 @dataclass(frozen=True)
@@ -79,20 +80,22 @@ class Network:
         return type(self)(embedding, layers, *views)
 
     def logits(self, features: np.ndarray, regions: np.ndarray) -> np.ndarray:
-        """Predict in double precision, with no units dropped and the stored normalisation."""
-        wide = self.over(self.flat().astype(np.float64))
+        """Predict from one row per feature, in double precision and with no units dropped."""
+        wide, count = self.over(self.flat().astype(np.float64)), len(regions)
         steps = [layer.folded() for layer in wide.hidden_layers]
-        inputs = np.hstack([features, wide.region_embedding[regions]])
-        padded = np.pad(inputs, ((0, -len(inputs) % _BLOCK_ROWS), (0, 0)))
-        logits = np.empty(len(padded))
-        for start in range(0, len(padded), _BLOCK_ROWS):
-            units = padded[start : start + _BLOCK_ROWS]
+        vectors = wide.region_embedding.T
+        logits = np.empty(count + -count % _BLOCK_SIZE)
+        inputs = np.zeros((len(features) + len(vectors), len(logits)))
+        np.concatenate([features, vectors[:, regions]], out=inputs[:, :count])
+        for start in range(0, count, _BLOCK_SIZE):
+            units = inputs[:, start : start + _BLOCK_SIZE]
             for matrix, offset in steps:
-                units = units @ matrix
+                units = matrix @ units
                 units += offset
                 np.maximum(units, 0, out=units)
-            logits[start : start + _BLOCK_ROWS] = (units * wide.output_weight).sum(axis=1)
-        return logits[: len(inputs)] + wide.output_bias
+            units *= wide.output_weight[:, np.newaxis]
+            logits[start : start + _BLOCK_SIZE] = units.sum(axis=0)
+        return logits[:count] + wide.output_bias
 
     def _arrays(self) -> list[np.ndarray]:
         hidden = [array for layer in self.hidden_layers for array in vars(layer).values()]

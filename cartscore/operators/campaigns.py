@@ -55,7 +55,8 @@ def segments_by_region(scored: DataFrame) -> DataFrame:
 def score_bands(scored: DataFrame, width: int = 100) -> DataFrame:
     """Predicted beside observed propensity in every score band; the last includes the top score."""
     band = F.expr(f"int(least(score_credito, {MAX_SCORE - 1}) DIV {width} * {width})")
-    every_band = scored.sparkSession.range(0, MAX_SCORE, width, 1).selectExpr("int(id) AS band_start")
+    starts = scored.sparkSession.range(0, MAX_SCORE, width, numPartitions=1)
+    every_band = starts.selectExpr("int(id) AS band_start")
     return (
         scored.select(band.alias("band_start"), "segmento", "probability", LABEL)
         .unionByName(every_band, allowMissingColumns=True)
@@ -144,7 +145,7 @@ def campaign_summary(scored: DataFrame, listed: int = LISTED_CANDIDATES) -> Data
             top_candidatos="sort_array(collect_list(candidate))",
         )
     )
-    distribution = "transform(sizes, s -> named_struct('segmento', s.segmento, 'clientes', -s.place))"
+    distribution = "transform(sizes, s -> struct(s.segmento AS segmento, -s.place AS clientes))"
     return totals.select(
         "total_evaluados",
         F.expr(distribution).alias("distribucion_segmentos"),

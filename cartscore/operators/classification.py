@@ -99,7 +99,8 @@ def threshold_sweep(rows: DataFrame) -> DataFrame:
     # Compared as the threshold itself would be: 0.29 * 100 is just below 29.
     nearest = "int(rint(probability * 100))"
     highest_passed = f"{nearest} - if(probability < {nearest} / 100, 1, 0) AS threshold_pct"
-    every_step = rows.sparkSession.range(101, numPartitions=1).selectExpr("int(id) AS threshold_pct")
+    percents = rows.sparkSession.range(101, numPartitions=1)
+    every_step = percents.selectExpr("int(id) AS threshold_pct")
     counts = (
         rows.selectExpr(highest_passed, LABEL)
         .unionByName(every_step, allowMissingColumns=True)

@@ -33,6 +33,7 @@ def _derived(
 ) -> list[Column]:
     """The five derived features, shared by training and scoring. What is unknown becomes 0."""
     orders = measure("total_ordenes")
+    ticket = at_least(measure("ticket_promedio_historico"), 1)
     months = at_least(measure("antiguedad_dias") / _DAYS_PER_MONTH, 1)
     frequency = F.zeroifnull(orders / months)
     behaviour = (
@@ -41,7 +42,7 @@ def _derived(
         + _FREQUENCY_WEIGHT * frequency
     )
     return named(
-        ratio_flete_ticket=F.zeroifnull(freight / at_least(measure("ticket_promedio_historico"), 1)),
+        ratio_flete_ticket=F.zeroifnull(freight / ticket),
         frecuencia_compra=frequency,
         score_comportamiento=F.zeroifnull(behaviour),
         es_recurrente=flag(orders > 1).cast("double"),
@@ -122,7 +123,8 @@ def fit_region_codes(profiles: DataFrame) -> DataFrame:
 
 def model_inputs(features: DataFrame, space: FeatureSpace) -> DataFrame:
     """The standardised features and `region_encoded` of each person."""
-    return features.select(PERSON, *named(**space.standardised(), region_encoded=space.region_code()))
+    inputs = named(**space.standardised(), region_encoded=space.region_code())
+    return features.select(PERSON, *inputs)
 
 
 def estimate_median_ticket(profiles: DataFrame, accuracy: int = 10_000) -> DataFrame:

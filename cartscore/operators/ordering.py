@@ -4,6 +4,7 @@ A window over a whole table, or over a group with a third of its rows, runs in o
 does Spark's own exact `median`. These operators cut the order into ranges instead.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -90,7 +91,7 @@ def exact_median(
     """The exact median of a column's non-null values, in two scans and without sorting them.
 
     A quantile sketch brackets the middle. The second scan counts each value inside the bracket,
-    and those outside as its ends, which leaves the median where it was. Up to `most_values` such
+    and those outside as infinite, which leaves the median where it was. Up to `most_values` such
     counts are read off locally; more are ranked on the cluster.
     """
     values = rows.selectExpr(f"double({column}) AS value").where("value IS NOT NULL")
@@ -102,7 +103,15 @@ def exact_median(
     # Half of the margin covers the sketch's error; the other half must span both middle rows.
     if count * margin / 2 >= 2:
         low, high = bracket
-        values = values.selectExpr(f"least(greatest(value, {low!r}D), {high!r}D) AS value")
+        value = F.col("value")
+        narrowed = F.when(value < low, -math.inf).when(value > high, math.inf).otherwise(value)
+        median = _median_of_counts(values.select(narrowed.alias("value")), count, most_values)
+        if math.isfinite(median):
+            return median
+    return _median_of_counts(values, count, most_values)
+
+
+def _median_of_counts(values: DataFrame, count: int, most_values: int) -> float:
     counts = values.groupBy("value").count().orderBy("value").take(most_values + 1)
     if len(counts) > most_values:
         return group_medians(values, "value", by=()).first()["median"]

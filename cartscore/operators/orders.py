@@ -130,7 +130,9 @@ def join_orders(orders: DataFrame, buyers: DataFrame, *summaries: DataFrame) ->
     return _join_summaries(orders, *summaries).join(buyers, "customer_id", "left")
 
 
-def join_delivery(known: Mapping[str, DataFrame], orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def join_delivery(
+    known: Mapping[str, DataFrame], orders: DataFrame, reviews: DataFrame
+) -> DataFrame:
     """How new orders and reviews change the rows of `join_orders` over the `known` raw tables.
 
     A known order with a new review appears twice: as it was, with negative `copies` that take it

@@ -37,10 +37,10 @@ class Total(NamedTuple):
 
 TOTALS = {
     "orders": Total("bigint", "sum", "copies"),
-    "ticket_sum": Total("bigint", "sum", "copies * ticket_cents"),
+    "ticket_sum": Total("decimal(38)", "sum", "CAST(copies AS DECIMAL(17)) * ticket_cents"),
     "ticket_count": Total("bigint", "sum", "if(ticket_cents IS NULL, 0, copies)"),
     "ticket_max": Total("bigint", "max", "ticket_cents"),
-    "freight_sum": Total("bigint", "sum", "copies * freight_cents"),
+    "freight_sum": Total("decimal(38)", "sum", "CAST(copies AS DECIMAL(17)) * freight_cents"),
     "installments_max": Total("int", "max", "cuotas_maximas"),
     "card_used": Total("int", "max", "uso_credito"),
     "review_sum": Total("double", "sum", "copies * score_promedio"),
@@ -60,12 +60,19 @@ TOTALS = {
     "last_purchase": Total("timestamp_ntz", "max", "order_purchase_timestamp"),
 }
 
+# How each kind of fold merges two totals, of which either may be null.
+_MERGES = {
+    "sum": "coalesce({a} + {b}, {a}, {b})",
+    "min": "least({a}, {b})",
+    "max": "greatest({a}, {b})",
+}
+
 _CENTS = {"ticket_cents": "ticket_total", "freight_cents": "flete_total"}
 
 # A person's history in terms of their totals. Unknown values are null.
 _HISTORY = {
     "total_ordenes": "orders",
-    "ticket_promedio_historico": "try_divide(ticket_sum, 100 * ticket_count)",
+    "ticket_promedio_historico": "try_divide(double(ticket_sum), 100 * ticket_count)",
     "ticket_maximo": "ticket_max / 100",
     "cuotas_maximas_historico": "double(installments_max)",
     "uso_credito_historico": "double(card_used)",
@@ -78,6 +85,7 @@ _HISTORY = {
     "primera_compra": "first_purchase",
     "ultima_compra": "last_purchase",
 }
+_MEAN_FREIGHT = "try_divide(double(freight_sum), 100 * ticket_count)"
 
 
 def person_totals(
@@ -96,9 +104,8 @@ def person_totals(
 
 def add_totals(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """The new totals of the people in `changes`, and whether each `was_stored` before."""
-    merges = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({}, {})", "max": "greatest({}, {})"}
     merged = (
-        f"{merges[total.fold].format(f'changes.{name}', f'stored.{name}')} AS {name}"
+        f"{_MERGES[total.fold].format(a=f'changes.{name}', b=f'stored.{name}')} AS {name}"
         for name, total in TOTALS.items()
     )
     both = changes.alias("changes").join(stored.alias("stored"), PERSON, "left")
@@ -132,10 +139,16 @@ def joined_orders(raw: Mapping[str, DataFrame]) -> DataFrame:
     return join_orders(raw["shop_orders"], *OrderLookups.from_raw(raw))
 
 
-def build_profiles(raw: Mapping[str, DataFrame], cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The profile of every person with an order. Orders of any status or date count."""
+def build_profiles(
+    raw: Mapping[str, DataFrame], cutoff: date = DEFAULT_CUTOFF, with_freight: bool = False
+) -> DataFrame:
+    """The profile of every person with an order. Orders of any status or date count.
+
+    `with_freight` adds `flete_promedio`, from which features derive a real freight ratio.
+    """
+    freight = [f"{_MEAN_FREIGHT} AS flete_promedio"] if with_freight else []
     totals = person_totals(joined_orders(raw))
-    return with_profile(totals, time_literal(cutoff)).select(*PROFILE.names)
+    return with_profile(totals, time_literal(cutoff)).selectExpr(*PROFILE.names, *freight)
 
 
 def build_snapshots(raw: Mapping[str, DataFrame], cutoffs: Iterable[date]) -> DataFrame:
@@ -164,13 +177,11 @@ def credit_labels(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def label_distribution(profiles: DataFrame) -> DataFrame:
     """The number and percentage of people with each of the two labels."""
-    counts = profiles.agg(
-        *named(people="count(*)", label_0=f"count_if({LABEL} = 0)", label_1=f"count_if({LABEL} = 1)")
-    )
-    return counts.select(
+    sizes = [F.count_if(F.col(LABEL) == label) for label in (0, 1)]
+    return profiles.agg(
         as_rows(
-            {LABEL: label, "customers": count, "percent": share(100 * count, "people")}
-            for label, count in enumerate([F.col("label_0"), F.col("label_1")])
+            {LABEL: label, "customers": size, "percent": share(100 * size, F.count("*"))}
+            for label, size in enumerate(sizes)
         )
     )
 
@@ -181,7 +192,7 @@ def freight_ratios(raw: Mapping[str, DataFrame]) -> DataFrame:
         raw["shop_orders"], raw["shop_customers"], summarise_amounts(raw["order_items"])
     )
     means = named(
-        flete_promedio="try_divide(freight_sum, 100 * ticket_count)",
+        flete_promedio=_MEAN_FREIGHT,
         ticket_promedio_historico=_HISTORY["ticket_promedio_historico"],
     )
     return (

@@ -6,7 +6,7 @@ above it. Rows are counted per score first, so a score that a third of them shar
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
@@ -38,12 +38,12 @@ def exact_cuts(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame
 
 def coarse_cuts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Turn `label_counts` into cuts, for a score on a fixed scale that fits into one task."""
-    group = Window.partitionBy(*by)
-    down_to_here = group.orderBy(F.desc(score))
-    return counts.select(
+    group = f"PARTITION BY {', '.join(by)}" if by else ""
+    down_to_here = f"{group} ORDER BY {score} DESC ROWS UNBOUNDED PRECEDING"
+    return counts.selectExpr(
         "*",
-        *(F.sum(name).over(down_to_here).alias(f"running_{name}") for name in ("pos", "neg")),
-        *(F.sum(name).over(group).alias(f"all_{name}") for name in ("pos", "neg")),
+        *(f"sum({name}) OVER ({down_to_here}) AS running_{name}" for name in ("pos", "neg")),
+        *(f"sum({name}) OVER ({group}) AS all_{name}" for name in ("pos", "neg")),
     )
 
 
@@ -86,10 +86,11 @@ def binned_ranking_quality(rows: DataFrame, score: str, by: Sequence[str] = ())
     )
     best_precision = "running_pos / (running_pos + running_neg - neg)"
     worst_precision = "(running_pos - pos + 1) / (running_pos - pos + 1 + running_neg)"
+    leeway = f"{best_precision} - {worst_precision}"
     unsure = "FILTER (WHERE mixed AND pos > 0)"
     errors = named(
         auroc_error=f"try_divide(sum(double(pos) * neg) {unsure}, 2D * sum(pos) * sum(neg))",
-        auprc_error=f"try_divide(sum(pos * ({best_precision} - {worst_precision})) {unsure}, sum(pos))",
+        auprc_error=f"try_divide(sum(pos * ({leeway})) {unsure}, sum(pos))",
     )
     return (
         coarse_cuts(bins, "bin", by)

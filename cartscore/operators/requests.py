@@ -1,6 +1,6 @@
 """JSON scoring requests: validation, defaults and answers, for tables and streams alike."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
@@ -26,6 +26,14 @@ REQUEST_DEFAULTS = {
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _IS_OK = "status = 'ok'"
 
+# A value's `json` as the text of a number: a boolean is 1 or 0, and a number loses its quotes.
+_DIGITS = f"""CASE
+    WHEN json = 'true' THEN '1'
+    WHEN json = 'false' THEN '0'
+    WHEN NOT startswith(json, '"') THEN json
+    WHEN btrim(json, '"') RLIKE r'{DECIMAL_NUMBER}' THEN btrim(json, '"')
+END"""
+
 
 def validate_deliveries(requests: DataFrame) -> DataFrame:
     """Parse and check each row's `body`.
@@ -34,8 +42,12 @@ def validate_deliveries(requests: DataFrame) -> DataFrame:
     its rule, with `bad_field` naming the first, and otherwise `ok`. Rows that are ok hold a
     complete typed profile and the number of members `defaulted`; only the others keep their `body`.
     """
-    values = {PERSON: _text(PERSON), **{name: _number(name) for name in MEASURES}}
-    values |= {"total_ordenes": _whole_number("total_ordenes"), "region": _text("region")}
+    values = {
+        PERSON: _text(PERSON),
+        "total_ordenes": _whole_number("get(numbers, 0)", "get(digits, 0)"),
+        **{name: f"get(numbers, {place})" for place, name in enumerate(MEASURES) if place},
+        "region": _text("region"),
+    }
     for name, default in REQUEST_DEFAULTS.items():
         values[name] = f"if(array_contains(absent, '{name}'), {default!r}, {values[name]})"
     typed = _parse_bodies(requests).selectExpr(
@@ -115,7 +127,7 @@ def latest_requests(requests: DataFrame) -> DataFrame:
 
 
 def _parse_bodies(requests: DataFrame) -> DataFrame:
-    """Add `sent` (the members, or null if malformed), the `absent` names and each measure's JSON.
+    """Add the members `sent` (null if malformed), the `absent` ones and the measures as `numbers`.
 
     Spark's parser ignores whatever follows the first value. So the body is parsed as the first
     element of an array whose second is a seal that no body can contain: its own checksum.
@@ -127,10 +139,15 @@ def _parse_bodies(requests: DataFrame) -> DataFrame:
     all_sent = " AND ".join(f"sent.{name} IS NOT NULL" for name in REQUEST_DEFAULTS)
     absent = f"if({all_sent}, array(), array_except(array({optional}), json_object_keys(body)))"
     intact = f"size(parsed) = 2 AND get(parsed, 1).seal = {seal}"
+    # One loop over the measures; spelt out twelve times, the code is too long for the JIT compiler.
+    measures = ", ".join(f"sent.{name}" for name in MEASURES)
+    digits = f"transform(transform(array({measures}), value -> to_json(value)), json -> {_DIGITS})"
+    finite = "number -> if(abs(number) < double('Infinity'), number, NULL)"
     return (
         requests.withColumn("parsed", F.from_json(sealed, schema, _STRICT_JSON))
         .selectExpr(*REQUEST.names, f"if({intact}, get(parsed, 0), NULL) AS sent")
-        .selectExpr("*", f"{absent} AS absent", *(f"to_json(sent.{m}) AS {m}" for m in MEASURES))
+        .selectExpr("*", f"{absent} AS absent", f"{digits} AS digits")
+        .selectExpr("*", f"transform(try_cast(digits AS ARRAY<DOUBLE>), {finite}) AS numbers")
     )
 
 
@@ -139,28 +156,11 @@ def _text(name: str) -> str:
     return f"if(schema_of_variant(sent.{name}) = 'STRING', string(sent.{name}), NULL)"
 
 
-def _digits(json: str) -> str:
-    """SQL for a JSON value as the text of a number: a boolean is 1 or 0, and quotes come off."""
-    unquoted = f"""btrim({json}, '"')"""
-    return f"""CASE left({json}, 1)
-        WHEN 't' THEN '1'
-        WHEN 'f' THEN '0'
-        WHEN '"' THEN if({unquoted} RLIKE r'{DECIMAL_NUMBER}', {unquoted}, NULL)
-        ELSE {json}
-    END"""
-
-
-def _number(json: str) -> str:
-    """SQL for a JSON value if it is a finite number, bare or in quotes, or a boolean."""
-    value = f"try_cast({_digits(json)} AS DOUBLE)"
-    return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
-
-
-def _whole_number(json: str) -> str:
-    """SQL for a `_number` that is whole and fits 64 bits. Large ones are read as decimals."""
-    small = f"try_cast({_digits(json)} AS DOUBLE)"
-    large = f"try_cast({_digits(json)} AS DECIMAL(38, 19))"
+def _whole_number(number: str, digits: str) -> str:
+    """SQL for a number if it is whole and fits 64 bits. A large one is read from its digits."""
+    exact = f"try_cast({digits} AS DECIMAL(38, 19))"
     return f"""CASE
-        WHEN abs({small}) < 1e15 THEN if({small} = rint({small}), try_cast({small} AS BIGINT), NULL)
-        WHEN abs({small}) < 1e19 THEN if({large} = floor({large}), try_cast({large} AS BIGINT), NULL)
+        WHEN {number} != rint({number}) THEN NULL
+        WHEN abs({number}) < 1e15 THEN try_cast({number} AS BIGINT)
+        WHEN abs({number}) < 1e19 AND {exact} = floor({exact}) THEN try_cast({exact} AS BIGINT)
     END"""

@@ -50,7 +50,7 @@ def with_scores(profiles: DataFrame, checkpoint: Checkpoint) -> DataFrame:
         .withColumn("probability", sigmoid(F.col("logit")))
         .withColumns(
             {
-                "probabilidad": F.round(probability, 4),
+                "probabilidad": F.expr("floor(probability * 10000 + 0.5D) / 10000"),
                 "score_credito": credit_score(probability),
                 "segmento": segment(probability),
             }

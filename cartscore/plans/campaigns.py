@@ -118,7 +118,8 @@ WITH buckets AS (
     SELECT bucket, count(*) AS profiles, sum(propenso_credito)::BIGINT AS positives,
         min(score_credito) AS min_score
     FROM (
-        SELECT *, ceil(100 * row_number() OVER ({_BEST_FIRST_SQL}) / count(*) OVER ())::INT AS bucket
+        SELECT *,
+            ceil(100 * row_number() OVER ({_BEST_FIRST_SQL}) / count(*) OVER ())::INT AS bucket
         FROM ({SCORED_PROFILES_SQL})
     ) GROUP BY bucket
 )

@@ -80,7 +80,8 @@ _SCORES_BY_EPOCH_SQL = scores_sql(SCORABLE_INPUTS_SQL, "FROM model_checkpoints")
 
 BEST_CHECKPOINT_SQL = f"""
 SELECT *, (epoch_no = max(epoch_no) FILTER (improved) OVER ()) IS TRUE AS is_best FROM (
-    SELECT epoch_no, auprc, auroc, (auprc > coalesce(max(auprc) OVER earlier, 0)) IS TRUE AS improved
+    SELECT epoch_no, auprc, auroc,
+        (auprc > coalesce(max(auprc) OVER earlier, 0)) IS TRUE AS improved
     FROM model_checkpoints
     LEFT JOIN ({_ranking_sql(_SCORES_BY_EPOCH_SQL, "logit", "epoch_no")}) USING (epoch_no)
     WINDOW earlier AS (ORDER BY epoch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

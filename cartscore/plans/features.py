@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartscore.jobs.features import training_table
 from cartscore.operators import features
+from cartscore.operators.profiles import build_profiles
 from cartscore.operators.scoring import scorable_features
 from cartscore.plans.inputs import in_service, prepared_artefacts, store_path, stored_profiles
+from cartscore.plans.profiles import CUSTOMER_PROFILES_SQL, FREIGHT_RATIO_SQL
 from cartscore.schemas import DERIVED_FEATURES, FEATURES, MEASURES, PERSON
 from cartscore.sources.artefacts import Artefacts
 from cartscore.sources.folders import scratch_folder
+from cartscore.sources.tables import PROFILE_SOURCES, read_tables, replace_table
 
 FEATURE_LIST_SQL = f"[{', '.join(FEATURES)}]::DOUBLE[]"
 IS_SCORABLE_SQL = f"list_count([{', '.join(MEASURES)}]) = 12"
@@ -37,6 +40,20 @@ FROM stored_profiles p
 """
 
 
+def freight_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training features of the people in the raw tables, with their real freight ratio."""
+    built = build_profiles(read_tables(spark, data_dir, PROFILE_SOURCES), with_freight=True)
+    profiles = replace_table(built, scratch_folder(spark, "profiles"))
+    return features.training_features(profiles, features.median_ticket(profiles))
+
+
+FREIGHT_FEATURES_SQL = f"""
+WITH stored_profiles AS MATERIALIZED ({CUSTOMER_PROFILES_SQL})
+SELECT t.* REPLACE (f.ratio_flete_ticket AS ratio_flete_ticket)
+FROM ({TRAINING_FEATURES_SQL}) t JOIN ({FREIGHT_RATIO_SQL}) f USING (customer_unique_id)
+"""
+
+
 def scaler_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the mean and scale of each feature."""
     scaler = features.fit_scaler(training_features(spark, data_dir))

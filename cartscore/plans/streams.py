@@ -39,7 +39,8 @@ def stream_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses, once all requests have arrived as a stream."""
-    arriving, checkpoint = read_table(spark, data_dir, "score_requests"), in_service(spark, data_dir)
+    arriving = read_table(spark, data_dir, "score_requests")
+    checkpoint = in_service(spark, data_dir)
     output = scratch_folder(spark, "answers")
     replay(arriving, lambda feed: requests.answer_continuously(feed, checkpoint, output))
     return read_responses(spark, f"{output}/responses")
@@ -47,7 +48,8 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign summary of each day, once all requests have arrived as a stream."""
-    arriving, checkpoint = read_table(spark, data_dir, "score_requests"), in_service(spark, data_dir)
+    arriving = read_table(spark, data_dir, "score_requests")
+    checkpoint = in_service(spark, data_dir)
     output = scratch_folder(spark, "daily-campaign")
     replay(arriving, lambda feed: requests.update_daily_summaries(feed, checkpoint, output))
     return requests.daily_summaries(spark, output).read()
@@ -66,7 +68,8 @@ FROM ({CHECKED_REQUESTS_SQL}) r LEFT JOIN ({SCORED_REQUESTS_SQL}) USING (request
 
 def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's current score, once all requests have arrived on top of the batch scores."""
-    arriving, checkpoint = read_table(spark, data_dir, "score_requests"), in_service(spark, data_dir)
+    arriving = read_table(spark, data_dir, "score_requests")
+    checkpoint = in_service(spark, data_dir)
     profiles, output = stored_profiles(spark, data_dir), scratch_folder(spark, "latest-scores")
     replay(arriving, lambda feed: requests.update_latest_scores(feed, profiles, checkpoint, output))
     return requests.latest_scores(spark, output).read()

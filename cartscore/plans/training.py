@@ -57,7 +57,7 @@ def training_run_log(spark: SparkSession, data_dir: str, artefacts: str | None =
     regions = F.count_distinct(region_or_unknown()).alias("regions")
     [shape] = stored_profiles(spark, data_dir).agg(*label_counts(), regions).collect()
     params = run_parameters(TrainingSettings(), LabelCounts(shape.neg, shape.pos), shape.regions)
-    run_log = Artefacts(spark, artefacts or scratch_folder(spark, "artefacts")).run_log
+    run_log = Artefacts(spark, artefacts or scratch_folder(spark, "artefacts", reuse=True)).run_log
     run_id = new_run_id()
     run_log.append_params(run_id, params)
     return run_log.read("params", run_id)

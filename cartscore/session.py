@@ -1,5 +1,6 @@
 """The Spark session, and small helpers for running work on it."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,7 +22,9 @@ _SETTINGS = {
 }
 
 
-def build_session(name: str = "cartscore", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "cartscore", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and partition counts come from `spark-submit`."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
@@ -62,14 +65,19 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> li
         return [future.result() for future in running]
 
 
-def one_ahead[Item](spark: SparkSession, items: Iterator[Item]) -> Iterator[Item]:
-    """Yield each item while the Spark jobs that produce the next one are already running."""
+def as_ready[Item](spark: SparkSession, items: Iterator[Item], most: int) -> Iterator[list[Item]]:
+    """Produce items in the background, up to `most` ahead, and yield all that are ready at once."""
     fetch = inheritable_thread_target(spark)(lambda: list(islice(items, 1)))
-    with ThreadPoolExecutor(1) as pool:
-        upcoming = pool.submit(fetch)
-        while fetched := upcoming.result():
-            upcoming = pool.submit(fetch)
-            yield from fetched
+    producer = ThreadPoolExecutor(1)
+    try:
+        pending = deque(producer.submit(fetch) for _ in range(most))
+        while ready := pending.popleft().result():
+            while pending and pending[0].done():
+                ready += pending.popleft().result()
+            pending.extend([producer.submit(fetch) for _ in range(most - len(pending))])
+            yield ready
+    finally:
+        producer.shutdown(cancel_futures=True)
 
 
 def small_frame(

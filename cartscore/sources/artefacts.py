@@ -82,7 +82,8 @@ class Artefacts:
 
     def load_linear_model(self) -> LinearModel:
         """The linear model that was saved last."""
-        return LinearModel.from_record(self._read("linear_model", _LINEAR_MODEL).first().asDict(True))
+        [saved] = self._read("linear_model", _LINEAR_MODEL).collect()
+        return LinearModel.from_record(saved.asDict(recursive=True))
 
     def region_codes(self) -> DataFrame:
         """Each region's code and number of profiles, as saved."""
@@ -90,10 +91,8 @@ class Artefacts:
 
     def load_scaler(self) -> FittedFeatures:
         """Load the feature list and scaler, but no regions."""
-        listed, scaler = in_parallel(
-            self.spark,
-            [self._read("feature_list", _FEATURE_LIST).first, self._read("scaler", _SCALER).collect],
-        )
+        tables = self._read("feature_list", _FEATURE_LIST), self._read("scaler", _SCALER)
+        [listed], scaler = in_parallel(self.spark, (table.collect for table in tables))
         fitted = {row.feature: row for row in scaler}
         space = FeatureSpace(
             feature_names=listed.feature_names,

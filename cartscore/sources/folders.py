@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 # The names that Spark gives to data files, partition folders, markers and their checksums.
 _SPARK_OUTPUT = re.compile(r"\.?(part-\d|\w+=|_SUCCESS|_temporary|spark-staging-)")
 
+_PROCESS_ID = uuid.uuid4().hex
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -29,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, location = _locate(spark, folder)
@@ -73,9 +81,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create a new folder in the shared space. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str, reuse: bool = False) -> str:
+    """Create a folder in the shared space, which is removed when the application ends.
+
+    It is a new one each time, unless this process should `reuse` its own for the same purpose.
+    """
+    name = f"{purpose}-{_PROCESS_ID if reuse else uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{name}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)

@@ -36,7 +36,7 @@ class SavedProfiles(NamedTuple):
 def read_profiles(spark: SparkSession, store: str) -> DataFrame:
     """The profiles of a store, whether it is rebuilt whole or kept current by upserts."""
     upserted = UpsertTable(spark, store, PERSON, PROFILE)
-    return upserted.read() if upserted.versions() else spark.read.schema(PROFILE).parquet(store)
+    return upserted.read() if upserted.next_version() else spark.read.schema(PROFILE).parquet(store)
 
 
 def stored_columns(spark: SparkSession, store: str) -> list[str]:

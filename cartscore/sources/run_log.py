@@ -7,7 +7,6 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartscore.session import small_frame
 from cartscore.sources.folders import exists, list_names

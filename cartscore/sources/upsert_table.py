@@ -7,19 +7,29 @@ much as it changes, a stopped one leaves no trace, and a replayed one is skipped
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartscore.operators.skew import prefilter
 from cartscore.session import small_frame
-from cartscore.sources.folders import create_marker, list_names
+from cartscore.sources.folders import create_marker, list_names, size_in_bytes
+
+
+class _Part(NamedTuple):
+    """A folder with the changes of consecutive versions."""
+
+    first: int
+    last: int
+
+    def __str__(self) -> str:
+        return f"{self.first}-{self.last}"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per non-null `key` and one writer at a time."""
+    """A table with one row per non-null `key`, and one writer that numbers its upserts from 0."""
 
     spark: SparkSession
     folder: str
@@ -27,66 +37,76 @@ class UpsertTable:
     schema: StructType | str
     most_parts: int = 16
 
-    def versions(self) -> list[int]:
-        """The numbers of all committed upserts, in rising order."""
-        return sorted({int(part.partition("-")[0]) for part in self._committed_parts()})
+    def next_version(self) -> int:
+        """The number of upserts that are committed."""
+        return max((part.last + 1 for part in self._committed_parts()), default=0)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace rows, at most one per key, unless this version is already committed."""
-        versions = self.versions()
-        if version in versions:
-            return
-        if versions and version < versions[-1]:
-            raise ValueError(f"{self.folder} is at version {versions[-1]}; {version} comes too late.")
-        self._commit(rows, f"{version:012d}-changes")
-        if len(self._live_parts()) > self.most_parts:
-            self._commit(self.read(), f"{version:012d}-snapshot")
+        expected = self.next_version()
+        if version > expected:
+            raise ValueError(f"{self.folder} needs version {expected} before version {version}.")
+        if version == expected:
+            self._commit(rows, _Part(version, version))
+            self._compact()
 
     def read(self) -> DataFrame:
-        """The current rows. The oldest part, usually the bulk, is only filtered, not regrouped."""
-        oldest, *newer = self._read_live_parts()
-        if not newer:
-            return oldest
-        changes = self._stack(newer)
-        untouched = oldest.join(changes.select(self.key), self.key, "left_anti")
-        return untouched.unionByName(self._newest(changes)).select(*oldest.columns)
+        """The current rows."""
+        return self._merged(self._live_parts())
 
     def near(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys and of few others; no other rows are shuffled."""
-        parts = self._read_live_parts()
-        rows = prefilter(self._stack(parts), keys, self.key)
-        return self._newest(rows) if len(parts) > 1 else rows.drop("_part")
-
-    def superseded_parts(self) -> list[str]:
-        """The folders that a snapshot has replaced, for a retention policy to expire."""
-        committed = self._committed_parts()
-        return [f"{self.folder}/{part}" for part in committed[: _last_snapshot(committed)]]
+        parts = self._read(self._live_parts())
+        return self._newest([prefilter(rows, keys, self.key) for rows in parts])
+
+    def superseded(self) -> list[str]:
+        """The markers and folders that compaction has replaced, for a retention job to expire."""
+        parts = sorted(set(self._committed_parts()) - set(self._live_parts()))
+        return [f"{self.folder}/{path}" for part in parts for path in (f"_commits/{part}", part)]
+
+    def _compact(self) -> None:
+        """Merge the newest parts. One that outweighs all after it, such as the bulk, is spared."""
+        parts = self._live_parts()
+        if len(parts) <= self.most_parts:
+            return
+        sizes = [size_in_bytes(self.spark, f"{self.folder}/{part}") for part in parts]
+        while len(parts) > 2 and sizes[0] > sum(sizes[1:]):
+            parts, sizes = parts[1:], sizes[1:]
+        self._commit(self._merged(parts), _Part(parts[0].first, parts[-1].last))
 
-    def _commit(self, rows: DataFrame, part: str) -> None:
+    def _commit(self, rows: DataFrame, part: _Part) -> None:
         rows.write.parquet(f"{self.folder}/{part}", mode="overwrite")
         create_marker(self.spark, f"{self.folder}/_commits/{part}")
 
-    def _committed_parts(self) -> list[str]:
-        return list_names(self.spark, f"{self.folder}/_commits")
+    def _committed_parts(self) -> list[_Part]:
+        names = list_names(self.spark, f"{self.folder}/_commits")
+        return [_Part(*map(int, name.split("-"))) for name in names]
 
-    def _live_parts(self) -> list[str]:
-        committed = self._committed_parts()
-        return committed[_last_snapshot(committed) :]
+    def _live_parts(self) -> list[_Part]:
+        live: list[_Part] = []
+        for part in sorted(self._committed_parts(), key=lambda part: (part.first, -part.last)):
+            if not live or part.first > live[-1].last:
+                live.append(part)
+        return live
 
-    def _read_live_parts(self) -> list[DataFrame]:
+    def _read(self, parts: list[_Part]) -> list[DataFrame]:
         reader = self.spark.read.schema(self.schema)
-        parts = [reader.parquet(f"{self.folder}/{part}") for part in self._live_parts()]
-        return parts or [small_frame(self.spark, [], self.schema)]
-
-    @staticmethod
-    def _stack(parts: list[DataFrame]) -> DataFrame:
-        numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
-        return reduce(DataFrame.unionByName, numbered)
-
-    def _newest(self, stacked: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_part")))
-        return stacked.withColumn("_age", age).where("_age = 1").drop("_age", "_part")
+        frames = [reader.parquet(f"{self.folder}/{part}") for part in parts]
+        return frames or [small_frame(self.spark, [], self.schema)]
 
-
-def _last_snapshot(parts: list[str]) -> int:
-    return max((index for index, part in enumerate(parts) if part.endswith("-snapshot")), default=0)
+    def _merged(self, parts: list[_Part]) -> DataFrame:
+        """The oldest part, usually the bulk, is only filtered, not regrouped."""
+        oldest, *newer = self._read(parts)
+        if not newer:
+            return oldest
+        changed = reduce(DataFrame.union, newer).select(self.key)
+        untouched = oldest.join(changed, self.key, "anti")
+        return untouched.unionByName(self._newest(newer)).selectExpr(*oldest.columns)
+
+    def _newest(self, frames: list[DataFrame]) -> DataFrame:
+        if len(frames) == 1:
+            return frames[0]
+        numbered = (rows.selectExpr("*", f"{n} AS _part") for n, rows in enumerate(frames))
+        age = f"row_number() OVER (PARTITION BY {self.key} ORDER BY _part DESC) AS _age"
+        stacked = reduce(DataFrame.union, numbered).selectExpr("*", age)
+        return stacked.where("_age = 1").drop("_age", "_part")

@@ -51,7 +51,7 @@ class Feed:
         """Start a stream that upserts the changed rows of an aggregate, one version per batch."""
 
         def upsert(changed: DataFrame, batch_no: int) -> None:
-            if first_version + batch_no in table.versions():
+            if first_version + batch_no < table.next_version():
                 # The table has this batch already, but the state only advances by computing it.
                 changed.write.format("noop").mode("append").save()
             else:

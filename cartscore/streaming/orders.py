@@ -42,8 +42,7 @@ def update_payment_summaries(feed: Feed, output: str) -> StreamingQuery:
 def prepare_lookups(spark: SparkSession, data_dir: str) -> OrderLookups:
     """Summarise the tables that orders are joined to once, so that no batch has to."""
     lookups = OrderLookups.from_raw(read_tables(spark, data_dir, LOOKUP_SOURCES))
-    folder = scratch_folder(spark, "lookups")
-    writes = (partial(replace_table, rows, f"{folder}/{n}") for n, rows in lookups._asdict().items())
+    writes = [partial(replace_table, rows, scratch_folder(spark, "lookup")) for rows in lookups]
     return OrderLookups(*in_parallel(spark, writes))
 
 

@@ -68,7 +68,7 @@ def update_latest_scores(
     The stream's state holds each person's most recent request, so a late one can't displace it.
     """
     table = latest_scores(feed.spark, output)
-    if not table.versions():
+    if table.next_version() == 0:
         unrequested = scoring.score_complete(profiles, checkpoint).selectExpr(
             "*", "bigint(NULL) AS request_id", "CAST(NULL AS TIMESTAMP_NTZ) AS sent_at"
         )

@@ -8,12 +8,12 @@ Scored = Sequence[tuple[float, int]]
 
 
 def auroc(scored: Scored) -> float:
-    """The share of all pairs of a positive and a negative that the positive wins; ties count half."""
+    """The share of pairs of a positive and a negative that the positive wins; ties count half."""
     scores, labels = np.array(scored).T
     return (np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean() + 1) / 2
 
 
 def average_precision(scored: Scored) -> float:
-    """The mean, over positives, of the share of positives among the rows scored at least as high."""
+    """The mean, over positives, of the share of positives among rows scored at least as high."""
     scores, labels = np.array(scored).T
     return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])

@@ -138,7 +138,7 @@ def _odd_raw_tables(chance: random.Random) -> dict[str, list[dict[str, Any]]]:
         ],
         "sellers": [(f"s{n}", n, None, "SP") for n in range(3)],
         "geolocation": [
-            (prefix, pick([-23.5, -3.25, 80.0, None]), None if prefix == 4 else -46.5, "town", state)
+            (prefix, pick([-23.5, -3.25, 80.0, None]), None if prefix == 4 else -46.5, "x", state)
             for prefix, states in [
                 (1, ["SP"] * 20),
                 (2, ["RS", "BA"]),

@@ -38,9 +38,8 @@ def test_the_coefficients_are_as_good_as_those_of_spark_ml(spark, odd_dir):
     assert terms["ratio_flete_ticket"]["coefficient"] == 0
 
     rows = list(zip(map(Vectors.dense, inputs), labels.tolist(), weights.tolist()))
-    rival = LogisticRegression(weightCol="w", regParam=0.001, standardization=False, maxIter=300).fit(
-        spark.createDataFrame(rows, ["features", "label", "w"]).coalesce(1)
-    )
+    solver = LogisticRegression(weightCol="w", regParam=0.001, standardization=False, maxIter=300)
+    rival = solver.fit(spark.createDataFrame(rows, ["features", "label", "w"]).coalesce(1))
     assert reached <= objective(rival.intercept, rival.coefficients.toArray()) * (1 + 1e-6)
 
 

@@ -112,8 +112,8 @@ def test_a_run_is_not_resumed_with_other_settings(spark, odd_dir):
 def test_held_out_rows_never_reach_the_weights(spark, tmp_path):
     rows = [profile(f"p{n}", total_ordenes=n % 7, propenso_credito=int(n < 2)) for n in range(900)]
     original = write_data_dir(tmp_path / "original", stored_profiles=rows)
-    subsets = by_key(stratified_split(spark, original), PERSON)
-    spoilt = [r | {"total_ordenes": 99} if subsets[r[PERSON]]["subset"] == "test" else r for r in rows]
+    held_out = by_key(stratified_split(spark, original).where("subset = 'test'"), PERSON)
+    spoilt = [row | {"total_ordenes": 99} if row[PERSON] in held_out else row for row in rows]
     altered = write_data_dir(tmp_path / "altered", stored_profiles=spoilt[::-1])
     artefacts, settings = prepared_artefacts(spark, original), TrainingSettings(epochs=2)
     runs = [train_network(spark, store_path(d), artefacts, settings) for d in (original, altered)]
@@ -159,4 +159,4 @@ def test_the_run_log_keeps_earlier_runs(spark, tmp_path):
         "train_size": "8",
     }
     assert len({row.run_id for row in first + second}) == 2
-    assert sorted(Artefacts(spark, folder).run_log.read("params").collect()) == sorted(first + second)
+    assert set(Artefacts(spark, folder).run_log.read("params").collect()) == {*first, *second}

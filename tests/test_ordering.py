@@ -85,7 +85,7 @@ def test_exact_and_binned_quality_agree_with_brute_force(spark, spread):
 
 
 def test_the_repeats_of_a_hot_row_are_spread_over_tasks(spark):
-    table = spark.createDataFrame([("hot", 995), ("one", 1), ("none", 0)], "k string, copies bigint")
+    table = spark.createDataFrame([("hot", 995), ("one", 1), ("none", 0)], ["k", "copies"])
     rows = skew.repeat_copies(table, "k", chunk=10).select("*", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in rows) == [("hot", n) for n in range(1, 996)] + [("one", 1)]
     assert max(Counter(row[2] for row in rows).values()) < len(rows) / 4

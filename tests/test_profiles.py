@@ -30,7 +30,7 @@ def shop(tickets: dict[str, list[float]], paid_by: str = "credit_card") -> dict[
 
 
 def test_the_label_compares_tickets_exactly(spark, tmp_path):
-    tickets = {"equal": [29.90, 89.70], "above": [29.90, 89.71], "once": [500.0], "free": [0.0, 0.0]}
+    tickets = {"equal": [29.90, 89.70], "above": [29.90, 89.71], "once": [9.0], "free": [0.0, 0.0]}
     profiles = customer_profiles(spark, write_data_dir(tmp_path, **shop(tickets))).collect()
     assert [row[PERSON] for row in profiles if row[LABEL]] == ["above"]
 
@@ -78,8 +78,8 @@ def deliveries(tmp_path: Path) -> tuple[str, str, str]:
     tables = shop({"quiet": [5.0], "buys": [5.0, 50.0], "reviews": [5.0], "new": [5.0]})
     late = [o for o in tables["shop_orders"] if o["order_id"] in ("buys2", "new1")]
     early = [order for order in tables["shop_orders"] if order not in late]
-    old = [{"order_id": order, "review_score": "5"} for order in ("reviews1", "new1", "quiet1")]
-    new = [{"order_id": order, "review_score": "1"} for order in ("reviews1", "new1", "buys1", None)]
+    old = [{"order_id": key, "review_score": "5"} for key in ("reviews1", "new1", "quiet1")]
+    new = [{"order_id": key, "review_score": "1"} for key in ("reviews1", "new1", "buys1", None)]
     return (
         write_data_dir(tmp_path / "known", **tables | {"shop_orders": early}, order_reviews=old),
         write_data_dir(tmp_path / "delivery", shop_orders=late, order_reviews=new),

@@ -45,6 +45,7 @@ STATEMENTS = {
     profiles.customer_freight_ratio: profiles.FREIGHT_RATIO_SQL,
     profiles.region_behaviour: profiles.REGION_BEHAVIOUR_SQL,
     features.training_features: features.TRAINING_FEATURES_SQL,
+    features.freight_training_features: features.FREIGHT_FEATURES_SQL,
     features.scaler_params: features.SCALER_SQL,
     features.region_encoder: features.REGION_CODES_SQL,
     features.prepare_features_job: features.TRAINING_TABLE_SQL,

@@ -53,7 +53,8 @@ def test_the_first_offender_is_named(spark):
 
 def test_measures_are_finite_numbers_in_any_accepted_form(spark):
     numbers = {"2.5": 2.5, "-1E2": -100, "1e-400": 0, "true": 1, "false": 0, "1" + "0" * 60: 1e60}
-    numbers |= {'" +.5e1 "': 5, '"7."': 7, '"007"': 7, '"\\u0034"': 4, "0.1234567890123456789": 0.1234567890123456789}
+    numbers |= {'" +.5e1 "': 5, '"7."': 7, '"007"': 7, '"\\u0034"': 4}
+    numbers |= {"0.1234567890123456789": 0.1234567890123456789}
     refused = ["null", "1e400", '"1e400"', '"NaN"', '"inf"', '"true"', '""', '" "', '"4d"', '"0x1"']
     refused += ['"1_0"', '"4,5"', '"\\t4"', '"\\"4\\""', '"٤"', "[4]", '{"a": 1, "a": 2}']
     expected = numbers | dict.fromkeys(refused)
@@ -64,14 +65,16 @@ def test_measures_are_finite_numbers_in_any_accepted_form(spark):
 
 def test_the_number_of_orders_is_whole_and_fits_64_bits(spark):
     expected = {"4.0": 4, '"4e0"': 4, "true": 1, "-3": -3, "1e18": 10**18}
-    expected |= {str(n): n for n in (2**53 + 1, 2**63 - 1, -(2**63))} | {f'" {2**62 + 1}"': 2**62 + 1}
+    expected |= {str(number): number for number in (2**53 + 1, 2**63 - 1, -(2**63))}
+    expected |= {f'" {2**62 + 1}"': 2**62 + 1}
     expected |= dict.fromkeys(["4.5", '"4.5"', "1e19", "1e300", str(2**63), str(-(2**63) - 1)])
     rows = validate(spark, [with_members(f'"total_ordenes": {value}') for value in expected])
     assert dict(zip(expected, (row["total_ordenes"] for row in rows))) == expected
 
 
 def test_absent_members_take_defaults_and_the_last_of_a_name_counts(spark):
-    repeats = '"region": 1, "region": " S\\u00e3o ", "ticket_maximo": null, "ticket_\\u006daximo": 9'
+    repeats = '"region": 1, "region": " S\\u00e3o ", '
+    repeats += '"ticket_maximo": null, "ticket_\\u006daximo": 9'
     ignored = '"seal": 1, "Region": 1, "other": {"region": 1, "region": [null]}'
     bare, full = validate(spark, [f"\r\n\t {VALID} \n", with_members(f"{repeats}, {ignored}")])
     defaults = dict.fromkeys(MEASURES, 0) | {"total_ordenes": 1, "score_promedio_historico": 3}

@@ -30,7 +30,8 @@ def assert_stratified(rows) -> None:
 @pytest.mark.parametrize("sizes", [(0, 0), (1, 0), (0, 3), (14, 1), (10, 5), (988, 13)])
 def test_the_split_holds_out_exactly_a_fifth_of_each_label(spark, sizes):
     table = people(spark, *sizes)
-    assert_stratified(table.withColumn("subset", sampling.stratified_split(table).subset()).collect())
+    subset = sampling.stratified_split(table).subset()
+    assert_stratified(table.withColumn("subset", subset).collect())
 
 
 def test_the_split_of_a_store_is_stratified(spark, odd_dir):

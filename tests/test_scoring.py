@@ -1,6 +1,7 @@
 """The segment rules, the scorer's defaults and the scoring jobs."""
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,10 +83,18 @@ def test_the_report_is_one_document_with_whole_candidates(spark, tiny_dir, tmp_p
     assert [list(candidate) for candidate in report["top_candidatos"]] == [SCORE.names] * 10
 
 
+def test_a_report_can_cover_just_a_trial_batch(spark, tiny_dir, tmp_path):
+    inputs = spark, store_path(tiny_dir), model_path(tiny_dir)
+    report = publish_report(*inputs, str(tmp_path), limit=50).first()
+    segments = Counter(row.segmento for row in score_trial(*inputs, limit=50).collect())
+    assert dict(report.distribucion_segmentos) == segments
+
+
 def test_contact_lists_lie_in_one_folder_per_region(spark, small_dir, odd_dir, tmp_path):
-    write_contact_lists(spark, store_path(small_dir), model_path(odd_dir), str(tmp_path))
+    locations = model_path(odd_dir), str(tmp_path)
+    write_contact_lists(spark, store_path(small_dir), *locations)
     with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        contacts = write_contact_lists(spark, store_path(odd_dir), model_path(odd_dir), str(tmp_path))
+        contacts = write_contact_lists(spark, store_path(odd_dir), *locations)
     folders = {folder.name for folder in tmp_path.glob("region=*")}
     assert folders == {f"region={row.region}" for row in contacts.collect()}
     assert "region=Nordeste" not in folders

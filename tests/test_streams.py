@@ -76,13 +76,15 @@ def test_latest_scores(spark, odd_dir, run_with_crash):
 def test_upserts_survive_compaction_and_replays(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id", "id bigint, version int", most_parts=3)
     expected = {}
-    for version in range(1, 9):
-        rows = spark.range(version, 40, version).selectExpr("id", f"{version} AS version")
+    for version in range(8):
+        ids = spark.range(version, 40, version) if version else spark.range(9000)
+        rows = ids.selectExpr("id", f"{version} AS version").coalesce(1)
         table.upsert(rows, version)
         table.upsert(rows.selectExpr("id", "-1 AS version"), version)
         expected |= dict(rows.collect())
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert sorted(table.near(spark.range(5, 8)).collect()) == [(5, 5), (6, 6), (7, 7)]
-    assert table.superseded_parts()
-    with pytest.raises(ValueError, match="too late"):
-        table.upsert(table.read(), 0)
+    assert str(tmp_path / "1-1") in table.superseded()
+    assert str(tmp_path / "0-0") not in table.superseded()
+    with pytest.raises(ValueError, match="needs version 8"):
+        table.upsert(table.read(), 9)
