@@ -1,7 +1,7 @@
 """From the marketplace's CSV exports to columnar tables and to the profile store."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -13,6 +13,7 @@ from cartscore.operators.profiles import DEFAULT_CUTOFF, build_profiles, build_s
 from cartscore.operators.ranking import label_counts
 from cartscore.session import in_parallel
 from cartscore.sources.csv_exports import export_path, read_export, read_exports, write_csv
+from cartscore.sources.folders import exists
 from cartscore.sources.profile_store import (
     SavedProfiles,
     export_documents,
@@ -23,6 +24,7 @@ from cartscore.sources.profile_store import (
 )
 from cartscore.sources.tables import (
     PROFILE_SOURCES,
+    read_like,
     read_table,
     read_tables,
     replace_partitions,
@@ -93,11 +95,19 @@ def export_tables(spark: SparkSession, data_dir: str, exports: str, tables: Iter
 
 
 def backfill_snapshots(
-    spark: SparkSession, data_dir: str, output: str, cutoffs: Iterable[date]
+    spark: SparkSession, data_dir: str, output: str, cutoffs: Sequence[date]
 ) -> DataFrame:
     """Write the profiles as of each cutoff into a table divided by cutoff; other cutoffs stay."""
     snapshots = build_snapshots(read_tables(spark, data_dir, PROFILE_SOURCES), cutoffs)
-    return replace_partitions(snapshots, output, "cutoff")
+    written = Observation()
+    observed = snapshots.observe(written, *named(earliest="string(min(cutoff))"))
+    replace_partitions(observed, output, "cutoff")
+    # Cutoffs before the first order have no rows, so that write can't have replaced their folders.
+    earliest = date.fromisoformat(written.get["earliest"] or date.max.isoformat())
+    for cutoff in cutoffs:
+        if cutoff < earliest and exists(spark, outdated := f"{output}/cutoff={cutoff}"):
+            replace_table(snapshots.drop("cutoff").limit(0), outdated)
+    return read_like(snapshots, output)
 
 
 def restore_store(spark: SparkSession, backup: str, store: str) -> DataFrame:

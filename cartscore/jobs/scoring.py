@@ -63,13 +63,8 @@ def write_answers(
 ) -> None:
     """Replace a folder of responses and a table of rejected requests, parsing each body once."""
     with cached(validated):
-        in_parallel(
-            validated.sparkSession,
-            [
-                lambda: replace_json(answer(validated, checkpoint), responses),
-                lambda: replace_table(rejected(validated), quarantine),
-            ],
-        )
+        replace_json(answer(validated, checkpoint), responses)
+        replace_table(rejected(validated), quarantine)
 
 
 def read_responses(spark: SparkSession, responses: str) -> DataFrame:

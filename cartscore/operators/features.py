@@ -14,6 +14,9 @@ from cartscore.schemas import FEATURES, LABEL, MEASURES, PERSON
 
 _DAYS_PER_MONTH = 30
 
+# The spread, relative to their size, that rounding can give to values that are all equal.
+_ROUNDING_NOISE = 1e-14
+
 # The weights of satisfaction, punctual delivery and purchase frequency in the behaviour score.
 _REVIEW_WEIGHT = 0.4
 _PUNCTUALITY_WEIGHT = 0.3
@@ -95,22 +98,14 @@ def fit_scaler(features: DataFrame) -> DataFrame:
 
     A constant feature gets its exact value as mean and a scale of 1, so that it becomes exactly 0.
     """
-    values = features.select(F.posexplode(F.array(*FEATURES)).alias("feature_index", "value"))
-    placeholders = features.sparkSession.range(len(FEATURES), numPartitions=1).selectExpr(
-        "int(id) AS feature_index", "double(NULL) AS value"
-    )
-    varies = "min(value) < max(value)"
-    return (
-        values.unionByName(placeholders)
-        .groupBy("feature_index")
-        .agg(
-            *named(
-                mean=f"if({varies}, avg(value), coalesce(min(value), 0D))",
-                scale=f"if({varies} AND stddev_pop(value) > 0, stddev_pop(value), 1D)",
-            )
-        )
-        .select(F.get(F.lit(list(FEATURES)), "feature_index").alias("feature"), "*")
-    )
+    lines = []
+    for index, name in enumerate(FEATURES):
+        spread, largest = f"stddev_pop({name})", f"coalesce(max({name}), 0D)"
+        varies = f"{spread} > {_ROUNDING_NOISE}D * abs({largest})"
+        mean = f"if({varies}, try_divide(sum({name}), count(*)), {largest})"
+        lines.append(f"'{name}', {index}, {mean}, if({varies}, {spread}, 1D)")
+    stacked = f"stack({len(lines)}, {', '.join(lines)}) AS (feature, feature_index, mean, scale)"
+    return features.groupBy().agg(F.expr(stacked))
 
 
 def fit_region_codes(profiles: DataFrame) -> DataFrame:

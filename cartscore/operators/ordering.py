@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
+from cartscore.operators.skew import broadcast_if_small
 from cartscore.sources.folders import checkpointed
 
 # The lower 33 bits of a monotonically increasing id count the rows of its partition.
@@ -24,7 +25,7 @@ def with_running_totals(
     order: Sequence[Column | str],
     amounts: Sequence[str] = (),
     by: Sequence[str] = (),
-    few_groups: bool = True,
+    most_shifts: int = 200_000,
 ) -> DataFrame:
     """Count rows, and sum whole-number columns, along an order within each `by` group.
 
@@ -33,7 +34,7 @@ def with_running_totals(
     range. Spark samples the rows to find the ranges, so rows that are costly should be cached.
 
     Each range is summed on its own and then shifted by the ranges before it. There is one shift per
-    range and group, which is broadcast unless the caller can't vouch for `few_groups`.
+    range and group; up to `most_shifts` of them are broadcast.
     """
     ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     # A struct as the key lets null group values match each other.
@@ -56,7 +57,7 @@ def with_running_totals(
         *(f"sum(size_{n}) OVER ({group} ORDER BY stretch) - end_{n} AS shift_{n}" for n in steps),
         *(f"sum(size_{n}) OVER ({group}) AS all_{n}" for n in steps),
     )
-    return summed.join(F.broadcast(shifts) if few_groups else shifts, "stretch").selectExpr(
+    return summed.join(broadcast_if_small(shifts, most_shifts), "stretch").selectExpr(
         *rows.columns,
         *(f"running_{name} + shift_{name} AS running_{name}" for name in steps),
         *(f"all_{name}" for name in steps),
@@ -80,7 +81,7 @@ def _sum_in_partition(amount: str) -> Column:
 def group_medians(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """The exact `median` of a column in each group that has a non-null value."""
     counts = rows.where(f"{column} IS NOT NULL").groupBy(*by, column).count()
-    ranked = with_running_totals(counts, [column], ["count"], by, few_groups=not by)
+    ranked = with_running_totals(counts, [column], ["count"], by)
     holds_middle = "2 * running_count >= all_count AND 2 * (running_count - count) <= all_count"
     return ranked.where(holds_middle).groupBy(*by).agg(F.avg(column).alias("median"))
 

@@ -89,7 +89,7 @@ def locate_buyers(customers: DataFrame, points: DataFrame) -> DataFrame:
     places = cleaning.locate_zip_prefixes(points).withColumnRenamed(
         "geolocation_zip_code_prefix", _PREFIX
     )
-    located = customers.join(as_lookup(places), _PREFIX, "left")
+    located = customers.join(as_lookup(places, _PREFIX), _PREFIX, "left")
     return located.selectExpr("customer_id", PERSON, *places.columns)
 
 

@@ -3,11 +3,13 @@
 import re
 import tempfile
 import uuid
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 # The names that Spark gives to data files, partition folders, markers and their checksums.
 _SPARK_OUTPUT = re.compile(r"\.?(part-\d|\w+=|_SUCCESS|_temporary|spark-staging-)")
+_NAMES_CHECKED = 1000
 
 _PROCESS_ID = uuid.uuid4().hex
 
@@ -23,12 +25,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder doesn't exist."""
+def list_names(spark: SparkSession, folder: str, most: int | None = None) -> list[str]:
+    """The sorted names in a folder, all or up to `most`; none if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    entries = islice(file_system.listStatus(location), most)
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -58,11 +61,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def replaceable(spark: SparkSession, path: str) -> str:
-    """Return an output path once it is clear that it holds nothing but earlier Spark output.
+    """Return an output path, unless its first entries show that it holds more than Spark output.
 
     Spark's overwrite mode empties whatever it is pointed at, which makes a mistyped path costly.
     """
-    for name in list_names(spark, path):
+    for name in list_names(spark, path, _NAMES_CHECKED):
         if not _SPARK_OUTPUT.match(name):
             raise FileExistsError(f"{path} is not replaced, because no Spark job wrote {name}.")
     return path

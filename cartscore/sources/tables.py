@@ -34,15 +34,14 @@ def replace_table(frame: DataFrame, path: str, partition_by: str | None = None)
     frame.write.option("partitionOverwriteMode", "static").parquet(
         replaceable(frame.sparkSession, path), mode="overwrite", partitionBy=partition_by
     )
-    return _read_like(frame, path)
+    return read_like(frame, path)
 
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Replace only the partitions that a frame has rows for, and return the whole table."""
+def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> None:
+    """Replace only the partitions of a table that a frame has rows for."""
     frame.write.option("partitionOverwriteMode", "dynamic").parquet(
         path, mode="overwrite", partitionBy=partition_by
     )
-    return _read_like(frame, path)
 
 
 def replace_json(frame: DataFrame, path: str) -> DataFrame:
@@ -52,5 +51,6 @@ def replace_json(frame: DataFrame, path: str) -> DataFrame:
     return spark.read.json(path, frame.schema, mode="FAILFAST")
 
 
-def _read_like(frame: DataFrame, path: str) -> DataFrame:
+def read_like(frame: DataFrame, path: str) -> DataFrame:
+    """A Parquet table, read with the columns of the frame that it was written from."""
     return frame.sparkSession.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)

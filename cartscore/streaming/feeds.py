@@ -35,7 +35,12 @@ class Feed:
 
     def read(self, table: str) -> DataFrame:
         """The arriving rows, with a table's declared schema."""
-        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
+        options = {
+            "maxFilesPerTrigger": self.files_per_batch,
+            "recursiveFileLookup": True,
+            # By default Spark silently skips a file that is a week older than the newest.
+            "maxFileAge": "36500d",
+        }
         return self.spark.readStream.schema(TABLES[table]).options(**options).parquet(self.inbox)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:

@@ -90,7 +90,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict[str, Any]]]:
 
 
 def _key(chance: random.Random, prefix: str, count: int) -> str | None:
-    """A reference that is hot in a third of all cases, and now and then unknown or null."""
+    """A key that is hot in a third of all cases, and now and then unknown or null."""
     spread = [f"{prefix}{chance.randrange(count)}" for _ in range(10)]
     return chance.choice([f"{prefix}0"] * 6 + spread + [f"{prefix}?", None])
 

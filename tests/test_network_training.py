@@ -11,9 +11,11 @@ from cartscore.jobs.training import train_network
 from cartscore.models.blocks import in_blocks
 from cartscore.models.feature_space import FeatureSpace
 from cartscore.models.replica import Replica
-from cartscore.models.training import TrainingSettings, untrained_network
+from cartscore.models.training import Trainer, TrainingSettings, untrained_network
+from cartscore.operators.features import training_features
+from cartscore.operators.sampling import count_labels
 from cartscore.plans import training
-from cartscore.plans.inputs import prepared_artefacts, store_path
+from cartscore.plans.inputs import prepared_artefacts, store_path, stored_profiles
 from cartscore.plans.sampling import stratified_split
 from cartscore.schemas import LABEL, PERSON
 from cartscore.sources.artefacts import Artefacts
@@ -121,6 +123,16 @@ def test_held_out_rows_never_reach_the_weights(spark, tmp_path):
     assert np.array_equal(first.flat(), second.flat())
 
 
+def test_losing_the_cached_shards_changes_nothing(spark, odd_dir, checkpoint):
+    rows = training_features(stored_profiles(spark, odd_dir), median=80.0)
+    trainer = Trainer(checkpoint.space, SHORT, count_labels(rows), pos_weight=2)
+    undisturbed = list(trainer.epochs(rows, trainer.initial_state(), until=3))
+    for state in trainer.epochs(rows, trainer.initial_state(), until=3):
+        assert state == undisturbed.pop(0)
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+
+
 def test_an_empty_store_trains_nothing(spark, empty_dir):
     artefacts, settings = prepared_artefacts(spark, empty_dir), TrainingSettings(epochs=1)
     run = train_network(spark, store_path(empty_dir), artefacts, settings)

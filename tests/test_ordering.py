@@ -23,12 +23,12 @@ def many_ranges(spark):
         yield
 
 
-@pytest.mark.parametrize("few_groups", [True, False])
-def test_running_totals_continue_across_ranges_and_restart_per_group(spark, few_groups):
+@pytest.mark.parametrize("most_shifts", [1, 100])
+def test_running_totals_continue_across_ranges_and_restart_per_group(spark, most_shifts):
     chance = random.Random(1)
     rows = [(chance.choice(["hot"] * 4 + ["b", None]), n, chance.randrange(5)) for n in range(400)]
     table = spark.createDataFrame(rows, "team string, n int, amount bigint")
-    totals = ordering.with_running_totals(table, [F.desc("n")], ["amount"], ["team"], few_groups)
+    totals = ordering.with_running_totals(table, [F.desc("n")], ["amount"], ["team"], most_shifts)
     found = totals.collect()
     assert len(found) == len(rows)
     for row in found:

@@ -72,6 +72,14 @@ def test_rerunning_a_cutoff_replaces_only_its_snapshot(spark, tmp_path):
     ]
 
 
+def test_a_snapshot_that_has_become_empty_is_replaced_too(spark, empty_dir, tmp_path):
+    february, april, output = date(2018, 2, 1), date(2018, 4, 1), str(tmp_path / "snapshots")
+    before = write_data_dir(tmp_path, **shop({"p": [1.0]}))
+    backfill_snapshots(spark, before, output, [february, april])
+    table = backfill_snapshots(spark, empty_dir, output, [february])
+    assert [row.cutoff for row in table.collect()] == [april]
+
+
 @pytest.fixture
 def deliveries(tmp_path: Path) -> tuple[str, str, str]:
     """Data folders of what is known, of a delivery, and of both together."""

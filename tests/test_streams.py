@@ -1,5 +1,7 @@
 """Streams that are stopped between writing a batch and committing it, and their tables."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -19,10 +21,12 @@ from cartscore.streaming.requests import daily_summaries, latest_scores
 from tests.comparing import assert_matches_sql
 from tests.rows import odd_tables, write_rows
 
+LONG_AGO = datetime(2018, 10, 1).timestamp()
+
 
 @pytest.fixture
 def run_with_crash(spark, tmp_path: Path):
-    """Feed an odd table to a stream in two batches, of which the first has to be replayed."""
+    """Feed an odd table to a stream in two files: the first is replayed, the second is old."""
 
     def run(stream, table: str, *locations: str) -> str:
         inbox, progress, output = (tmp_path / name for name in ("inbox", "progress", "output"))
@@ -31,7 +35,8 @@ def run_with_crash(spark, tmp_path: Path):
         stream(spark, str(inbox), str(progress), *locations, str(output))
         for commit in (progress / "commits").iterdir():
             commit.unlink()
-        write_rows(inbox / "second.parquet", table, rows[: len(rows) // 2])
+        late_file = write_rows(inbox / "second.parquet", table, rows[: len(rows) // 2])
+        os.utime(late_file, (LONG_AGO, LONG_AGO))
         stream(spark, str(inbox), str(progress), *locations, str(output))
         return str(output)
 
