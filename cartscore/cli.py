@@ -20,6 +20,7 @@ from cartscore.jobs import (
     scoring,
     training,
 )
+from cartscore.models.training import TrainingSettings
 from cartscore.plans.catalogue import all_queries
 from cartscore.session import build_session
 from cartscore.sources.tables import replace_table
@@ -101,21 +102,31 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
 }
 
+# The fields of `TrainingSettings` that commands which train offer as options.
+_TRAINING_OPTIONS = ("epochs", "batch_size", "learning_rate", "weight_decay", "test_share", "seed")
+
+
+def _flag(option: str) -> str:
+    return f"--{option.replace('_', '-')}"
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cartscore", description="Credit propensity scoring on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.name in _OPTIONS:
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    required=parameter.default is parameter.empty,
-                    default=argparse.SUPPRESS,
-                    **_OPTIONS[parameter.name],
-                )
+        command = commands.add_parser(
+            name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
+        )
+        parameters = inspect.signature(job).parameters
+        for option, parameter in parameters.items():
+            if option in _OPTIONS:
+                required = parameter.default is parameter.empty
+                command.add_argument(_flag(option), required=required, **_OPTIONS[option])
+        if "settings" in parameters:
+            for option in _TRAINING_OPTIONS:
+                usual = getattr(TrainingSettings, option)
+                command.add_argument(_flag(option), type=type(usual), help=f"default: {usual}")
     return parser
 
 
@@ -123,6 +134,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command, show the first rows of its result, and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
+    if tuned := {option: options.pop(option) for option in _TRAINING_OPTIONS if option in options}:
+        options["settings"] = TrainingSettings(**tuned)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartscore").setLevel(logging.INFO)
     result = COMMANDS[command](build_session(f"cartscore {command}"), **options)

@@ -1,5 +1,6 @@
 """Shorthands for naming columns and laying out reports."""
 
+import json
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -26,3 +27,8 @@ def as_rows(lines: Iterable[Mapping[str, Any]]) -> Column:
 def flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts. `lit` would take several calls to the JVM for each of them."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

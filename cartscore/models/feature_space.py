@@ -7,6 +7,7 @@ from typing import Any, Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartscore.functions.columns import text_array
 from cartscore.functions.regions import UNKNOWN_REGION
 
 
@@ -32,9 +33,10 @@ class FeatureSpace:
     def known_region(self) -> Column:
         """A row's region if it is listed with exactly that spelling, otherwise the unknown one."""
         region = F.col("region")
-        return F.when(region.isin(self.region_names), region).otherwise(UNKNOWN_REGION)
+        listed = F.array_contains(text_array(self.region_names), region)
+        return F.when(listed, region).otherwise(UNKNOWN_REGION)
 
     def region_code(self) -> Column:
         """The position of `known_region`; -1 if the unknown region itself isn't listed."""
-        names = F.lit(self.region_names).cast("array<string>")
-        return (F.array_position(names, self.known_region()) - 1).cast("int")
+        place = F.array_position(text_array(self.region_names), self.known_region())
+        return (place - 1).cast("int")

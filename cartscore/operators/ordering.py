@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
-from cartscore.operators.skew import broadcast_if_small
+from cartscore.operators.skew import as_lookup
 from cartscore.sources.folders import checkpointed
 
 # The lower 33 bits of a monotonically increasing id count the rows of its partition.
@@ -57,7 +57,7 @@ def with_running_totals(
         *(f"sum(size_{n}) OVER ({group} ORDER BY stretch) - end_{n} AS shift_{n}" for n in steps),
         *(f"sum(size_{n}) OVER ({group}) AS all_{n}" for n in steps),
     )
-    return summed.join(broadcast_if_small(shifts, most_shifts), "stretch").selectExpr(
+    return summed.join(as_lookup(shifts, "stretch", most_shifts), "stretch").selectExpr(
         *rows.columns,
         *(f"running_{name} + shift_{name} AS running_{name}" for name in steps),
         *(f"all_{name}" for name in steps),

@@ -1,17 +1,21 @@
 """Summaries per order, and the wide table that joins them to orders, people and places."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cartscore.functions.columns import named
+from cartscore.functions.columns import named, text_array
 from cartscore.functions.numbers import money_sum
 from cartscore.operators import cleaning
 from cartscore.operators.skew import COPIES, as_lookup, count_copies, prefilter, repeat_copies
 from cartscore.schemas import PERSON
 
+# Up to these numbers, categories and postal prefixes are sent to every task; more are shuffled.
+FEW_CATEGORIES = 500
+FEW_PREFIXES = 200_000
+
 _ORDER_FACTS = ("order_id", "order_purchase_timestamp", "dias_entrega", "dias_retraso")
 _PREFIX = "customer_zip_code_prefix"
 _REVIEW_SUMMARY = {"score_promedio": "avg(review_score)", "review_negativa": "max(review_negativa)"}
@@ -31,15 +35,30 @@ def summarise_amounts(items: DataFrame) -> DataFrame:
     return items.groupBy("order_id").agg(*_item_amounts())
 
 
-def summarise_items(items: DataFrame, categories: DataFrame) -> DataFrame:
-    """`summarise_amounts` plus each order's distinct categories; unknown products add none."""
+def summarise_items(items: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
+    """`summarise_amounts` plus each order's distinct categories; unknown products add none.
+
+    A distinct count costs a shuffle of its own. So where categories are few, each gets a number,
+    and an order's categories are gathered as the bits of a few words.
+    """
+    english = "product_category_name_english"
+    translated = translations.select(english).take(FEW_CATEGORIES + 1)
+    if len(translated) > FEW_CATEGORIES:
+        category, distinct = F.col(english), "count(DISTINCT category)"
+    else:
+        names = sorted({cleaning.UNKNOWN_CATEGORY, *(name for (name,) in translated)} - {None})
+        category = F.array_position(text_array(names), F.col(english)).cast("int")
+        distinct = " + ".join(
+            f"bit_count(bit_or(if(category DIV 64 = {word}, shiftleft(1L, category), 0)))"
+            for word in range(len(names) // 64 + 1)
+        )
+    categories = cleaning.categorise_products(products, translations).select(
+        "product_id", category.alias("category")
+    )
     return (
         items.join(categories, "product_id", "left")
         .groupBy("order_id")
-        .agg(
-            *_item_amounts(),
-            F.count_distinct("product_category_name_english").alias("categorias_distintas"),
-        )
+        .agg(*_item_amounts(), *named(categorias_distintas=f"bigint({distinct})"))
     )
 
 
@@ -84,12 +103,12 @@ def revise_reviews(earlier: DataFrame, late: DataFrame) -> DataFrame:
     return _reviews_by_order(reviews).agg(F.inline(F.when(F.bool_or("late"), F.array(old, new))))
 
 
-def locate_buyers(customers: DataFrame, points: DataFrame) -> DataFrame:
-    """Each buyer record's person, with the position and region of their postal prefix."""
-    places = cleaning.locate_zip_prefixes(points).withColumnRenamed(
-        "geolocation_zip_code_prefix", _PREFIX
+def locate_buyers(customers: DataFrame, points: DataFrame, place: Sequence[str]) -> DataFrame:
+    """Each buyer record's person and postal prefix, with the `place` columns of that prefix."""
+    places = cleaning.locate_zip_prefixes(points).selectExpr(
+        f"geolocation_zip_code_prefix AS {_PREFIX}", *place
     )
-    located = customers.join(as_lookup(places, _PREFIX), _PREFIX, "left")
+    located = customers.join(as_lookup(places, _PREFIX, FEW_PREFIXES), _PREFIX, "left")
     return located.selectExpr("customer_id", PERSON, *places.columns)
 
 
@@ -102,12 +121,11 @@ class OrderLookups(NamedTuple):
     reviews: DataFrame
 
     @classmethod
-    def from_raw(cls, raw: Mapping[str, DataFrame]) -> Self:
+    def from_raw(cls, raw: Mapping[str, DataFrame], place: Sequence[str] = ("region",)) -> Self:
         """Summarise the raw tables other than the orders themselves."""
-        categories = cleaning.categorise_products(raw["products"], raw["category_translation"])
         return cls(
-            locate_buyers(raw["shop_customers"], raw["geolocation"]),
-            summarise_items(raw["order_items"], categories),
+            locate_buyers(raw["shop_customers"], raw["geolocation"], place),
+            summarise_items(raw["order_items"], raw["products"], raw["category_translation"]),
             summarise_payments(raw["order_payments"]),
             summarise_reviews(raw["order_reviews"]),
         )
@@ -163,9 +181,10 @@ def _join_summaries(orders: DataFrame, *summaries: DataFrame) -> DataFrame:
     return joined
 
 
-def enrich_orders(orders: DataFrame, lookups: OrderLookups) -> DataFrame:
+def enrich_orders(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The wide order table: one row for each raw order row, repeats included."""
+    place = ("lat_promedio", "lng_promedio", "region")
+    lookups = OrderLookups.from_raw(raw, place)
     summarised = [name for summary in lookups[1:] for name in summary.columns[1:]]
-    return repeat_copies(join_orders(orders, *lookups), "order_id").selectExpr(
-        *_ORDER_FACTS, PERSON, _PREFIX, *summarised, "lat_promedio", "lng_promedio", "region"
-    )
+    rows = repeat_copies(join_orders(raw["shop_orders"], *lookups), "order_id")
+    return rows.selectExpr(*_ORDER_FACTS, PERSON, _PREFIX, *summarised, *place)

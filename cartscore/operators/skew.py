@@ -46,28 +46,20 @@ def repeat_copies(rows: DataFrame, key: str, chunk: int = 10_000) -> DataFrame:
     )
 
 
-def as_lookup(aggregate: DataFrame, key: str) -> DataFrame:
+def as_lookup(aggregate: DataFrame, key: str, most_rows: int) -> DataFrame:
     """Prepare an aggregate for a join on a key that may be hot on the other side.
 
-    Adaptive execution can neither measure an aggregate nor split a skewed join that shares its
-    stage. Ending the stage here lets it broadcast the result if that proves small, and split the
-    other side's hot partitions if not.
+    It is computed now and broadcast if it has at most `most_rows`. Adaptive execution would find
+    that out too, but only after shuffling the other side. A larger one gets a stage of its own,
+    because adaptive execution can't split a skewed join that shares its stage with an aggregate.
     """
+    rows = aggregate.limit(most_rows + 1).toArrow()
+    if rows.num_rows <= most_rows:
+        return F.broadcast(aggregate.sparkSession.createDataFrame(rows, aggregate.schema))
     # By the key itself, the join would adopt this shuffle; round-robin could differ on a retry.
     return aggregate.repartition(F.xxhash64(key))
 
 
-def broadcast_if_small(side: DataFrame, most_rows: int) -> DataFrame:
-    """A join side that is broadcast if it proves to have at most `most_rows`, and else shuffled.
-
-    Adaptive execution would find that out too, but only after shuffling the other side.
-    """
-    rows = side.limit(most_rows + 1).toArrow()
-    if rows.num_rows > most_rows:
-        return side
-    return F.broadcast(side.sparkSession.createDataFrame(rows, side.schema))
-
-
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str, address_bits: int = 19) -> DataFrame:
     """Keep the rows whose key occurs in `wanted` and few others, without shuffling `rows`.
 

@@ -9,15 +9,14 @@ from cartscore.plans.cleaning import (
     CLEAN_REVIEWS_SQL,
     GEO_BY_ZIP_SQL,
     PRODUCT_CATEGORIES_SQL,
-    product_categories,
 )
 from cartscore.sources.tables import PROFILE_SOURCES, read_table, read_tables
 
 
 def order_items_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's number of items, mean and total price, freight and distinct categories."""
-    items = read_table(spark, data_dir, "order_items")
-    return orders.summarise_items(items, product_categories(spark, data_dir))
+    tables = read_tables(spark, data_dir, ("order_items", "products", "category_translation"))
+    return orders.summarise_items(*tables.values())
 
 
 ORDER_ITEMS_SUMMARY_SQL = f"""
@@ -56,8 +55,7 @@ FROM ({CLEAN_REVIEWS_SQL}) WHERE order_id IS NOT NULL GROUP BY order_id
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with its person, its location and its item, payment and review summaries."""
-    raw = read_tables(spark, data_dir, PROFILE_SOURCES)
-    return orders.enrich_orders(raw["shop_orders"], orders.OrderLookups.from_raw(raw))
+    return orders.enrich_orders(read_tables(spark, data_dir, PROFILE_SOURCES))
 
 
 ORDERS_ENRICHED_SQL = f"""

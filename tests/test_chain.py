@@ -51,7 +51,8 @@ def test_the_commands_lead_from_exports_to_a_release(spark, tiny_dir, tmp_path):
     export_tables(spark, tiny_dir, str(exports), RAW_TABLES)
     assert command("ingest", exports=exports, store=store, cutoff="2018-11-01") == 0
     assert command("features", store=store, artefacts=artefacts) == 0
-    assert command("train", store=store, artefacts=artefacts) == 0
+    assert command("train", store=store, artefacts=artefacts, epochs=2) == 0
+    assert spark.read.parquet(str(artefacts / "run_log" / "epochs")).count() == 2
     assert command("score", store=store, model=artefacts / "model", output=tmp_path / "out") == 0
     people = f"SELECT {PERSON} FROM ({CUSTOMER_PROFILES_SQL})"
     scores = spark.read.parquet(str(tmp_path / "out" / "scores"))

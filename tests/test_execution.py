@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from cartscore.operators import orders
 from cartscore.operators.profiles import build_profiles
 from cartscore.plans import profiles, requests, scoring
+from cartscore.plans.orders import ORDERS_ENRICHED_SQL, orders_enriched
 from cartscore.schemas import TABLES
 from cartscore.session import as_ready, configured
 from cartscore.sources.folders import scratch_folder
 from cartscore.sources.tables import PROFILE_SOURCES
+from tests.comparing import assert_matches_sql
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -26,11 +29,13 @@ def test_scoring_is_one_stage_with_its_filter_in_the_scan(spark, tiny_dir):
     assert plan.count("ArrowEvalPython") == 1
     assert "IsNotNull(total_ordenes)" in plan
     assert "primera_compra" not in plan
+    assert "from_json" not in plan, "the region names are folded into a constant"
 
 
-def test_profiles_scan_each_table_once_and_no_review_text(spark, tiny_dir):
+def test_profiles_scan_no_table_twice_and_no_review_text(spark, tiny_dir):
     plan = final_plan(profiles.customer_profiles(spark, tiny_dir))
-    assert plan.count("FileScan") == 8
+    scanned = sorted(re.findall(r"/(\w+)\.parquet", plan))
+    assert scanned == sorted(set(PROFILE_SOURCES) - {"geolocation"}), "prefixes are looked up first"
     assert not re.search("Python|review_comment|geolocation_lat|NestedLoop", plan)
 
 
@@ -38,7 +43,7 @@ def test_request_bodies_are_parsed_once(spark, tiny_dir):
     assert final_plan(requests.request_defaults(spark, tiny_dir)).count("from_json(") == 1
 
 
-def test_joins_on_a_hot_buyer_product_or_prefix_are_split(spark):
+def test_joins_on_a_hot_buyer_product_or_prefix_are_split(spark, monkeypatch):
     def table(name: str, **columns: str) -> DataFrame:
         return spark.range(0, 30_000, numPartitions=8).selectExpr(
             *(
@@ -60,8 +65,15 @@ def test_joins_on_a_hot_buyer_product_or_prefix_are_split(spark):
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     }
+    monkeypatch.setattr(orders, "FEW_PREFIXES", 100)
     with configured(spark, as_if_huge):
-        assert final_plan(build_profiles(raw)).count("SortMergeJoin(skew=true)") == 3
+        assert final_plan(build_profiles(raw)).count("Join(skew=true)") == 3
+
+
+def test_lookups_that_are_too_large_to_broadcast_give_the_same_rows(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(orders, "FEW_PREFIXES", 2)
+    monkeypatch.setattr(orders, "FEW_CATEGORIES", 2)
+    assert_matches_sql(orders_enriched(spark, odd_dir), ORDERS_ENRICHED_SQL, odd_dir)
 
 
 def test_scratch_folders_lie_in_the_shared_folder_of_the_session(spark, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 
 from cartscore.jobs.deliveries import merge_delivery
 from cartscore.jobs.ingest import backfill_snapshots
+from cartscore.plans.orders import order_items_summary
 from cartscore.plans.profiles import customer_profiles
 from cartscore.schemas import LABEL, MEASURES, PERSON
 from cartscore.sources import upsert_table
@@ -59,6 +60,21 @@ def test_unknown_measures_become_zero_and_the_first_known_region_counts(spark, t
     assert records(customer_profiles(spark, data_dir)) == [unknown | known]
 
 
+@pytest.mark.parametrize("count", [63, 64, 65, 200, 600])
+def test_every_category_of_an_order_is_counted_once(spark, tmp_path, count):
+    names = [f'"{number}" \\ é' for number in range(count)]
+    data_dir = write_data_dir(
+        tmp_path,
+        order_items=[{"order_id": "o", "product_id": name} for name in [*names, *names, None, "?"]],
+        products=[{"product_id": name, "product_category_name": name} for name in names],
+        category_translation=[
+            {"product_category_name": name, "product_category_name_english": name}
+            for name in names[1:]
+        ],
+    )
+    assert order_items_summary(spark, data_dir).first().categorias_distintas == count
+
+
 def test_rerunning_a_cutoff_replaces_only_its_snapshot(spark, tmp_path):
     february, april, output = date(2018, 2, 1), date(2018, 4, 1), str(tmp_path / "snapshots")
     before = write_data_dir(tmp_path / "before", **shop({"p": [1.0, 2.0, 3.0], "gone": [1.0]}))
