@@ -56,7 +56,7 @@ def run_chain(
         "training": lambda: train_network(spark, store, artefacts, settings, run_id="chain"),
         "scoring": lambda: score_store(spark, store, model, work, list(_AUDIT_COLUMNS)),
     }
-    finished = list_names(spark, f"{work}/finished")
+    finished = set(list_names(spark, f"{work}/finished"))
     waiting = [name for name in STAGES if name not in finished]
     if stage in waiting[1:]:
         raise ValueError(f"The stage {stage} can't run before {waiting[0]} has finished.")

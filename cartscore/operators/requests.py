@@ -4,70 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
-from cartscore.functions.numbers import DECIMAL_NUMBER
-from cartscore.functions.regions import UNKNOWN_REGION
+from cartscore.functions.request_bodies import MEMBERS, parse_request
 from cartscore.functions.segments import conversion_rate, is_candidate
 from cartscore.models.checkpoint import Checkpoint
 from cartscore.operators.scoring import with_scores
 from cartscore.operators.skew import drop_copies
-from cartscore.schemas import MEASURES, PERSON, REQUEST, RESPONSE
+from cartscore.schemas import PERSON, RESPONSE
 
-# The members of a request, in the order in which they are checked.
-MEMBERS = (PERSON, *MEASURES, "region")
-
-# What an absent member stands for. The person has no default and must be sent.
-REQUEST_DEFAULTS = {
-    **dict.fromkeys(MEASURES, 0),
-    "total_ordenes": 1,
-    "score_promedio_historico": 3,
-    "region": UNKNOWN_REGION,
-}
-
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _IS_OK = "status = 'ok'"
 
-# A value's `json` as the text of a number: a boolean is 1 or 0, and a number loses its quotes.
-_DIGITS = f"""CASE
-    WHEN json = 'true' THEN '1'
-    WHEN json = 'false' THEN '0'
-    WHEN NOT startswith(json, '"') THEN json
-    WHEN btrim(json, '"') RLIKE r'{DECIMAL_NUMBER}' THEN btrim(json, '"')
-END"""
-
 
 def validate_deliveries(requests: DataFrame) -> DataFrame:
-    """Parse and check each row's `body`.
-
-    `status` is `malformed` unless the body is exactly one JSON object, `invalid` if a member breaks
-    its rule, with `bad_field` naming the first, and otherwise `ok`. Rows that are ok hold a
-    complete typed profile and the number of members `defaulted`; only the others keep their `body`.
-    """
-    values = {
-        PERSON: _text(PERSON),
-        "total_ordenes": _whole_number("get(numbers, 0)", "get(digits, 0)"),
-        **{name: f"get(numbers, {place})" for place, name in enumerate(MEASURES) if place},
-        "region": _text("region"),
-    }
-    for name, default in REQUEST_DEFAULTS.items():
-        values[name] = f"if(array_contains(absent, '{name}'), {default!r}, {values[name]})"
-    typed = _parse_bodies(requests).selectExpr(
-        *REQUEST.names,
-        *(f"{value} AS {name}" for name, value in values.items()),
-        "size(absent) AS defaulted",
-        "sent IS NULL AS malformed",
+    """Each row with the columns of `parse_request`. Only rows that aren't ok keep their `body`."""
+    return requests.withColumn("parsed", parse_request("body")).selectExpr(
+        "request_id", "sent_at", f"if(parsed.{_IS_OK}, NULL, body) AS body", "parsed.*"
     )
-    first_null = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in MEMBERS)
-    checked = typed.selectExpr("*", f"CASE WHEN malformed THEN NULL {first_null} END AS bad_field")
-    outcome = [
-        "if(malformed, 'malformed', if(bad_field IS NULL, 'ok', 'invalid')) AS status",
-        "bad_field",
-        "if(malformed OR bad_field IS NOT NULL, body, NULL) AS body",
-        *MEMBERS,
-        "defaulted",
-    ]
-    # Filters can't pass a generator. Without one, each test of `status` would parse the body anew.
-    generator = f"inline(array(struct({', '.join(outcome)})))"
-    return checked.selectExpr("request_id", "sent_at", generator)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -124,43 +75,3 @@ def latest_requests(requests: DataFrame) -> DataFrame:
         .agg(F.expr(f"max(struct(sent_at, request_id, {', '.join(MEMBERS[1:])})) AS latest"))
         .select(PERSON, "latest.*")
     )
-
-
-def _parse_bodies(requests: DataFrame) -> DataFrame:
-    """Add the members `sent` (null if malformed), the `absent` ones and the measures as `numbers`.
-
-    Spark's parser ignores whatever follows the first value. So the body is parsed as the first
-    element of an array whose second is a seal that no body can contain: its own checksum.
-    """
-    seal = "string(xxhash64(body))"
-    sealed = F.expr(f"""concat('[', body, ',{{"seal":"', {seal}, '"}}]')""")
-    schema = f"array<struct<{', '.join(f'{name}: variant' for name in MEMBERS)}, seal: string>>"
-    optional = ", ".join(f"'{name}'" for name in REQUEST_DEFAULTS)
-    all_sent = " AND ".join(f"sent.{name} IS NOT NULL" for name in REQUEST_DEFAULTS)
-    absent = f"if({all_sent}, array(), array_except(array({optional}), json_object_keys(body)))"
-    intact = f"size(parsed) = 2 AND get(parsed, 1).seal = {seal}"
-    # One loop over the measures; spelt out twelve times, the code is too long for the JIT compiler.
-    measures = ", ".join(f"sent.{name}" for name in MEASURES)
-    digits = f"transform(transform(array({measures}), value -> to_json(value)), json -> {_DIGITS})"
-    finite = "number -> if(abs(number) < double('Infinity'), number, NULL)"
-    return (
-        requests.withColumn("parsed", F.from_json(sealed, schema, _STRICT_JSON))
-        .selectExpr(*REQUEST.names, f"if({intact}, get(parsed, 0), NULL) AS sent")
-        .selectExpr("*", f"{absent} AS absent", f"{digits} AS digits")
-        .selectExpr("*", f"transform(try_cast(digits AS ARRAY<DOUBLE>), {finite}) AS numbers")
-    )
-
-
-def _text(name: str) -> str:
-    """SQL for a member's value if it is a string."""
-    return f"if(schema_of_variant(sent.{name}) = 'STRING', string(sent.{name}), NULL)"
-
-
-def _whole_number(number: str, digits: str) -> str:
-    """SQL for a number if it is whole and fits 64 bits. A large one is read from its digits."""
-    exact = f"try_cast({digits} AS DECIMAL(38, 19))"
-    return f"""CASE
-        WHEN {number} != rint({number}) THEN NULL
-        WHEN abs({number}) < 1e15 THEN try_cast({number} AS BIGINT)
-        WHEN abs({number}) < 1e19 AND {exact} = floor({exact}) THEN try_cast({exact} AS BIGINT)
-    END"""

@@ -151,6 +151,16 @@ SCORE = _struct(
 
 REQUEST = _struct(request_id=_LONG, sent_at=_TIME, body=_TEXT)
 
+PARSED_REQUEST = _struct(
+    status=_TEXT,
+    bad_field=_TEXT,
+    customer_unique_id=_TEXT,
+    total_ordenes=_LONG,
+    **dict.fromkeys(MEASURES[1:], _DOUBLE),
+    region=_TEXT,
+    defaulted=_INT,
+)
+
 RESPONSE = T.StructType([REQUEST["request_id"], *SCORE])
 
 CHECKPOINT = _struct(

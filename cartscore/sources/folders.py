@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +26,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str, most: int | None = None) -> list[str]:
-    """The sorted names in a folder, all or up to `most`; none if the folder doesn't exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    entries = islice(file_system.listStatus(location), most)
-    return sorted(entry.getPath().getName() for entry in entries)
+def list_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, or a file's own, in no fixed order; none if nothing is there."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        for entry in file_system.listStatus(location):
+            yield entry.getPath().getName()
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path has anything but the markers and unfinished files that readers skip."""
+    return any(not name.startswith(("_", ".")) for name in list_names(spark, path))
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -65,7 +70,7 @@ def replaceable(spark: SparkSession, path: str) -> str:
 
     Spark's overwrite mode empties whatever it is pointed at, which makes a mistyped path costly.
     """
-    for name in list_names(spark, path, _NAMES_CHECKED):
+    for name in islice(list_names(spark, path), _NAMES_CHECKED):
         if not _SPARK_OUTPUT.match(name):
             raise FileExistsError(f"{path} is not replaced, because no Spark job wrote {name}.")
     return path

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from cartscore.functions.times import parse_time, time_text
 from cartscore.schemas import PERSON, PROFILE
 from cartscore.sources.csv_exports import CSV_DIALECT, write_csv
-from cartscore.sources.folders import create_folder
+from cartscore.sources.folders import create_folder, holds_data
 from cartscore.sources.tables import replace_json, replace_table
 from cartscore.sources.upsert_table import UpsertTable
 
@@ -36,13 +36,19 @@ class SavedProfiles(NamedTuple):
 def read_profiles(spark: SparkSession, store: str) -> DataFrame:
     """The profiles of a store, whether it is rebuilt whole or kept current by upserts."""
     upserted = UpsertTable(spark, store, PERSON, PROFILE)
-    return upserted.read() if upserted.next_version() else spark.read.schema(PROFILE).parquet(store)
+    if upserted.next_version():
+        return upserted.read()
+    # Even a store without profiles has a file. One without files must not pass for empty.
+    if not holds_data(spark, store):
+        raise FileNotFoundError(f"There is no profile store at {store}, or its last write failed.")
+    return spark.read.schema(PROFILE).parquet(store)
 
 
 def stored_columns(spark: SparkSession, store: str) -> list[str]:
     """The columns that a store really has; the declared schema reads absent ones as null."""
-    one_file = read_profiles(spark, store).inputFiles()[:1]
-    return spark.read.parquet(*one_file).columns if one_file else []
+    if UpsertTable(spark, store, PERSON, PROFILE).next_version():
+        return PROFILE.names
+    return spark.read.parquet(store).columns
 
 
 def save_profiles(profiles: DataFrame, store: str, backup: str | None = None) -> SavedProfiles:

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cartscore.session import small_frame
-from cartscore.sources.folders import exists, list_names
+from cartscore.sources.folders import exists, holds_data
 
 # An epoch's row also holds the optimiser's `steps` and `state`, so that one write both logs the
 # epoch and makes it the point to resume from.
@@ -58,5 +58,4 @@ class RunLog:
 
     def has(self, table: str, run_id: str) -> bool:
         """Whether a run has logged anything to a table."""
-        files = list_names(self.spark, f"{self.folder}/{table}/run_id={run_id}")
-        return any(name.startswith("part-") for name in files)
+        return holds_data(self.spark, f"{self.folder}/{table}/run_id={run_id}")

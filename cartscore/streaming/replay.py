@@ -21,7 +21,7 @@ def replay(rows: DataFrame, stream: Callable[[Feed], StreamingQuery], deliveries
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
     dealt.write.parquet(f"{folder}/waiting", partitionBy="delivery")
     create_folder(spark, feed.inbox)
-    waiting = [name for name in list_names(spark, f"{folder}/waiting") if "=" in name]
+    waiting = sorted(name for name in list_names(spark, f"{folder}/waiting") if "=" in name)
     if not waiting:
         stream(feed).awaitTermination()
     for number, name in enumerate(waiting):

@@ -40,7 +40,7 @@ def test_profiles_scan_no_table_twice_and_no_review_text(spark, tiny_dir):
 
 
 def test_request_bodies_are_parsed_once(spark, tiny_dir):
-    assert final_plan(requests.request_defaults(spark, tiny_dir)).count("from_json(") == 1
+    assert final_plan(requests.request_defaults(spark, tiny_dir)).count("read_bodies(") == 1
 
 
 def test_joins_on_a_hot_buyer_product_or_prefix_are_split(spark, monkeypatch):

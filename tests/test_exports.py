@@ -86,6 +86,14 @@ def test_without_a_backup_a_failed_save_is_an_error(spark, tmp_path):
     assert notes.exists()
 
 
+def test_a_half_written_store_does_not_pass_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="last write failed"):
+        read_profiles(spark, str(tmp_path))
+    save_profiles(frame(spark, "stored_profiles", []), str(tmp_path))
+    assert read_profiles(spark, str(tmp_path)).isEmpty()
+
+
 def test_documents_decode_to_the_stored_profiles(spark, odd_dir):
     stored = by_key(stored_profiles(spark, odd_dir), PERSON)
     exported = by_key(profile_documents_export(spark, odd_dir), PERSON)

@@ -3,6 +3,8 @@
 import json
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from cartscore.jobs.scoring import answer_requests
 from cartscore.operators import requests
 from cartscore.plans.inputs import model_path
@@ -30,7 +32,7 @@ def test_only_exactly_one_json_object_is_well_formed(spark):
     broken_values = ("NaN", "Infinity", "01", "1.", ".5", "+1", "True", "[1,]", '"\\x"', '"\n"', "")
     for name in ("ticket_maximo", "other"):
         malformed += [with_members(f'"{name}": {value}') for value in broken_values]
-    malformed += [with_members(""), with_members('/* note */ "other": 1')]
+    malformed += map(with_members, ("", '/* note */ "other": 1', '"region": "unclosed\n'))
     for body, row in zip(malformed, validate(spark, malformed), strict=True):
         assert (row["status"], row["bad_field"], row["body"]) == ("malformed", None, body)
 
@@ -46,6 +48,7 @@ def test_the_first_offender_is_named(spark):
         with_members('"region": null'): "region",
         with_members('"region": true'): "region",
         with_members('"region": ["Sul"]'): "region",
+        with_members('"region": "Sul", "region": {"a": 1, "a": 2}'): "region",
     }
     verdicts = [(row["status"], row["bad_field"]) for row in validate(spark, offenders)]
     assert verdicts == [("invalid", field) for field in offenders.values()]
@@ -82,6 +85,21 @@ def test_absent_members_take_defaults_and_the_last_of_a_name_counts(spark):
     assert (full["region"], full["ticket_maximo"], full["defaulted"]) == (" São ", 9, 11)
 
 
+def test_hostile_bodies_do_not_fail_the_job(spark):
+    expected = {
+        "[" * 200_000: "malformed",
+        with_members(f'"ticket_maximo": {"9" * 400}'): "invalid",
+        with_members(f'"ticket_maximo": "{"9" * 50_000}x"'): "invalid",
+        with_members(f'"total_ordenes": "1e{"9" * 30}"'): "invalid",
+        with_members(f'"total_ordenes": "0e{"9" * 30}"'): "ok",
+        with_members('"region": "\\ud800"'): "ok",
+    }
+    assert [row["status"] for row in validate(spark, expected)] == list(expected.values())
+    log = frame(spark, "score_requests", [request(1, None)])
+    not_utf8 = log.withColumn("body", F.expr("string(X'7BFF7D')"))
+    assert requests.validate_requests(not_utf8).select("status").first() == ("malformed",)
+
+
 def test_values_far_out_of_range_are_answered(spark, checkpoint):
     extremes = [
         {PERSON: "p", **dict.fromkeys(MEASURES, value), "total_ordenes": orders}

@@ -16,7 +16,8 @@ from cartscore.plans.streams import DAILY_CAMPAIGN_SQL, LATEST_SCORES_SQL
 from cartscore.sources.profile_store import read_profiles
 from cartscore.sources.upsert_table import UpsertTable
 from cartscore.streaming import commands
-from cartscore.streaming.orders import payment_summaries
+from cartscore.streaming.feeds import Feed
+from cartscore.streaming.orders import payment_summaries, update_payment_summaries
 from cartscore.streaming.requests import daily_summaries, latest_scores
 from tests.comparing import assert_matches_sql
 from tests.rows import odd_tables, write_rows
@@ -78,6 +79,24 @@ def test_latest_scores(spark, odd_dir, run_with_crash):
     assert_matches_sql(latest_scores(spark, output).read(), LATEST_SCORES_SQL, odd_dir)
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, odd_dir, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    feed = Feed(spark, str(inbox), str(tmp_path / "progress"), interval="200 milliseconds")
+    rows, output = odd_tables()["order_payments"], str(tmp_path / "output")
+    stream = update_payment_summaries(feed, output)
+    try:
+        for number in range(2):
+            write_rows(upload := tmp_path / "upload.parquet", "order_payments", rows[number::2])
+            upload.rename(inbox / f"{number}.parquet")
+            stream.processAllAvailable()
+            # The first call may return on a check that had begun before the file arrived.
+            stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert_matches_sql(payment_summaries(spark, output).read(), ORDER_PAYMENTS_SUMMARY_SQL, odd_dir)
+
+
 def test_upserts_survive_compaction_and_replays(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id", "id bigint, version int", most_parts=3)
     expected = {}
