@@ -39,7 +39,9 @@ class RunLog:
     def append(self, table: str, run_id: str, records: Iterable[Mapping[str, Any]]) -> None:
         """Add records to one of the `LOG_TABLES`. They are one file, so all or none appear."""
         rows = small_frame(self.spark, records, LOG_TABLES[table])
-        rows.write.parquet(f"{self.folder}/{table}/run_id={run_id}", mode="append")
+        # The default committer would also publish a file that a crashed append has left behind.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        writer.parquet(f"{self.folder}/{table}/run_id={run_id}", mode="append")
 
     def append_params(self, run_id: str, params: Mapping[str, Any]) -> None:
         """Record a run's parameters as text."""

@@ -25,6 +25,9 @@ class Feed:
 
     Without an `interval`, such as "1 minute", the stream works off what has arrived and ends.
     Started again with the same progress folder, it continues where it stopped.
+
+    `state_partitions` defaults to the session's shuffle partitions. The first start fixes it for
+    the life of the stream, so it should allow for all keys that are yet to come.
     """
 
     spark: SparkSession
@@ -32,6 +35,7 @@ class Feed:
     progress: str
     interval: str | None = None
     files_per_batch: int = 1000
+    state_partitions: int | None = None
 
     def read(self, table: str) -> DataFrame:
         """The arriving rows, with a table's declared schema."""
@@ -47,6 +51,8 @@ class Feed:
         """Start a stream that reads this feed. State settings of the session take precedence."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         state = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if self.state_partitions:
+            state["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with configured(self.spark, state):
             return writer.trigger(**trigger).option("checkpointLocation", self.progress).start()
 

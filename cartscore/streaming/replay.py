@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartscore.sources.folders import create_folder, list_names, move, scratch_folder
+from cartscore.sources import folders
 from cartscore.streaming.feeds import Feed
 
+# Adaptive execution doesn't coalesce a stream's state, so a small table is given fewer partitions.
+_LEAST_BYTES_PER_PARTITION = 256 * 1024
+
 
 def replay(rows: DataFrame, stream: Callable[[Feed], StreamingQuery], deliveries: int = 3) -> None:
     """Deal all rows out to several deliveries, and let a stream work them off one at a time.
@@ -16,14 +19,18 @@ def replay(rows: DataFrame, stream: Callable[[Feed], StreamingQuery], deliveries
     The stream ends after each delivery and is started again from its saved progress.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    feed = Feed(spark, inbox=f"{folder}/inbox", progress=f"{folder}/progress")
+    folder = folders.scratch_folder(spark, "replay")
+    waiting = f"{folder}/waiting"
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.parquet(f"{folder}/waiting", partitionBy="delivery")
-    create_folder(spark, feed.inbox)
-    waiting = sorted(name for name in list_names(spark, f"{folder}/waiting") if "=" in name)
-    if not waiting:
+    dealt.write.parquet(waiting, partitionBy="delivery")
+
+    worthwhile = 2 + folders.size_in_bytes(spark, waiting) // _LEAST_BYTES_PER_PARTITION
+    partitions = min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    feed = Feed(spark, f"{folder}/inbox", f"{folder}/progress", state_partitions=partitions)
+    folders.create_folder(spark, feed.inbox)
+    names = sorted(name for name in folders.list_names(spark, waiting) if "delivery=" in name)
+    if not names:
         stream(feed).awaitTermination()
-    for number, name in enumerate(waiting):
-        move(spark, f"{folder}/waiting/{name}", f"{feed.inbox}/{number}")
+    for number, name in enumerate(names):
+        folders.move(spark, f"{waiting}/{name}", f"{feed.inbox}/{number}")
         stream(feed).awaitTermination()

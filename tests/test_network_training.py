@@ -20,6 +20,7 @@ from cartscore.plans.sampling import stratified_split
 from cartscore.schemas import LABEL, PERSON
 from cartscore.sources.artefacts import Artefacts
 from cartscore.sources.checkpoints import load_in_service
+from cartscore.sources.run_log import RunLog
 from tests.brute_force import auroc, average_precision
 from tests.comparing import assert_same_rows, by_key
 from tests.rows import profile, write_data_dir
@@ -172,3 +173,15 @@ def test_the_run_log_keeps_earlier_runs(spark, tmp_path):
     }
     assert len({row.run_id for row in first + second}) == 2
     assert set(Artefacts(spark, folder).run_log.read("params").collect()) == {*first, *second}
+
+
+def test_what_a_crashed_append_left_behind_never_enters_the_log(spark, tmp_path):
+    log = RunLog(spark, str(tmp_path))
+    log.append_params("run", {"attempt": 1})
+    [written] = tmp_path.glob("params/*/part-*")
+    uncommitted = written.parent / "_temporary" / "0" / "task_201810010000_0001_m_000000"
+    uncommitted.mkdir(parents=True)
+    written.rename(uncommitted / written.name)
+    assert not log.has("params", "run")
+    log.append_params("run", {"attempt": 2})
+    assert log.read("params").collect() == [("run", "attempt", "2")]
