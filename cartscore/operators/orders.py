@@ -1,6 +1,7 @@
 """Summaries per order, and the wide table that joins them to orders, people and places."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named, text_array
 from cartscore.functions.numbers import money_sum
-from cartscore.operators import cleaning
-from cartscore.operators.skew import COPIES, as_lookup, count_copies, prefilter, repeat_copies
+from cartscore.operators import cleaning, skew
 from cartscore.schemas import PERSON
+from cartscore.session import in_parallel
 
 # Up to these numbers, categories and postal prefixes are sent to every task; more are shuffled.
 FEW_CATEGORIES = 500
@@ -36,30 +37,36 @@ def summarise_amounts(items: DataFrame) -> DataFrame:
 
 
 def summarise_items(items: DataFrame, products: DataFrame, translations: DataFrame) -> DataFrame:
-    """`summarise_amounts` plus each order's distinct categories; unknown products add none.
+    """`summarise_amounts` plus each order's distinct categories; unknown products add none."""
+    categories, count_distinct = _countable_categories(products, translations)
+    bestsellers = skew.hot_keys(items, "product_id")
+    return (
+        skew.salted_join(items, categories, "product_id", bestsellers, spread_by="order_id")
+        .groupBy("order_id")
+        .agg(*_item_amounts(), *named(categorias_distintas=count_distinct))
+    )
+
+
+def _countable_categories(products: DataFrame, translations: DataFrame) -> tuple[DataFrame, str]:
+    """Each product's `category`, and the SQL aggregate that counts the distinct ones.
 
     A distinct count costs a shuffle of its own. So where categories are few, each gets a number,
-    and an order's categories are gathered as the bits of a few words.
+    and a group's categories are gathered as the bits of a few words.
     """
-    english = "product_category_name_english"
+    english = F.col("product_category_name_english")
     translated = translations.select(english).take(FEW_CATEGORIES + 1)
     if len(translated) > FEW_CATEGORIES:
-        category, distinct = F.col(english), "count(DISTINCT category)"
-    else:
-        names = sorted({cleaning.UNKNOWN_CATEGORY, *(name for (name,) in translated)} - {None})
-        category = F.array_position(text_array(names), F.col(english)).cast("int")
-        distinct = " + ".join(
-            f"bit_count(bit_or(if(category DIV 64 = {word}, shiftleft(1L, category), 0)))"
-            for word in range(len(names) // 64 + 1)
-        )
-    categories = cleaning.categorise_products(products, translations).select(
-        "product_id", category.alias("category")
+        by_name = cleaning.categorise_products(products, translations)
+        return by_name.select("product_id", english.alias("category")), "count(DISTINCT category)"
+    names = sorted({cleaning.UNKNOWN_CATEGORY, *(name for (name,) in translated)} - {None})
+    by_number = cleaning.categorise_products(products, F.broadcast(translations)).select(
+        "product_id", F.array_position(text_array(names), english).cast("int").alias("category")
     )
-    return (
-        items.join(categories, "product_id", "left")
-        .groupBy("order_id")
-        .agg(*_item_amounts(), *named(categorias_distintas=f"bigint({distinct})"))
+    bits_set = " + ".join(
+        f"bit_count(bit_or(if(category DIV 64 = {word}, shiftleft(1L, category), 0)))"
+        for word in range(len(names) // 64 + 1)
     )
+    return by_number, f"bigint({bits_set})"
 
 
 def summarise_payments(payments: DataFrame) -> DataFrame:
@@ -108,7 +115,7 @@ def locate_buyers(customers: DataFrame, points: DataFrame, place: Sequence[str])
     places = cleaning.locate_zip_prefixes(points).selectExpr(
         f"geolocation_zip_code_prefix AS {_PREFIX}", *place
     )
-    located = customers.join(as_lookup(places, _PREFIX, FEW_PREFIXES), _PREFIX, "left")
+    located = customers.join(skew.as_lookup(places, _PREFIX, FEW_PREFIXES), _PREFIX, "left")
     return located.selectExpr("customer_id", PERSON, *places.columns)
 
 
@@ -123,9 +130,12 @@ class OrderLookups(NamedTuple):
     @classmethod
     def from_raw(cls, raw: Mapping[str, DataFrame], place: Sequence[str] = ("region",)) -> Self:
         """Summarise the raw tables other than the orders themselves."""
+        buyers = partial(locate_buyers, raw["shop_customers"], raw["geolocation"], place)
+        items = partial(
+            summarise_items, raw["order_items"], raw["products"], raw["category_translation"]
+        )
         return cls(
-            locate_buyers(raw["shop_customers"], raw["geolocation"], place),
-            summarise_items(raw["order_items"], raw["products"], raw["category_translation"]),
+            *in_parallel(raw["order_items"].sparkSession, [buyers, items]),
             summarise_payments(raw["order_payments"]),
             summarise_reviews(raw["order_reviews"]),
         )
@@ -134,8 +144,8 @@ class OrderLookups(NamedTuple):
         """Little but the rows that some orders refer to, so that a small batch shuffles little."""
         buyers, *summaries = self
         return type(self)(
-            prefilter(buyers, orders, "customer_id"),
-            *(prefilter(summary, orders, "order_id") for summary in summaries),
+            skew.prefilter(buyers, orders, "customer_id"),
+            *(skew.prefilter(summary, orders, "order_id") for summary in summaries),
         )
 
 
@@ -145,7 +155,7 @@ def join_orders(orders: DataFrame, buyers: DataFrame, *summaries: DataFrame) ->
     Repeats of an order travel as one row with a number of `copies`. So no `order_id` is hot in the
     joins, which can then reuse the partitioning that the summaries already have.
     """
-    return _join_summaries(orders, *summaries).join(buyers, "customer_id", "left")
+    return _join_buyers(_join_summaries(orders, *summaries), buyers, orders)
 
 
 def join_delivery(
@@ -158,24 +168,30 @@ def join_delivery(
     """
     touched = orders.select("order_id").union(reviews.select("order_id"))
     by_order = ("shop_orders", "order_items", "order_payments", "order_reviews")
-    near = {table: prefilter(known[table], touched, "order_id") for table in by_order}
+    near = {table: skew.prefilter(known[table], touched, "order_id") for table in by_order}
     buying = orders.unionByName(near["shop_orders"])
     current = {
-        "shop_customers": prefilter(known["shop_customers"], buying, "customer_id"),
+        "shop_customers": skew.prefilter(known["shop_customers"], buying, "customer_id"),
         "order_reviews": near["order_reviews"].unionByName(reviews),
     }
     buyers, *summaries = OrderLookups.from_raw({**known, **near, **current})
     revised = (
         _join_summaries(near["shop_orders"], revise_reviews(near["order_reviews"], reviews))
         .where("sign IS NOT NULL")
-        .withColumn(COPIES, F.expr(f"sign * {COPIES}"))
+        .withColumn(skew.COPIES, F.expr(f"sign * {skew.COPIES}"))
     )
     changes = _join_summaries(orders, *summaries).unionByName(revised, allowMissingColumns=True)
-    return changes.join(buyers, "customer_id", "left")
+    return _join_buyers(changes, buyers, buying)
+
+
+def _join_buyers(joined: DataFrame, buyers: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    busiest = skew.hot_keys(raw_orders, "customer_id")
+    return skew.salted_join(joined, buyers, "customer_id", busiest, spread_by="order_id")
 
 
 def _join_summaries(orders: DataFrame, *summaries: DataFrame) -> DataFrame:
-    joined = count_copies(cleaning.clean_orders(orders).selectExpr("customer_id", *_ORDER_FACTS))
+    facts = cleaning.clean_orders(orders).selectExpr("customer_id", *_ORDER_FACTS)
+    joined = skew.count_copies(facts)
     for summary in summaries:
         joined = joined.join(summary, "order_id", "left")
     return joined
@@ -186,5 +202,5 @@ def enrich_orders(raw: Mapping[str, DataFrame]) -> DataFrame:
     place = ("lat_promedio", "lng_promedio", "region")
     lookups = OrderLookups.from_raw(raw, place)
     summarised = [name for summary in lookups[1:] for name in summary.columns[1:]]
-    rows = repeat_copies(join_orders(raw["shop_orders"], *lookups), "order_id")
+    rows = skew.repeat_copies(join_orders(raw["shop_orders"], *lookups), "order_id")
     return rows.selectExpr(*_ORDER_FACTS, PERSON, _PREFIX, *summarised, *place)

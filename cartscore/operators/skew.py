@@ -1,14 +1,20 @@
 """Building blocks that keep shuffles small, and a hot key from landing in one task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartscore.functions.columns import text_array
+from cartscore.session import shuffle_partitions
+
 COPIES = "copies"
 
+# In a small sample, a key that was seen less often than this may be common by chance.
+_LEAST_SIGHTINGS = 5
+
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Fold equal rows into one with their number of `copies`, before they leave the map side."""
@@ -46,6 +52,35 @@ def repeat_copies(rows: DataFrame, key: str, chunk: int = 10_000) -> DataFrame:
     )
 
 
+def hot_keys(rows: DataFrame, key: str, most: int = 200, sampled: float = 0.01) -> list[str]:
+    """The text keys that hold at least 1/`most` of the rows, judged by a sample.
+
+    The sample only decides how a join is spread over tasks, never what it returns.
+    """
+    sizes = rows.select(key).sample(sampled, seed=0).rollup(key).count()
+    largest = sizes.orderBy(F.desc("count")).take(most + 1)
+    # The largest line of a rollup is its total.
+    least = max(_LEAST_SIGHTINGS, largest[0]["count"] / most) if largest else 0
+    return [value for value, size in largest if value is not None and size >= least]
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[str], spread_by: str
+) -> DataFrame:
+    """A left join that spreads the rows with a `hot` or null key over all tasks.
+
+    They are divided by `spread_by` and by the task they come from, and the lookup's hot rows are
+    repeated to meet them. Unlike adaptive skew handling, this needs no thresholds to be tuned.
+    """
+    salts = 4 * shuffle_partitions(rows.sparkSession)
+    is_hot = F.array_contains(text_array(hot), F.col(key))
+    salt = F.expr(f"int(pmod(xxhash64(spark_partition_id(), {spread_by}), {salts}))")
+    salted = rows.withColumn("_salt", F.when(~is_hot, 0).otherwise(salt))
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    repeated = lookup.withColumn("_salt", F.explode(every_salt))
+    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
 def as_lookup(aggregate: DataFrame, key: str, most_rows: int) -> DataFrame:
     """Prepare an aggregate for a join on a key that may be hot on the other side.
 

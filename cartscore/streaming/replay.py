@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartscore.session import shuffle_partitions
 from cartscore.sources import folders
 from cartscore.streaming.feeds import Feed
 
@@ -25,7 +26,7 @@ def replay(rows: DataFrame, stream: Callable[[Feed], StreamingQuery], deliveries
     dealt.write.parquet(waiting, partitionBy="delivery")
 
     worthwhile = 2 + folders.size_in_bytes(spark, waiting) // _LEAST_BYTES_PER_PARTITION
-    partitions = min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = min(worthwhile, shuffle_partitions(spark))
     feed = Feed(spark, f"{folder}/inbox", f"{folder}/progress", state_partitions=partitions)
     folders.create_folder(spark, feed.inbox)
     names = sorted(name for name in folders.list_names(spark, waiting) if "delivery=" in name)

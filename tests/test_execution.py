@@ -1,6 +1,8 @@
 """The properties of plans and scratch space that keep jobs fast and safe on a cluster."""
 
 import re
+import statistics
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
@@ -43,7 +45,9 @@ def test_request_bodies_are_parsed_once(spark, tiny_dir):
     assert final_plan(requests.request_defaults(spark, tiny_dir)).count("read_bodies(") == 1
 
 
-def test_joins_on_a_hot_buyer_product_or_prefix_are_split(spark, monkeypatch):
+def hot_tables(spark) -> dict[str, DataFrame]:
+    """Raw tables whose buyer, product and prefix keys are a third hot and a third null."""
+
     def table(name: str, **columns: str) -> DataFrame:
         return spark.range(0, 30_000, numPartitions=8).selectExpr(
             *(
@@ -52,22 +56,49 @@ def test_joins_on_a_hot_buyer_product_or_prefix_are_split(spark, monkeypatch):
             )
         )
 
-    hot = "if(id % 3 = 0, 0, id)"
-    raw = {name: table(name) for name in PROFILE_SOURCES} | {
+    hot = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"
+    return {name: table(name) for name in PROFILE_SOURCES} | {
         "shop_orders": table("shop_orders", customer_id=hot),
         "order_items": table("order_items", product_id=hot),
         "shop_customers": table("shop_customers", customer_zip_code_prefix=hot),
+        "category_translation": table("category_translation").where("product_category_name < 68"),
     }
-    as_if_huge = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    }
+
+
+def shuffle_sizes(node) -> Iterator[list[int]]:
+    """The bytes in each partition of each shuffle below a node of an executed plan."""
+    kind = node.getClass().getSimpleName()
+    if kind == "ShuffleQueryStageExec":
+        yield list(node.mapStats().get().bytesByPartitionId())
+    if kind.endswith("QueryStageExec"):
+        yield from shuffle_sizes(node.plan())
+    for index in range(node.children().size()):
+        yield from shuffle_sizes(node.children().apply(index))
+
+
+AS_IF_HUGE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+}
+
+
+def test_hot_and_null_keys_skew_no_shuffle_of_a_profile_build(spark):
+    with configured(spark, AS_IF_HUGE):
+        built = build_profiles(hot_tables(spark))
+        assert max(row.total_ordenes for row in built.collect()) == 10_000
+    shuffles = list(shuffle_sizes(built._jdf.queryExecution().executedPlan().executedPlan()))
+    assert len(shuffles) == 10
+    assert all(max(sizes) < 2 * statistics.median(sizes) for sizes in shuffles)
+
+
+def test_a_hot_prefix_is_split_when_there_are_too_many_prefixes_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(orders, "FEW_PREFIXES", 100)
-    with configured(spark, as_if_huge):
-        assert final_plan(build_profiles(raw)).count("Join(skew=true)") == 3
+    with configured(spark, AS_IF_HUGE):
+        plan = final_plan(build_profiles(hot_tables(spark)))
+    assert "Join(skew=true) [customer_zip_code_prefix" in plan
 
 
 def test_lookups_that_are_too_large_to_broadcast_give_the_same_rows(spark, odd_dir, monkeypatch):

@@ -11,6 +11,7 @@ from cartscore.operators import ordering, ranking, skew
 from cartscore.schemas import LABEL
 from cartscore.session import configured
 from tests.brute_force import auroc, average_precision
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -97,3 +98,12 @@ def test_a_prefilter_never_loses_a_wanted_row(spark, address_bits, most_strays):
     ids = Counter(row.id for row in kept.collect())
     assert set(range(0, 5000, 50)) <= set(ids)
     assert len(ids) == ids.total() <= 100 + most_strays
+
+
+def test_a_salted_join_returns_the_rows_of_a_plain_one(spark):
+    key = "CASE id % 4 WHEN 0 THEN '1' WHEN 1 THEN 'stray' WHEN 2 THEN string(id) END AS k"
+    rows = spark.range(9000).selectExpr(key, "id")
+    lookup = spark.range(5000).selectExpr("string(id) AS k", "-id AS value")
+    hot = skew.hot_keys(rows, "k")
+    assert sorted(hot) == ["1", "stray"]
+    assert_same_rows(skew.salted_join(rows, lookup, "k", hot, "id"), rows.join(lookup, "k", "left"))
