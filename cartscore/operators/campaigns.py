@@ -14,7 +14,7 @@ from cartscore.functions.segments import (
     is_candidate,
     segment,
 )
-from cartscore.operators.ordering import with_running_totals
+from cartscore.operators.ordering import in_ranges, with_running_totals
 from cartscore.schemas import LABEL, PERSON, SCORE
 from cartscore.session import cached, small_frame
 
@@ -83,16 +83,16 @@ def contact_ranks(scored: DataFrame) -> DataFrame:
     """Every candidate with their `overall_rank` and `region_rank`, however large a region is."""
     columns = (PERSON, "region", "segmento", "score_credito")
     with cached(scored.where(is_candidate()).selectExpr(*columns)) as candidates:
-        overall = with_running_totals(candidates, _best_first())
+        overall = with_running_totals(in_ranges(candidates, *_best_first()))
     ranked = overall.selectExpr(*columns, "running_rows AS overall_rank")
-    regional = with_running_totals(ranked, ["overall_rank"], by=["region"])
+    regional = with_running_totals(in_ranges(ranked, "region", "overall_rank"), by=["region"])
     return regional.selectExpr(*columns, "overall_rank", "running_rows AS region_rank")
 
 
 def gains(scored: DataFrame, buckets: int = 100) -> DataFrame:
     """What a campaign that contacts people in score order has reached after each equal bucket."""
     with cached(scored.selectExpr(PERSON, "score_credito", LABEL)) as scores:
-        ranked = with_running_totals(scores, _best_first())
+        ranked = with_running_totals(in_ranges(scores, *_best_first()))
     bucket = F.expr(f"int(({buckets} * running_rows + all_rows - 1) DIV all_rows) AS bucket")
     per_bucket = ranked.groupBy(bucket).agg(
         *named(profiles="count(*)", positives=f"sum({LABEL})", min_score="min(score_credito)")

@@ -9,7 +9,7 @@ from cartscore.functions.columns import flag, named
 from cartscore.functions.numbers import at_least
 from cartscore.functions.regions import region_or_unknown
 from cartscore.models.feature_space import FeatureSpace
-from cartscore.operators.ordering import exact_median, with_running_totals
+from cartscore.operators.ordering import exact_median, in_ranges, with_running_totals
 from cartscore.schemas import FEATURES, LABEL, MEASURES, PERSON
 
 _DAYS_PER_MONTH = 30
@@ -111,7 +111,7 @@ def fit_scaler(features: DataFrame) -> DataFrame:
 def fit_region_codes(profiles: DataFrame) -> DataFrame:
     """Each region that occurs, its code in code point order and its number of profiles."""
     regions = profiles.groupBy(region_or_unknown().alias("region")).count()
-    return with_running_totals(regions, ["region"]).selectExpr(
+    return with_running_totals(in_ranges(regions, "region")).selectExpr(
         "region", "int(running_rows - 1) AS region_encoded", "count AS profiles"
     )
 

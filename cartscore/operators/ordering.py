@@ -20,23 +20,30 @@ from cartscore.sources.folders import checkpointed
 _PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1}) + 1"
 
 
+def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows into consecutive ranges of similar size, one per partition.
+
+    The order must be free of large ties, since a tie stays in one range. Spark samples the rows to
+    find the ranges, so rows that are costly to compute should be cached.
+    """
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def with_running_totals(
-    rows: DataFrame,
-    order: Sequence[Column | str],
+    ranges: DataFrame,
     amounts: Sequence[str] = (),
     by: Sequence[str] = (),
     most_shifts: int = 200_000,
 ) -> DataFrame:
-    """Count rows, and sum whole-number columns, along an order within each `by` group.
+    """Count rows, and sum whole-number columns, along the order of `in_ranges`.
 
-    `running_rows` and `running_<amount>` reach up to and including the row; `all_rows` and
-    `all_<amount>` cover its group. The order must be free of large ties, since a tie stays in one
-    range. Spark samples the rows to find the ranges, so rows that are costly should be cached.
+    `running_rows` and `running_<amount>` reach up to and including the row, and start again in each
+    `by` group; the order must begin with these columns. `all_rows` and `all_<amount>` cover the
+    whole group.
 
     Each range is summed on its own and then shifted by the ranges before it. There is one shift per
     range and group; up to `most_shifts` of them are broadcast.
     """
-    ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     # A struct as the key lets null group values match each other.
     local = named(
         stretch=f"struct({', '.join(['spark_partition_id() AS range_no', *by])})",
@@ -58,7 +65,7 @@ def with_running_totals(
         *(f"sum(size_{n}) OVER ({group}) AS all_{n}" for n in steps),
     )
     return summed.join(as_lookup(shifts, "stretch", most_shifts), "stretch").selectExpr(
-        *rows.columns,
+        *ranges.columns,
         *(f"running_{name} + shift_{name} AS running_{name}" for name in steps),
         *(f"all_{name}" for name in steps),
     )
@@ -81,7 +88,7 @@ def _sum_in_partition(amount: str) -> Column:
 def group_medians(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """The exact `median` of a column in each group that has a non-null value."""
     counts = rows.where(f"{column} IS NOT NULL").groupBy(*by, column).count()
-    ranked = with_running_totals(counts, [column], ["count"], by)
+    ranked = with_running_totals(in_ranges(counts, *by, column), ["count"], by)
     holds_middle = "2 * running_count >= all_count AND 2 * (running_count - count) <= all_count"
     return ranked.where(holds_middle).groupBy(*by).agg(F.avg(column).alias("median"))
 

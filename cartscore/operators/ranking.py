@@ -4,14 +4,16 @@ Both come from *cuts*: one row per distinct score, with the positives and negati
 above it. Rows are counted per score first, so a score that a third of them share is one row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
 from cartscore.functions.segments import MAX_SCORE, THRESHOLD
-from cartscore.operators.ordering import with_running_totals
+from cartscore.operators.ordering import in_ranges, with_running_totals
 from cartscore.schemas import LABEL
 
 # Bins per unit of asinh(logit): 0.00025 wide near 0, and wider in proportion further out.
@@ -31,9 +33,25 @@ def label_counts() -> list[Column]:
 
 
 def exact_cuts(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """The cuts of a score that may have any number of distinct values."""
+    """The cuts of a score that may have any number of distinct values.
+
+    Neighbouring cuts without a positive are merged into the lowest of them. That changes no
+    metric, and with rare positives it leaves a small fraction of the rows to be summed.
+    """
+
+    def merge_negatives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positive = batch["pos"].to_numpy() > 0
+            ends_run = positive[:-1] | positive[1:]
+            for group in (batch[name].to_numpy(zero_copy_only=False) for name in by):
+                ends_run |= group[:-1] != group[1:]
+            kept = np.append(ends_run, True)
+            negatives = np.diff(np.cumsum(batch["neg"].to_numpy())[kept], prepend=0)
+            yield batch.filter(kept).drop_columns("neg").append_column("neg", pa.array(negatives))
+
     counts = rows.groupBy(*by, score).agg(*label_counts())
-    return with_running_totals(counts, [F.desc(score)], ["pos", "neg"], by)
+    ranges = in_ranges(counts, *by, F.desc(score)).mapInArrow(merge_negatives, counts.schema)
+    return with_running_totals(ranges, ["pos", "neg"], by)
 
 
 def coarse_cuts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:

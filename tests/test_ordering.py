@@ -29,7 +29,8 @@ def test_running_totals_continue_across_ranges_and_restart_per_group(spark, most
     chance = random.Random(1)
     rows = [(chance.choice(["hot"] * 4 + ["b", None]), n, chance.randrange(5)) for n in range(400)]
     table = spark.createDataFrame(rows, "team string, n int, amount bigint")
-    totals = ordering.with_running_totals(table, [F.desc("n")], ["amount"], ["team"], most_shifts)
+    ranges = ordering.in_ranges(table, "team", F.desc("n"))
+    totals = ordering.with_running_totals(ranges, ["amount"], ["team"], most_shifts)
     found = totals.collect()
     assert len(found) == len(rows)
     for row in found:
