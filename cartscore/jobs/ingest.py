@@ -54,18 +54,18 @@ def ingest_profiles(
     saved, sellers = in_parallel(
         spark, [partial(save_profiles, profiles, store, backup), raw["sellers"].count]
     )
-    rows_read = {table: _rows_seen(size) for table, size in sizes.items()} | {"sellers": sellers}
-    log.info("Rows read: %s", rows_read)
-    log.info("Saved the profiles to %s; their labels: %s", saved.location, labels.get)
+    rows_read = {table: _observed(size).get("rows") for table, size in sizes.items()}
+    log.info("Rows read: %s", rows_read | {"sellers": sellers})
+    log.info("Saved the profiles to %s; their labels: %s", saved.location, _observed(labels))
     return saved
 
 
-def _rows_seen(size: Observation) -> int | None:
-    """None for a table that Spark dropped from the plan once a side of a join proved empty."""
+def _observed(observation: Observation) -> dict[str, int]:
+    """Counts for the log. There are none if Spark dropped their part of the plan as empty."""
     try:
-        return size.get.get("rows")
+        return observation.get
     except Py4JJavaError:
-        return None
+        return {}
 
 
 def convert_exports(

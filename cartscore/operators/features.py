@@ -10,6 +10,7 @@ from cartscore.functions.numbers import at_least
 from cartscore.functions.regions import region_or_unknown
 from cartscore.models.feature_space import FeatureSpace
 from cartscore.operators.ordering import exact_median, in_ranges, with_running_totals
+from cartscore.operators.skew import sketched
 from cartscore.schemas import FEATURES, LABEL, MEASURES, PERSON
 
 _DAYS_PER_MONTH = 30
@@ -54,7 +55,7 @@ def _derived(
 
 
 def _freight(profiles: DataFrame) -> Column:
-    """Stored profiles carry no freight; those joined to `freight_ratios` have their real one."""
+    """Stored profiles carry no freight; those built `with_freight` have their real one."""
     return F.col("flete_promedio") if "flete_promedio" in profiles.columns else F.lit(0.0)
 
 
@@ -125,7 +126,7 @@ def model_inputs(features: DataFrame, space: FeatureSpace) -> DataFrame:
 def estimate_median_ticket(profiles: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """A sketched `median_ticket`, off by at most 1/accuracy in rank, and the profiles it flags."""
     ticket = "ticket_promedio_historico"
-    [median] = profiles.agg(F.percentile_approx(ticket, 0.5, accuracy)).first()
+    [median] = sketched(profiles, f"percentile_approx({ticket}, 0.5, {accuracy})")
     return profiles.agg(
         *named(
             value_count=F.count(ticket),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
-from cartscore.operators.skew import as_lookup
+from cartscore.operators.skew import as_lookup, sketched
 from cartscore.sources.folders import checkpointed
 
 # The lower 33 bits of a monotonically increasing id count the rows of its partition.
@@ -105,7 +105,7 @@ def exact_median(
     values = rows.selectExpr(f"double({column}) AS value").where("value IS NOT NULL")
     margin = 2 / accuracy
     sketch = f"percentile_approx(value, array({0.5 - margin}D, {0.5 + margin}D), {accuracy})"
-    [(count, bracket)] = values.selectExpr("count(*)", sketch).collect()
+    count, bracket = sketched(values, "count(*)", sketch)
     if count == 0:
         return None
     # Half of the margin covers the sketch's error; the other half must span both middle rows.

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import text_array
@@ -12,8 +12,8 @@ from cartscore.session import shuffle_partitions
 
 COPIES = "copies"
 
-# In a small sample, a key that was seen less often than this may be common by chance.
-_LEAST_SIGHTINGS = 5
+# A key with fewer rows than this can't slow a task down, whatever its share.
+LEAST_HOT_ROWS = 1000
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -52,16 +52,22 @@ def repeat_copies(rows: DataFrame, key: str, chunk: int = 10_000) -> DataFrame:
     )
 
 
-def hot_keys(rows: DataFrame, key: str, most: int = 200, sampled: float = 0.01) -> list[str]:
-    """The text keys that hold at least 1/`most` of the rows, judged by a sample.
+def sketched(rows: DataFrame, *aggregates: str) -> Row:
+    """Compute sketch aggregates over all rows now.
 
-    The sample only decides how a join is spread over tasks, never what it returns.
+    One task has to merge the sketches of all partitions, so many file splits share a partition.
     """
-    sizes = rows.select(key).sample(sampled, seed=0).rollup(key).count()
-    largest = sizes.orderBy(F.desc("count")).take(most + 1)
-    # The largest line of a rollup is its total.
-    least = max(_LEAST_SIGHTINGS, largest[0]["count"] / most) if largest else 0
-    return [value for value, size in largest if value is not None and size >= least]
+    spark = rows.sparkSession
+    partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    [result] = rows.coalesce(partitions).selectExpr(*aggregates).collect()
+    return result
+
+
+def hot_keys(rows: DataFrame, key: str, most: int = 200) -> list[str]:
+    """The text keys that hold more than about 1/`most` of the rows."""
+    frequent, total = sketched(rows, f"approx_top_k({key}, {most}, {5 * most})", "count(*)")
+    least = max(LEAST_HOT_ROWS, total / most)
+    return [value for value, count in frequent if value is not None and count >= least]
 
 
 def salted_join(

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from cartscore.operators import orders
+from cartscore.operators import orders, skew
 from cartscore.operators.profiles import build_profiles
 from cartscore.plans import profiles, requests, scoring
 from cartscore.plans.orders import ORDERS_ENRICHED_SQL, orders_enriched
@@ -101,9 +101,10 @@ def test_a_hot_prefix_is_split_when_there_are_too_many_prefixes_to_broadcast(spa
     assert "Join(skew=true) [customer_zip_code_prefix" in plan
 
 
-def test_lookups_that_are_too_large_to_broadcast_give_the_same_rows(spark, odd_dir, monkeypatch):
+def test_salted_and_shuffled_lookups_give_the_same_rows(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(orders, "FEW_PREFIXES", 2)
     monkeypatch.setattr(orders, "FEW_CATEGORIES", 2)
+    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 5)
     assert_matches_sql(orders_enriched(spark, odd_dir), ORDERS_ENRICHED_SQL, odd_dir)
 
 
