@@ -26,6 +26,8 @@ from cartscore.session import build_session
 from cartscore.sources.tables import replace_table
 from cartscore.streaming import commands as streams
 
+log = logging.getLogger(__name__)
+
 _SHOWN_ROWS = 30
 
 
@@ -138,7 +140,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["settings"] = TrainingSettings(**tuned)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartscore").setLevel(logging.INFO)
-    result = COMMANDS[command](build_session(f"cartscore {command}"), **options)
+    try:
+        result = COMMANDS[command](build_session(f"cartscore {command}"), **options)
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        log.error("%s: %s", command, refusal)
+        return 2
     if isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=False)
     return result if isinstance(result, int) else 0

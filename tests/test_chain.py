@@ -70,6 +70,12 @@ def test_failed_release_checks_give_a_failing_exit_status(odd_dir, tmp_path):
     assert command("check", store=store, model=model, output=tmp_path) == 1
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_refused_command_says_why(odd_dir, caplog):
+    assert command("trial", store=store_path(odd_dir), model=model_path(odd_dir), limit=501) == 2
+    assert "up to 500 profiles" in caplog.text
+
+
 @pytest.mark.parametrize("name", COMMANDS)
 def test_every_command_asks_for_its_locations(name, capsys):
     with pytest.raises(SystemExit):
