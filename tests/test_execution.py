@@ -3,6 +3,7 @@
 import re
 import statistics
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -117,6 +118,12 @@ def test_scratch_folders_lie_in_the_shared_folder_of_the_session(spark, tmp_path
     assert len(folders) == 2
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
 def test_background_items_arrive_in_order_and_so_do_their_errors(spark):
     def failing():
         yield 1

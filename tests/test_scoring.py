@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +99,6 @@ def test_contact_lists_lie_in_one_folder_per_region(spark, small_dir, odd_dir, t
     folders = {folder.name for folder in tmp_path.glob("region=*")}
     assert folders == {f"region={row.region}" for row in contacts.collect()}
     assert "region=Nordeste" not in folders
+    for file in tmp_path.glob("region=*/*.parquet"):
+        ranks = pq.ParquetFile(file).read()["region_rank"].to_pylist()
+        assert ranks == sorted(ranks)
