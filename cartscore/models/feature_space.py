@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from typing import Any, Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import text_array
 from cartscore.functions.regions import UNKNOWN_REGION
+from cartscore.session import small_frame
 
 
 @dataclass(frozen=True)
@@ -40,3 +41,11 @@ class FeatureSpace:
         """The position of `known_region`; -1 if the unknown region itself isn't listed."""
         place = F.array_position(text_array(self.region_names), self.known_region())
         return (place - 1).cast("int")
+
+    def with_region_code(self, rows: DataFrame) -> DataFrame:
+        """Add `region_code` as `code` by a hash join, whose cost doesn't grow with the regions."""
+        codes = {name: code for code, name in enumerate(self.region_names)}
+        records = ({"region": name, "code": code} for name, code in codes.items())
+        table = small_frame(rows.sparkSession, records, "region string, code int")
+        coded = rows.join(F.broadcast(table), "region", "left")
+        return coded.fillna({"code": codes.get(UNKNOWN_REGION, -1)})

@@ -1,4 +1,4 @@
-"""What one training task does in an epoch: draw from its shard and take Adam steps."""
+"""What one training task does between two merges: draw from its shard and take Adam steps."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,7 +18,10 @@ _NEGLIGIBLE = 1e-15
 
 @dataclass(frozen=True)
 class Replica:
-    """An epoch's settings and starting `state`: rows of weights and of Adam's two moments."""
+    """The settings and starting `state`: rows of weights and of Adam's two moments.
+
+    Each of the `shards` takes its part of every batch of `batch_size`.
+    """
 
     shape: Network
     state: np.ndarray
@@ -28,8 +31,9 @@ class Replica:
     batch_size: int
     dropout: Sequence[float]
     pos_weight: float
-    draw_rates: tuple[float, float]
+    draw_rates: Sequence[float]
     seed: Sequence[int]
+    shards: int = 1
 
     def train(self, shard_no: int, blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         """Train on a class-balanced draw from rows of features, region code and label.
@@ -37,25 +41,34 @@ class Replica:
         The result is [1, mean loss, steps, state] times the number of draws, so that the sum over
         all shards gives their weighted average.
         """
-        if not (matrices := list(blocks)):
-            return
-        rows = np.concatenate(matrices)
         random = np.random.default_rng([*self.seed, shard_no])
-        copies = random.poisson(np.take(self.draw_rates, rows[:, -1].astype(int)))
-        draws = random.permutation(np.repeat(np.arange(len(rows)), copies))
-        if not len(draws):
-            return
-        # A remainder of a few rows would give noisy batch statistics, so it joins the last batch.
-        cuts = range(self.batch_size, len(draws) - self.batch_size // 4, self.batch_size)
-
-        state, steps, loss = self.state.copy(), self.steps, 0.0
+        state, steps, draws, loss = self.state.copy(), self.steps, 0, 0.0
         gradient = np.zeros_like(state[0])
         network, slopes, decay = self.shape.over(state[0]), self.shape.over(gradient), self._decay()
-        for batch in np.split(draws, cuts):
-            loss += self.backpropagate(network, slopes, rows[batch], random) * len(batch)
-            steps += 1
-            _adam_step(state, gradient + decay * state[0], steps, self.learning_rate)
-        yield len(draws) * np.concatenate([[1, loss / len(draws), steps], state.ravel()])
+        for batch in self.batches(blocks, random):
+            loss += self.backpropagate(network, slopes, batch, random) * len(batch)
+            steps, draws = steps + 1, draws + len(batch)
+            self._adam_step(state, gradient + decay * state[0], steps)
+        if draws:
+            yield draws * np.concatenate([[1, loss / draws, steps], state.ravel()])
+
+    def batches(
+        self, blocks: Iterable[np.ndarray], random: np.random.Generator
+    ) -> Iterator[np.ndarray]:
+        """The shard's part of each batch, drawn from one block of rows at a time."""
+        size, waiting = self.batch_size // self.shards, []
+        for block in blocks:
+            copies = random.poisson(np.take(self.draw_rates, block[:, -1].astype(int)))
+            draws = random.permutation(np.repeat(np.arange(len(block)), copies))
+            for start in range(0, len(draws), size):
+                rows = np.concatenate([*waiting, block[draws[start : start + size]]])
+                if len(rows) > 2 * size:
+                    yield rows[:size]
+                    rows = rows[size:]
+                waiting = [rows]
+        # A remainder of a few rows would give noisy batch statistics, so the last two share theirs.
+        for rows in waiting:
+            yield from np.array_split(rows, -(-len(rows) // size))
 
     def backpropagate(
         self, network: Network, slopes: Network, batch: np.ndarray, random: np.random.Generator
@@ -112,18 +125,20 @@ class Replica:
             layer.norm_mean[:] = layer.norm_var[:] = 0
         return decay
 
+    def _adam_step(self, state: np.ndarray, gradient: np.ndarray, step: float) -> None:
+        weights, first, second = state
+        first += (1 - _FIRST_DECAY) * (gradient - first)
+        # Adam shortens its steps by the gradient's noise. That of a whole batch is lower than a
+        # shard sees, and without this allowance every further shard would slow the learning down.
+        squares = (gradient * gradient + (self.shards - 1) * first * first) / self.shards
+        second += (1 - _SECOND_DECAY) * (squares + _NEGLIGIBLE**2 - second)
+        scale = np.sqrt(second / (1 - _SECOND_DECAY**step)) + _ADAM_EPSILON
+        weights -= self.learning_rate / (1 - _FIRST_DECAY**step) * first / scale
+        state[:2] *= np.abs(state[:2]) > _NEGLIGIBLE
+
 
 def _survivors(shape: tuple[int, int], dropout: float, random: np.random.Generator) -> np.ndarray:
     """Which units dropout spares. Each 64 random bits serve four units."""
     count = shape[0] * shape[1]
     draws = random.bit_generator.random_raw(count // 4 + 1).view(np.uint16)[:count]
     return draws.reshape(shape) >= int(dropout * 2**16)
-
-
-def _adam_step(state: np.ndarray, gradient: np.ndarray, step: float, rate: float) -> None:
-    weights, first, second = state
-    first += (1 - _FIRST_DECAY) * (gradient - first)
-    second += (1 - _SECOND_DECAY) * (gradient * gradient + _NEGLIGIBLE**2 - second)
-    scale = np.sqrt(second / (1 - _SECOND_DECAY**step)) + _ADAM_EPSILON
-    weights -= rate / (1 - _FIRST_DECAY**step) * first / scale
-    state[:2] *= np.abs(state[:2]) > _NEGLIGIBLE

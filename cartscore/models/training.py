@@ -1,9 +1,10 @@
 """Data-parallel training of the network by local steps and model averaging.
 
-The training rows are divided into shards. In each epoch every shard's task starts from the same
-weights and takes mini-batch steps on its own rows; the results are then averaged (McMahan et al.
-2017, "Communication-Efficient Learning of Deep Networks from Decentralized Data"). An epoch is one
-pass without a shuffle of rows, and a lost task is simply run again, with the same outcome.
+The training rows are divided into shards, and so is every batch: each shard's task takes one step
+per batch, on its own part of it. An epoch therefore has as many steps as on a single machine.
+Several times per epoch the shards' weights are averaged (McMahan et al. 2017, "Communication-
+Efficient Learning of Deep Networks from Decentralized Data"). No rows are shuffled for that, and a
+lost task is simply run again, with the same outcome.
 """
 
 import math
@@ -13,7 +14,6 @@ from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartscore.models.blocks import Blocks, in_blocks
 from cartscore.models.checkpoint import Checkpoint
@@ -21,16 +21,16 @@ from cartscore.models.feature_space import FeatureSpace
 from cartscore.models.network import Layer, Network
 from cartscore.models.replica import Replica
 from cartscore.operators.sampling import SEED, TEST_SHARE, LabelCounts
-from cartscore.operators.skew import COPIES, repeat_copies
 from cartscore.schemas import LABEL, PERSON
 
-# A positive that is due more draws per epoch than this is shared out between shards.
-_MOST_DRAWS_PER_ROW = 100
-
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The network's shape and how it is trained."""
+    """The network's shape and how it is trained.
+
+    `shards` tasks train side by side, whatever the size of the data. For a very large store, raise
+    it together with `batch_size`, so that each shard keeps some dozens of rows per batch.
+    """
 
     epochs: int = 20
     batch_size: int = 512
@@ -42,16 +42,12 @@ class TrainingSettings:
     dropout: tuple[float, ...] = (0.4, 0.3, 0.2)
     test_share: float = TEST_SHARE
     seed: int = SEED
-    most_shard_rows: int = 1_000_000
+    shards: int = 4
+    merges_per_epoch: int = 3
 
-    def shard_count(self, rows: int) -> int:
-        """How many shards to train on.
-
-        More shards mean more parallel work but fewer steps for each, so both grow with the square
-        root of the data until shards reach the size that a task should hold in memory.
-        """
-        balanced = math.sqrt(rows / (8 * self.batch_size))
-        return max(2, round(balanced), math.ceil(rows / self.most_shard_rows))
+    def __post_init__(self) -> None:
+        if not 1 <= self.shards <= self.batch_size // 2 or self.merges_per_epoch < 1:
+            raise ValueError("Each shard needs two rows of a batch, and each epoch a merge.")
 
     def rate_after(self, losses: Sequence[float | None]) -> float:
         """The learning rate after some epochs: halved whenever the loss has stopped falling."""
@@ -94,11 +90,8 @@ class Trainer:
         self._space = space
         self._settings = settings
         self._pos_weight = pos_weight
-        self._shard_count = settings.shard_count(counts.rows)
         self._untrained = untrained_network(space, settings)
-        negative_rate, positive_rate = counts.draw_rates(pos_weight)
-        self._positive_shares = max(1, math.ceil(positive_rate / _MOST_DRAWS_PER_ROW))
-        self._rates = (negative_rate, positive_rate / self._positive_shares)
+        self._rates = [rate / settings.merges_per_epoch for rate in counts.draw_rates(pos_weight)]
 
     def initial_state(self) -> TrainingState:
         """Random weights, and an optimiser that has taken no step."""
@@ -120,37 +113,35 @@ class Trainer:
 
     def _shards(self, train: DataFrame) -> DataFrame:
         """Divide the rows into shards whose content and order depend on the ids alone."""
-        rows = train.withColumn("copy_no", F.lit(1))
-        if self._positive_shares > 1:
-            shared = train.where(f"{LABEL} = 1").withColumn(COPIES, F.lit(self._positive_shares))
-            rows = rows.where(f"{LABEL} = 0").unionByName(repeat_copies(shared, PERSON))
         scaled = (f"float({value}) AS {name}" for name, value in self._space.standardised().items())
-        inputs = rows.withColumn("code", self._space.region_code()).selectExpr(
-            f"xxhash64({PERSON}, copy_no) AS key", *scaled, "code", LABEL
-        )
-        shards = inputs.repartition(self._shard_count, "key").sortWithinPartitions(*inputs.columns)
-        return shards.drop("key")
+        coded = self._space.with_region_code(train)
+        inputs = coded.selectExpr(f"xxhash64({PERSON}) AS key", *scaled, "code", LABEL)
+        shards = inputs.repartition(self._settings.shards, "key")
+        return shards.sortWithinPartitions(*inputs.columns).drop("key")
 
     def _run_epoch(self, shards: Blocks, state: TrainingState) -> TrainingState:
         settings = self._settings
-        replica = Replica(
-            shape=self._untrained,
-            state=state.unpacked(),
-            steps=state.steps,
-            learning_rate=settings.rate_after(state.losses),
-            weight_decay=settings.weight_decay,
-            batch_size=settings.batch_size,
-            dropout=settings.dropout,
-            pos_weight=self._pos_weight,
-            draw_rates=self._rates,
-            seed=(settings.seed, state.epochs_done),
-        )
-        total = shards.add_up(replica.train)
-        if total is None:
-            return TrainingState([*state.losses, None], state.steps, state.state)
-        mean = total / total[0]
-        loss, steps = mean[1:3].tolist()
-        return TrainingState([*state.losses, loss], steps, mean[3:].astype(np.float32).tobytes())
+        weights, steps, draws, loss = state.unpacked(), state.steps, 0.0, 0.0
+        for merge_no in range(settings.merges_per_epoch):
+            replica = Replica(
+                shape=self._untrained,
+                state=weights,
+                steps=steps,
+                learning_rate=settings.rate_after(state.losses),
+                weight_decay=settings.weight_decay,
+                batch_size=settings.batch_size,
+                dropout=settings.dropout,
+                pos_weight=self._pos_weight,
+                draw_rates=self._rates,
+                seed=(settings.seed, state.epochs_done, merge_no),
+                shards=settings.shards,
+            )
+            if (total := shards.add_up(replica.train)) is not None:
+                draws, loss = draws + float(total[0]), loss + float(total[1])
+                steps = float(total[2] / total[0])
+                weights = (total[3:] / total[0]).astype(np.float32).reshape(3, -1)
+        mean_loss = loss / draws if draws else None
+        return TrainingState([*state.losses, mean_loss], steps, weights.tobytes())
 
 
 def untrained_network(space: FeatureSpace, settings: TrainingSettings) -> Network:

@@ -73,6 +73,28 @@ def test_held_out_predictions_find_the_positives(spark, medium_dir):
     assert np.mean([row.predicted for row in test if row[LABEL] == 0]) <= 0.25
 
 
+def test_several_shards_learn_as_much_as_one(spark, medium_dir):
+    store, artefacts = store_path(medium_dir), prepared_artefacts(spark, medium_dir)
+    train_rows = 0.8 * stored_profiles(spark, medium_dir).count()
+    quality = []
+    for settings in (TrainingSettings(), TrainingSettings(shards=1)):
+        run = train_network(spark, store, artefacts, settings)
+        epochs = run.artefacts.run_log.read("epochs", run.run_id)
+        auprc, steps = epochs.selectExpr("max(auprc)", "max(steps)").first()
+        assert steps == pytest.approx(20 * train_rows / 512, rel=0.05)
+        quality.append(auprc)
+    assert quality[0] >= max(0.9, quality[1] - 0.05)
+
+
+@pytest.mark.parametrize("rows", [1, 100, 385, 1000])
+def test_a_shard_takes_its_part_of_each_batch_across_blocks(rows):
+    replica = Replica(None, None, 0, 0.001, 0, 512, (), 1, (1, 300), [0], shards=4)
+    blocks = [np.ones((1, 3)), *np.array_split(np.zeros((rows, 3)), 7)]
+    sizes = [len(batch) for batch in replica.batches(blocks, np.random.default_rng(rows))]
+    assert set(sizes[:-2]) == {128} and all(64 <= size <= 128 for size in sizes[-2:])
+    assert sum(sizes) == pytest.approx(300 + rows, rel=0.2)
+
+
 def test_a_resumed_run_ends_exactly_like_an_uninterrupted_one(spark, small_dir):
     straight = sorted(training.train_network_job(spark, small_dir).collect())
     resumed = training.resume_network_training(spark, small_dir).orderBy("epoch_no")
