@@ -10,10 +10,9 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LOT_BITS = 53
+from cartscore.functions.columns import number_array
 
-# Above this rate a Poisson distribution is close to normal, and its table would grow long.
-_LARGEST_TABULATED_RATE = 100
+LOT_BITS = 53
 
 
 def lot(key: str, seed: str) -> Column:
@@ -27,12 +26,15 @@ def uniform(key: str, seed: str) -> Column:
 
 
 def poisson(chance: str, rate: float) -> Column:
-    """A Poisson count with the given mean, from a column of uniform draws."""
-    if rate > _LARGEST_TABULATED_RATE:
-        # Tukey's lambda distribution stands in for the normal quantile function.
-        deviate = f"4.91 * (pow({chance}, 0.14) - pow(1 - {chance}, 0.14))"
-        return F.expr(f"CAST(rint({rate!r}D + sqrt({rate!r}D) * {deviate}) AS BIGINT)")
-    largest = math.ceil(rate + 7 * math.sqrt(rate) + 7)
-    masses = (math.exp(-rate) * rate**count / math.factorial(count) for count in range(largest))
-    steps = ", ".join(f"{below!r}D" for below in accumulate(masses))
-    return F.expr(f"bigint(size(filter(array({steps}), step -> step <= {chance})))")
+    """A Poisson count with the given mean, from a column of uniform draws.
+
+    The distribution is tabulated around its mean, up to tails that no draw can tell from zero.
+    """
+    if rate == 0:
+        return F.lit(0).cast("bigint")
+    reach = 9 * math.sqrt(rate) + 12
+    counts = range(max(math.floor(rate - reach), 0), math.ceil(rate + reach))
+    masses = [math.exp(count * math.log(rate) - rate - math.lgamma(count + 1)) for count in counts]
+    total = math.fsum(masses)
+    steps = number_array(below / total for below in accumulate(masses))
+    return F.size(F.filter(steps, lambda step: step <= F.col(chance))).cast("bigint") + counts.start

@@ -32,3 +32,8 @@ def flag(condition: Column) -> Column:
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of texts. `lit` would take several calls to the JVM for each of them."""
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def number_array(numbers: Iterable[float]) -> Column:
+    """A constant array of doubles, however many."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<double>")

@@ -69,7 +69,8 @@ def score_with_baseline(
 ) -> DataFrame:
     """Fit and save a class-weighted model on the train rows, and score every profile with it."""
     experiment = _Experiment(spark, store, artefacts)
-    objective = Objective(experiment.class_weight, penalty)
+    pos_weight = max(experiment.split.counts.pos_weight, 1)
+    objective = Objective(sampling.class_weight(pos_weight), penalty)
     [model] = fit_linear_models(experiment.train, experiment.space, [objective])
     experiment.artefacts.save_linear_model(model)
     probability = experiment.artefacts.load_linear_model().probability()
@@ -121,8 +122,7 @@ def select_penalty(
     quality = {}
     if all(experiment.split.train_counts):
         logits = experiment.test_logits("candidate_no", models)
-        row_count = len(models) * experiment.split.test_counts.rows
-        measured = ranking_quality(logits, "logit", ["candidate_no"], row_count)
+        measured = ranking_quality(logits, "logit", ["candidate_no"])
         quality = {row.candidate_no: row.asDict() for row in sorted(measured.collect())}
     eligible = {number: line["auprc"] for number, line in quality.items() if line["auprc"]}
     winner = max(eligible, key=eligible.get, default=None)

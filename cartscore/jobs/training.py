@@ -117,7 +117,7 @@ def train_network(
     epochs = trainer.epochs(rows.where(~is_test), progress.state, until)
     with cached(rows.where(is_test)) as test:
         for states in as_ready(spark, epochs, _EPOCHS_AHEAD):
-            progress.record(states, test, split.test_counts.rows)
+            progress.record(states, test)
         if progress.state.epochs_done == settings.epochs:
             _finish(run, trainer.checkpoint(progress.state), progress.best, test)
     return run
@@ -147,11 +147,11 @@ class _Progress:
         self.state = TrainingState([epoch.loss for epoch in history], last.steps, bytes(last.state))
         self.best = next((epoch for epoch in reversed(history) if epoch.saved), None)
 
-    def record(self, states: Sequence[TrainingState], test: DataFrame, test_rows: int) -> None:
+    def record(self, states: Sequence[TrainingState], test: DataFrame) -> None:
         """Evaluate epochs and save those that improve. Logging them, last, makes them final."""
         checkpoints = [self._trainer.checkpoint(state) for state in states]
         logits = logits_by_epoch(test, checkpoints)
-        measured = ranking_quality(logits, "logit", ["epoch_no"], len(states) * test_rows)
+        measured = ranking_quality(logits, "logit", ["epoch_no"])
         quality = {row.epoch_no: (row.auprc, row.auroc) for row in measured.collect()}
         lines, improved = [], []
         for state, checkpoint in zip(states, checkpoints):

@@ -13,9 +13,9 @@ from pyspark.sql.types import DoubleType
 from cartscore.models.feature_space import FeatureSpace
 from cartscore.models.network import Network
 
-# Requests are not range-checked. Inputs beyond this would overflow to a logit that is no number,
-# while the probability has long been exactly 0 or 1.
-_LARGEST_INPUT = 1e250
+# Requests are not range-checked. Where a logit overflows, it is taken again with the inputs scaled
+# down to this size, at which the probability is already exactly 0 or 1.
+_SAFE_INPUT = 1e250
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,14 @@ class Checkpoint:
         @F.arrow_udf(DoubleType())
         def network_logit(regions: pa.Array, *features: pa.Array) -> pa.Array:
             inputs = np.array([column.to_numpy() for column in features], np.float64)
-            inputs.clip(-_LARGEST_INPUT, _LARGEST_INPUT, out=inputs)
-            inputs -= mean
-            inputs /= scale
-            return pa.array(network.logits(inputs, regions.to_numpy()))
+            codes = regions.to_numpy()
+            with np.errstate(over="ignore", invalid="ignore"):
+                logits = network.logits((inputs - mean) / scale, codes)
+            if (lost := ~np.isfinite(logits)).any():
+                huge = np.nan_to_num(inputs[:, lost])
+                shrunk = huge / np.maximum(np.abs(huge).max(axis=0) / _SAFE_INPUT, 1)
+                logits[lost] = network.logits((shrunk - mean) / scale, codes[lost])
+            return pa.array(logits)
 
         # Left deterministic, the call would be copied into later filters and so be made twice.
         return network_logit.asNondeterministic()(space.region_code(), *space.feature_names)

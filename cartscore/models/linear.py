@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartscore.functions.columns import number_array
 from cartscore.functions.numbers import sigmoid
 from cartscore.models.blocks import in_blocks
 from cartscore.models.feature_space import FeatureSpace
@@ -60,7 +61,7 @@ class LinearModel:
         factors = np.divide(self.feature_coefficients, self.space.scaler_scale).tolist()
         terms = zip(self.space.feature_names, self.space.scaler_mean, factors)
         features = F.expr(" + ".join(f"({x} - {mean!r}D) * {by!r}D" for x, mean, by in terms))
-        regions = F.expr(f"array({', '.join(f'{shift!r}D' for shift in self.region_coefficients)})")
+        regions = number_array(self.region_coefficients)
         return features + F.zeroifnull(F.get(regions, self.space.region_code())) + self.intercept
 
     def probability(self) -> Column:
@@ -85,7 +86,7 @@ def fit_linear_models(
     weights = (f"double({objective.weight})" for objective in objectives)
     columns = (f"{sql} AS c{n}" for n, sql in enumerate([*inputs, "code", LABEL, *weights]))
     searches = [_Search(space, objective.penalty) for objective in objectives]
-    with in_blocks(rows.withColumn("code", space.region_code()).selectExpr(*columns)) as blocks:
+    with in_blocks(space.with_region_code(rows).selectExpr(*columns)) as blocks:
         for _ in range(_MOST_PASSES):
             trials = {n: search.trial for n, search in enumerate(searches) if not search.model}
             if not trials:

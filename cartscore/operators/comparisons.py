@@ -1,10 +1,13 @@
 """Comparisons between regions, between checkpoints, and between training and scoring."""
 
-from typing import Any
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from cartscore.functions.columns import named
 from cartscore.functions.numbers import sigmoid
@@ -15,7 +18,6 @@ from cartscore.operators.features import high_value, median_ticket
 from cartscore.operators.ordering import group_medians
 from cartscore.operators.scoring import scorable_features
 from cartscore.schemas import LABEL
-from cartscore.session import small_frame
 
 
 def region_behaviour(profiles: DataFrame) -> DataFrame:
@@ -50,16 +52,23 @@ def region_neighbours(spark: SparkSession, checkpoint: Checkpoint) -> DataFrame:
     """
     names, vectors = checkpoint.space.region_names, checkpoint.network.region_embedding
 
-    def line(code: int) -> dict[str, Any]:
-        own = {"region": names[code], "embedding": vectors[code].tolist()}
+    def line(code: int) -> tuple:
+        own = names[code], vectors[code].tolist()
         if len(names) == 1:
-            return own
+            return *own, None, None
         distances = np.linalg.norm(vectors - vectors[code], axis=1)
         distances[code] = np.inf
-        return own | {"nearest_region": names[distances.argmin()], "distance": distances.min()}
+        return *own, names[distances.argmin()], distances.min()
 
-    schema = "region string, embedding array<double>, nearest_region string, distance double"
-    return small_frame(spark, map(line, range(len(names))), schema)
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = [line(code) for code in batch["id"].to_pylist()]
+            yield pa.RecordBatch.from_struct_array(pa.array(lines, to_arrow_type(schema)))
+
+    schema = StructType.fromDDL(
+        "region string, embedding array<double>, nearest_region string, distance double"
+    )
+    return spark.range(len(names)).mapInArrow(compare, schema)
 
 
 def segment_migration(profiles: DataFrame, old: Checkpoint, new: Checkpoint) -> DataFrame:

@@ -15,9 +15,6 @@ from cartscore.schemas import FEATURES, LABEL, MEASURES, PERSON
 
 _DAYS_PER_MONTH = 30
 
-# The spread, relative to their size, that rounding can give to values that are all equal.
-_ROUNDING_NOISE = 1e-14
-
 # The weights of satisfaction, punctual delivery and purchase frequency in the behaviour score.
 _REVIEW_WEIGHT = 0.4
 _PUNCTUALITY_WEIGHT = 0.3
@@ -102,7 +99,7 @@ def fit_scaler(features: DataFrame) -> DataFrame:
     lines = []
     for index, name in enumerate(FEATURES):
         spread, largest = f"stddev_pop({name})", f"coalesce(max({name}), 0D)"
-        varies = f"{spread} > {_ROUNDING_NOISE}D * abs({largest})"
+        varies = f"min({name}) < max({name}) AND {spread} > 0"
         mean = f"if({varies}, try_divide(sum({name}), count(*)), {largest})"
         lines.append(f"'{name}', {index}, {mean}, if({varies}, {spread}, 1D)")
     stacked = f"stack({len(lines)}, {', '.join(lines)}) AS (feature, feature_index, mean, scale)"

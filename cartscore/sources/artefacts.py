@@ -14,8 +14,8 @@ from cartscore.session import in_parallel, small_frame
 from cartscore.sources.run_log import RunLog
 from cartscore.sources.tables import replace_table
 
-# A model has weights for every region and is sent to every task, so regions must stay few.
-MOST_REGIONS = 10_000
+# A model is sent to every task, with each region's name and about this many bytes of weights.
+_BYTES_PER_REGION = 64
 
 _SCALER = "feature string, feature_index int, mean double, scale double"
 _REGION_CODES = "region string, region_encoded int, profiles bigint"
@@ -102,12 +102,16 @@ class Artefacts:
         )
         return FittedFeatures(space, listed.median_ticket)
 
-    def load_features(self) -> FittedFeatures:
-        """Load the feature list, scaler and region codes, to train a model with."""
-        regions = self.region_codes().orderBy("region_encoded").limit(MOST_REGIONS + 1)
-        fitted, codes = in_parallel(self.spark, [self.load_scaler, regions.collect])
-        if len(codes) > MOST_REGIONS:
-            raise ValueError(f"A model can't be trained on more than {MOST_REGIONS} regions.")
+    def load_features(self, most_bytes: int = 256 << 20) -> FittedFeatures:
+        """Load the feature list, scaler and region codes, to train a model with.
+
+        The regions are measured first, and refused if they would add over `most_bytes` to it.
+        """
+        sizes = self.region_codes().selectExpr(f"sum(octet_length(region) + {_BYTES_PER_REGION})")
+        fitted, [size] = in_parallel(self.spark, [self.load_scaler, sizes.first])
+        if (size or 0) > most_bytes:
+            raise ValueError(f"The regions take {size} bytes, too many to send to every task.")
+        codes = sorted(self.region_codes().collect(), key=lambda row: row.region_encoded)
         names = [row.region for row in codes] or fitted.space.region_names
         return replace(fitted, space=replace(fitted.space, region_names=names))
 

@@ -3,12 +3,17 @@
 import numpy as np
 import pytest
 
+from cartscore.jobs.baselines import fit_coefficients
+from cartscore.jobs.training import train_network
+from cartscore.models.training import TrainingSettings
 from cartscore.operators import features
 from cartscore.plans.features import prepare_features_job
-from cartscore.plans.inputs import prepared_artefacts, stored_profiles
+from cartscore.plans.inputs import prepared_artefacts, store_path, stored_profiles
 from cartscore.schemas import FEATURES, LABEL
 from cartscore.sources import artefacts
+from cartscore.sources.checkpoints import load_in_service
 from tests.comparing import assert_same_rows, by_key
+from tests.rows import profile, write_data_dir
 
 
 def test_a_constant_feature_keeps_its_exact_value_however_it_is_partitioned(spark):
@@ -31,7 +36,17 @@ def test_saved_artefacts_reproduce_the_training_table(spark, odd_dir):
     )
 
 
-def test_too_many_regions_for_a_model_are_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(artefacts, "MOST_REGIONS", 3)
-    with pytest.raises(ValueError, match="more than 3 regions"):
-        artefacts.Artefacts(spark, prepared_artefacts(spark, odd_dir)).load_features()
+def test_a_nearly_constant_feature_is_still_scaled(spark):
+    rows = spark.range(2).selectExpr(*(f"1e15 + 8 * id AS {name}" for name in FEATURES))
+    assert {(row.mean, row.scale) for row in features.fit_scaler(rows).collect()} == {(1e15 + 4, 4)}
+
+
+def test_regions_are_limited_only_by_the_size_of_the_model(spark, tmp_path):
+    rows = [profile(f"p{n}", region=f"r{n}", propenso_credito=int(n < 99)) for n in range(10_001)]
+    data_dir = write_data_dir(tmp_path, stored_profiles=rows)
+    folder, store = prepared_artefacts(spark, data_dir), store_path(data_dir)
+    run = train_network(spark, store, folder, TrainingSettings(epochs=1))
+    assert len(load_in_service(spark, run.artefacts.model).network.region_embedding) == 10_001
+    assert fit_coefficients(spark, store, folder).count() == 1 + len(FEATURES) + 10_001
+    with pytest.raises(ValueError, match="too many to send"):
+        run.artefacts.load_features(most_bytes=100_000)

@@ -57,7 +57,6 @@ def test_the_median_is_exact(spark, values, most_values):
     assert median == statistics.median(values)
 
 
-@pytest.mark.parametrize("row_count", [None, 4])
 @pytest.mark.parametrize(
     ("scored", "areas"),
     [
@@ -67,9 +66,9 @@ def test_the_median_is_exact(spark, values, most_values):
         ([(0.9, 0), (0.1, 0)], (None, None)),
     ],
 )
-def test_ranking_quality_of_known_cases(spark, scored, areas, row_count):
+def test_ranking_quality_of_known_cases(spark, scored, areas):
     table = spark.createDataFrame(scored, f"score double, {LABEL} int")
-    quality = ranking.ranking_quality(table, "score", row_count=row_count).first()
+    quality = ranking.ranking_quality(table, "score").first()
     assert (quality.auroc, quality.auprc) == pytest.approx(areas)
 
 

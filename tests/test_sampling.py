@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
+from cartscore.functions.chance import poisson
 from cartscore.operators import sampling
 from cartscore.plans import sampling as plans
 from cartscore.plans.inputs import stored_profiles
@@ -87,3 +88,11 @@ def test_resampling_draws_each_label_by_its_weight(spark, sizes):
 def test_resampling_a_store_is_fair(spark, small_dir):
     counts = sampling.count_labels(stored_profiles(spark, small_dir))
     assert_fair_draws(plans.weighted_resample(spark, small_dir).collect(), *counts)
+
+
+@pytest.mark.parametrize("rate", [0.5, 99, 101, 20_000])
+def test_draws_have_the_moments_of_a_poisson_count_at_any_rate(spark, rate):
+    evenly = spark.range(20_000).selectExpr("(id + 0.5D) / 20000 AS chance")
+    draws = evenly.select(poisson("chance", rate).alias("n"))
+    moments = draws.selectExpr("avg(n)", "var_pop(n)", "skewness(n)").first()
+    assert tuple(moments) == pytest.approx((rate, rate, rate**-0.5), rel=0.05)
