@@ -1,8 +1,9 @@
 """The request schema: what a JSON body must hold, and what its absent members stand for.
 
-Bodies are read in Python, an Arrow batch at a time, because `from_json` is not strict enough: it
-ignores text after the first value, skips over errors inside members, and can't tell an absent
-member from a null one, nor a number from its text.
+`from_json` alone is not strict enough: it ignores text after the first value, skips over errors
+inside members, and can't tell an absent member from a null one, nor a number from its text. So it
+gets only the *plain* bodies, which a pattern has proved to be flat objects that break no rule. The
+few others go to a strict reader in Python.
 """
 
 import json
@@ -12,11 +13,13 @@ import sys
 from decimal import Decimal
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from cartscore.functions.regions import UNKNOWN_REGION
 from cartscore.schemas import MEASURES, PARSED_REQUEST, PERSON
@@ -38,29 +41,89 @@ REQUEST_DEFAULTS = {
 # ASCII digits with an optional sign, point, exponent and surrounding spaces.
 _DECIMAL_NUMBER = re.compile(r" *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+", re.ASCII)
 
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[][{}])', re.DOTALL)
 
-def parse_request(body: str) -> Column:
-    """A body's `status` and `bad_field`, then its members and how many of them were `defaulted`.
+
+def _plain_body_pattern() -> str:
+    """Java's pattern for a flat JSON object whose known members have their most usual type."""
+    gap, characters = r"[ \t\n\r]*+", r'[^"\\\x00-\x1F]++'
+    text = rf'"(?:{characters}|\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])\p{{XDigit}}{{4}})*+"'
+    whole = r"-?+(?:0|[1-9]\d{0,17}+)"
+    number = rf"{whole}(?:\.\d{{1,30}}+)?+(?:[eE][+-]?+\d\d?+)?+"
+    values = {
+        f"(?:{'|'.join(MEASURES[1:])})": number,
+        f"(?:{PERSON}|region)": text,
+        "total_ordenes": whole,
+        f'(?!(?:{"|".join(MEMBERS)})"){characters}': f"(?:{text}|{number}|true|false|null)",
+    }
+    member = "|".join(f'"{name}"{gap}:{gap}{value}' for name, value in values.items())
+    return rf'\A{gap}\{{{gap}(?:(?:{member}){gap}(?:,{gap}(?=")|(?=\}})))++\}}{gap}\z'
+
+
+def plain_members(body: str) -> Column:
+    """The members of a plain body, null where absent; null for any other body."""
+    types = StructType([PARSED_REQUEST[name] for name in MEMBERS])
+    is_plain = F.is_valid_utf8(body) & F.col(body).rlike(_plain_body_pattern())
+    return F.from_json(F.when(is_plain, F.col(body)), types)
+
+
+def with_parsed_body(requests: DataFrame) -> DataFrame:
+    """Add `parsed`: the `status` and `bad_field`, the members and how many were `defaulted`.
 
     The status is `malformed` unless the body is exactly one JSON object, `invalid` if a member
     breaks its rule, with `bad_field` naming the first, and otherwise `ok`. Only then are the
     members filled, and none of them is null.
     """
-    parsed = to_arrow_type(PARSED_REQUEST)
+    result_type = to_arrow_type(PARSED_REQUEST)
 
     @F.arrow_udf(PARSED_REQUEST)
     def read_bodies(bodies: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_constant=_refuse)
-        return pa.array([_read(data, decoder) for data in bodies.to_pylist()], parsed)
-
+        decoder = json.JSONDecoder(parse_int=Decimal, parse_constant=_refuse)
+        verdicts = [_read(data, decoder) for data in [b"", *bodies.drop_null().to_pylist()]]
+        present = bodies.is_valid().to_numpy(zero_copy_only=False)
+        return pa.array(verdicts, result_type).take(np.cumsum(present) * present)
+
+    plain = F.col("plain")
+    decided = plain[PERSON].isNotNull()
+    accepted = F.struct(
+        F.lit("ok"),
+        F.lit(None),
+        *(F.coalesce(plain[name], F.lit(REQUEST_DEFAULTS.get(name))) for name in MEMBERS),
+        F.expr(" + ".join(f"int(plain.{name} IS NULL)" for name in REQUEST_DEFAULTS)),
+    )
     # Left deterministic, the call would be copied into later filters and so be made twice.
-    return read_bodies.asNondeterministic()(F.col(body).cast("binary"))
+    strict = read_bodies.asNondeterministic()(F.when(~decided, F.col("body").cast("binary")))
+    parsed = F.when(decided, accepted.cast(PARSED_REQUEST)).otherwise(strict)
+    tried = requests.withColumn("plain", plain_members("body"))
+    return tried.withColumn("parsed", parsed).drop("plain")
 
 
-def _read(body: bytes | None, decoder: json.JSONDecoder) -> tuple:
+def _decode(text: str, decoder: json.JSONDecoder) -> Any:
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        return decoder.decode(_flattened(text, decoder))
+
+
+def _flattened(text: str, decoder: json.JSONDecoder) -> str:
+    """Check nested values from the inside out, and replace each by an empty array."""
+    levels: list[list[str]] = [[]]
+    for piece in _STRING_OR_BRACKET.split(text):
+        if piece in ("[", "{"):
+            levels.append([])
+        levels[-1].append(piece)
+        if piece in ("]", "}") and len(levels) > 2:
+            decoder.decode("".join(levels.pop()))
+            levels[-1].append("[]")
+    if len(levels) > 2:
+        raise ValueError("A bracket is never closed.")
+    return "".join(piece for level in levels for piece in level)
+
+
+def _read(body: bytes, decoder: json.JSONDecoder) -> tuple:
     try:
-        sent = decoder.decode((body or b"").decode())
-    except (ValueError, RecursionError):
+        sent = _decode(body.decode(), decoder)
+    except ValueError:
         sent = None
     if not isinstance(sent, dict):
         return "malformed", None, *_NO_PROFILE
@@ -85,7 +148,7 @@ def _number(value: Any) -> float | None:
         return None
     try:
         number = float(value)
-    except (TypeError, OverflowError):
+    except TypeError:
         return None
     return number if math.isfinite(number) else None
 

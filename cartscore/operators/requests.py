@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
-from cartscore.functions.request_bodies import MEMBERS, parse_request
+from cartscore.functions.request_bodies import MEMBERS, with_parsed_body
 from cartscore.functions.segments import conversion_rate, is_candidate
 from cartscore.models.checkpoint import Checkpoint
 from cartscore.operators.scoring import with_scores
@@ -15,8 +15,8 @@ _IS_OK = "status = 'ok'"
 
 
 def validate_deliveries(requests: DataFrame) -> DataFrame:
-    """Each row with the columns of `parse_request`. Only rows that aren't ok keep their `body`."""
-    return requests.withColumn("parsed", parse_request("body")).selectExpr(
+    """Each row with the fields of `with_parsed_body`. Only rejected rows keep their `body`."""
+    return with_parsed_body(requests).selectExpr(
         "request_id", "sent_at", f"if(parsed.{_IS_OK}, NULL, body) AS body", "parsed.*"
     )
 

@@ -43,7 +43,8 @@ def test_profiles_scan_no_table_twice_and_no_review_text(spark, tiny_dir):
 
 
 def test_request_bodies_are_parsed_once(spark, tiny_dir):
-    assert final_plan(requests.request_defaults(spark, tiny_dir)).count("read_bodies(") == 1
+    plan = final_plan(requests.request_defaults(spark, tiny_dir))
+    assert plan.count("read_bodies(") == plan.count("from_json(") == 1
 
 
 def hot_tables(spark) -> dict[str, DataFrame]:

@@ -5,10 +5,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from cartscore.functions.request_bodies import plain_members, with_parsed_body
 from cartscore.jobs.scoring import answer_requests
 from cartscore.operators import requests
 from cartscore.plans.inputs import model_path
 from cartscore.schemas import MEASURES, PERSON, RESPONSE
+from cartscore.sources.tables import read_table
 from tests.comparing import by_key, records
 from tests.rows import frame, request, write_rows
 
@@ -85,6 +87,13 @@ def test_absent_members_take_defaults_and_the_last_of_a_name_counts(spark):
     assert (full["region"], full["ticket_maximo"], full["defaulted"]) == (" São ", 9, 11)
 
 
+def test_ordinary_bodies_are_decided_without_python(spark, small_dir):
+    log = read_table(spark, small_dir, "score_requests")
+    decided = plain_members("body")[PERSON].isNotNull()
+    valid = with_parsed_body(log).where("parsed.status = 'ok'")
+    assert valid.agg(F.avg(decided.cast("int"))).first()[0] > 0.9
+
+
 def test_hostile_bodies_do_not_fail_the_job(spark):
     expected = {
         "[" * 200_000: "malformed",
@@ -93,6 +102,11 @@ def test_hostile_bodies_do_not_fail_the_job(spark):
         with_members(f'"total_ordenes": "1e{"9" * 30}"'): "invalid",
         with_members(f'"total_ordenes": "0e{"9" * 30}"'): "ok",
         with_members('"region": "\\ud800"'): "ok",
+        with_members(f'"other": {"9" * 5000}'): "ok",
+        with_members(f'"total_ordenes": {"9" * 5000}'): "invalid",
+        with_members(f'"other": {"[" * 200_000}{{"]": 1}}{"]" * 200_000}'): "ok",
+        with_members(f'"region": {"[" * 200_000}{"]" * 200_000}'): "invalid",
+        with_members(f'"other": {"[" * 200_000}1,{"]" * 200_000}'): "malformed",
     }
     assert [row["status"] for row in validate(spark, expected)] == list(expected.values())
     log = frame(spark, "score_requests", [request(1, None)])
