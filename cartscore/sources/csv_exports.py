@@ -1,12 +1,16 @@
 """The marketplace's CSV exports: UTF-8, a header, and quotes doubled inside quoted fields."""
 
 import csv
-from collections.abc import Iterable
-from functools import partial
+import re
+from collections import defaultdict
+from collections.abc import Mapping
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cartscore.functions.columns import named
 from cartscore.schemas import RAW_TABLES
 from cartscore.session import in_parallel
 from cartscore.sources.folders import exists, replaceable
@@ -49,9 +53,13 @@ class ExportError(ValueError):
     """An export is missing, or lacks a declared column."""
 
 
-def export_path(folder: str, table: str) -> str:
-    """Where an export folder keeps a table: one CSV file, or a folder of them."""
-    return f"{folder}/{table}.csv"
+def export_path(exports: str | Mapping[str, str], table: str) -> str:
+    """A table's CSV file, or folder of them: as given for it, or by its name in a folder."""
+    if isinstance(exports, str):
+        return f"{exports}/{table}.csv"
+    if table not in exports:
+        raise ExportError(f"The export of {table} is missing: no path is given for it.")
+    return exports[table]
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -59,45 +67,55 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**CSV_DIALECT).csv(replaceable(frame.sparkSession, path), mode="overwrite")
 
 
-def read_export(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read the export of a raw table with its declared types.
 
     Columns are found by name, so their order is free and further ones are ignored. Missing markers
     and unreadable numbers become null.
 
-    Where fields may span lines, each file is read by one task, so a large export should come as
-    many files. With `multiline=False`, Spark also splits single files.
+    A first scan finds each file's line end, and whether any of its fields spans lines. Only such a
+    file is read by a single task, so an export with free text should come as many files.
     """
     if not exists(spark, path):
         raise ExportError(f"The export of {table} is missing: nothing is at {path}.")
-    header, line_end = _read_header(spark, path)
-    # Left to detect the line end by itself, Spark would also rewrite it inside quoted text.
-    dialect = {**CSV_DIALECT, "multiLine": multiline, "lineSep": line_end}
+    lines = spark.read.text(path, lineSep="\n")
+    header = next(csv.reader([row.value for row in lines.take(1)]), [])
     declared = RAW_TABLES[table]
     if absent := [name for name in declared.names if name not in header]:
         raise ExportError(f"The export of {table} at {path} lacks the columns {', '.join(absent)}.")
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    records = spark.read.options(**dialect).csv(path, schema=as_text, enforceSchema=False)
-    return records.selectExpr(*map(_typed, declared))
-
-
-def read_exports(
-    spark: SparkSession, folder: str, single_line: Iterable[str] = ()
-) -> dict[str, DataFrame]:
-    """All nine exports of a folder. `single_line` names those known to hold no line breaks."""
-    splittable = set(single_line)
-    readers = [
-        partial(read_export, spark, export_path(folder, table), table, table not in splittable)
-        for table in RAW_TABLES
-    ]
-    return dict(zip(RAW_TABLES, in_parallel(spark, readers)))
-
-
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and line end of an export's first file, which the others must share."""
-    first = spark.read.text(path, lineSep="\n").first()
-    line = first.value if first else ""
-    return next(csv.reader([line])), "\r\n" if line.endswith("\r") else "\n"
+
+    layouts = _files_by_layout(lines)
+    parts = (
+        spark.read.options(**{**CSV_DIALECT, "multiLine": spans_lines, "lineSep": line_end}).csv(
+            files if len(layouts) > 1 else path, schema=as_text, enforceSchema=False
+        )
+        for (line_end, spans_lines), files in layouts.items()
+    )
+    return reduce(DataFrame.union, parts).selectExpr(*map(_typed, declared))
+
+
+def read_exports(spark: SparkSession, exports: str | Mapping[str, str]) -> dict[str, DataFrame]:
+    """All nine exports, by table."""
+    paths = {table: export_path(exports, table) for table in RAW_TABLES}
+    readers = [partial(read_export, spark, path, table) for table, path in paths.items()]
+    return dict(zip(paths, in_parallel(spark, readers)))
+
+
+def _files_by_layout(lines: DataFrame) -> dict[tuple[str, bool], list[str]]:
+    """A file's header shows its line end, and an odd number of quotes a field that spans lines."""
+    facts = lines.selectExpr(
+        "_metadata.file_path AS file",
+        "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place",
+        r"endswith(value, '\r') AS returns",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_open""",
+    )
+    layout = named(returns="min_by(returns, place)", spans_lines="bool_or(is_open)")
+    files = defaultdict(list)
+    for file, returns, spans_lines in facts.groupBy("file").agg(*layout).collect():
+        without_wildcards = re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file))
+        files["\r\n" if returns else "\n", spans_lines].append(without_wildcards)
+    return files
 
 
 def _typed(column: T.StructField) -> str:

@@ -4,13 +4,11 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 # The names that Spark gives to data files, partition folders, markers and their checksums.
 _SPARK_OUTPUT = re.compile(r"\.?(part-\d|\w+=|_SUCCESS|_temporary|spark-staging-)")
-_NAMES_CHECKED = 1000
 
 _PROCESS_ID = uuid.uuid4().hex
 
@@ -65,13 +63,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"{source} could not be moved to {target}.")
 
 
-def replaceable(spark: SparkSession, path: str) -> str:
-    """Return an output path, unless its first entries show that it holds more than Spark output.
+def replaceable(spark: SparkSession, path: str, own: re.Pattern = _SPARK_OUTPUT) -> str:
+    """Return an output path, unless it holds anything but Spark's output and the job's `own` names.
 
     Spark's overwrite mode empties whatever it is pointed at, which makes a mistyped path costly.
     """
-    for name in islice(list_names(spark, path), _NAMES_CHECKED):
-        if not _SPARK_OUTPUT.match(name):
+    for name in list_names(spark, path):
+        if not (_SPARK_OUTPUT.match(name) or own.match(name)):
             raise FileExistsError(f"{path} is not replaced, because no Spark job wrote {name}.")
     return path
 
