@@ -5,15 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartscore.jobs.deliveries import CurrentProfiles
 from cartscore.jobs.features import prepare_features
 from cartscore.jobs.scoring import score_store
 from cartscore.jobs.training import train_network
 from cartscore.models.training import TrainingSettings
-from cartscore.operators.profiles import DEFAULT_CUTOFF, build_profiles
+from cartscore.operators.profiles import DEFAULT_CUTOFF
 from cartscore.schemas import LABEL, SCORE
 from cartscore.sources.artefacts import Artefacts
 from cartscore.sources.folders import create_marker, list_names
-from cartscore.sources.profile_store import save_profiles
 from cartscore.sources.tables import PROFILE_SOURCES, read_tables
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def run_chain(
     model = Artefacts(spark, artefacts).model
 
     def build_store() -> None:
-        save_profiles(build_profiles(read_tables(spark, data_dir, PROFILE_SOURCES), cutoff), store)
+        CurrentProfiles(spark, store, cutoff).build(read_tables(spark, data_dir, PROFILE_SOURCES))
 
     actions = {
         "profiles": build_store,

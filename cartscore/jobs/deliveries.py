@@ -1,4 +1,4 @@
-"""Keeping a profile store current, delivery by delivery, instead of rebuilding it.
+"""Keeping a profile store current, while full builds, deliveries and streams take turns on it.
 
 Beside each profile the store keeps the person's totals. A delivery is folded into totals of its
 own and added to those, so the work doesn't depend on how many orders a person already has.
@@ -8,57 +8,72 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartscore.functions.times import time_literal
 from cartscore.operators import profiles
 from cartscore.operators.orders import join_delivery
 from cartscore.schemas import PERSON, PROFILE
 from cartscore.session import cached
+from cartscore.sources.folders import list_names
+from cartscore.sources.profile_store import SavedProfiles, save_profiles
 from cartscore.sources.tables import PROFILE_SOURCES, read_table, read_tables
-from cartscore.sources.upsert_table import UpsertTable
+from cartscore.sources.upsert_table import Batch, UpsertTable
 
 
 class CurrentProfiles:
-    """A profile store that takes numbered deliveries, each whole or not at all, and only once."""
+    """A profile store that takes batches of orders, each whole or not at all, and only once.
+
+    A store without totals, or with another cutoff, can't be continued and is refused.
+    """
 
     def __init__(
         self, spark: SparkSession, store: str, cutoff: date = profiles.DEFAULT_CUTOFF
     ) -> None:
         totals = ", ".join(f"{name} {total.kind}" for name, total in profiles.TOTALS.items())
-        schema = f"{PROFILE.toDDL()}, {totals}, was_stored boolean, delivery_no bigint"
-        self._table = UpsertTable(spark, store, PERSON, schema)
+        schema = f"{PROFILE.toDDL()}, {totals}, was_stored boolean, version bigint"
+        self._table = UpsertTable(spark, store, PERSON, schema, f"profiles_as_of_{cutoff}")
         self._cutoff = cutoff
 
-    def build(self, raw: Mapping[str, DataFrame]) -> None:
-        """Fill a new store from the raw tables, as delivery 0."""
-        self.add(profiles.joined_orders(raw), 0)
+    def is_new(self) -> bool:
+        """Whether nothing has been stored yet."""
+        if self._table.next_version():
+            return False
+        store = self._table.folder
+        if any(name.endswith(".parquet") for name in list_names(self._table.spark, store)):
+            raise ValueError(f"{store} can't be continued: it is a plain table without totals.")
+        return True
+
+    def build(self, raw: Mapping[str, DataFrame], backup: str | None = None) -> SavedProfiles:
+        """Replace the whole store by the profiles of the raw tables, as `save_profiles` does."""
+        totals = profiles.person_totals(profiles.joined_orders(raw))
+        rows = self._with_profile(totals.selectExpr("*", "false AS was_stored"), version=None)
+        return save_profiles(rows, self._table.folder, backup, self._table.kind)
 
     def merge(
         self, known: Mapping[str, DataFrame], orders: DataFrame, reviews: DataFrame, number: int
     ) -> None:
-        """Merge new orders and reviews. `known` has the raw tables without them."""
-        self.add(join_delivery(known, orders, reviews), number)
+        """Merge the `number`th delivery since the last build. `known` has the tables without it."""
+        if number < 1:
+            raise ValueError(f"Deliveries are numbered from 1, not {number}.")
+        self.add(join_delivery(known, orders, reviews), Batch("deliveries", number - 1))
 
-    def add(self, joined_orders: DataFrame, number: int) -> None:
+    def add(self, joined_orders: DataFrame, batch: Batch) -> None:
         """Add rows of `join_orders` to the totals, and rewrite only their people's profiles."""
-        if number < self._table.next_version():
-            return
-        changes = profiles.person_totals(joined_orders)
-        if number == 0:
-            self._save(changes.selectExpr("*", "false AS was_stored"), number)
-            return
-        with cached(changes):
-            self._save(profiles.add_totals(changes, self._table.near(changes)), number)
+        if self.is_new() or self._table.needs(batch):
+            with cached(profiles.person_totals(joined_orders)) as changes:
+                totals = profiles.add_totals(changes, self._table.near(changes))
+                self._table.upsert(self._with_profile(totals, self._table.next_version()), batch)
 
     def read(self) -> DataFrame:
-        """The current profiles, each with the `merge_action` that the last delivery took."""
-        last = self._table.next_version() - 1
-        action = f"if(delivery_no < {last}, 'kept', if(was_stored, 'updated', 'inserted'))"
+        """The current profiles, each with the `merge_action` that the last batch took."""
+        in_last = f"version = {self._table.next_version() - 1}"
+        action = f"if({in_last}, if(was_stored, 'updated', 'inserted'), 'kept')"
         return self._table.read().selectExpr(*PROFILE.names, f"{action} AS merge_action")
 
-    def _save(self, totals: DataFrame, number: int) -> None:
+    def _with_profile(self, totals: DataFrame, version: int | None) -> DataFrame:
         rows = profiles.with_profile(totals, time_literal(self._cutoff))
-        self._table.upsert(rows.selectExpr("*", f"{number}L AS delivery_no"), number)
+        return rows.withColumn("version", F.lit(version).cast("bigint"))
 
 
 def merge_delivery(
@@ -72,13 +87,12 @@ def merge_delivery(
     """Merge a folder of new orders and late reviews into a profile store.
 
     `data_dir` holds the orders and reviews that the store already has, and the other tables in
-    full. A new store is first built from it. Deliveries are numbered from 1, without gaps.
+    full. A new store is first built from it. After each build, deliveries are numbered from 1.
     """
-    if number < 1:
-        raise ValueError(f"Deliveries are numbered from 1, not {number}.")
     known = read_tables(spark, data_dir, PROFILE_SOURCES)
     current = CurrentProfiles(spark, store, cutoff)
-    current.build(known)
+    if current.is_new():
+        current.build(known)
     orders = read_table(spark, delivery, "shop_orders")
     reviews = read_table(spark, delivery, "order_reviews")
     current.merge(known, orders, reviews, number)

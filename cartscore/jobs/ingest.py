@@ -1,19 +1,23 @@
 """From the marketplace's CSV exports to columnar tables and to the profile store."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from cartscore.functions.columns import named
-from cartscore.operators.profiles import DEFAULT_CUTOFF, build_profiles, build_snapshots
-from cartscore.operators.ranking import label_counts
-from cartscore.session import in_parallel
+from cartscore.jobs.deliveries import CurrentProfiles
+from cartscore.operators.profiles import DEFAULT_CUTOFF, build_snapshots
+from cartscore.operators.quality import order_faults, payment_faults
+from cartscore.operators.sampling import LabelCounts, count_labels
+from cartscore.schemas import PERSON
+from cartscore.session import in_parallel, small_frame
 from cartscore.sources.csv_exports import export_path, read_export, read_exports, write_csv
-from cartscore.sources.folders import exists
+from cartscore.sources.folders import exists, scratch_folder
 from cartscore.sources.profile_store import (
     SavedProfiles,
     export_documents,
@@ -34,58 +38,101 @@ from cartscore.sources.tables import (
 
 log = logging.getLogger(__name__)
 
+# The faults that an ingest reports, each with the table that it is counted in.
+_REPORTED_FAULTS = {
+    "approval_missing": "shop_orders",
+    "delivery_negative": "shop_orders",
+    "payment_reversal": "order_payments",
+}
+
+# The bulky columns that no profile needs.
+_UNUSED_COLUMNS = ("review_comment_title", "review_comment_message", "geolocation_city")
+
+_PREVIEWED_PROFILES = 3
+
+
+@dataclass(frozen=True)
+class IngestRun:
+    """What an ingest has read, found and saved, with the first profiles in id order."""
+
+    saved: SavedProfiles
+    rows: dict[str, int]
+    faults: dict[str, int]
+    labels: LabelCounts
+    preview: list[Row]
+
+    def report(self) -> DataFrame:
+        """The run's counts and preview, as an `amount` and `share` per `section` and `item`."""
+        lines = [("rows", table, count, None) for table, count in self.rows.items()]
+        for fault, count in self.faults.items():
+            checked = self.rows[_REPORTED_FAULTS[fault]]
+            lines.append(("dirty", fault, count, count / max(checked, 1)))
+        for label, count in enumerate(self.labels):
+            lines.append(("labels", str(label), count, count / max(self.labels.rows, 1)))
+        lines += [("preview", row[PERSON], row.total_ordenes, None) for row in self.preview]
+        records = (dict(zip(("section", "item", "amount", "share"), line)) for line in lines)
+        schema = "section string, item string, amount bigint, share double"
+        return small_frame(self.saved.profiles.sparkSession, records, schema)
+
 
 def ingest_profiles(
     spark: SparkSession,
-    exports: str,
+    exports: str | Mapping[str, str],
     store: str,
     backup: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
-    single_line: Iterable[str] = (),
-) -> SavedProfiles:
+) -> IngestRun:
     """Build one labelled profile per person from the nine CSV exports, and replace the store.
 
-    If the store can't be written and a `backup` location is given, the profiles go there as CSV.
+    `exports` is an export folder, or the path of each table. If the store can't be written, the
+    profiles go as CSV to the `backup` location, by default <store>_backup.
     """
-    raw = read_exports(spark, exports, single_line)
-    sizes, labels = {table: Observation() for table in PROFILE_SOURCES}, Observation()
-    counted = {t: raw[t].observe(size, *named(rows="count(*)")) for t, size in sizes.items()}
-    profiles = build_profiles(counted, cutoff).observe(labels, *label_counts())
-    saved, sellers = in_parallel(
-        spark, [partial(save_profiles, profiles, store, backup), raw["sellers"].count]
+    parsed = read_exports(spark, exports)
+    staged = in_parallel(spark, (partial(_staged, table, rows) for table, rows in parsed.items()))
+    raw = {table: rows for table, (rows, _) in zip(parsed, staged)}
+    counts = {table: counted for table, (_, counted) in zip(parsed, staged)}
+    backup = backup or f"{store.rstrip('/')}_backup"
+    saved = CurrentProfiles(spark, store, cutoff).build(raw, backup)
+    run = IngestRun(
+        saved,
+        rows={table: counted["rows"] for table, counted in counts.items()},
+        faults={fault: counts[table][fault] for fault, table in _REPORTED_FAULTS.items()},
+        labels=count_labels(saved.profiles),
+        preview=saved.profiles.orderBy(PERSON).take(_PREVIEWED_PROFILES),
     )
-    rows_read = {table: _observed(size).get("rows") for table, size in sizes.items()}
-    log.info("Rows read: %s", rows_read | {"sellers": sellers})
-    log.info("Saved the profiles to %s; their labels: %s", saved.location, _observed(labels))
-    return saved
+    log.info("Rows read: %s; faults among them: %s", run.rows, run.faults)
+    log.info("Saved the profiles to %s; their labels: %s", saved.location, run.labels._asdict())
+    for profile in run.preview:
+        log.info("Preview: %s", profile.asDict())
+    return run
 
 
-def _observed(observation: Observation) -> dict[str, int]:
-    """Counts for the log. There are none if Spark dropped their part of the plan as empty."""
-    try:
-        return observation.get
-    except Py4JJavaError:
-        return {}
+def _staged(table: str, records: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Parse an export once, into Parquet, and count its rows and faults on the way."""
+    faults = {"shop_orders": order_faults, "order_payments": payment_faults}.get(table, dict)()
+    reported = {name: F.count_if(test) for name, test in faults.items() if name in _REPORTED_FAULTS}
+    counts = Observation()
+    observed = records.observe(counts, *named(rows="count(*)", **reported))
+    folder = scratch_folder(records.sparkSession, table)
+    return replace_table(observed.drop(*_UNUSED_COLUMNS), folder), counts.get
 
 
 def convert_exports(
-    spark: SparkSession,
-    exports: str,
-    data_dir: str,
-    tables: Iterable[str],
-    single_line: Iterable[str] = (),
+    spark: SparkSession, exports: str | Mapping[str, str], data_dir: str, tables: Iterable[str]
 ) -> dict[str, DataFrame]:
     """Store CSV exports as the Parquet tables of a data folder, with their text undamaged."""
-    names, splittable = list(tables), set(single_line)
+    names = list(tables)
 
     def convert(table: str) -> DataFrame:
-        records = read_export(spark, export_path(exports, table), table, table not in splittable)
+        records = read_export(spark, export_path(exports, table), table)
         return replace_table(records, table_path(data_dir, table))
 
     return dict(zip(names, in_parallel(spark, (partial(convert, table) for table in names))))
 
 
-def export_tables(spark: SparkSession, data_dir: str, exports: str, tables: Iterable[str]) -> None:
+def export_tables(
+    spark: SparkSession, data_dir: str, exports: str | Mapping[str, str], tables: Iterable[str]
+) -> None:
     """Lay the Parquet tables of a data folder out as CSV exports."""
 
     def export(table: str) -> None:

@@ -143,10 +143,9 @@ class OrderLookups(NamedTuple):
     def needed_by(self, orders: DataFrame) -> Self:
         """Little but the rows that some orders refer to, so that a small batch shuffles little."""
         buyers, *summaries = self
-        return type(self)(
-            skew.prefilter(buyers, orders, "customer_id"),
-            *(skew.prefilter(summary, orders, "order_id") for summary in summaries),
-        )
+        filters = (partial(skew.key_filter, orders, key) for key in ("customer_id", "order_id"))
+        by_buyer, by_order = in_parallel(orders.sparkSession, filters)
+        return type(self)(by_buyer(buyers), *map(by_order, summaries))
 
 
 def join_orders(orders: DataFrame, buyers: DataFrame, *summaries: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Building blocks that keep shuffles small, and a hot key from landing in one task."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import text_array
@@ -111,3 +111,25 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str, address_bits: int =
     bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
     bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND {bit} & _bits != 0"), "semi")
+
+
+def key_filter(
+    wanted: DataFrame, key: str, most_pushed: int = 256
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows whose key occurs in `wanted`, and few others or none.
+
+    Up to `most_pushed` keys are pushed into the scan, which then skips the files and pages of a
+    sorted table that can't hold them. More keys go to `prefilter`.
+    """
+    keys = wanted.select(key).dropna().distinct().take(most_pushed + 1)
+    if len(keys) > most_pushed:
+        return lambda rows: prefilter(rows, wanted, key)
+    is_wanted = _is_any(F.col(key), [value for (value,) in keys])
+    return lambda rows: rows.where(is_wanted)
+
+
+def _is_any(column: Column, values: Sequence) -> Column:
+    """Equalities one by one, since Parquet prunes by only the two ends of an IN list."""
+    if len(values) < 2:
+        return column == values[0] if values else F.lit(False)
+    return _is_any(column, values[::2]) | _is_any(column, values[1::2])

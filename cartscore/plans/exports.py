@@ -9,6 +9,7 @@ from cartscore.jobs import ingest
 from cartscore.operators.quality import missing_values
 from cartscore.plans.inputs import store_path, stored_profiles
 from cartscore.plans.profiles import CUSTOMER_PROFILES_SQL
+from cartscore.plans.quality import DATA_QUALITY_SQL
 from cartscore.schemas import PERSON, RAW_TABLES
 from cartscore.sources.csv_exports import read_exports
 from cartscore.sources.folders import create_marker, scratch_folder
@@ -38,12 +39,39 @@ def _as_csv(spark: SparkSession, data_dir: str, tables: Iterable[str] = RAW_TABL
 def ingest_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the nine raw tables out as CSV exports, and build a profile store from these files."""
     store = scratch_folder(spark, "profiles")
-    return ingest.ingest_profiles(spark, _as_csv(spark, data_dir), store).profiles
+    return ingest.ingest_profiles(spark, _as_csv(spark, data_dir), store).saved.profiles
 
 
 INGESTED_PROFILES_SQL = f"{_WITH_EXPORTS_SQL} {CUSTOMER_PROFILES_SQL}"
 
 
+def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the raw tables out under file names of their own, ingest them and report on that run."""
+    folder = scratch_folder(spark, "ingest")
+    paths = {table: f"{folder}/export_{number}.csv" for number, table in enumerate(RAW_TABLES)}
+    ingest.export_tables(spark, data_dir, paths, RAW_TABLES)
+    return ingest.ingest_profiles(spark, paths, f"{folder}/profiles").report()
+
+
+_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT 'rows', '{table}', count(*), NULL FROM {table}" for table in RAW_TABLES
+)
+
+INGEST_REPORT_SQL = f"""
+{_WITH_EXPORTS_SQL}, written AS MATERIALIZED ({CUSTOMER_PROFILES_SQL})
+SELECT 'dirty' AS section, check_name AS item, affected_rows AS amount, share
+FROM ({DATA_QUALITY_SQL})
+WHERE check_name IN ('approval_missing', 'delivery_negative', 'payment_reversal')
+UNION ALL {_ROW_COUNTS_SQL}
+UNION ALL SELECT 'labels', propenso_credito::VARCHAR, count(customer_unique_id),
+    count(customer_unique_id) / greatest((SELECT count(*) FROM written), 1)
+FROM unnest([0, 1]) l(propenso_credito) LEFT JOIN written USING (propenso_credito) GROUP BY 2
+UNION ALL (
+    SELECT 'preview', customer_unique_id, total_ordenes, NULL FROM written ORDER BY 2 LIMIT 3
+)
+"""
+
+
 def load_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the nine raw tables out as CSV exports, and count the rows and gaps of each column."""
     return missing_values(read_exports(spark, _as_csv(spark, data_dir)))

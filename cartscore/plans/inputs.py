@@ -7,7 +7,8 @@ from cartscore.models.checkpoint import Checkpoint
 from cartscore.operators.scoring import score_complete
 from cartscore.sources.checkpoints import load_in_service
 from cartscore.sources.folders import scratch_folder
-from cartscore.sources.tables import read_table, table_path
+from cartscore.sources.profile_store import read_profiles
+from cartscore.sources.tables import table_path
 
 
 def store_path(data_dir: str) -> str:
@@ -22,7 +23,7 @@ def model_path(data_dir: str) -> str:
 
 def stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the profile store."""
-    return read_table(spark, data_dir, "stored_profiles")
+    return read_profiles(spark, store_path(data_dir))
 
 
 def in_service(spark: SparkSession, data_dir: str) -> Checkpoint:

@@ -27,7 +27,8 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _HISTORY_COLUMNS_SQL = """
     customer_unique_id, count(*) AS total_ordenes,
-    avg(ticket_total) AS ticket_promedio_historico, max(ticket_total) AS ticket_maximo,
+    sum(round(100 * ticket_total)) / (100 * count(ticket_total)) AS ticket_promedio_historico,
+    max(ticket_total) AS ticket_maximo,
     max(cuotas_maximas)::DOUBLE AS cuotas_maximas_historico,
     max(uso_credito)::DOUBLE AS uso_credito_historico,
     avg(score_promedio) AS score_promedio_historico,
@@ -49,7 +50,8 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.build_profiles(read_tables(spark, data_dir, PROFILE_SOURCES))
 
 
-def _profiles_sql(orders_with_cutoff: str) -> str:
+def profiles_sql(orders_with_cutoff: str) -> str:
+    """DuckDB's query for the profiles of wide order rows, apart for each `cutoff`."""
     return f"""
     SELECT cutoff, customer_unique_id, total_ordenes,
         coalesce(COLUMNS('_(historico|maximo|negativas|promedio|exploradas)$'), 0),
@@ -69,7 +71,7 @@ def _profiles_sql(orders_with_cutoff: str) -> str:
 
 CUSTOMER_PROFILES_SQL = f"""
 SELECT * EXCLUDE (cutoff)
-FROM ({_profiles_sql(f"SELECT *, DATE '2018-10-01' AS cutoff FROM ({ORDERS_ENRICHED_SQL})")})
+FROM ({profiles_sql(f"SELECT *, DATE '2018-10-01' AS cutoff FROM ({ORDERS_ENRICHED_SQL})")})
 """
 
 
@@ -78,7 +80,7 @@ def profile_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_snapshots(spark, data_dir, scratch_folder(spark, "snapshots"), SNAPSHOT_CUTOFFS)
 
 
-PROFILE_SNAPSHOTS_SQL = _profiles_sql(f"""
+PROFILE_SNAPSHOTS_SQL = profiles_sql(f"""
     SELECT * FROM ({ORDERS_ENRICHED_SQL})
     JOIN unnest(['2018-01-01', '2018-04-01', '2018-07-01', '2018-10-01']::DATE[]) c(cutoff)
         ON order_purchase_timestamp < cutoff

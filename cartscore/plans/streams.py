@@ -1,16 +1,24 @@
 """The streams, each rehearsed on a whole stored table in several deliveries with restarts."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartscore.functions.columns import flag
+from cartscore.functions.times import parse_time, time_literal
 from cartscore.jobs.deliveries import CurrentProfiles
 from cartscore.jobs.scoring import read_responses
 from cartscore.operators.cleaning import clean_orders
 from cartscore.plans.campaigns import IS_CANDIDATE_SQL
 from cartscore.plans.inputs import in_service, stored_profiles
+from cartscore.plans.orders import ORDERS_ENRICHED_SQL
+from cartscore.plans.profiles import SNAPSHOT_CUTOFFS, profiles_sql
 from cartscore.plans.requests import CHECKED_REQUESTS_SQL, SCORED_REQUESTS_SQL
 from cartscore.plans.scoring import SCORED_PROFILES_SQL
 from cartscore.sources.folders import scratch_folder
-from cartscore.sources.tables import read_table
+from cartscore.sources.profile_store import read_profiles
+from cartscore.sources.tables import PROFILE_SOURCES, read_table, read_tables
 from cartscore.streaming import orders, requests
 from cartscore.streaming.replay import replay
 
@@ -32,11 +40,56 @@ def stream_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile store, once all orders have arrived as a stream."""
     arriving, store = read_table(spark, data_dir, "shop_orders"), scratch_folder(spark, "profiles")
-    lookups = orders.prepare_lookups(spark, data_dir)
+    lookups = orders.prepare_lookups(spark, data_dir, scratch_folder(spark, "lookups"))
     replay(arriving, lambda feed: orders.update_profiles(feed, lookups, store))
     return CurrentProfiles(spark, store).read().drop("merge_action")
 
 
+def shared_profile_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One store after each `stage` of five, as its writers take turns on the orders of 2018.
+
+    The store is built from the orders before that year. A stream adds the first quarter, a merge
+    the second, and a new stream all other orders. A rebuild then rolls it back to the end of March.
+    """
+    raw, store = read_tables(spark, data_dir, PROFILE_SOURCES), scratch_folder(spark, "profiles")
+    lookups = orders.prepare_lookups(spark, data_dir, scratch_folder(spark, "lookups"))
+    current, ends = CurrentProfiles(spark, store), SNAPSHOT_CUTOFFS[:-1]
+    placed = parse_time(F.col("order_purchase_timestamp"))
+    delivery_no = len(ends) - sum(flag(placed < time_literal(end)) for end in ends)
+
+    def delivered(*numbers: int) -> DataFrame:
+        return raw["shop_orders"].where(delivery_no.isin(*numbers))
+
+    def stream(arriving: DataFrame) -> None:
+        replay(arriving, lambda feed: orders.update_profiles(feed, lookups, store))
+
+    until_april = raw | {"shop_orders": delivered(0, 1)}
+    stages = [
+        lambda: current.build(raw | {"shop_orders": delivered(0)}),
+        lambda: stream(delivered(1)),
+        lambda: current.merge(until_april, delivered(2), raw["order_reviews"].limit(0), number=1),
+        lambda: stream(delivered(3)),
+        lambda: current.build(until_april),
+    ]
+    states = []
+    for number, stage in enumerate(stages, 1):
+        stage()
+        states.append(read_profiles(spark, store).select(F.lit(number).alias("stage"), "*"))
+    return reduce(DataFrame.union, states)
+
+
+def _stage_sql(stage: int, end: str | None) -> str:
+    seen = f"WHERE order_purchase_timestamp < DATE '{end}'" if end else ""
+    placed = f"SELECT *, DATE '2018-10-01' AS cutoff FROM enriched {seen}"
+    return f"SELECT {stage} AS stage, * EXCLUDE (cutoff) FROM ({profiles_sql(placed)})"
+
+
+STORE_STAGES_SQL = f"WITH enriched AS MATERIALIZED ({ORDERS_ENRICHED_SQL}) " + " UNION ALL ".join(
+    _stage_sql(stage, end)
+    for stage, end in enumerate(["2018-01-01", "2018-04-01", "2018-07-01", None, "2018-04-01"], 1)
+)
+
+
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses, once all requests have arrived as a stream."""
     arriving = read_table(spark, data_dir, "score_requests")

@@ -13,11 +13,14 @@ from cartscore.functions.times import parse_time, time_text
 from cartscore.schemas import PERSON, PROFILE
 from cartscore.sources.csv_exports import CSV_DIALECT, write_csv
 from cartscore.sources.folders import create_folder, holds_data
-from cartscore.sources.tables import replace_json, replace_table
+from cartscore.sources.tables import replace_json
 from cartscore.sources.upsert_table import UpsertTable
 
 log = logging.getLogger(__name__)
 
+# The kind of a store that holds the profiles alone, which only a rebuild can change.
+FIXED_PROFILES = "profiles_without_totals"
+
 _TIMES = ("primera_compra", "ultima_compra")
 
 TEXT_PROFILE = T.StructType(
@@ -34,7 +37,7 @@ class SavedProfiles(NamedTuple):
 
 
 def read_profiles(spark: SparkSession, store: str) -> DataFrame:
-    """The profiles of a store, whether it is rebuilt whole or kept current by upserts."""
+    """The profiles of a store, whether this library keeps it or it is a plain Parquet table."""
     upserted = UpsertTable(spark, store, PERSON, PROFILE)
     if upserted.next_version():
         return upserted.read()
@@ -51,12 +54,16 @@ def stored_columns(spark: SparkSession, store: str) -> list[str]:
     return spark.read.parquet(store).columns
 
 
-def save_profiles(profiles: DataFrame, store: str, backup: str | None = None) -> SavedProfiles:
+def save_profiles(
+    profiles: DataFrame, store: str, backup: str | None = None, kind: str = FIXED_PROFILES
+) -> SavedProfiles:
     """Replace the store. If that fails and a backup location is given, write CSV there instead."""
+    spark = profiles.sparkSession
     try:
         # An unreachable store fails here, before the profiles have been computed for nothing.
-        create_folder(profiles.sparkSession, store)
-        return SavedProfiles("parquet", store, replace_table(profiles, store))
+        create_folder(spark, store)
+        UpsertTable(spark, store, PERSON, profiles.schema, kind).replace(profiles)
+        return SavedProfiles("parquet", store, read_profiles(spark, store))
     except (OSError, Py4JJavaError, PySparkException) as error:
         if backup is None:
             raise
@@ -64,7 +71,7 @@ def save_profiles(profiles: DataFrame, store: str, backup: str | None = None) ->
         log.warning("The profile store at %s could not be written: %s", store, cause)
     write_csv(_times_as_text(profiles), backup)
     log.warning("The profiles were saved as a CSV backup at %s instead.", backup)
-    return SavedProfiles("csv", backup, restore_backup(profiles.sparkSession, backup))
+    return SavedProfiles("csv", backup, restore_backup(spark, backup))
 
 
 def read_backup(spark: SparkSession, backup: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 Each upsert writes only its changed rows, as a new part, and then creates a commit marker. Readers
 see committed parts only and take each key from the newest part that has it. So an upsert costs as
-much as it changes, a stopped one leaves no trace, and a replayed one is skipped.
+much as it changes, a stopped one leaves no trace, and a replayed one is skipped. Writers
+may take turns, but must not overlap.
 """
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -12,16 +14,37 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartscore.operators.skew import prefilter
+from cartscore.operators.skew import key_filter
 from cartscore.session import small_frame
-from cartscore.sources.folders import create_marker, list_names, size_in_bytes
+from cartscore.sources.folders import create_marker, list_names, replaceable, size_in_bytes
+
+_OWN_NAMES = re.compile(r"(\d+-\d+|_commits)$")
+_REPLACEMENT, _COMPACTION = "replacement", "compaction"
+
+
+class Batch(NamedTuple):
+    """Who upserts, such as one stream, and how many upserts of theirs came before."""
+
+    writer: str
+    number: int
 
 
 class _Part(NamedTuple):
-    """A folder with the changes of consecutive versions."""
+    """A folder with the changes of consecutive versions, as its commit marker names it."""
 
     first: int
     last: int
+    kind: str
+    batch: Batch
+
+    @classmethod
+    def of_marker(cls, name: str) -> "_Part":
+        first, last, kind, writer, number = name.split("+")
+        return cls(int(first), int(last), kind, Batch(writer, int(number)))
+
+    @property
+    def marker(self) -> str:
+        return "_commits/" + "+".join(map(str, (self.first, self.last, self.kind, *self.batch)))
 
     def __str__(self) -> str:
         return f"{self.first}-{self.last}"
@@ -29,25 +52,48 @@ class _Part(NamedTuple):
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per non-null `key`, and one writer that numbers its upserts from 0."""
+    """A table with one row per non-null `key`. Only rows of the same `kind` are added to it."""
 
     spark: SparkSession
     folder: str
     key: str
     schema: StructType | str
+    kind: str = "rows"
     most_parts: int = 16
 
     def next_version(self) -> int:
-        """The number of upserts that are committed."""
+        """The number of replacements and upserts that are committed."""
         return max((part.last + 1 for part in self._committed_parts()), default=0)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace rows, at most one per key, unless this version is already committed."""
-        expected = self.next_version()
-        if version > expected:
-            raise ValueError(f"{self.folder} needs version {expected} before version {version}.")
-        if version == expected:
-            self._commit(rows, _Part(version, version))
+    def batches(self) -> set[Batch]:
+        """The upserts that the table holds: those since it was last replaced."""
+        parts = self._committed_parts()
+        since = max((part.last for part in parts if part.batch.writer == _REPLACEMENT), default=-1)
+        return {part.batch for part in parts if part.last > since} - {Batch(_COMPACTION, 0)}
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table. Readers see the earlier ones until all are written."""
+        replaceable(self.spark, self.folder, _OWN_NAMES)
+        self._commit(rows, _Part(0, self.next_version(), self.kind, Batch(_REPLACEMENT, 0)))
+
+    def needs(self, batch: Batch) -> bool:
+        """Whether a batch is yet to be written. One that can't continue the table is refused."""
+        if others := {part.kind for part in self._live_parts()} - {self.kind}:
+            raise ValueError(
+                f"{self.folder} can't be continued: it holds {others.pop()}, not {self.kind}."
+            )
+        held = self.batches()
+        if batch.number and batch._replace(number=batch.number - 1) not in held:
+            raise ValueError(
+                f"{self.folder} can't be continued: it lacks the previous batch of {batch.writer}."
+            )
+        return batch not in held
+
+    def upsert(self, rows: DataFrame, batch: Batch) -> None:
+        """Insert or replace rows, at most one per key, unless the table holds this very batch."""
+        if self.needs(batch):
+            version = self.next_version()
+            self._commit(rows, _Part(version, version, self.kind, batch))
             self._compact()
 
     def read(self) -> DataFrame:
@@ -56,13 +102,12 @@ class UpsertTable:
 
     def near(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys and of few others; no other rows are shuffled."""
-        parts = self._read(self._live_parts())
-        return self._newest([prefilter(rows, keys, self.key) for rows in parts])
+        return self._newest([*map(key_filter(keys, self.key), self._read(self._live_parts()))])
 
     def superseded(self) -> list[str]:
-        """The markers and folders that compaction has replaced, for a retention job to expire."""
+        """The markers and folders that are no longer read, for a retention job to expire."""
         parts = sorted(set(self._committed_parts()) - set(self._live_parts()))
-        return [f"{self.folder}/{path}" for part in parts for path in (f"_commits/{part}", part)]
+        return [f"{self.folder}/{path}" for part in parts for path in (part.marker, part)]
 
     def _compact(self) -> None:
         """Merge the newest parts. One that outweighs all after it, such as the bulk, is spared."""
@@ -72,15 +117,18 @@ class UpsertTable:
         sizes = [size_in_bytes(self.spark, f"{self.folder}/{part}") for part in parts]
         while len(parts) > 2 and sizes[0] > sum(sizes[1:]):
             parts, sizes = parts[1:], sizes[1:]
-        self._commit(self._merged(parts), _Part(parts[0].first, parts[-1].last))
+        whole = _Part(parts[0].first, parts[-1].last, self.kind, Batch(_COMPACTION, 0))
+        self._commit(self._merged(parts), whole)
 
     def _commit(self, rows: DataFrame, part: _Part) -> None:
+        # The large parts are laid out in key order, so that `near` skips most of their files.
+        if part.batch.writer in (_REPLACEMENT, _COMPACTION):
+            rows = rows.orderBy(self.key)
         rows.write.parquet(f"{self.folder}/{part}", mode="overwrite")
-        create_marker(self.spark, f"{self.folder}/_commits/{part}")
+        create_marker(self.spark, f"{self.folder}/{part.marker}")
 
     def _committed_parts(self) -> list[_Part]:
-        names = list_names(self.spark, f"{self.folder}/_commits")
-        return [_Part(*map(int, name.split("-"))) for name in names]
+        return [*map(_Part.of_marker, list_names(self.spark, f"{self.folder}/_commits"))]
 
     def _live_parts(self) -> list[_Part]:
         live: list[_Part] = []

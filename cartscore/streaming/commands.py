@@ -36,7 +36,8 @@ def run_profiles(
     cutoff: date = DEFAULT_CUTOFF,
 ) -> None:
     """Keep a profile store current as orders arrive."""
-    feed, lookups = Feed(spark, inbox, progress, interval), orders.prepare_lookups(spark, data_dir)
+    feed = Feed(spark, inbox, progress, interval)
+    lookups = orders.prepare_lookups(spark, data_dir, f"{progress}/lookups")
     orders.update_profiles(feed, lookups, store, cutoff).awaitTermination()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartscore.schemas import TABLES
 from cartscore.session import configured
-from cartscore.sources.upsert_table import UpsertTable
+from cartscore.sources.upsert_table import Batch, UpsertTable
 
 # No row may be dropped for being late, so state never expires. RocksDB keeps it off the heap, and
 # with a changelog each batch uploads only what it changed.
@@ -56,16 +56,30 @@ class Feed:
         with configured(self.spark, state):
             return writer.trigger(**trigger).option("checkpointLocation", self.progress).start()
 
-    def start_upserts(
-        self, aggregate: DataFrame, table: UpsertTable, first_version: int = 0
-    ) -> StreamingQuery:
-        """Start a stream that upserts the changed rows of an aggregate, one version per batch."""
+    def start_upserts(self, aggregate: DataFrame, table: UpsertTable) -> StreamingQuery:
+        """Start a stream that upserts the changed rows of an aggregate.
+
+        Its state covers only what it has read itself, so it refuses another stream's table.
+        """
 
         def upsert(changed: DataFrame, batch_no: int) -> None:
-            if first_version + batch_no < table.next_version():
+            batch = running_batch(changed.sparkSession, batch_no)
+            if any(held.writer != batch.writer for held in table.batches()):
+                raise ValueError(
+                    f"{table.folder} can't be continued without the progress folder that wrote it."
+                )
+            if table.needs(batch):
+                table.upsert(changed, batch)
+            else:
                 # The table has this batch already, but the state only advances by computing it.
                 changed.write.format("noop").mode("append").save()
-            else:
-                table.upsert(changed, first_version + batch_no)
 
         return self.start(aggregate.writeStream.outputMode("update").foreachBatch(upsert))
+
+
+def running_batch(spark: SparkSession, batch_no: int) -> Batch:
+    """A batch of the stream that calls this. Its id lasts as long as its progress folder."""
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if stream_id is None:
+        raise RuntimeError("Only a running stream has batches.")
+    return Batch(f"stream_{stream_id}", batch_no)

@@ -1,5 +1,6 @@
 """Streams of orders and payments that keep the clean, summary and profile tables current."""
 
+import hashlib
 from datetime import date
 from functools import partial
 
@@ -11,10 +12,10 @@ from cartscore.operators.cleaning import clean_orders
 from cartscore.operators.orders import OrderLookups, join_orders, summarise_payments
 from cartscore.operators.profiles import DEFAULT_CUTOFF
 from cartscore.session import in_parallel
-from cartscore.sources.folders import scratch_folder
-from cartscore.sources.tables import LOOKUP_SOURCES, read_tables, replace_table
+from cartscore.sources.folders import create_marker, exists, size_in_bytes
+from cartscore.sources.tables import LOOKUP_SOURCES, read_tables, replace_table, table_path
 from cartscore.sources.upsert_table import UpsertTable
-from cartscore.streaming.feeds import Feed
+from cartscore.streaming.feeds import Feed, running_batch
 
 _PAYMENT_SUMMARY = """
     order_id string, metodos_pago bigint, cuotas_maximas int,
@@ -39,20 +40,35 @@ def update_payment_summaries(feed: Feed, output: str) -> StreamingQuery:
     return feed.start_upserts(summaries, payment_summaries(feed.spark, output))
 
 
-def prepare_lookups(spark: SparkSession, data_dir: str) -> OrderLookups:
-    """Summarise the tables that orders are joined to once, so that no batch has to."""
-    lookups = OrderLookups.from_raw(read_tables(spark, data_dir, LOOKUP_SOURCES))
-    writes = [partial(replace_table, rows, scratch_folder(spark, "lookup")) for rows in lookups]
-    return OrderLookups(*in_parallel(spark, writes))
+def prepare_lookups(spark: SparkSession, data_dir: str, folder: str) -> OrderLookups:
+    """Summarise the tables that orders are joined to, in key order, so that no batch has to.
+
+    The summaries are kept in a folder, and serve again as long as the tables keep their files.
+    """
+    raw = read_tables(spark, data_dir, LOOKUP_SOURCES)
+    files = [
+        (sorted(rows.inputFiles()), size_in_bytes(spark, table_path(data_dir, table)))
+        for table, rows in raw.items()
+    ]
+    edition = f"{folder}/{hashlib.sha256(repr(files).encode()).hexdigest()[:32]}"
+    paths = [f"{edition}/{name}" for name in OrderLookups._fields]
+    if exists(spark, f"{edition}/finished"):
+        return OrderLookups(*map(spark.read.parquet, paths))
+    in_key_order = (rows.orderBy(rows.columns[0]) for rows in OrderLookups.from_raw(raw))
+    writes = [partial(replace_table, rows, path) for rows, path in zip(in_key_order, paths)]
+    lookups = OrderLookups(*in_parallel(spark, writes))
+    create_marker(spark, f"{edition}/finished")
+    return lookups
 
 
 def update_profiles(
     feed: Feed, lookups: OrderLookups, store: str, cutoff: date = DEFAULT_CUTOFF
 ) -> StreamingQuery:
-    """Keep a profile store current; a batch of orders rewrites only its buyers' profiles."""
+    """Add the feed's orders to what a store holds; a batch rewrites only its buyers' profiles."""
 
     def merge(orders: DataFrame, batch_no: int) -> None:
         current = CurrentProfiles(orders.sparkSession, store, cutoff)
-        current.add(join_orders(orders, *lookups.needed_by(orders)), batch_no)
+        batch = running_batch(orders.sparkSession, batch_no)
+        current.add(join_orders(orders, *lookups.needed_by(orders)), batch)
 
     return feed.start(feed.read("shop_orders").writeStream.foreachBatch(merge))

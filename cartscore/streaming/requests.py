@@ -72,6 +72,6 @@ def update_latest_scores(
         unrequested = scoring.score_complete(profiles, checkpoint).selectExpr(
             "*", "bigint(NULL) AS request_id", "CAST(NULL AS TIMESTAMP_NTZ) AS sent_at"
         )
-        table.upsert(unrequested.selectExpr(*_LATEST_SCORE), version=0)
+        table.replace(unrequested.selectExpr(*_LATEST_SCORE))
     latest = scoring.with_scores(requests.latest_requests(feed.read("score_requests")), checkpoint)
-    return feed.start_upserts(latest.selectExpr(*_LATEST_SCORE), table, first_version=1)
+    return feed.start_upserts(latest.selectExpr(*_LATEST_SCORE), table)

@@ -11,10 +11,11 @@ from cartscore.jobs import ingest
 from cartscore.plans.exports import profile_documents_export
 from cartscore.plans.inputs import store_path, stored_profiles
 from cartscore.schemas import PERSON, RAW_TABLES
+from cartscore.session import configured
 from cartscore.sources.csv_exports import MISSING_MARKERS, ExportError, read_export, write_csv
 from cartscore.sources.profile_store import read_profiles, save_profiles
 from tests.comparing import assert_same_rows, by_key, records
-from tests.rows import AWKWARD_TEXTS, frame, profile
+from tests.rows import AWKWARD_TEXTS, frame, profile, write_data_dir
 
 REVIEW_COLUMNS = RAW_TABLES["order_reviews"].names
 
@@ -39,15 +40,35 @@ def test_text_survives_in_a_file_from_another_tool(spark, tmp_path, line_end):
     assert_same_rows(read_export(spark, str(path), "order_reviews"), awkward_reviews())
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_columns_are_found_by_name_and_markers_become_null(spark, tmp_path, multiline):
+@pytest.mark.parametrize("colour", ["red", '"dark\nred"'])
+def test_columns_are_found_by_name_and_markers_become_null(spark, tmp_path, colour):
     lines = ["product_weight_g,colour,product_category_name,product_photos_qty,product_id"]
-    lines += [f'{marker},red,"{marker}",{marker},x' for marker in MISSING_MARKERS]
+    lines += [f'{marker},{colour},"{marker}",{marker},x' for marker in MISSING_MARKERS]
     (path := tmp_path / "products.csv").write_text("\n".join([*lines, "250.0,red, ,many,y"]))
-    products = read_export(spark, str(path), "products", multiline).collect()
+    products = read_export(spark, str(path), "products").collect()
     assert products == [("x", None, None, None)] * len(MISSING_MARKERS) + [("y", " ", None, 250)]
 
 
+def test_files_of_one_export_may_differ_in_their_line_ends(spark, tmp_path):
+    header = ",".join(RAW_TABLES["category_translation"].names)
+    files = {"a [1].csv": "\na,b\n", "b%20*.csv": '\r\nc,"d\r"\r\n', "c.csv": '\r\n"e\n",f\r\n'}
+    for name, body in files.items():
+        (tmp_path / name).write_text(header + body, newline="")
+    rows = read_export(spark, str(tmp_path), "category_translation").collect()
+    assert sorted(rows) == [("a", "b"), ("c", "d\r"), ("e\n", "f")]
+
+
+def test_one_large_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    cities = [text for text in AWKWARD_TEXTS if "\n" not in text] * 20
+    with (path := tmp_path / "points.csv").open("w", encoding="utf-8", newline="") as file:
+        rows = ([number, 0.5, 1.5, city, "SP"] for number, city in enumerate(cities))
+        csv.writer(file).writerows([RAW_TABLES["geolocation"].names, *rows])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        points = read_export(spark, str(path), "geolocation")
+        assert points.rdd.getNumPartitions() > 5
+        assert [row.geolocation_city for row in sorted(points.collect())] == cities
+
+
 def test_a_missing_file_or_column_is_named(spark, tmp_path):
     path = tmp_path / "sellers.csv"
     with pytest.raises(ExportError, match="sellers is missing"):
@@ -68,6 +89,38 @@ def test_ingestion_replaces_the_store_and_reports_what_it_read(spark, odd_dir, t
     assert "'shop_orders': 190" in caplog.text
 
 
+def test_an_ingest_counts_faults_and_falls_back_by_default(spark, tmp_path):
+    placed = {"customer_id": "c", "order_purchase_timestamp": "2018-01-02 00:00:00"}
+    early = placed | {"order_id": "c", "order_delivered_customer_date": "2018-01-01 23:00:00"}
+    data_dir = write_data_dir(
+        tmp_path / "tables",
+        shop_customers=[{"customer_id": "c", PERSON: "p"}],
+        shop_orders=[
+            placed | {"order_id": "a", "order_approved_at": "2018-01-02 00:00:01"},
+            placed | {"order_id": "b", "order_approved_at": "soon"},
+            early,
+            early,
+        ],
+        order_payments=[{"order_id": "a", "payment_value": value} for value in (-1.0, 0.0)],
+    )
+    paths = {table: str(tmp_path / f"my {table[::-1]}") for table in RAW_TABLES}
+    ingest.export_tables(spark, data_dir, paths, RAW_TABLES)
+    (store := tmp_path / "store").write_text("not a folder")
+    run = ingest.ingest_profiles(spark, paths, str(store))
+    assert run.saved[:2] == ("csv", f"{store}_backup")
+    assert sorted(run.report().where("section != 'rows'").collect()) == [
+        ("dirty", "approval_missing", 3, 0.75),
+        ("dirty", "delivery_negative", 2, 0.5),
+        ("dirty", "payment_reversal", 1, 0.5),
+        ("labels", "0", 1, 1.0),
+        ("labels", "1", 0, 0.0),
+        ("preview", "p", 4, None),
+    ]
+    del paths["sellers"]
+    with pytest.raises(ExportError, match="sellers is missing"):
+        ingest.ingest_profiles(spark, paths, str(store))
+
+
 def test_the_backup_takes_over_and_can_be_restored(spark, tmp_path, caplog):
     (tmp_path / "file").touch()
     store, backup = str(tmp_path / "file" / "store"), str(tmp_path / "backup")
@@ -76,7 +129,8 @@ def test_the_backup_takes_over_and_can_be_restored(spark, tmp_path, caplog):
     for _ in range(2):
         assert save_profiles(profiles, store, backup).sink == "csv"
     assert store in caplog.text and backup in caplog.text
-    assert records(ingest.restore_store(spark, backup, str(tmp_path / "new"))) == records(profiles)
+    restored = ingest.restore_store(spark, backup, str(tmp_path / "new"))
+    assert records(restored.orderBy(PERSON)) == records(profiles.orderBy(PERSON))
 
 
 def test_without_a_backup_a_failed_save_is_an_error(spark, tmp_path):

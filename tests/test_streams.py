@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cartscore.jobs.scoring import read_responses
 from cartscore.plans.cleaning import CLEAN_ORDERS_SQL
@@ -14,7 +15,7 @@ from cartscore.plans.profiles import CUSTOMER_PROFILES_SQL
 from cartscore.plans.requests import REQUEST_VERDICTS_SQL, RESPONSES_SQL
 from cartscore.plans.streams import DAILY_CAMPAIGN_SQL, LATEST_SCORES_SQL
 from cartscore.sources.profile_store import read_profiles
-from cartscore.sources.upsert_table import UpsertTable
+from cartscore.sources.upsert_table import Batch, UpsertTable
 from cartscore.streaming import commands
 from cartscore.streaming.feeds import Feed
 from cartscore.streaming.orders import payment_summaries, update_payment_summaries
@@ -54,6 +55,14 @@ def test_payment_summaries(spark, odd_dir, run_with_crash):
     assert_matches_sql(payment_summaries(spark, output).read(), ORDER_PAYMENTS_SUMMARY_SQL, odd_dir)
 
 
+def test_a_stream_without_its_state_refuses_the_earlier_table(spark, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    write_rows(Path(inbox, "a.parquet"), "order_payments", [{"order_id": "a", "payment_value": 1}])
+    commands.run_payment_summaries(spark, inbox, str(tmp_path / "progress"), output)
+    with pytest.raises(StreamingQueryException, match="without the progress folder"):
+        commands.run_payment_summaries(spark, inbox, str(tmp_path / "new"), output)
+
+
 def test_profiles(spark, odd_dir, run_with_crash):
     output = run_with_crash(commands.run_profiles, "shop_orders", odd_dir)
     assert_matches_sql(read_profiles(spark, output), CUSTOMER_PROFILES_SQL, odd_dir)
@@ -103,12 +112,12 @@ def test_upserts_survive_compaction_and_replays(spark, tmp_path):
     for version in range(8):
         ids = spark.range(version, 40, version) if version else spark.range(9000)
         rows = ids.selectExpr("id", f"{version} AS version").coalesce(1)
-        table.upsert(rows, version)
-        table.upsert(rows.selectExpr("id", "-1 AS version"), version)
+        table.upsert(rows, Batch("test", version))
+        table.upsert(rows.selectExpr("id", "-1 AS version"), Batch("test", version))
         expected |= dict(rows.collect())
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert sorted(table.near(spark.range(5, 8)).collect()) == [(5, 5), (6, 6), (7, 7)]
     assert str(tmp_path / "1-1") in table.superseded()
     assert str(tmp_path / "0-0") not in table.superseded()
-    with pytest.raises(ValueError, match="needs version 8"):
-        table.upsert(table.read(), 9)
+    with pytest.raises(ValueError, match="lacks the previous batch"):
+        table.upsert(table.read(), Batch("test", 9))
