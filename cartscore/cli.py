@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 from typing import Any
 
@@ -16,12 +17,14 @@ from cartscore.jobs import (
     deliveries,
     features,
     ingest,
+    monitoring,
     release,
     scoring,
     training,
 )
 from cartscore.models.training import TrainingSettings
 from cartscore.plans.catalogue import all_queries
+from cartscore.schemas import RAW_TABLES
 from cartscore.session import build_session
 from cartscore.sources.tables import replace_table
 from cartscore.streaming import commands as streams
@@ -46,6 +49,19 @@ def gate_release(spark: SparkSession, store: str, model: str, output: str) -> in
     return 0 if release.all_passed(report) else 1
 
 
+class _Exports(argparse.Action):
+    """Reads one folder, or a path for each table."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        paths = dict(value.partition("=")[::2] for value in values)
+        if paths.keys() <= RAW_TABLES.keys():
+            setattr(namespace, self.dest, paths)
+        elif len(values) == 1:
+            setattr(namespace, self.dest, values[0])
+        else:
+            parser.error(f"{option_string} takes paths for the tables {', '.join(RAW_TABLES)}")
+
+
 COMMANDS: dict[str, Callable[..., Any]] = {
     "ingest": ingest.ingest_profiles,
     "convert": ingest.convert_exports,
@@ -65,7 +81,10 @@ COMMANDS: dict[str, Callable[..., Any]] = {
     "trial": scoring.score_trial,
     "answer": scoring.answer_requests,
     "campaign": campaigns.publish_report,
+    "trial-reports": campaigns.publish_trial_reports,
     "contacts": campaigns.write_contact_lists,
+    "backtest": campaigns.backtest_campaign,
+    "drift": monitoring.report_drift,
     "chain": chain.run_chain,
     "stream-orders": streams.run_clean_orders,
     "stream-payments": streams.run_payment_summaries,
@@ -77,7 +96,11 @@ COMMANDS: dict[str, Callable[..., Any]] = {
 }
 
 _OPTIONS: dict[str, dict[str, Any]] = {
-    "exports": {"help": "folder of CSV exports, each named <table>.csv"},
+    "exports": {
+        "nargs": "+",
+        "action": _Exports,
+        "help": "folder of CSV exports, each named <table>.csv; or TABLE=PATH for each table",
+    },
     "data_dir": {"help": "folder of Parquet tables, each named <table>.parquet"},
     "delivery": {"help": "data folder with the new shop_orders and order_reviews"},
     "store": {"help": "the profile store"},
@@ -91,9 +114,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "progress": {"help": "folder in which the stream keeps its position and state"},
     "interval": {"help": "time between batches, such as '1 minute'; else end once caught up"},
     "tables": {"nargs": "+", "help": "the tables to convert"},
-    "single_line": {"nargs": "+", "help": "exports without line breaks, which can be split"},
     "cutoff": {"type": date.fromisoformat, "help": "day to which tenure and recency are measured"},
     "cutoffs": {"type": date.fromisoformat, "nargs": "+", "help": "the days of the snapshots"},
+    "months": {"type": int, "help": "how long after a cutoff its outcomes are measured"},
     "number": {"type": int, "help": "the delivery's number, from 1"},
     "run_id": {"help": "an unfinished training run to continue"},
     "stop_after": {"type": int, "help": "pause once this many epochs are logged"},
@@ -105,7 +128,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 # The fields of `TrainingSettings` that commands which train offer as options.
-_TRAINING_OPTIONS = ("epochs", "batch_size", "learning_rate", "weight_decay", "test_share", "seed")
+_TRAINING_OPTIONS = [
+    field.name for field in fields(TrainingSettings) if isinstance(field.default, int | float)
+]
 
 
 def _flag(option: str) -> str:
@@ -145,6 +170,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         log.error("%s: %s", command, refusal)
         return 2
+    if isinstance(result, ingest.IngestRun):
+        result = result.report()
     if isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=False)
     return result if isinstance(result, int) else 0

@@ -1,12 +1,18 @@
-"""What a credit campaign is planned with: its report and its contact lists."""
+"""What a credit campaign is planned with: its reports, contact lists and backtest."""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartscore.operators import campaigns, scoring
+from cartscore.operators.profiles import snapshots_with_outcomes
+from cartscore.schemas import MEASURES, PERSON
 from cartscore.session import cached
 from cartscore.sources.checkpoints import load_in_service
 from cartscore.sources.profile_store import read_profiles
-from cartscore.sources.tables import replace_json, replace_table
+from cartscore.sources.tables import PROFILE_SOURCES, read_tables, replace_json, replace_table
 
 
 def publish_report(
@@ -22,6 +28,39 @@ def publish_report(
         return replace_json(campaigns.campaign_summary(scores), output)
 
 
+def publish_trial_reports(
+    spark: SparkSession, store: str, model: str, output: str, limit: int = 50
+) -> DataFrame:
+    """Cut the whole store into trial batches, and write each one's campaign report as JSON.
+
+    An unscorable profile keeps its place in its batch. A `limit` of 0 makes one batch of all.
+    """
+    profiles = read_profiles(spark, store).select(PERSON, *MEASURES, "region")
+    checkpoint = load_in_service(spark, model)
+    if limit == 0:
+        with cached(scoring.published(scoring.score_complete(profiles, checkpoint))) as scores:
+            batch = "1L AS batch_no", f"{profiles.count()}L AS profiles"
+            return replace_json(campaigns.campaign_summary(scores).selectExpr(*batch, "*"), output)
+    batches = scoring.in_trial_batches(profiles, limit)
+    scored = scoring.with_scores(batches.withColumn("complete", scoring.is_scorable()), checkpoint)
+    counted = scored.withColumn("segmento", F.when(F.col("complete"), F.col("segmento")))
+    return replace_json(campaigns.batch_summaries(counted), output)
+
+
+def backtest_campaign(
+    spark: SparkSession,
+    data_dir: str,
+    model: str,
+    output: str,
+    cutoffs: Sequence[date],
+    months: int = 3,
+) -> DataFrame:
+    """Score people as they stood at past cutoffs, and report what each segment did afterwards."""
+    people = snapshots_with_outcomes(read_tables(spark, data_dir, PROFILE_SOURCES), cutoffs, months)
+    scored = scoring.with_scores(people, load_in_service(spark, model))
+    return replace_table(campaigns.backtest(scored, cutoffs), output)
+
+
 def write_contact_lists(spark: SparkSession, store: str, model: str, output: str) -> DataFrame:
     """Rank all credit candidates and replace the contact lists, one folder per region."""
     scored = scoring.score_complete(read_profiles(spark, store), load_in_service(spark, model))

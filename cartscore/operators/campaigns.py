@@ -1,6 +1,7 @@
 """Campaign reports over scored profiles."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -145,11 +146,56 @@ def campaign_summary(scored: DataFrame, listed: int = LISTED_CANDIDATES) -> Data
             top_candidatos="sort_array(collect_list(candidate))",
         )
     )
+    return totals.select(*_summary_columns())
+
+
+def _summary_columns() -> list[Column]:
     distribution = "transform(sizes, s -> struct(s.segmento AS segmento, -s.place AS clientes))"
-    return totals.select(
-        "total_evaluados",
+    return [
+        F.col("total_evaluados"),
         F.expr(distribution).alias("distribucion_segmentos"),
-        "candidatos_credito",
+        F.col("candidatos_credito"),
         conversion_rate("candidatos_credito", "total_evaluados").alias("tasa_conversion"),
-        "top_candidatos",
+        F.col("top_candidatos"),
+    ]
+
+
+def batch_summaries(scored: DataFrame, listed: int = LISTED_CANDIDATES) -> DataFrame:
+    """`campaign_summary` for each small batch with a `batch_no`, and its number of `profiles`.
+
+    A row with a null segment counts only as a profile. Batch 1 is reported even if it is empty.
+    """
+    first_batch = scored.sparkSession.range(1, 2, numPartitions=1).toDF("batch_no")
+    sizes = ", ".join(
+        f"struct(-count_if(segmento = '{name}') AS place, '{name}' AS segmento)"
+        for name in SEGMENTS
+    )
+    candidates = F.sort_array(F.collect_list(F.when(is_candidate(), F.struct(*SCORE.names))))
+    totals = named(
+        profiles=f"count({PERSON})",
+        total_evaluados="count(segmento)",
+        sizes=f"sort_array(filter(array({sizes}), size -> size.place < 0))",
+        candidatos_credito=F.count_if(is_candidate()),
+        top_candidatos=F.slice(candidates, 1, listed),
+    )
+    batches = scored.unionByName(first_batch, allowMissingColumns=True).groupBy("batch_no")
+    return batches.agg(*totals).select("batch_no", "profiles", *_summary_columns())
+
+
+def backtest(scored: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """What every segment of each cutoff went on to do, from scored `snapshots_with_outcomes`."""
+    every_line = small_frame(
+        scored.sparkSession,
+        ({"cutoff": cutoff, "segmento": name} for cutoff in cutoffs for name in SEGMENTS),
+        "cutoff date, segmento string",
+    )
+    outcomes = named(
+        customers=f"count({PERSON})",
+        buyers="count_if(bought)",
+        card_buyers="count_if(paid_by_card)",
+        later_value="double(coalesce(sum(later_cents), 0)) / 100",
+        not_yet_prone=f"count_if({LABEL} = 0)",
+        became_prone=f"count_if({LABEL} = 0 AND later_label = 1)",
     )
+    lines = scored.unionByName(every_line, allowMissingColumns=True).groupBy("cutoff", "segmento")
+    return lines.agg(*outcomes).withColumn("card_rate", share("card_buyers", "customers"))

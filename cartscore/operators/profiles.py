@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartscore.functions.columns import as_rows, flag, named
@@ -67,6 +67,7 @@ _MERGES = {
     "max": "greatest({a}, {b})",
 }
 
+_LABEL_TOTALS = ("orders", "card_used", "ticket_sum", "ticket_count", "ticket_max")
 _CENTS = {"ticket_cents": "ticket_total", "freight_cents": "flete_total"}
 
 # A person's history in terms of their totals. Unknown values are null.
@@ -92,14 +93,21 @@ def person_totals(
     orders: DataFrame, totals: Iterable[str] = TOTALS, by: Sequence[str] = ()
 ) -> DataFrame:
     """Fold rows of `join_orders` into the named totals. Orders without a person drop out."""
+    return _by_person(orders, *by).agg(*_folds(totals))
+
+
+def _by_person(orders: DataFrame, *by: str) -> GroupedData:
     in_cents = {name: cents(amount) for name, amount in _CENTS.items() if amount in orders.columns}
-    folds = {name: f"{TOTALS[name].fold}({TOTALS[name].contribution})" for name in totals}
-    return (
-        orders.where(f"{PERSON} IS NOT NULL")
-        .select("*", *named(**in_cents))
-        .groupBy(PERSON, *by)
-        .agg(*named(**folds))
-    )
+    of_people = orders.where(f"{PERSON} IS NOT NULL")
+    return of_people.select("*", *named(**in_cents)).groupBy(PERSON, *by)
+
+
+def _folds(totals: Iterable[str], where: str | None = None, prefix: str = "") -> list[Column]:
+    only = f"FILTER (WHERE {where})" if where else ""
+    return [
+        F.expr(f"{TOTALS[name].fold}({TOTALS[name].contribution}) {only} AS {prefix}{name}")
+        for name in totals
+    ]
 
 
 def add_totals(changes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -112,11 +120,12 @@ def add_totals(changes: DataFrame, stored: DataFrame) -> DataFrame:
     return both.selectExpr(PERSON, *merged, "stored.orders IS NOT NULL AS was_stored")
 
 
-def _prone_to_credit() -> Column:
+def _prone_to_credit(prefix: str = "") -> Column:
     """The label: a repeat buyer who used a card and once spent over 1.5 times their mean ticket."""
+    orders, card_used, total, count, largest = (prefix + name for name in _LABEL_TOTALS)
     # Multiplied out in whole cents, so that a ticket of exactly 1.5 times the mean never passes.
-    stands_out = "2 * CAST(ticket_max AS DECIMAL(19)) * ticket_count > 3 * ticket_sum"
-    return flag(F.expr(f"orders >= 2 AND card_used = 1 AND {stands_out}"))
+    stands_out = f"2 * CAST({largest} AS DECIMAL(19)) * {count} > 3 * {total}"
+    return flag(F.expr(f"{orders} >= 2 AND {card_used} = 1 AND {stands_out}"))
 
 
 def histories(totals: DataFrame) -> DataFrame:
@@ -163,6 +172,35 @@ def build_snapshots(raw: Mapping[str, DataFrame], cutoffs: Iterable[date]) -> Da
     return with_profile(totals, midnight).select("cutoff", *PROFILE.names)
 
 
+def snapshots_with_outcomes(
+    raw: Mapping[str, DataFrame], cutoffs: Iterable[date], months: int
+) -> DataFrame:
+    """`build_snapshots`, with what each person went on to do in the next months.
+
+    That is whether they `bought` and `paid_by_card`, their `later_cents`, and the `later_label`
+    that they had by then. Past and future are folded in one aggregate, without a join.
+    """
+    placed, midnight = "order_purchase_timestamp", "CAST(cutoff AS TIMESTAMP_NTZ)"
+    until_horizon = (
+        joined_orders(raw)
+        .withColumn("cutoff", F.explode(F.lit(sorted(set(cutoffs)))))
+        .where(f"{placed} < CAST(add_months(cutoff, {months}) AS TIMESTAMP_NTZ)")
+    )
+    totals = _by_person(until_horizon, "cutoff").agg(
+        *_folds(TOTALS, where=f"{placed} < {midnight}"),
+        *_folds(_LABEL_TOTALS, where=f"{placed} >= {midnight}", prefix="later_"),
+        *_folds(_LABEL_TOTALS, prefix="final_"),
+    )
+    outcomes = named(
+        bought="later_orders IS NOT NULL",
+        paid_by_card="later_card_used <=> 1",
+        later_cents="coalesce(later_ticket_sum, 0)",
+        later_label=_prone_to_credit("final_"),
+    )
+    known = with_profile(totals.where("orders IS NOT NULL"), F.expr(midnight))
+    return known.select("cutoff", *PROFILE.names, *outcomes)
+
+
 def credit_labels(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Each person's label alone, which needs neither products, reviews nor geolocation."""
     orders = join_orders(
@@ -171,8 +209,7 @@ def credit_labels(raw: Mapping[str, DataFrame]) -> DataFrame:
         summarise_amounts(raw["order_items"]),
         summarise_payments(raw["order_payments"]),
     )
-    needed = ("orders", "card_used", "ticket_sum", "ticket_count", "ticket_max")
-    return person_totals(orders, needed).select(PERSON, _prone_to_credit().alias(LABEL))
+    return person_totals(orders, _LABEL_TOTALS).select(PERSON, _prone_to_credit().alias(LABEL))
 
 
 def label_distribution(profiles: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""From profiles to probabilities, scores and segments. Nothing here shuffles."""
+"""From profiles to probabilities, scores and segments. Scoring itself never shuffles."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
@@ -11,6 +11,7 @@ from cartscore.functions.numbers import sigmoid
 from cartscore.functions.segments import credit_score, segment, segment_reason
 from cartscore.models.checkpoint import Checkpoint
 from cartscore.operators.features import with_serving_features
+from cartscore.operators.ordering import in_ranges, with_running_totals
 from cartscore.schemas import LABEL, MEASURES, PERSON, SCORE
 from cartscore.session import small_frame
 
@@ -71,11 +72,22 @@ def published(scored: DataFrame) -> DataFrame:
 
 def trial_batch(profiles: DataFrame, limit: int) -> DataFrame:
     """The first profiles in id order, for trying a model out; a limit of 0 takes all of them."""
-    if not 0 <= limit <= LARGEST_TRIAL:
-        raise ValueError(f"A trial batch takes up to {LARGEST_TRIAL} profiles, not {limit}.")
+    _require_trial_size(limit, least=0)
     return profiles.orderBy(PERSON).limit(limit) if limit else profiles
 
 
+def in_trial_batches(profiles: DataFrame, limit: int) -> DataFrame:
+    """Cut all profiles, in id order, into trial batches with a `batch_no` from 1."""
+    _require_trial_size(limit, least=1)
+    ranked = with_running_totals(in_ranges(profiles, PERSON))
+    return ranked.selectExpr(*profiles.columns, f"(running_rows - 1) DIV {limit} + 1 AS batch_no")
+
+
+def _require_trial_size(limit: int, least: int) -> None:
+    if not least <= limit <= LARGEST_TRIAL:
+        raise ValueError(f"A trial batch takes up to {LARGEST_TRIAL} profiles, not {limit}.")
+
+
 def score_records(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], checkpoint: Checkpoint
 ) -> DataFrame:

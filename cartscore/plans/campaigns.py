@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartscore.jobs.campaigns import publish_report, write_contact_lists
+from cartscore.jobs.campaigns import (
+    backtest_campaign,
+    publish_report,
+    publish_trial_reports,
+    write_contact_lists,
+)
 from cartscore.operators import campaigns, comparisons
-from cartscore.plans.features import SCORABLE_INPUTS_SQL
+from cartscore.plans.features import SCORABLE_INPUTS_SQL, serving_inputs_sql
 from cartscore.plans.inputs import model_path, scored_profiles, store_path, stored_profiles
+from cartscore.plans.orders import ORDERS_ENRICHED_SQL
+from cartscore.plans.profiles import PROFILE_SNAPSHOTS_SQL, SNAPSHOT_CUTOFFS
 from cartscore.plans.scoring import SCORE_COLUMNS_SQL, SCORED_PROFILES_SQL, scores_sql, segment_sql
 from cartscore.sources.checkpoints import load_newest
 from cartscore.sources.folders import scratch_folder
@@ -20,7 +27,10 @@ _BEST_FIRST_SQL = "ORDER BY score_credito DESC, customer_unique_id"
 def campaign_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the campaign report as JSON, and return it with its candidates in short form."""
     output = scratch_folder(spark, "campaign")
-    report = publish_report(spark, store_path(data_dir), model_path(data_dir), output)
+    return _shortened(publish_report(spark, store_path(data_dir), model_path(data_dir), output))
+
+
+def _shortened(report: DataFrame) -> DataFrame:
     short = "c -> struct(c.customer_unique_id, c.score_credito, c.segmento)"
     return report.withColumn("top_candidatos", F.expr(f"transform(top_candidatos, {short})"))
 
@@ -43,6 +53,72 @@ FROM scored
 """
 
 
+def trial_campaign_report(spark: SparkSession, data_dir: str, limite: int = 50) -> DataFrame:
+    """The campaign report of every `limite` consecutive profiles, at most 500; 0 takes all."""
+    locations = store_path(data_dir), model_path(data_dir), scratch_folder(spark, "trials")
+    return _shortened(publish_trial_reports(spark, *locations, limite))
+
+
+TRIAL_REPORTS_SQL = f"""
+WITH placed AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY customer_unique_id) + 49) // 50 AS batch_no,
+        customer_unique_id, score_credito, segmento
+    FROM stored_profiles LEFT JOIN ({SCORED_PROFILES_SQL}) USING (customer_unique_id)
+), sizes AS (
+    SELECT batch_no, list(struct_pack(segmento, clientes) ORDER BY clientes DESC, segmento) AS sizes
+    FROM (
+        SELECT batch_no, segmento, count(*) AS clientes FROM placed
+        WHERE segmento IS NOT NULL GROUP BY 1, 2
+    ) GROUP BY 1
+)
+SELECT batch_no, count(customer_unique_id) AS profiles, count(segmento) AS total_evaluados,
+    coalesce(any_value(sizes.sizes), []) AS distribucion_segmentos,
+    count(*) FILTER ({IS_CANDIDATE_SQL}) AS candidatos_credito,
+    floor(10000 * candidatos_credito / greatest(total_evaluados, 1) + 0.5) / 10000
+        AS tasa_conversion,
+    coalesce(
+        list(struct_pack(customer_unique_id, score_credito, segmento) ORDER BY customer_unique_id)
+            FILTER ({IS_CANDIDATE_SQL}), []
+    )[:10] AS top_candidatos
+FROM (FROM placed UNION ALL BY NAME SELECT 1 AS batch_no) LEFT JOIN sizes USING (batch_no)
+GROUP BY batch_no
+"""
+
+
+def campaign_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each segment, as scored at the start of a quarter of 2018, did in that quarter."""
+    output = scratch_folder(spark, "backtest")
+    return backtest_campaign(spark, data_dir, model_path(data_dir), output, SNAPSHOT_CUTOFFS[:-1])
+
+
+CAMPAIGN_BACKTEST_SQL = f"""
+WITH snapshots AS MATERIALIZED ({PROFILE_SNAPSHOTS_SQL}), quarters(cutoff, next_cutoff) AS (
+    VALUES (DATE '2018-01-01', DATE '2018-04-01'), (DATE '2018-04-01', DATE '2018-07-01'),
+        (DATE '2018-07-01', DATE '2018-10-01')
+), later AS (
+    SELECT cutoff, customer_unique_id, true AS bought, max(uso_credito) AS card,
+        sum(ticket_total) AS spent
+    FROM ({ORDERS_ENRICHED_SQL}) JOIN quarters
+        ON order_purchase_timestamp >= cutoff AND order_purchase_timestamp < next_cutoff
+    GROUP BY 1, 2
+), next_labels AS (
+    SELECT cutoff AS next_cutoff, customer_unique_id, propenso_credito AS next_label FROM snapshots
+), lines AS (
+    SELECT *, unnest(['REVISAR', 'PREMIUM', 'CANDIDATO', 'POTENCIAL', 'NO_CANDIDATO']) AS segmento
+    FROM quarters
+)
+SELECT cutoff, segmento, count(customer_unique_id) AS customers, count(bought) AS buyers,
+    count(*) FILTER (card = 1) AS card_buyers, coalesce(sum(spent), 0) AS later_value,
+    count(*) FILTER (propenso_credito = 0) AS not_yet_prone,
+    count(*) FILTER (propenso_credito < next_label) AS became_prone,
+    card_buyers / greatest(customers, 1) AS card_rate
+FROM lines LEFT JOIN ({scores_sql(serving_inputs_sql("FROM snapshots"))}) USING (cutoff, segmento)
+LEFT JOIN later USING (cutoff, customer_unique_id)
+LEFT JOIN next_labels USING (next_cutoff, customer_unique_id)
+GROUP BY cutoff, segmento
+"""
+
+
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, share and rank of each segment."""
     return campaigns.segment_distribution(scored_profiles(spark, data_dir))

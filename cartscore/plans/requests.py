@@ -1,13 +1,14 @@
-"""The log of JSON scoring requests: validated, completed and answered."""
+"""The log of JSON scoring requests: validated, completed, answered and watched for drift."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartscore.jobs.monitoring import report_drift
 from cartscore.jobs.scoring import answer_requests
 from cartscore.operators import requests
 from cartscore.plans.cleaning import DECIMAL_PATTERN_SQL
 from cartscore.plans.features import serving_inputs_sql
-from cartscore.plans.inputs import model_path
-from cartscore.plans.scoring import SCORE_COLUMNS_SQL, scores_sql
+from cartscore.plans.inputs import model_path, store_path
+from cartscore.plans.scoring import SCORE_COLUMNS_SQL, SCORED_PROFILES_SQL, scores_sql
 from cartscore.schemas import MEASURES
 from cartscore.sources.folders import scratch_folder
 from cartscore.sources.tables import read_table, replace_table, table_path
@@ -89,3 +90,41 @@ def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORED_REQUESTS_SQL = scores_sql(serving_inputs_sql(_ACCEPTED_SQL))
 
 RESPONSES_SQL = f"SELECT request_id, {SCORE_COLUMNS_SQL} FROM ({SCORED_REQUESTS_SQL})"
+
+
+def drift_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write how far each week's requests are from the store in every measure, region and score."""
+    log, output = table_path(data_dir, "score_requests"), scratch_folder(spark, "drift")
+    return report_drift(spark, store_path(data_dir), log, model_path(data_dir), output)
+
+
+_VARIABLES_SQL = f"""
+    unnest({[*MEASURES, "score_credito", "region"]}) AS variable,
+    unnest([{", ".join(MEASURES)}, score_credito, 0]::DOUBLE[]) AS value, region
+"""
+_BIN_SQL = "if(variable = 'region', region, len([e FOR e IN edges IF e < value])::VARCHAR) AS bin"
+
+WEEKLY_DRIFT_SQL = f"""
+WITH base AS MATERIALIZED (SELECT {_VARIABLES_SQL} FROM ({SCORED_PROFILES_SQL})),
+asked AS MATERIALIZED (
+    SELECT date_trunc('week', sent_at)::DATE AS week_start, {_VARIABLES_SQL}
+    FROM ({SCORED_REQUESTS_SQL})
+), deciles AS (
+    SELECT variable, len(sorted) AS n, [sorted[(k * n + 9) // 10] FOR k IN range(1, 10)] AS edges
+    FROM (SELECT variable, list(value ORDER BY value) AS sorted FROM base GROUP BY 1)
+), weeks AS (
+    SELECT week_start, variable, count(*) AS requests FROM asked GROUP BY 1, 2
+), shares AS (
+    SELECT week_start, variable, requests, greatest(sum(b) / n, 0.0001) AS b,
+        greatest(sum(r) / requests, 0.0001) AS r
+    FROM (
+        SELECT *, {_BIN_SQL}
+        FROM (
+            SELECT *, 1 AS b, 0 AS r FROM base JOIN weeks USING (variable) UNION ALL BY NAME
+            SELECT *, 0 AS b, 1 AS r FROM asked JOIN weeks USING (week_start, variable)
+        ) JOIN deciles USING (variable)
+    ) GROUP BY week_start, variable, requests, n, bin
+)
+SELECT week_start, variable, requests, sum((r - b) * ln(r / b)) AS psi, psi > 0.25 AS drifted
+FROM shares GROUP BY 1, 2, 3
+"""

@@ -59,6 +59,15 @@ def test_the_commands_lead_from_exports_to_a_release(spark, tiny_dir, tmp_path):
     assert_matches_sql(scores.select(PERSON), people, tiny_dir)
 
 
+def test_the_ingest_command_takes_paths_and_previews(spark, tiny_dir, tmp_path, capsys, caplog):
+    paths = {table: str(tmp_path / f"day=1/{table.upper()}") for table in RAW_TABLES}
+    export_tables(spark, tiny_dir, paths, RAW_TABLES)
+    pairs = map("=".join, paths.items())
+    assert main(["ingest", "--store", str(tmp_path / "store"), "--exports", *pairs]) == 0
+    assert "payment_reversal" in capsys.readouterr().out
+    assert caplog.text.count("'dias_desde_ultima_compra'") == 3
+
+
 def test_a_query_is_run_by_name(spark, tiny_dir, tmp_path):
     assert command("query", name="class_imbalance", data_dir=tiny_dir, output=tmp_path) == 0
     assert_matches_sql(spark.read.parquet(str(tmp_path)), CLASS_IMBALANCE_SQL, tiny_dir)

@@ -21,6 +21,7 @@ from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
     exports.ingest_profiles_job: exports.INGESTED_PROFILES_SQL,
+    exports.ingest_run_report: exports.INGEST_REPORT_SQL,
     exports.load_source_files: exports.MISSING_VALUES_SQL,
     exports.reviews_csv_to_table: exports.CONVERTED_REVIEWS_SQL,
     exports.profile_csv_fallback: exports.PROFILE_BACKUP_SQL,
@@ -62,6 +63,7 @@ STATEMENTS = {
     requests.validate_requests: requests.REQUEST_VERDICTS_SQL,
     requests.request_defaults: requests.REQUEST_PROFILES_SQL,
     requests.score_requests_job: requests.RESPONSES_SQL,
+    requests.drift_monitoring_job: requests.WEEKLY_DRIFT_SQL,
     evaluation.model_auroc: evaluation.AUROC_SQL,
     evaluation.model_average_precision: evaluation.AVERAGE_PRECISION_SQL,
     evaluation.metrics_by_region: evaluation.METRICS_BY_REGION_SQL,
@@ -74,6 +76,8 @@ STATEMENTS = {
     evaluation.score_cut_for_recall: evaluation.SCORE_CUTS_SQL,
     evaluation.release_checks_job: evaluation.RELEASE_CHECKS_SQL,
     campaigns.campaign_report_job: campaigns.CAMPAIGN_REPORT_SQL,
+    campaigns.trial_campaign_report: campaigns.TRIAL_REPORTS_SQL,
+    campaigns.campaign_backtest_job: campaigns.CAMPAIGN_BACKTEST_SQL,
     campaigns.segment_distribution: campaigns.SEGMENT_DISTRIBUTION_SQL,
     campaigns.segments_by_region: campaigns.SEGMENTS_BY_REGION_SQL,
     campaigns.score_bands: campaigns.SCORE_BANDS_SQL,
@@ -85,6 +89,7 @@ STATEMENTS = {
     streams.stream_clean_orders: cleaning.CLEAN_ORDERS_SQL,
     streams.stream_order_payments: orders.ORDER_PAYMENTS_SUMMARY_SQL,
     streams.stream_customer_profiles: profiles.CUSTOMER_PROFILES_SQL,
+    streams.shared_profile_store_job: streams.STORE_STAGES_SQL,
     streams.stream_score_requests: requests.RESPONSES_SQL,
     streams.stream_daily_campaign: streams.DAILY_CAMPAIGN_SQL,
     streams.stream_latest_scores: streams.LATEST_SCORES_SQL,
