@@ -17,10 +17,10 @@ ODD_TEXTS = [
     "twice",
     "twice",
     "  Two  spaces,\r\nthen" + " " * 53 + "many ",
-    "ÉCOLE İstanbul ΟΔΟΣ Straße é ́a ﬁn",
-    "no break em\u0085next\x1cfile",
-    "日本語のテキスト 🙂👩‍👩‍👧 \U0001d518 \U0010fffd",
-    "nul\x00byte � ▁mark▁▁",
+    "ÉCOLE İstanbul ΟΔΟΣ Straße e\u0301 \u0301a ﬁn",
+    "no\u00a0break\u2003em\u0085next\x1cfile",
+    "日本語のテキスト 🙂👩\u200d👩\u200d👧 \U0001d518 \U0010fffd",
+    "nul\x00byte \ufffd ▁mark▁▁",
     "<s></s><unk><0x41> <|endoftext|>a<|startoftext|>",
     "it's 1234.50 'll ##end",
     "x" * 70_000,
