@@ -1,4 +1,4 @@
-"""The exact Jaccard self-join on word shingles, as classes of near duplicates.
+"""The exact Jaccard self-join on word shingles, as classes of near duplicates or as pairs.
 
 1. Each document is sketched, and of documents with equal sets only the first goes on.
 2. The sketches' blocks are joined per size band. Similar sets always share a block.
@@ -61,15 +61,18 @@ def near_duplicate_classes(
     Other columns are ignored. A tile holds about `tile_weight` shingles on each of its two sides.
     """
     texts = documents.select(F.col(key).cast("bigint"), whole_text(text)).toDF("doc_id", "text")
-    sketches = _sketches(texts, similarity)
-    sets = _with_originals(sketches)
-    members = _neighbourhoods(sketches, sets, tile_weight)
+    sets, members = _candidates(texts, similarity, tile_weight)
+
+    def merges(tiles: DataFrame) -> DataFrame:
+        return _links(texts, tiles, similarity, merging=True).drop("jaccard")
 
-    classes = connected_components(_links(texts, _own_tiles(members), similarity))
+    classes = connected_components(merges(_own_tiles(members)))
     divided = members.where("tiles > 1")
     if not divided.isEmpty():
-        tiles = _crossing_tiles(divided, classes, tile_weight)
-        if not (further := stored(_links(texts, tiles, similarity), "links")).isEmpty():
+        classed = divided.join(classes, F.col("doc_id") == F.col("node"), "left")
+        classed = classed.withColumn("class", F.coalesce("component", "doc_id"))
+        tiles = _crossing_tiles(classed, tile_weight)
+        if not (further := stored(merges(tiles), "links")).isEmpty():
             classes = connected_components(classes.union(further))
 
     placed = sets.join(classes, F.col("original") == F.col("node"), "left")
@@ -77,6 +80,26 @@ def near_duplicate_classes(
     return placed.select("doc_id", "n_shingles", component)
 
 
+def similar_pairs(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    tile_weight: int = 400_000,
+    key: str = "doc_id",
+    text: str = "text",
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between unequal sets as `low`, `high` and `jaccard`, and who has which set.
+
+    A set is named by the first document that has it, which the second table gives as each row's
+    `original`. Odd rows are treated as in `near_duplicate_classes`. Prefer that where the classes
+    suffice, since here a family of near copies has as many links as pairs.
+    """
+    texts = documents.select(F.col(key).cast("bigint"), whole_text(text)).toDF("doc_id", "text")
+    sets, members = _candidates(texts, similarity, tile_weight)
+    divided = members.where("tiles > 1").withColumn("class", F.col("doc_id"))
+    tiles = _own_tiles(members).union(_crossing_tiles(divided, tile_weight))
+    return _links(texts, tiles, similarity, merging=False).distinct(), sets
+
+
 def drop_near_duplicates(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
@@ -90,6 +113,14 @@ def drop_near_duplicates(
     return documents.join(later, documents[key] == later["doc_id"], "anti")
 
 
+def _candidates(
+    texts: DataFrame, similarity: Similarity, tile_weight: int
+) -> tuple[DataFrame, DataFrame]:
+    sketches = _sketches(texts, similarity)
+    sets = _with_originals(sketches)
+    return sets, _neighbourhoods(sketches, sets, tile_weight)
+
+
 def _commonness(texts: DataFrame, width: int) -> Commonness:
     """Boilerplate shingles. They steer which blocks are joined, and never change the result."""
 
@@ -156,14 +187,12 @@ def _own_tiles(members: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "doc_id AS class", "true AS is_left", "true AS is_right")
 
 
-def _crossing_tiles(members: DataFrame, classes: DataFrame, tile_weight: int) -> DataFrame:
+def _crossing_tiles(classed: DataFrame, tile_weight: int) -> DataFrame:
     """Tiles that bring each stray, a member outside the largest class, together with all others.
 
     Strays fill the first strips of a neighbourhood and the largest class the rest. There is a tile
     for each pair of strips that isn't wholly of that class.
     """
-    classed = members.join(classes, F.col("doc_id") == F.col("node"), "left")
-    classed = classed.selectExpr("leader", "doc_id", "weight", "nvl(component, doc_id) AS class")
     weights = classed.groupBy("leader", "class").agg(F.sum("weight").alias("weight"))
     layouts = weights.groupBy("leader").agg(
         F.max(F.struct("weight", "class"))["class"].alias("largest"),
@@ -187,27 +216,30 @@ def _crossing_tiles(members: DataFrame, classes: DataFrame, tile_weight: int) ->
     )
 
 
-def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of classes to merge. Texts are shingled again, as they are smaller than their sets."""
+def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity, merging: bool) -> DataFrame:
+    """The links in each tile; if `merging`, only as many as it takes to connect its classes.
+
+    Texts are shuffled and shingled again, as they are smaller than their sets.
+    """
+    link_type = pa.struct({"low": pa.int64(), "high": pa.int64(), "jaccard": pa.float64()})
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_tiles(batches):
-            sets = ShingleSets.of(batch["text"], similarity.width)
-            classes, left, right = (
-                batch[name].to_numpy(zero_copy_only=False)
-                for name in ("class", "is_left", "is_right")
-            )
-            merged = classes.copy()
+            sets, links = ShingleSets.of(batch["text"], similarity.width), []
+            columns = [np.array(batch[name]) for name in ("class", "is_left", "is_right")]
             for start, end in pairwise(_tile_offsets(batch)):
-                sides = classes[start:end], left[start:end], right[start:end]
+                classes, left, right = (column[start:end] for column in columns)
                 tile = sets.rows(start, end)
-                merged[start:end] = tile.merge_similar(*sides, similarity.threshold)
-            yield pa.record_batch({"class": classes, "merged": merged}).filter(merged != classes)
+                for found in tile.similar_pairs(classes, left, right, similarity.threshold):
+                    links.append(found)
+                    if merging:
+                        classes[classes == found[1]] = found[0]
+            yield pa.RecordBatch.from_struct_array(pa.array(links, link_type))
 
     tiles = stored(tiles, "tiles")
     rows = prefilter(texts, tiles, "doc_id").join(tiles, "doc_id").drop("doc_id")
     gathered = rows.repartition("tile").sortWithinPartitions("tile", "class")
-    return gathered.mapInArrow(link, "class bigint, merged bigint")
+    return gathered.mapInArrow(link, "low bigint, high bigint, jaccard double")
 
 
 def _tile_offsets(batch: pa.RecordBatch) -> list[int]:

@@ -9,6 +9,7 @@ written out. For the join, a block is digested to the XOR of its set bits' hashe
 distances, the sketch is folded onto itself by XOR, which can only lower them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -153,16 +154,15 @@ class ShingleSets:
         np.bitwise_xor.at(sketches.ravel(), words, 1 << (bits & 63))
         return sketches
 
-    def merge_similar(
+    def similar_pairs(
         self, classes: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: Fraction
-    ) -> np.ndarray:
-        """Each set's class after every similar pair of a `left` and a `right` set has merged two.
+    ) -> Iterator[tuple[int, int, float]]:
+        """The classes, smaller first, and the similarity of similar `left` and `right` sets.
 
-        The smaller class number stays. Pairs within a class are skipped, so a family of near
-        copies costs about one exact comparison per member.
+        Pairs within a class are skipped. A caller that merges `classes` as the pairs come thus
+        pays about one exact comparison per member of a family of near copies.
         """
-        classes, waiting = classes.copy(), right.copy()
-        sizes, sketches = self.sizes, self.folded_sketches()
+        waiting, sizes, sketches = right.copy(), self.sizes, self.folded_sketches()
         sets = np.split(self.hashes, self.offsets[1:-1])
         for row in np.flatnonzero(left):
             waiting[row] = False
@@ -176,8 +176,7 @@ class ShingleSets:
                     total = sizes[row] + sizes[other]
                     shared = len(find(sets[row], sets[other])[1])
                     if _is_similar(total - 2 * shared, total, threshold):
-                        classes[classes == high] = low
-        return classes
+                        yield low, high, shared / (total - shared)
 
 
 def _most_differing(shared: np.ndarray, threshold: Fraction) -> np.ndarray:

@@ -10,7 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartscore.llm.components import connected_components
-from cartscore.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from cartscore.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from cartscore.llm.parity_sketches import Commonness, ShingleSets
 from cartscore.llm.queries import jaccard_components
 from tests.llm.samples import ODD_TEXTS, documents, frame, sample_rows
@@ -22,7 +27,7 @@ def shingles(text, width):
     return {tuple(words[start : start + width]) for start in starts}
 
 
-def similar_pairs(sets, threshold):
+def linked(sets, threshold):
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if (shared := len(a & b)) and shared >= threshold * (len(a) + len(b) - shared):
             yield i, j
@@ -31,7 +36,7 @@ def similar_pairs(sets, threshold):
 def compared(texts, similarity):
     sets = [shingles(text, similarity.width) for text in texts]
     classes = np.arange(len(sets))
-    for pair in similar_pairs(sets, similarity.threshold):
+    for pair in linked(sets, similarity.threshold):
         low, high = sorted(classes[list(pair)])
         classes[classes == high] = low
     return [*zip(range(len(sets)), map(len, sets), classes.tolist())]
@@ -63,7 +68,7 @@ def test_similar_sets_always_share_a_key(threshold):
     texts = families(30, 10, seed=1)
     keys = key_sets(texts, threshold, ShingleSets.of(pa.array(texts[:20]), 2).hashes)
     sets = [shingles(text, 2) for text in texts]
-    pairs = [(i, j) for i, j in similar_pairs(sets, threshold) if sets[i] != sets[j]]
+    pairs = [(i, j) for i, j in linked(sets, threshold) if sets[i] != sets[j]]
     assert len(pairs) > 300 and all(keys[i] & keys[j] for i, j in pairs)
 
 
@@ -89,6 +94,19 @@ def test_families_cut_into_many_tiles_lose_no_link(spark):
     assert sorted(found.collect()) == compared(texts, similarity)
 
 
+def test_pairs_and_membership_hold_every_link(spark):
+    texts = families(3, 40, seed=5)
+    links, membership = similar_pairs(documents(spark, texts), tile_weight=1000)
+    sets = [shingles(text, 5) for text in texts]
+    originals = [sets.index(each) for each in sets]
+    assert [row.original for row in sorted(membership.collect())] == originals
+    assert sorted(links.collect()) == [
+        (i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
+        for i, j in linked(sets, Fraction(4, 5))
+        if i in originals and j in originals
+    ]
+
+
 def test_the_threshold_itself_links_and_odd_keys_stay(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (2, "A b c d e"), (3, "a b c"), (None, "a b c d")]
     given = frame(spark, rows, "id bigint, text string").withColumn("doc_id", F.lit(2))
