@@ -38,9 +38,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or aren't likely in any one language of the corpus.
 
-    The languages are learned from `lang`; a document without it is judged like any other.
+    The languages are learned from `lang`; a document without it is judged like any other. If no
+    language can be learned, all stay.
     """
     models = fit_language_models(docs.where(~is_held_out()))
+    if not models.languages:
+        return docs
     identified = identify_languages(set_aside(docs), models)
     return put_back(identified.where(F.col("score") >= LEAST_LANGUAGE_PROBABILITY))
 
