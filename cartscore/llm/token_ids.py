@@ -3,9 +3,11 @@
 Spark moves and hashes such a column as one value, where it would visit each element of an array.
 """
 
+import json
 import os
-from collections.abc import Iterator
-from itertools import batched, pairwise
+import re
+from collections.abc import Iterable, Iterator
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +18,32 @@ from tokenizers import Tokenizer
 
 from cartscore.llm.frames import whole_text, with_results
 from cartscore.llm.ragged import as_lists, joined, offsets_of, unpack
-from cartscore.llm.words import MEMO_CHUNK_BYTES, WordMemo, Words
+from cartscore.llm.words import MEMO_CHUNK_BYTES, WordMemo, Words, byte_class
 
 TOKEN_ID = np.dtype("<u4")
 
 # The library takes half as long per word when it gets them in groups.
 _WORDS_PER_CALL = 200
 
+# The common steps before a word-level model, as tokenizer files spell them: compose accents, lower
+# the case, drop white space, and split into contractions, letters, single digits and other signs.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_CLOSING_MARKS = byte_class(rb"[.,;:!?]")
+_SPECIAL_TOKEN = re.compile(r"<\|[a-z]+\|>")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that TOKENIZER_DIR names."""
@@ -43,37 +64,52 @@ def as_id_arrays(documents: DataFrame, ids: str = "ids") -> DataFrame:
     return with_results(documents, F.coalesce(ids, F.lit(b"")), spread, f"`{ids}` array<int>")
 
 
+def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+    steps = json.loads(tokenizer.to_str())
+    return (
+        steps["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+        and steps["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
+        and all(_SPECIAL_TOKEN.fullmatch(token["content"]) for token in steps["added_tokens"])
+    )
+
+
 class _WordTokenizer:
-    """Tokenizes each distinct word once."""
+    """Hands each distinct word to a tokenizer once, where its steps are known to allow that.
+
+    Words are made more alike first, in ways that those steps would repeat anyway: closing
+    punctuation is cut off, and A to Z are lowered unless an accent or special token could notice.
+    Words of only a to z, which the steps leave as they are, then go straight to the model.
+    """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model_only = tokenizer, Tokenizer(tokenizer.model)
         self._end = np.array([end_id], TOKEN_ID).tobytes()
         self._memo = WordMemo(self._encode)
 
-    def _encode(self, words: list[str]) -> Iterator[bytes]:
-        for group in batched(words, _WORDS_PER_CALL):
-            found = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, TOKEN_ID).tobytes()
-            counts = np.bincount(np.array(found.word_ids, np.intp), minlength=len(group))
-            bounds = offsets_of(TOKEN_ID.itemsize * counts).tolist()
-            yield from [ids[start:end] for start, end in pairwise(bounds)]
+    def _encode(self, words: list[str]) -> list[bytes]:
+        is_plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        plain = _word_ids(self._model_only, compress(words, is_plain))
+        others = _word_ids(self._tokenizer, compress(words, (not flag for flag in is_plain)))
+        return [next(plain if flag else others) for flag in is_plain]
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        words = Words.of(texts)
+        case_matters = pc.match_substring_regex(texts, r"\pM|<\|")
+        texts = pc.if_else(case_matters, texts, pc.ascii_lower(texts))
+        content, _ = unpack(texts)
+        marks = np.flatnonzero(np.frombuffer(content.tobytes().translate(_CLOSING_MARKS), bool))
+        before = content[marks - 1]
+        words = Words.of(texts, cuts=marks[(before >= ord("a")) & (before <= ord("z"))])
         ids = joined(self._memo.look_up(words.strings()), words.offsets)
         return [pc.binary_join_element_wise(ids, self._end, b"")]
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates words, so that a text's ids are those of its words."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    if tokenizer.pre_tokenizer is None or any(token.split() != [token] for token in added):
-        return False
-    words = ["the", "re", "'s", "1", "0", ".", ".", "é"]
-    apart = [i for word in words for i in tokenizer.encode(word, add_special_tokens=False).ids]
-    texts = (gap + gap.join(words) + gap for gap in [*" \t\n\v\f\r", "  "])
-    return all(tokenizer.encode(text, add_special_tokens=False).ids == apart for text in texts)
+def _word_ids(tokenizer: Tokenizer, words: Iterable[str]) -> Iterator[bytes]:
+    for group in batched(words, _WORDS_PER_CALL):
+        found = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, TOKEN_ID).tobytes()
+        counts = np.bincount(np.array(found.word_ids, np.intp), minlength=len(group))
+        bounds = offsets_of(TOKEN_ID.itemsize * counts).tolist()
+        yield from [ids[start:end] for start, end in pairwise(bounds)]
 
 
 def tokenize(documents: DataFrame, path: str, end_id: int, text: str = "text") -> DataFrame:
@@ -90,5 +126,5 @@ def tokenize(documents: DataFrame, path: str, end_id: int, text: str = "text") -
         found = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return [[np.array([*each.ids, end_id], TOKEN_ID).tobytes() for each in found]]
 
-    kernel = _WordTokenizer(tokenizer, end_id) if _drops_white_space(tokenizer) else by_text
+    kernel = _WordTokenizer(tokenizer, end_id) if _works_word_by_word(tokenizer) else by_text
     return with_results(documents, whole_text(text), kernel, "ids binary", MEMO_CHUNK_BYTES)

@@ -40,11 +40,14 @@ class Words:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, word_bytes: bytes = NOT_SPACE) -> "Words":
-        """The longest runs of `word_bytes` in each text."""
+    def of(
+        cls, texts: pa.Array, word_bytes: bytes = NOT_SPACE, cuts: np.ndarray | None = None
+    ) -> "Words":
+        """The longest runs of `word_bytes` in each text that span none of the `cuts`."""
         content, text_offsets = unpack(texts)
         inside = np.frombuffer(content.tobytes().translate(word_bytes), bool)
-        starts, ends = runs(inside, text_offsets)
+        borders = text_offsets if cuts is None else np.concatenate([text_offsets, cuts])
+        starts, ends = runs(inside, borders)
         return cls(content, inside, starts, ends, np.searchsorted(starts, text_offsets))
 
     def strings(self) -> pa.Array:

@@ -59,8 +59,8 @@ def test_codes_up_to_the_limit_decode(most_bits):
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_library(spark, name):
-    alphabet = [*"aB's1.Σ \n ̸́=", "<|endoftext|>"]
-    texts = ODD_TEXTS + random_texts(alphabet, 300, 20)
+    alphabet = [*"aBJ's1.,!Σ \n\u030c\u0338=", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ODD_TEXTS + random_texts(alphabet, 2000, 10)
     clashing = documents(spark, texts).withColumn("ids", F.lit(3))
     found = in_order(as_id_arrays(tokenize(clashing, tokenizer_file(name), end_id=1)))
     assert [row["ids"] for row in found] == library_ids(name, texts)
