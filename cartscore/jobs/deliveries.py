@@ -15,7 +15,6 @@ from cartscore.operators import profiles
 from cartscore.operators.orders import join_delivery
 from cartscore.schemas import PERSON, PROFILE
 from cartscore.session import cached
-from cartscore.sources.folders import list_names
 from cartscore.sources.profile_store import SavedProfiles, save_profiles
 from cartscore.sources.tables import PROFILE_SOURCES, read_table, read_tables
 from cartscore.sources.upsert_table import Batch, UpsertTable
@@ -37,12 +36,7 @@ class CurrentProfiles:
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
-        if self._table.next_version():
-            return False
-        store = self._table.folder
-        if any(name.endswith(".parquet") for name in list_names(self._table.spark, store)):
-            raise ValueError(f"{store} can't be continued: it is a plain table without totals.")
-        return True
+        return not (self._table.next_version() or self._table.holds_plain_files())
 
     def build(self, raw: Mapping[str, DataFrame], backup: str | None = None) -> SavedProfiles:
         """Replace the whole store by the profiles of the raw tables, as `save_profiles` does."""
@@ -60,7 +54,7 @@ class CurrentProfiles:
 
     def add(self, joined_orders: DataFrame, batch: Batch) -> None:
         """Add rows of `join_orders` to the totals, and rewrite only their people's profiles."""
-        if self.is_new() or self._table.needs(batch):
+        if self._table.needs(batch):
             with cached(profiles.person_totals(joined_orders)) as changes:
                 totals = profiles.add_totals(changes, self._table.near(changes))
                 self._table.upsert(self._with_profile(totals, self._table.next_version()), batch)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartscore.functions.columns import named
 from cartscore.operators import features
 from cartscore.operators.sampling import count_labels
+from cartscore.operators.skew import as_lookup
 from cartscore.schemas import FEATURES, LABEL, PERSON
 from cartscore.session import in_parallel
 from cartscore.sources.artefacts import Artefacts
@@ -15,6 +16,9 @@ from cartscore.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
+# Up to this number, region codes are sent to every task; more are shuffled.
+_FEW_REGIONS = 200_000
+
 
 def prepare_features(
     spark: SparkSession, store: str, artefacts: str, output: str | None = None
@@ -55,6 +59,6 @@ def training_table(spark: SparkSession, store: str, artefacts: str) -> DataFrame
     fitted = saved.load_scaler()
     return (
         features.training_features(read_profiles(spark, store), fitted.median_ticket)
-        .join(saved.region_codes(), "region", "left")
+        .join(as_lookup(saved.region_codes(), "region", _FEW_REGIONS), "region", "left")
         .select(PERSON, *named(**fitted.space.standardised()), "region_encoded", LABEL)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from cartscore.functions.times import parse_time, time_text
 from cartscore.schemas import PERSON, PROFILE
 from cartscore.sources.csv_exports import CSV_DIALECT, write_csv
-from cartscore.sources.folders import create_folder, holds_data
+from cartscore.sources.folders import create_folder
 from cartscore.sources.tables import replace_json
 from cartscore.sources.upsert_table import UpsertTable
 
@@ -42,7 +42,7 @@ def read_profiles(spark: SparkSession, store: str) -> DataFrame:
     if upserted.next_version():
         return upserted.read()
     # Even a store without profiles has a file. One without files must not pass for empty.
-    if not holds_data(spark, store):
+    if not upserted.holds_plain_files():
         raise FileNotFoundError(f"There is no profile store at {store}, or its last write failed.")
     return spark.read.schema(PROFILE).parquet(store)
 

@@ -65,6 +65,11 @@ class UpsertTable:
         """The number of replacements and upserts that are committed."""
         return max((part.last + 1 for part in self._committed_parts()), default=0)
 
+    def holds_plain_files(self) -> bool:
+        """Whether something else than this class has written data to the folder."""
+        names = list_names(self.spark, self.folder)
+        return any(not (name.startswith(("_", ".")) or _OWN_NAMES.match(name)) for name in names)
+
     def batches(self) -> set[Batch]:
         """The upserts that the table holds: those since it was last replaced."""
         parts = self._committed_parts()
@@ -78,7 +83,10 @@ class UpsertTable:
 
     def needs(self, batch: Batch) -> bool:
         """Whether a batch is yet to be written. One that can't continue the table is refused."""
-        if others := {part.kind for part in self._live_parts()} - {self.kind}:
+        kinds = {part.kind for part in self._live_parts()}
+        if not kinds and self.holds_plain_files():
+            kinds = {"a plain table"}
+        if others := kinds - {self.kind}:
             raise ValueError(
                 f"{self.folder} can't be continued: it holds {others.pop()}, not {self.kind}."
             )

@@ -142,6 +142,7 @@ def test_without_a_backup_a_failed_save_is_an_error(spark, tmp_path):
 
 def test_a_half_written_store_does_not_pass_for_an_empty_one(spark, tmp_path):
     (tmp_path / "_temporary").mkdir()
+    (tmp_path / "0-0" / "_temporary").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="last write failed"):
         read_profiles(spark, str(tmp_path))
     save_profiles(frame(spark, "stored_profiles", []), str(tmp_path))

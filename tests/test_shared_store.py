@@ -63,8 +63,8 @@ def test_profiles_without_totals_are_neither_continued_nor_hidden(spark, tmp_pat
     profiles = frame(spark, "stored_profiles", [profile("p")])
     profiles.write.parquet(plain := str(tmp_path / "plain"))
     save_profiles(profiles, restored := str(tmp_path / "restored"))
-    for store in (plain, restored):
-        with pytest.raises(ValueError, match="without.totals"):
+    for store, content in {plain: "a plain table", restored: "profiles_without_totals"}.items():
+        with pytest.raises(ValueError, match=f"can't be continued: it holds {content}"):
             CurrentProfiles(spark, store).add(profiles, Batch("test", 0))
         assert read_profiles(spark, store).count() == 1
 
