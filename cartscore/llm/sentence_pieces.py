@@ -82,7 +82,7 @@ class _Encoder:
 
     def __init__(self, model: PieceModel) -> None:
         self._table = MergeTable(model.ranks)
-        self._memo = WordMemo(lambda words: map(self._encode, words))
+        self._memo = WordMemo.one_by_one(self._encode)
         self._pieces = {piece: _packed(number) for piece, number in model.ids.items()}
         self._bytes = [_packed(number) for number in model.byte_ids]
         self._begin, self._end = _packed(model.begin_id), _packed(model.end_id)

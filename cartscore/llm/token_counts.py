@@ -96,7 +96,7 @@ def count_tokens(documents: DataFrame, vocabulary: Iterable[str], text: str = "t
         unknown = counts.count(None)
         return struct.pack("<3i", len(counts), sum(filter(None, counts)) + unknown, unknown)
 
-    memo = WordMemo(lambda runs: map(tally, runs))
+    memo = WordMemo.one_by_one(tally)
 
     def kernel(texts: pa.Array) -> np.ndarray:
         runs = Words.of(texts)

@@ -6,18 +6,18 @@ Spark moves and hashes such a column as one value, where it would visit each ele
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
-from itertools import batched, compress, pairwise
+import string
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from cartscore.llm.frames import whole_text, with_results
-from cartscore.llm.ragged import as_lists, joined, offsets_of, unpack
+from cartscore.llm.ragged import as_lists, joined, offsets_of, pack, unpack
 from cartscore.llm.words import MEMO_CHUNK_BYTES, WordMemo, Words, byte_class
 
 TOKEN_ID = np.dtype("<u4")
@@ -41,6 +41,9 @@ _WORD_SPLITTERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+
+# Letters that those steps neither change nor split apart.
+_PLAIN_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
 _CLOSING_MARKS = byte_class(rb"[.,;:!?]")
 _SPECIAL_TOKEN = re.compile(r"<\|[a-z]+\|>")
 
@@ -69,6 +72,7 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
     return (
         steps["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
         and steps["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
+        and bool(steps["model"].get("end_of_word_suffix"))
         and all(_SPECIAL_TOKEN.fullmatch(token["content"]) for token in steps["added_tokens"])
     )
 
@@ -78,19 +82,40 @@ class _WordTokenizer:
 
     Words are made more alike first, in ways that those steps would repeat anyway: closing
     punctuation is cut off, and A to Z are lowered unless an accent or special token could notice.
-    Words of only a to z, which the steps leave as they are, then go straight to the model.
+    Words of plain letters, which need none of the steps, then go straight to the model.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
-        self._tokenizer, self._model_only = tokenizer, Tokenizer(tokenizer.model)
+        self._tokenizer = tokenizer
         self._end = np.array([end_id], TOKEN_ID).tobytes()
         self._memo = WordMemo(self._encode)
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        is_plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
-        plain = _word_ids(self._model_only, compress(words, is_plain))
-        others = _word_ids(self._tokenizer, compress(words, (not flag for flag in is_plain)))
-        return [next(plain if flag else others) for flag in is_plain]
+        spell = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spellings = {ord(letter): spell(letter)[0][0] for letter in _PLAIN_LETTERS}
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        is_plain = np.asarray(pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$"))
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        parts = self._by_model(words.take(plain)), self._by_all_steps(words.take(others))
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([plain, others])))
+
+    def _by_model(self, words: pa.Array) -> pa.Array:
+        model = Tokenizer(self._tokenizer.model)
+        model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        lines = (" ".join(group) for group in batched(np.asarray(words), _WORDS_PER_CALL))
+        encoded = (model.encode_batch_fast([line.translate(self._spellings)]) for line in lines)
+        ids = np.fromiter(chain.from_iterable(found.ids for [found] in encoded), TOKEN_ID)
+        return pack(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    def _by_all_steps(self, words: pa.Array) -> pa.Array:
+        ids, counts = [], []
+        for group in batched(np.asarray(words), _WORDS_PER_CALL):
+            found = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+            ids += found.ids
+            counts += np.bincount(np.array(found.word_ids, np.intp), minlength=len(group)).tolist()
+        return pack(np.array(ids, TOKEN_ID), offsets_of(np.array(counts, np.int64)))
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         case_matters = pc.match_substring_regex(texts, r"\pM|<\|")
@@ -103,15 +128,6 @@ class _WordTokenizer:
         return [pc.binary_join_element_wise(ids, self._end, b"")]
 
 
-def _word_ids(tokenizer: Tokenizer, words: Iterable[str]) -> Iterator[bytes]:
-    for group in batched(words, _WORDS_PER_CALL):
-        found = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, TOKEN_ID).tobytes()
-        counts = np.bincount(np.array(found.word_ids, np.intp), minlength=len(group))
-        bounds = offsets_of(TOKEN_ID.itemsize * counts).tolist()
-        yield from [ids[start:end] for start, end in pairwise(bounds)]
-
-
 def tokenize(documents: DataFrame, path: str, end_id: int, text: str = "text") -> DataFrame:
     """Add `ids`: each whole text under a file of the tokenizers library, followed by `end_id`.
 

@@ -1,11 +1,12 @@
 """The words of many texts at once, found and hashed without a loop over them."""
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cartscore.llm.ragged import offsets_of, pack, places, row_sums, runs, unpack
 
@@ -19,7 +20,6 @@ NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 
 # A memo is asked once per distinct word of a chunk, so it gains from larger chunks.
 MEMO_CHUNK_BYTES = 4 << 20
-_LONGEST_REMEMBERED = 40
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -72,27 +72,33 @@ class Words:
 class WordMemo:
     """Remembers what a costly function of words returned, since a corpus repeats most of them.
 
-    Only short words are kept, and all are forgotten once there are more than `capacity`.
+    The function takes strings and returns one binary each. Everything is forgotten once words and
+    results take more than `most_bytes`.
     """
 
-    def __init__(
-        self, compute: Callable[[list[str]], Iterable[bytes]], capacity: int = 500_000
-    ) -> None:
-        self._compute, self._capacity = compute, capacity
-        self._known: dict[str, bytes] = {}
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], most_bytes: int = 32 << 20) -> None:
+        self._compute, self._most_bytes = compute, most_bytes
+        self._forget()
+
+    @classmethod
+    def one_by_one(cls, compute: Callable[[str], bytes]) -> "WordMemo":
+        """The memo of a function of a single word."""
+        return cls(lambda words: pa.array(map(compute, np.asarray(words)), pa.binary()))
+
+    def _forget(self) -> None:
+        self._words, self._results = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def look_up(self, words: pa.Array) -> pa.Array:
         """The function's result for each of the words."""
-        known = self._known
-        if len(known) > self._capacity:
-            known.clear()
+        if self._words.nbytes + self._results.nbytes > self._most_bytes:
+            self._forget()
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(known.get, distinct))
-        new = [index for index, result in enumerate(results) if result is None]
-        computed = self._compute([distinct[index] for index in new])
-        for index, result in zip(new, computed, strict=True):
-            results[index] = result
-            if len(distinct[index]) <= _LONGEST_REMEMBERED:
-                known[distinct[index]] = result
-        return pa.array(results, pa.large_binary()).take(coded.indices)
+        asked_as = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(coded.dictionary), -1)
+        rows[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        if len(new := coded.dictionary.filter(rows < 0)):
+            rows[rows < 0] = len(self._words) + np.arange(len(new))
+            computed = self._compute(new).cast(pa.large_binary())
+            self._words = pa.concat_arrays([self._words, new])
+            self._results = pa.concat_arrays([self._results, computed])
+        return self._results.take(rows).take(coded.indices)
