@@ -7,6 +7,7 @@ Byte `b` is the symbol `b + 1`, two marks frame each text, and 0 stands for noth
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,15 @@ def _shortened(grams: np.ndarray, order: int) -> np.ndarray:
     return grams & ((1 << _SYMBOL_BITS * (order + 1)) - 1)
 
 
+def distinct_suffixes(grams: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length from one symbol up: the sorted suffixes, and which each longer one has."""
+    levels = []
+    for depth in range(order, -1, -1):
+        grams, positions = np.unique_inverse(_shortened(grams, depth))
+        levels.insert(0, (grams, positions))
+    return levels
+
+
 class Level:
     """The contexts of one length, with the counts of the symbols seen after each.
 
@@ -198,17 +208,16 @@ class ByteModel:
             levels.append(_priced(level, seen, surprise))
         return cls(levels)
 
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The code length of each gram's last symbol, given the symbols before it."""
-        bits, unseen = np.zeros(len(grams)), np.arange(len(grams))
-        for depth, level in reversed(list(enumerate(self._levels))):
-            suffixes = _shortened(grams[unseen], depth)
-            found, positions = find(level.grams, suffixes)
-            bits[unseen[found]] += level.gram_bits[positions]
-            unseen = unseen[~found]
-            known, positions = find(level.contexts, suffixes[~found] >> _SYMBOL_BITS)
-            bits[unseen[known]] += level.leaving_bits[positions]
-        bits[unseen] += math.log2(ALPHABET_SIZE)
+    def bits(self, suffixes: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The code length of each gram's last symbol, from the grams' `distinct_suffixes`."""
+        bits = np.full(len(suffixes[0][0]), math.log2(ALPHABET_SIZE))
+        for (grams, positions), level in zip_longest(suffixes, self._levels):
+            if level:
+                known, contexts = find(level.contexts, grams >> _SYMBOL_BITS)
+                bits[known] += level.leaving_bits[contexts]
+                seen, entries = find(level.grams, grams)
+                bits[seen] = level.gram_bits[entries]
+            bits = bits[positions]
         return bits
 
 
@@ -220,6 +229,7 @@ def code_lengths(texts: pa.Array, models: Sequence[ByteModel], order: int) -> np
     """The bits that each text (row) takes under each model (column), its end mark included."""
     grams, offsets = grams_of(texts, order)
     coded = pa.array(grams).dictionary_encode()
-    distinct, positions = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-    totals = [row_sums(model.bits(distinct)[positions], offsets, np.float64) for model in models]
+    suffixes = distinct_suffixes(coded.dictionary.to_numpy(), order)
+    positions = coded.indices.to_numpy().astype(np.intp)
+    totals = [row_sums(model.bits(suffixes)[positions], offsets, np.float64) for model in models]
     return np.stack(totals, axis=1)

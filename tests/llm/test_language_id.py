@@ -8,7 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartscore.llm.context_trees import ByteModel, code_lengths, count_context_trees, grams_of
+from cartscore.llm.context_trees import (
+    ByteModel,
+    code_lengths,
+    count_context_trees,
+    distinct_suffixes,
+    grams_of,
+)
 from cartscore.llm.language_id import fit_language_models, identify_languages
 from cartscore.llm.queries import language_predictions
 from tests.llm.samples import ODD_TEXTS, documents, frame, in_order, random_texts, sample_rows
@@ -59,8 +65,9 @@ def test_a_pruned_tree_keeps_its_bound_and_stays_a_distribution(spark):
     assert 100 < sum(len(level.grams) for level in tree) <= 260
     grams, _ = grams_of(pa.array(random_texts("abcéz ", 10, 10)), ORDER)
     every_symbol = np.array([*range(1, 257), 258])
+    choices = [distinct_suffixes(gram >> 9 << 9 | every_symbol, ORDER) for gram in grams]
     for model in (ByteModel.partial_matching(tree), ByteModel.interpolated(tree)):
-        totals = [np.exp2(-model.bits(gram >> 9 << 9 | every_symbol)).sum() for gram in grams]
+        totals = [np.exp2(-model.bits(suffixes)).sum() for suffixes in choices]
         assert totals == pytest.approx([1] * len(grams))
 
 
