@@ -5,9 +5,10 @@ Byte `b` is the symbol `b + 1`, two marks frame each text, and 0 stands for noth
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
+from itertools import starmap, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartscore.llm.frames import whole_text
+from cartscore.llm.frames import map_batches, whole_text
 from cartscore.llm.ragged import chunks, find, row_sums, unpack
 from cartscore.session import cached
 
 _SYMBOL_BITS = 9
 _START, _END = 257, 258
 _HIGHEST_ORDER = 6
+_COUNTS_HELD_PER_TASK = 1_500_000
 
 # What a model can predict: any byte, or the end of the text.
 ALPHABET_SIZE = 257
@@ -101,14 +103,19 @@ def _contexts(labelled: DataFrame, order: int) -> DataFrame:
     """Only the longest grams leave the tasks; the shorter ones are summed from them."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = defaultdict(list), 0
         for batch in batches:
-            for label in batch["label"].unique():
+            for label in batch["label"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["label"], label))
-                grams, counts = _gram_counts(texts, order)
-                labels = pa.repeat(label, len(grams))
-                yield pa.record_batch({"label": labels, "gram": grams, "n": counts})
-
-    longest = labelled.mapInArrow(count, "label string, gram bigint, n bigint")
+                for chunk in chunks(texts):
+                    held[label].append(np.unique_counts(grams_of(texts[chunk], order)[0]))
+                    size += len(held[label][-1].values)
+            if size > _COUNTS_HELD_PER_TASK:
+                yield from starmap(_summed, held.items())
+                held, size = defaultdict(list), 0
+        yield from starmap(_summed, held.items())
+
+    longest = map_batches(labelled, count, "label string, gram bigint, n bigint")
     suffix = f"gram & shiftrightunsigned(-1L, 64 - {_SYMBOL_BITS} * (depth + 1))"
     # Contexts are kept or left by tiers of similar frequency, and within a tier the shorter first.
     # So no context is kept without its suffixes.
@@ -125,11 +132,11 @@ def _contexts(labelled: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _gram_counts(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    parts = [np.unique_counts(grams_of(texts[chunk], order)[0]) for chunk in chunks(texts)]
-    grams, positions = np.unique_inverse(np.concatenate([part.values for part in parts]))
-    counts = np.bincount(positions, np.concatenate([part.counts for part in parts]))
-    return grams, counts.astype(np.int64)
+def _summed(label: str, parts: Sequence[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    grams, counts = map(np.concatenate, zip(*parts))
+    grams, positions = np.unique_inverse(grams)
+    totals = np.bincount(positions, counts).astype(np.int64)
+    return pa.record_batch({"label": pa.repeat(label, len(grams)), "gram": grams, "n": totals})
 
 
 def _most_frequent(contexts: DataFrame, allowance: int) -> DataFrame:

@@ -2,12 +2,12 @@
 
 import pickle
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,25 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session sets one.
+
+    A batch is held several times outside the heap, and documents fill Spark's usual 64 MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, "8m"))
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """`mapInArrow` for rows that hold whole documents."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def with_results(
     rows: DataFrame, values: Column, kernel: Kernel, schema: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -32,6 +51,7 @@ def with_results(
     its own. It gets whole values, a chunk at a time, and returns one array per column of `schema`.
     Input columns with those names are replaced; all others stay in the JVM and are kept.
     """
+    _prefer_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
     shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(kernel))

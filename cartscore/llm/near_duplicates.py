@@ -21,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartscore.llm.components import connected_components
-from cartscore.llm.frames import broadcast_if_small, stored, whole_text, with_results
+from cartscore.llm.frames import broadcast_if_small, map_batches, stored, whole_text, with_results
 from cartscore.llm.parity_sketches import Commonness, ShingleSets
 from cartscore.llm.ragged import as_lists, chunks, pack
 from cartscore.operators.skew import prefilter
 
-# A shingle is common if it occurs in this many different texts within this many bytes of corpus.
-_COMMON_FROM, _COMMON_WITHIN_BYTES = 3, 16 << 20
+# A shingle is common if so many texts have it, within a stretch of so many shingles of the corpus.
+_COMMON_FROM, _COMMON_WITHIN = 3, 2_000_000
 _MOST_COMMON_SHINGLES = 500_000
 
 # A document weighs this much more than its shingles, which bounds the rows of a tile too.
@@ -125,17 +125,17 @@ def _commonness(texts: DataFrame, width: int) -> Commonness:
     """Boilerplate shingles. They steer which blocks are joined, and never change the result."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretch = []
         for batch in batches:
-            for stretch in chunks(batch["text"], _COMMON_WITHIN_BYTES):
-                distinct = batch["text"][stretch].unique()
-                parts = [ShingleSets.of(distinct[rows], width).hashes for rows in chunks(distinct)]
-                hashes = np.concatenate(parts).view(np.int64)
-                hashes.sort()
-                later = hashes[_COMMON_FROM - 1 :]
-                shingles, counts = np.unique_counts(later[later == hashes[: len(later)]])
-                yield pa.record_batch({"shingle": shingles, "n": counts + _COMMON_FROM - 1})
-
-    partial = texts.select("text").mapInArrow(count, "shingle bigint, n bigint")
+            distinct = batch["text"].unique()
+            stretch += [ShingleSets.of(distinct[rows], width).hashes for rows in chunks(distinct)]
+            if sum(map(len, stretch)) >= _COMMON_WITHIN:
+                yield _common_in(stretch)
+                stretch = []
+        if stretch:
+            yield _common_in(stretch)
+
+    partial = map_batches(texts.select("text"), count, "shingle bigint, n bigint")
     common = stored(partial.groupBy("shingle").agg(F.sum("n").alias("n")), "common-shingles")
     share = min(_MOST_COMMON_SHINGLES / max(common.count(), 1), 1.0)
     least = common.approxQuantile("n", [1 - share], share / 10) or [0]
@@ -143,6 +143,14 @@ def _commonness(texts: DataFrame, width: int) -> Commonness:
     return Commonness(table["shingle"].to_numpy(), table["n"].to_numpy())
 
 
+def _common_in(stretch: list[np.ndarray]) -> pa.RecordBatch:
+    hashes = np.concatenate(stretch).view(np.int64)
+    hashes.sort()
+    later = hashes[_COMMON_FROM - 1 :]
+    shingles, counts = np.unique_counts(later[later == hashes[: len(later)]])
+    return pa.record_batch({"shingle": shingles, "n": counts + _COMMON_FROM - 1})
+
+
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     commonness = _commonness(texts, similarity.width)
 
@@ -239,7 +247,7 @@ def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity, merging:
     tiles = stored(tiles, "tiles")
     rows = prefilter(texts, tiles, "doc_id").join(tiles, "doc_id").drop("doc_id")
     gathered = rows.repartition("tile").sortWithinPartitions("tile", "class")
-    return gathered.mapInArrow(link, "low bigint, high bigint, jaccard double")
+    return map_batches(gathered, link, "low bigint, high bigint, jaccard double")
 
 
 def _tile_offsets(batch: pa.RecordBatch) -> list[int]:

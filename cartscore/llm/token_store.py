@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartscore.llm.frames import broadcast_if_small, stored
+from cartscore.llm.frames import broadcast_if_small, map_batches, stored
 from cartscore.llm.huffman import LONGEST_CODE, HuffmanCode, limited_code_lengths
 from cartscore.llm.ragged import as_lists, chunks, offsets_of, pack, unpack
 from cartscore.llm.token_ids import TOKEN_ID
@@ -60,7 +60,7 @@ def write_token_store(
     cuts = [number / shards for number in range(1, shards)]
     bounds = np.array(cuts and tokens.approxQuantile("doc_id", cuts, 0.05 / shards))
     (
-        tokens.mapInArrow(lambda batches: _encoded(batches, code, bounds), _CODED)
+        map_batches(tokens, lambda batches: _encoded(batches, code, bounds), _CODED)
         .repartitionById(shards, F.col("shard"))
         .sortWithinPartitions(F.asc_nulls_last("doc_id"), "payload", "n_tokens")
         .mapInArrow(_with_offsets, _DOCUMENTS)
@@ -88,7 +88,7 @@ def read_token_store(
         documents = documents.where(F.col("doc_id").between(*between))
     placed = documents.join(shards, "shard").withColumn("start", F.expr("shard_start + offset"))
     schema = "doc_id bigint, start bigint, ids binary"
-    return placed.mapInArrow(lambda batches: _decoded(batches, code), schema)
+    return map_batches(placed, lambda batches: _decoded(batches, code), schema)
 
 
 def _id_counts(tokens: DataFrame, most_bits: int) -> np.ndarray:
@@ -103,7 +103,7 @@ def _id_counts(tokens: DataFrame, most_bits: int) -> np.ndarray:
                 counts[: len(found)] += found
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = tokens.select("ids").mapInArrow(count, "id bigint, n bigint")
+    partial = map_batches(tokens.select("ids"), count, "id bigint, n bigint")
     ids, totals = (column.to_numpy() for column in partial.groupBy("id").sum("n").toArrow().columns)
     if id_limit in ids:
         raise ValueError(f"Ids of {id_limit} or more need codes of more than {most_bits} bits.")
