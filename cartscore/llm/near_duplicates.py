@@ -61,7 +61,7 @@ def near_duplicate_classes(
     Other columns are ignored. A tile holds about `tile_weight` shingles on each of its two sides.
     """
     texts = documents.select(F.col(key).cast("bigint"), whole_text(text)).toDF("doc_id", "text")
-    sets, members = _candidates(texts, similarity, tile_weight)
+    texts, sets, members = _candidates(texts, similarity, tile_weight)
 
     def merges(tiles: DataFrame) -> DataFrame:
         return _links(texts, tiles, similarity, merging=True).drop("jaccard")
@@ -94,7 +94,7 @@ def similar_pairs(
     suffice, since here a family of near copies has as many links as pairs.
     """
     texts = documents.select(F.col(key).cast("bigint"), whole_text(text)).toDF("doc_id", "text")
-    sets, members = _candidates(texts, similarity, tile_weight)
+    texts, sets, members = _candidates(texts, similarity, tile_weight)
     divided = members.where("tiles > 1").withColumn("class", F.col("doc_id"))
     tiles = _own_tiles(members).union(_crossing_tiles(divided, tile_weight))
     return _links(texts, tiles, similarity, merging=False).distinct(), sets
@@ -106,19 +106,34 @@ def drop_near_duplicates(
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Keep the rows with the smallest key of each class, and those with a null key, unchanged."""
+    """Keep the row with the smallest key of each class, unchanged and with all its columns.
+
+    If that row is repeated with the same text, one of the repeats stays. Rows with a null key stay.
+    """
     classes = near_duplicate_classes(documents, similarity, key=key, text=text)
-    later = stored(classes.where("doc_id != component_id").select("doc_id"), "duplicates")
-    later = broadcast_if_small(later, most_rows=2_000_000)
-    return documents.join(later, documents[key] == later["doc_id"], "anti")
+    keys = classes.where("doc_id IS NOT NULL").groupBy("doc_id")
+    counted = keys.agg(F.count("*").alias("n"), F.expr("bool_and(doc_id = component_id) AS stays"))
+    affected = stored(counted.where("n > 1 OR NOT stays"), "duplicates")
+
+    def with_keys(listed: DataFrame, how: str) -> DataFrame:
+        listed = broadcast_if_small(listed.select("doc_id"), most_rows=2_000_000)
+        return documents.join(listed, documents[key] == listed["doc_id"], how)
+
+    kept, repeated = with_keys(affected, "anti"), affected.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(with_keys(repeated, "semi").dropDuplicates([key, text]))
 
 
 def _candidates(
     texts: DataFrame, similarity: Similarity, tile_weight: int
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts without repeated rows, which would multiply in the joins; the sets; the members."""
     sketches = _sketches(texts, similarity)
     sets = _with_originals(sketches)
-    return sets, _neighbourhoods(sketches, sets, tile_weight)
+    if not sets.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").isEmpty():
+        texts = texts.distinct()
+    return texts, sets, _neighbourhoods(sketches, sets, tile_weight)
 
 
 def _commonness(texts: DataFrame, width: int) -> Commonness:
@@ -178,8 +193,8 @@ def _neighbourhoods(sketches: DataFrame, sets: DataFrame, tile_weight: int) -> D
     ends = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
     shared = blocks.groupBy("block").agg(*ends).where("leader < last").drop("last")
     followers = blocks.join(stored(shared, "shared-blocks"), "block").where("doc_id != leader")
-    weight = (F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
-    originals = sets.where("doc_id = original").select("doc_id", weight)
+    weight = (F.max("n_shingles") + _ROW_WEIGHT).alias("weight")
+    originals = sets.where("doc_id = original").groupBy("doc_id").agg(weight)
     members = followers.select("leader", "doc_id").distinct().join(originals, "doc_id")
     members = stored(members, "neighbours")
     sizes = members.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_weight).alias("tiles"))

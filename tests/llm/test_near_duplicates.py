@@ -107,12 +107,13 @@ def test_pairs_and_membership_hold_every_link(spark):
     ]
 
 
-def test_the_threshold_itself_links_and_odd_keys_stay(spark):
-    rows = [(1, "a b c d"), (1, "a b c d"), (2, "A b c d e"), (3, "a b c"), (None, "a b c d")]
+def test_the_threshold_itself_links_and_a_much_repeated_row_stays_once(spark):
+    rows = [(1, "a b c d")] * 20_000 + [(2, "A b c d e"), (3, "a b c"), (None, "a b c d")]
+    rows += [(2, "A b c d e")] * 20_000
     given = frame(spark, rows, "id bigint, text string").withColumn("doc_id", F.lit(2))
     kept = drop_near_duplicates(given, Similarity(1, Fraction(4, 5)), key="id")
     assert kept.columns == given.columns
-    assert [row.id for row in kept.orderBy("id").collect()] == [None, 1, 1, 3]
+    assert [row.id for row in kept.orderBy("id").collect()] == [None, 1, 3]
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -52,6 +53,31 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, small
     assert ids == {key: [1, *library.encode(row["text"]), 2] for key, row in clean.items()}
 
 
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.keep_good_quality, [None, -4, -3, -3]),
+        (corpus_pipeline.keep_known_languages, [None, -4, -3, -3]),
+        (corpus_pipeline.keep_first_of_duplicates, [None, -4, -3, -2, -1]),
+        (corpus_pipeline.remove_benchmark_text, [None, -4, -3, -3, -2, -1]),
+        (corpus_pipeline.encode_documents, [None, -4, -3, -3, -2, -1]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, tiny_dir, stage, expected):
+    rows = sample_rows(tiny_dir, "documents")
+    good = {row["doc_id"] for row in sample_rows(tiny_dir, "labels") if row["quality"]}
+    prose = (row["text"] for row in rows if row["doc_id"] in good and row["n_chars"] > 1000)
+    texts = [" ".join(text.split()[::-1]) for text in prose]
+    odd = [(-1, None), (-2, ""), (-3, texts[0]), (-3, texts[0]), (None, texts[0])]
+    odd += [(-4, "\n".join(texts))]
+    rows += [{**dict.fromkeys(rows[0]), "doc_id": key, "text": text} for key, text in odd]
+    clashing = dict.fromkeys(["score", "lang_pred", "stays", "spans", "bytes_before", "ids"], 1)
+    docs = spark.createDataFrame(pa.Table.from_pylist([row | clashing for row in rows]))
+    kept = stage(spark, docs, tiny_dir).where("doc_id IS NULL OR doc_id < 0")
+    assert [row.doc_id for row in kept.select("doc_id").orderBy("doc_id").collect()] == expected
+    assert stage is corpus_pipeline.encode_documents or kept.columns == docs.columns
+
+
 def test_empty_tables_give_no_tokens(spark, tiny_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         empty = pq.read_schema(f"{tiny_dir}/{name}.parquet").empty_table()
