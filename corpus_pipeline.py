@@ -1,7 +1,10 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns that they were given, and an empty table stays empty.
+All but the last return the columns that they were given, whatever their names, and an empty table
+stays empty. Texts are judged whole, however long, and a null text is an empty one. A row with a
+null id is judged too, but teaches no model and is nobody's duplicate. Repeated rows all get the
+same decision, until deduplication keeps one of them.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 """
