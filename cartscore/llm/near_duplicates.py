@@ -192,7 +192,8 @@ def _neighbourhoods(sketches: DataFrame, sets: DataFrame, tile_weight: int) -> D
     blocks = sketches.where("doc_id IS NOT NULL").selectExpr("doc_id", "explode(blocks) AS block")
     ends = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
     shared = blocks.groupBy("block").agg(*ends).where("leader < last").drop("last")
-    followers = blocks.join(stored(shared, "shared-blocks"), "block").where("doc_id != leader")
+    shared = stored(shared, "shared-blocks")
+    followers = prefilter(blocks, shared, "block").join(shared, "block").where("doc_id != leader")
     weight = (F.max("n_shingles") + _ROW_WEIGHT).alias("weight")
     originals = sets.where("doc_id = original").groupBy("doc_id").agg(weight)
     members = followers.select("leader", "doc_id").distinct().join(originals, "doc_id")
