@@ -8,7 +8,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartscore.llm.frames import whole_text
+from cartscore.llm.frames import broadcast_if_small, stored, whole_text
+from cartscore.operators.ordering import in_ranges, with_running_totals
 
 # Appending copies an array, so folds gather their results in pages of this size.
 _PAGE_SIZE = 256
@@ -119,17 +120,18 @@ def format_conversations(
     Other columns are ignored.
 
     One task builds each result row. Where a conversation may be too long for one value, set
-    `turns_per_part`: it is then cut by turn number into rows with a `part`, built side by side.
+    `turns_per_part`: no row then holds more turns, however they are numbered. Each row is a text
+    of its own, and says which `part` (from 0) it is of its conversation's `parts`.
     """
-    keys = [F.col("conv_id")]
-    if turns_per_part:
-        keys.append(F.floor(F.col("turn") / turns_per_part).alias("part"))
     turn = F.struct(
         F.isnull("turn").alias("unnumbered"),
         "turn",
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
     )
+    turns = turns.select("conv_id", turn.alias("turn"))
+    if turns_per_part is not None:
+        turns = _with_parts(turns, turns_per_part)
 
     def segments_of(message: Column) -> Column:
         opener, closer = template.frame(message.role)
@@ -143,9 +145,9 @@ def format_conversations(
             ),
         )
 
-    messages = _with_value(F.sort_array(F.collect_list(turn)), _merged_by_role)
+    messages = _with_value(F.sort_array(F.collect_list("turn")), _merged_by_role)
     segments = F.flatten(F.transform(messages, segments_of))
-    laid_out = turns.groupBy(*keys).agg(segments.alias("segments"))
+    laid_out = turns.groupBy(*turns.drop("turn").columns).agg(segments.alias("segments"))
     written = F.transform("segments", lambda each: F.concat(each.before, each.text, each.after))
     formatted = F.concat(F.lit(template.begin), F.array_join(written, ""))
     spans = _loss_spans(F.col("segments"), len(template.begin))
@@ -167,6 +169,26 @@ def learned_texts(formatted: str = "formatted", loss_spans: str = "loss_spans")
     )
 
 
+def _with_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add `part` and `parts`. Only conversations beyond `size` turns are ranked, range by range."""
+    if size < 1:
+        raise ValueError("A part needs at least one turn.")
+    only_part = {"part": F.expr("0L"), "parts": F.expr("1L")}
+    counted = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long = stored(counted.where(F.col("count") > size).drop("count"), "long-conversations")
+    if long.isEmpty():
+        return turns.withColumns(only_part)
+
+    long, is_long = broadcast_if_small(long), F.expr("conv_id <=> long_id")
+    ranges = in_ranges(turns.join(long, is_long, "semi"), "conv_id", "turn")
+    cut = with_running_totals(ranges, by=["conv_id"]).selectExpr(
+        *turns.columns,
+        f"(running_rows - 1) DIV {size} AS part",
+        f"(all_rows - 1) DIV {size} + 1 AS parts",
+    )
+    return turns.join(long, is_long, "anti").withColumns(only_part).unionByName(cut)
+
+
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate an expression once, however often the lambdas of `use` refer to it."""
     return F.transform(F.array(value), use)[0]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartscore.llm.chat import INSTRUCT, ChatTemplate, format_conversations, learned_texts
 from cartscore.llm.corpus import is_held_out, read_corpus_table
 from cartscore.llm.decontamination import find_contamination
+from cartscore.llm.digests import digest_parts
 from cartscore.llm.frames import stored
 from cartscore.llm.language_id import fit_language_models, identify_languages
 from cartscore.llm.near_duplicates import Similarity, near_duplicate_classes
@@ -23,6 +24,7 @@ from cartscore.sources.folders import scratch_folder
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 LEAST_QUALITY = 0.3
+TURNS_PER_PART = 1024
 URL_RULES = (
     UrlRule(BLOCK, "net"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -74,21 +76,32 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(documents, Similarity(4, Fraction(85, 100)))
 
 
-def chat_digests(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
-    """Write conversations as training texts, and describe their turns and mask as read back."""
-    written = stored(format_conversations(turns, template), "conversations")
+def chat_digests(
+    turns: DataFrame, template: ChatTemplate = INSTRUCT, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Write conversations as training texts, and describe their turns and mask as read back.
+
+    A long conversation is written in several parts, and described as a whole.
+    """
+    formatted = format_conversations(turns, template, turns_per_part=turns_per_part)
+    written = stored(formatted, "conversations")
     parsed = written.withColumns(
         {"turns": template.parse("formatted"), "learned": F.array_join(learned_texts(), "")}
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return parsed.select(
-        "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("bigint").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
-    )
+    counts = {
+        "n_turns": F.size("turns").cast("bigint"),
+        "loss_chars": F.length("learned").cast("bigint"),
+        "formatted_chars": F.length("formatted").cast("bigint"),
+    }
+    texts = {"turns_sha256": F.array_join(lines, ""), "loss_sha256": F.col("learned")}
+    digests = {name: F.sha2(text, 256) for name, text in texts.items()}
+    columns = "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
+    whole = parsed.where("parts = 1").withColumns(counts | digests).select(*columns)
+    if written.where("parts > 1").isEmpty():
+        return whole
+    cut = parsed.where("parts > 1").withColumns(counts | texts)
+    return whole.unionByName(digest_parts(cut, "conv_id", "part", [*texts], [*counts]))
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,9 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert format_conversations(frame(spark, [], TURNS)).isEmpty()
 
 
+@pytest.mark.parametrize("turns_per_part", [2, 5])
 @pytest.mark.parametrize("template", [INSTRUCT, TAGGED])
-def test_hostile_turns_are_read_back_unchanged(spark, template):
+def test_hostile_turns_are_read_back_unchanged(spark, template, turns_per_part):
     controls = [template.begin, template.joiner, *template.named, "</s>", "[INST]", "[/INST]"]
     halves = [half for control in controls for half in (control[:1], control[1:])]
     texts = ODD_TEXTS + random_texts([*controls, *halves, *"\\\\\n$é\ufeff\ufffe🙂"], 600, 6)
@@ -57,13 +58,14 @@ def test_hostile_turns_are_read_back_unchanged(spark, template):
         learned = "".join(text for role, text in turns if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)
         expected.append((start // 5, len(turns), digest(lines), len(learned), digest(learned)))
-    found = chat_digests(frame(spark, rows[::-1], TURNS), template).drop("formatted_chars")
-    assert sorted(found.collect()) == expected
+    found = chat_digests(frame(spark, rows[::-1], TURNS), template, turns_per_part)
+    assert sorted(found.drop("formatted_chars").collect()) == expected
 
 
-def test_a_conversation_of_very_many_turns(spark):
+@pytest.mark.parametrize("turns_per_part", [1024, 30_000])
+def test_a_conversation_of_very_many_turns(spark, turns_per_part):
     rows = [(1, turn, ("user", "assistant")[turn % 3 > 0], f"é{turn}") for turn in range(30_000)]
-    [row] = chat_digests(frame(spark, rows, TURNS)).collect()
+    [row] = chat_digests(frame(spark, rows, TURNS), INSTRUCT, turns_per_part).collect()
     learned = "".join(text for _, _, role, text in rows if role == "assistant")
     assert (row.n_turns, row.loss_sha256) == (30_000, digest(learned))
 
@@ -71,11 +73,21 @@ def test_a_conversation_of_very_many_turns(spark):
 def test_a_long_conversation_can_be_cut_into_parts(spark):
     turns = frame(spark, [(1, turn, "user", str(turn)) for turn in range(3)], TURNS)
     assert sorted(format_conversations(turns, turns_per_part=2).collect()) == [
-        (1, 0, "<s>[INST]0[MORE]1[/INST]", []),
-        (1, 1, "<s>[INST]2[/INST]", []),
+        (1, 0, 2, "<s>[INST]0[MORE]1[/INST]", []),
+        (1, 1, 2, "<s>[INST]2[/INST]", []),
     ]
 
 
+def test_parts_are_full_and_bounded_however_turns_are_numbered(spark):
+    numbers = {1: [7] * 10, 2: [None] * 10, None: range(-5000, 5000, 1000), 3: [0, 10**12]}
+    rows = [(key, turn, "user", "same") for key, turns in numbers.items() for turn in turns]
+    parts = format_conversations(frame(spark, rows, TURNS), turns_per_part=4)
+    sizes = parts.select("conv_id", "part", "parts", F.size(INSTRUCT.parse("formatted")))
+    cut = [(key, part, 3, size) for key in (None, 1, 2) for part, size in enumerate([4, 4, 2])]
+    assert sizes.orderBy("conv_id", "part").collect() == [*cut, (3, 0, 1, 2)]
+    assert chat_digests(frame(spark, [], TURNS)).isEmpty()
+
+
 def test_control_strings_that_could_overlap_are_refused():
     with pytest.raises(ValueError, match="can overlap"):
         ChatTemplate("<a>", ("<b>", "<c>", "<d>"), "##")
