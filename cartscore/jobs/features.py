@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartscore.functions.columns import named
 from cartscore.operators import features
 from cartscore.operators.sampling import count_labels
-from cartscore.operators.skew import as_lookup
+from cartscore.operators.skew import lookup_join
 from cartscore.schemas import FEATURES, LABEL, PERSON
 from cartscore.session import in_parallel
 from cartscore.sources.artefacts import Artefacts
@@ -57,8 +57,6 @@ def training_table(spark: SparkSession, store: str, artefacts: str) -> DataFrame
     """Each profile's standardised features, region code and label, by the saved artefacts."""
     saved = Artefacts(spark, artefacts)
     fitted = saved.load_scaler()
-    return (
-        features.training_features(read_profiles(spark, store), fitted.median_ticket)
-        .join(as_lookup(saved.region_codes(), "region", _FEW_REGIONS), "region", "left")
-        .select(PERSON, *named(**fitted.space.standardised()), "region_encoded", LABEL)
-    )
+    derived = features.training_features(read_profiles(spark, store), fitted.median_ticket)
+    coded = lookup_join(derived, saved.region_codes(), "region", _FEW_REGIONS, spread_by=PERSON)
+    return coded.select(PERSON, *named(**fitted.space.standardised()), "region_encoded", LABEL)

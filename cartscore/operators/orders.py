@@ -115,7 +115,7 @@ def locate_buyers(customers: DataFrame, points: DataFrame, place: Sequence[str])
     places = cleaning.locate_zip_prefixes(points).selectExpr(
         f"geolocation_zip_code_prefix AS {_PREFIX}", *place
     )
-    located = customers.join(skew.as_lookup(places, _PREFIX, FEW_PREFIXES), _PREFIX, "left")
+    located = skew.lookup_join(customers, places, _PREFIX, FEW_PREFIXES, spread_by="customer_id")
     return located.selectExpr("customer_id", PERSON, *places.columns)
 
 
@@ -151,10 +151,20 @@ class OrderLookups(NamedTuple):
 def join_orders(orders: DataFrame, buyers: DataFrame, *summaries: DataFrame) -> DataFrame:
     """Clean raw orders and join them to their buyer and summaries; unmatched columns are null.
 
-    Repeats of an order travel as one row with a number of `copies`. So no `order_id` is hot in the
-    joins, which can then reuse the partitioning that the summaries already have.
+    Each row stands for a number of `copies`. If an order is hot, repeats are folded into one row
+    first, at the price of a shuffle. So no `order_id` is hot in the joins, which can then reuse
+    the partitioning that the summaries already have.
     """
-    return _join_buyers(_join_summaries(orders, *summaries), buyers, orders)
+    return _join_all(orders, buyers, *summaries)[0]
+
+
+def _join_all(
+    orders: DataFrame, buyers: DataFrame, *summaries: DataFrame
+) -> tuple[DataFrame, bool]:
+    """The rows of `join_orders`, and whether repeats were folded."""
+    hot_buyers, hot_orders = skew.hot_keys_of(orders, ["customer_id", "order_id"])
+    joined = _join_summaries(orders, *summaries, fold=bool(hot_orders))
+    return _join_buyers(joined, buyers, hot_buyers), bool(hot_orders)
 
 
 def join_delivery(
@@ -180,17 +190,16 @@ def join_delivery(
         .withColumn(skew.COPIES, F.expr(f"sign * {skew.COPIES}"))
     )
     changes = _join_summaries(orders, *summaries).unionByName(revised, allowMissingColumns=True)
-    return _join_buyers(changes, buyers, buying)
+    return _join_buyers(changes, buyers, skew.hot_keys(buying, "customer_id"))
 
 
-def _join_buyers(joined: DataFrame, buyers: DataFrame, raw_orders: DataFrame) -> DataFrame:
-    busiest = skew.hot_keys(raw_orders, "customer_id")
+def _join_buyers(joined: DataFrame, buyers: DataFrame, busiest: Sequence[str]) -> DataFrame:
     return skew.salted_join(joined, buyers, "customer_id", busiest, spread_by="order_id")
 
 
-def _join_summaries(orders: DataFrame, *summaries: DataFrame) -> DataFrame:
+def _join_summaries(orders: DataFrame, *summaries: DataFrame, fold: bool = True) -> DataFrame:
     facts = cleaning.clean_orders(orders).selectExpr("customer_id", *_ORDER_FACTS)
-    joined = skew.count_copies(facts)
+    joined = skew.count_copies(facts) if fold else facts.selectExpr("*", f"1L AS {skew.COPIES}")
     for summary in summaries:
         joined = joined.join(summary, "order_id", "left")
     return joined
@@ -201,5 +210,6 @@ def enrich_orders(raw: Mapping[str, DataFrame]) -> DataFrame:
     place = ("lat_promedio", "lng_promedio", "region")
     lookups = OrderLookups.from_raw(raw, place)
     summarised = [name for summary in lookups[1:] for name in summary.columns[1:]]
-    rows = skew.repeat_copies(join_orders(raw["shop_orders"], *lookups), "order_id")
+    joined, folded = _join_all(raw["shop_orders"], *lookups)
+    rows = skew.repeat_copies(joined, "order_id") if folded else joined
     return rows.selectExpr(*_ORDER_FACTS, PERSON, _PREFIX, *summarised, *place)

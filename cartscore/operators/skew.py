@@ -64,10 +64,19 @@ def sketched(rows: DataFrame, *aggregates: str) -> Row:
 
 
 def hot_keys(rows: DataFrame, key: str, most: int = 200) -> list[str]:
-    """The text keys that hold more than about 1/`most` of the rows."""
-    frequent, total = sketched(rows, f"approx_top_k({key}, {most}, {5 * most})", "count(*)")
+    """The keys, as text, that hold more than about 1/`most` of the rows."""
+    return hot_keys_of(rows, [key], most)[0]
+
+
+def hot_keys_of(rows: DataFrame, keys: Sequence[str], most: int = 200) -> list[list[str]]:
+    """The `hot_keys` of several columns, from one scan."""
+    sketches = (f"approx_top_k(string({key}), {most}, {5 * most})" for key in keys)
+    *found, total = sketched(rows, *sketches, "count(*)")
     least = max(LEAST_HOT_ROWS, total / most)
-    return [value for value, count in frequent if value is not None and count >= least]
+    return [
+        [value for value, count in frequent if value is not None and count >= least]
+        for frequent in found
+    ]
 
 
 def salted_join(
@@ -79,7 +88,7 @@ def salted_join(
     repeated to meet them. Unlike adaptive skew handling, this needs no thresholds to be tuned.
     """
     salts = 4 * shuffle_partitions(rows.sparkSession)
-    is_hot = F.array_contains(text_array(hot), F.col(key))
+    is_hot = F.array_contains(text_array(hot), F.col(key).cast("string"))
     salt = F.expr(f"int(pmod(xxhash64(spark_partition_id(), {spread_by}), {salts}))")
     salted = rows.withColumn("_salt", F.when(~is_hot, 0).otherwise(salt))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
@@ -94,13 +103,28 @@ def as_lookup(aggregate: DataFrame, key: str, most_rows: int) -> DataFrame:
     that out too, but only after shuffling the other side. A larger one gets a stage of its own,
     because adaptive execution can't split a skewed join that shares its stage with an aggregate.
     """
-    rows = aggregate.limit(most_rows + 1).toArrow()
-    if rows.num_rows <= most_rows:
-        return F.broadcast(aggregate.sparkSession.createDataFrame(rows, aggregate.schema))
+    if (small := _broadcast_up_to(aggregate, most_rows)) is not None:
+        return small
     # By the key itself, the join would adopt this shuffle; round-robin could differ on a retry.
     return aggregate.repartition(F.xxhash64(key))
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, most_rows: int, spread_by: str
+) -> DataFrame:
+    """A left join that broadcasts a lookup of up to `most_rows`, and is a `salted_join` beyond."""
+    if (small := _broadcast_up_to(lookup, most_rows)) is not None:
+        return rows.join(small, key, "left")
+    return salted_join(rows, lookup, key, hot_keys(rows, key), spread_by)
+
+
+def _broadcast_up_to(table: DataFrame, most_rows: int) -> DataFrame | None:
+    rows = table.limit(most_rows + 1).toArrow()
+    if rows.num_rows > most_rows:
+        return None
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str, address_bits: int = 19) -> DataFrame:
     """Keep the rows whose key occurs in `wanted` and few others, without shuffling `rows`.
 

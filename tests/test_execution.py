@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartscore.operators import orders, skew
 from cartscore.operators.profiles import build_profiles
@@ -87,20 +88,35 @@ AS_IF_HUGE = {
 }
 
 
-def test_hot_and_null_keys_skew_no_shuffle_of_a_profile_build(spark):
+def count_balanced_shuffles(spark, tables: dict[str, DataFrame]) -> int:
+    """Build profiles from hot tables, and count the shuffles after checking that none is skewed."""
     with configured(spark, AS_IF_HUGE):
-        built = build_profiles(hot_tables(spark))
+        built = build_profiles(tables)
         assert max(row.total_ordenes for row in built.collect()) == 10_000
     shuffles = list(shuffle_sizes(built._jdf.queryExecution().executedPlan().executedPlan()))
-    assert len(shuffles) == 10
     assert all(max(sizes) < 2 * statistics.median(sizes) for sizes in shuffles)
+    return len(shuffles)
+
+
+def test_hot_and_null_keys_skew_no_shuffle_of_a_profile_build(spark):
+    assert count_balanced_shuffles(spark, hot_tables(spark)) == 9
 
 
-def test_a_hot_prefix_is_split_when_there_are_too_many_prefixes_to_broadcast(spark, monkeypatch):
+def test_only_a_hot_order_costs_the_shuffle_that_folds_repeats(spark):
+    tables = hot_tables(spark)
+    repeats = tables["shop_orders"].where("order_id = '0'").first().asDict()
+    is_hot = F.col("customer_id") == "0"
+    tables["shop_orders"] = tables["shop_orders"].withColumns(
+        {name: F.when(is_hot, value).otherwise(F.col(name)) for name, value in repeats.items()}
+    )
+    assert count_balanced_shuffles(spark, tables) == 10
+    sizes = orders.enrich_orders(tables).selectExpr("count(*)", "count_if(order_id = '0')")
+    assert sizes.first() == (30_000, 10_000)
+
+
+def test_a_hot_prefix_is_salted_when_there_are_too_many_prefixes_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(orders, "FEW_PREFIXES", 100)
-    with configured(spark, AS_IF_HUGE):
-        plan = final_plan(build_profiles(hot_tables(spark)))
-    assert "Join(skew=true) [customer_zip_code_prefix" in plan
+    assert count_balanced_shuffles(spark, hot_tables(spark)) == 11
 
 
 def test_salted_and_shuffled_lookups_give_the_same_rows(spark, odd_dir, monkeypatch):
