@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartscore.llm.expressions import substrings, with_value
 from cartscore.llm.frames import broadcast_if_small, stored, whole_text
 from cartscore.operators.ordering import in_ranges, with_running_totals
 
@@ -145,7 +146,7 @@ def format_conversations(
             ),
         )
 
-    messages = _with_value(F.sort_array(F.collect_list("turn")), _merged_by_role)
+    messages = with_value(F.sort_array(F.collect_list("turn")), _merged_by_role)
     segments = F.flatten(F.transform(messages, segments_of))
     laid_out = turns.groupBy(*turns.drop("turn").columns).agg(segments.alias("segments"))
     written = F.transform("segments", lambda each: F.concat(each.before, each.text, each.after))
@@ -156,17 +157,9 @@ def format_conversations(
 
 def learned_texts(formatted: str = "formatted", loss_spans: str = "loss_spans") -> Column:
     """The texts under a loss mask, unescaped and in order."""
-
-    def cut(wide: Column, span: Column) -> Column:
-        # The marker's last character is taken along, lest a text's first be read as a byte order.
-        piece = F.decode(F.substring(wide, 4 * span.start - 3, 4 * span.length + 4), "UTF-32")
-        return ChatTemplate.unescape(F.substr(piece, F.lit(2)))
-
-    # With four bytes per code point, a span is found without reading the text before it.
-    return _with_value(
-        F.encode(formatted, "UTF-32"),
-        lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)),
-    )
+    starts = F.transform(loss_spans, lambda span: span.start)
+    ends = F.transform(loss_spans, lambda span: span.start + span.length)
+    return F.transform(substrings(F.col(formatted), starts, ends), ChatTemplate.unescape)
 
 
 def _with_parts(turns: DataFrame, size: int) -> DataFrame:
@@ -189,11 +182,6 @@ def _with_parts(turns: DataFrame, size: int) -> DataFrame:
     return turns.join(long, is_long, "anti").withColumns(only_part).unionByName(cut)
 
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate an expression once, however often the lambdas of `use` refer to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _no_pages(element_type: str) -> Column:
     return F.array(F.array()).cast(f"array<array<{element_type}>>")
 

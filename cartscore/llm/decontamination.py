@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cartscore.llm.expressions import substrings
 from cartscore.llm.frames import put_back, set_aside, stored, whole_text, with_results
 from cartscore.llm.ragged import runs, unpack
 from cartscore.llm.suffix_automaton import SuffixAutomaton
@@ -129,13 +130,14 @@ def decontaminate(
     """Drop the contaminated documents, and cut the hit spans out of the others.
 
     `limits` are those of `find_contamination`. The result has the columns of `documents`, and
-    texts without a hit, null ones too, are unchanged.
+    texts without a hit, null ones too, are unchanged. Texts are judged as they are given; the words
+    that a cut brings together aren't searched again.
     """
     findings = find_contamination(set_aside(documents, text), benchmark, **limits)
     whole = whole_text("text")
     starts = F.array_prepend(F.col("spans.end"), 0)
     ends = F.array_append(F.col("spans.start"), F.length(whole))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start))
+    gaps = substrings(whole, starts, ends)
     cleaned = F.when(F.col("n_hit") > 0, F.array_join(gaps, "")).otherwise(F.col("text"))
     return put_back(findings.where(~F.col("contaminated")).withColumn("text", cleaned), text)
 

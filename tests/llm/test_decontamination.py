@@ -60,6 +60,13 @@ def test_documents_at_the_limit_go_and_spans_below_it_are_cut(spark):
     ]
 
 
+def test_very_many_spans_are_cut_from_one_long_text(spark):
+    items = frame(spark, [(1, "secret\ufeff")], ITEMS)
+    between = "\ufeff🙂 " * 30
+    [row] = decontaminate(documents(spark, [f"{between}Secret\ufeff " * 40_000]), items).collect()
+    assert row.text == f"{between} " * 40_000
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, ["a"]), frame(spark, [], ITEMS)).collect() == [(0, "a")]
     assert decontaminate(documents(spark, []), frame(spark, [(1, "a")], ITEMS)).isEmpty()
