@@ -93,10 +93,9 @@ def contact_ranks(scored: DataFrame) -> DataFrame:
 def gains(scored: DataFrame, buckets: int = 100) -> DataFrame:
     """What a campaign that contacts people in score order has reached after each equal bucket."""
     with cached(scored.selectExpr(PERSON, "score_credito", LABEL)) as scores:
-        ranked = with_running_totals(in_ranges(scores, *_best_first()))
-    bucket = F.expr(f"int(({buckets} * running_rows + all_rows - 1) DIV all_rows) AS bucket")
-    per_bucket = ranked.groupBy(bucket).agg(
-        *named(profiles="count(*)", positives=f"sum({LABEL})", min_score="min(score_credito)")
+        parts = _bucket_parts(scores, buckets)
+    per_bucket = parts.groupBy("bucket").agg(
+        *named(profiles="sum(profiles)", positives="sum(positives)", min_score="min(score_credito)")
     )
     cumulative = per_bucket.selectExpr(
         "*",
@@ -108,6 +107,36 @@ def gains(scored: DataFrame, buckets: int = 100) -> DataFrame:
     return cumulative.withColumns({"captured": captured, "lift": captured / contacted})
 
 
+def _bucket_parts(scores: DataFrame, buckets: int) -> DataFrame:
+    """The `profiles` and `positives` of each `bucket`, in parts that have one score.
+
+    The histogram, which has a row for each score up to `MAX_SCORE` at most, settles all scores that
+    lie within a bucket. Only people whose score spans an edge are ranked.
+    """
+
+    def bucket(place: str) -> Column:
+        return F.expr(f"int(({buckets} * (ahead + {place}) + everyone - 1) DIV everyone)")
+
+    counted = scores.groupBy("score_credito").agg(
+        *named(
+            profiles="count(*)",
+            positives=f"sum({LABEL})",
+            ahead="sum(count(*)) OVER (ORDER BY score_credito DESC) - count(*)",
+            everyone="sum(count(*)) OVER ()",
+        )
+    )
+    histogram = scores.sparkSession.createDataFrame(counted.toArrow(), counted.schema)
+    spans_edge = bucket("1") != bucket("profiles")
+    edges = histogram.where(spans_edge).drop("profiles", "positives")
+    on_edges = in_ranges(scores.join(F.broadcast(edges), "score_credito"), "score_credito", PERSON)
+    ranked = with_running_totals(on_edges, by=["score_credito"])
+    return (
+        histogram.where(~spans_edge)
+        .select(bucket("1").alias("bucket"), "score_credito", "profiles", "positives")
+        .union(ranked.select(bucket("running_rows"), "score_credito", F.lit(1), LABEL))
+    )
+
+
 def threshold_scenarios(scored: DataFrame, threshold_pcts: Sequence[int]) -> DataFrame:
     """The size of every segment at other thresholds, and how many people would move into it."""
     scenarios = scored.withColumn("threshold_pct", F.explode(F.lit(list(threshold_pcts)))).select(

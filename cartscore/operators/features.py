@@ -12,6 +12,7 @@ from cartscore.models.feature_space import FeatureSpace
 from cartscore.operators.ordering import exact_median, in_ranges, with_running_totals
 from cartscore.operators.skew import sketched
 from cartscore.schemas import FEATURES, LABEL, MEASURES, PERSON
+from cartscore.session import small_frame
 
 _DAYS_PER_MONTH = 30
 
@@ -106,9 +107,20 @@ def fit_scaler(features: DataFrame) -> DataFrame:
     return features.groupBy().agg(F.expr(stacked))
 
 
-def fit_region_codes(profiles: DataFrame) -> DataFrame:
-    """Each region that occurs, its code in code point order and its number of profiles."""
+def fit_region_codes(profiles: DataFrame, most_listed: int = 1000) -> DataFrame:
+    """Each region that occurs, its code in code point order and its number of profiles.
+
+    Up to `most_listed` regions are numbered as they are read off; more are ranked on the cluster.
+    """
     regions = profiles.groupBy(region_or_unknown().alias("region")).count()
+    listed = regions.orderBy("region").take(most_listed + 1)
+    if len(listed) <= most_listed:
+        codes = (
+            {"region": region, "region_encoded": code, "profiles": size}
+            for code, (region, size) in enumerate(listed)
+        )
+        schema = "region string, region_encoded int, profiles bigint"
+        return small_frame(profiles.sparkSession, codes, schema)
     return with_running_totals(in_ranges(regions, "region")).selectExpr(
         "region", "int(running_rows - 1) AS region_encoded", "count AS profiles"
     )

@@ -7,8 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cartscore.operators import ordering, ranking, skew
-from cartscore.schemas import LABEL
+from cartscore.operators import campaigns, features, ordering, ranking, skew
+from cartscore.schemas import LABEL, PERSON
 from cartscore.session import configured
 from tests.brute_force import auroc, average_precision
 from tests.comparing import assert_same_rows
@@ -107,3 +107,30 @@ def test_a_salted_join_returns_the_rows_of_a_plain_one(spark):
     hot = skew.hot_keys(rows, "k")
     assert sorted(hot) == ["1", "stray"]
     assert_same_rows(skew.salted_join(rows, lookup, "k", hot, "id"), rows.join(lookup, "k", "left"))
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 100])
+def test_gains_divide_a_hot_score_by_id_and_take_rare_scores_whole(spark, buckets):
+    chance = random.Random(4)
+    scores = [0] * 300 + [1000] * 40 + [chance.randrange(1001) for _ in range(563)]
+    rows = [(f"p{n}", score, chance.randrange(2)) for n, score in enumerate(scores)]
+    expected = {}
+    for rank, (_, score, label) in enumerate(sorted(rows, key=lambda row: (-row[1], row[0])), 1):
+        bucket = -(-buckets * rank // len(rows))
+        size, positives, _ = expected.get(bucket, (0, 0, None))
+        expected[bucket] = size + 1, positives + label, score
+    scored = spark.createDataFrame(rows, f"{PERSON} string, score_credito int, {LABEL} int")
+    assert {row.bucket: row[1:4] for row in campaigns.gains(scored, buckets).collect()} == expected
+
+
+@pytest.mark.parametrize("most_listed", [4, 5])
+def test_region_codes_are_the_same_listed_or_ranked(spark, most_listed):
+    regions = ["sul", "Sul", None, "\U0001f600", "Sul", "\uffee"]
+    profiles = spark.createDataFrame([(region,) for region in regions], "region string")
+    assert sorted(features.fit_region_codes(profiles, most_listed).collect()) == [
+        ("Desconocido", 0, 1),
+        ("Sul", 1, 2),
+        ("sul", 2, 1),
+        ("\uffee", 3, 1),
+        ("\U0001f600", 4, 1),
+    ]
