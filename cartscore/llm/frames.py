@@ -32,6 +32,18 @@ def _prefer_small_batches(spark: SparkSession) -> None:
     spark.conf.set(setting, spark.conf.get(setting, "8m"))
 
 
+def _releasing_memory[Batch](batches: Iterable[Batch]) -> Iterator[Batch]:
+    """Hand freed memory back to the system before each batch.
+
+    Arrow and NumPy have an allocator each, and workers are reused from stage to stage, so a worker
+    would otherwise keep the sum of the two highest peaks that it has ever had.
+    """
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        yield batch
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
@@ -39,7 +51,7 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for rows that hold whole documents."""
     _prefer_small_batches(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: function(_releasing_memory(batches)), schema)
 
 
 def with_results(
@@ -59,7 +71,7 @@ def with_results(
     @F.arrow_udf(struct)
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = pickle.loads(shipped.value)
-        for batch in batches:
+        for batch in _releasing_memory(batches):
             for chunk in chunks(batch, chunk_bytes):
                 results = zip(compute(batch[chunk]), fields, strict=True)
                 arrays = [pa.array(result, field.type) for result, field in results]

@@ -15,7 +15,7 @@ from cartscore.llm.frames import whole_text, with_results
 from cartscore.llm.merge_table import MergeTable
 from cartscore.llm.ragged import joined, offsets_of, pack, row_sums, unpack
 from cartscore.llm.token_ids import TOKEN_ID
-from cartscore.llm.words import MEMO_CHUNK_BYTES, WordMemo
+from cartscore.llm.words import WordMemo
 
 # How model files write a space. In a text, this character counts as a space too.
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -162,7 +162,7 @@ def encode_pieces(
         return [ids, decode(ids)] if round_trip else [ids]
 
     schema = "ids binary, decoded string" if round_trip else "ids binary"
-    return with_results(documents, whole_text(text), kernel, schema, MEMO_CHUNK_BYTES)
+    return with_results(documents, whole_text(text), kernel, schema)
 
 
 def decode_pieces(documents: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
