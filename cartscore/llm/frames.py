@@ -55,22 +55,31 @@ def map_batches(
 
 
 def with_results(
-    rows: DataFrame, values: Column, kernel: Kernel, schema: str, chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame,
+    values: Column,
+    kernel: Kernel,
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
+    lasting: bool = False,
 ) -> DataFrame:
     """Add the columns that a kernel computes from non-null strings or binaries, with no shuffle.
 
     The kernel is broadcast together with the model that it holds, and each task works on a copy of
     its own. It gets whole values, a chunk at a time, and returns one array per column of `schema`.
     Input columns with those names are replaced; all others stay in the JVM and are kept.
+
+    A worker keeps a `lasting` kernel, with all that it remembers, from one task to the next.
     """
     _prefer_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
-    shipped = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(kernel))
+    shipped = rows.sparkSession.sparkContext.broadcast({"pickled": cloudpickle.dumps(kernel)})
 
     @F.arrow_udf(struct)
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = pickle.loads(shipped.value)
+        compute = shipped.value.get("kept") or pickle.loads(shipped.value["pickled"])
+        if lasting:
+            shipped.value["kept"] = compute
         for batch in _releasing_memory(batches):
             for chunk in chunks(batch, chunk_bytes):
                 results = zip(compute(batch[chunk]), fields, strict=True)

@@ -143,4 +143,6 @@ def tokenize(documents: DataFrame, path: str, end_id: int, text: str = "text") -
         return [[np.array([*each.ids, end_id], TOKEN_ID).tobytes() for each in found]]
 
     kernel = _WordTokenizer(tokenizer, end_id) if _works_word_by_word(tokenizer) else by_text
-    return with_results(documents, whole_text(text), kernel, "ids binary", MEMO_CHUNK_BYTES)
+    return with_results(
+        documents, whole_text(text), kernel, "ids binary", MEMO_CHUNK_BYTES, lasting=True
+    )
