@@ -14,13 +14,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartscore.session import cached
+from cartscore.session import cached, configured
 
 # What one partition adds to a pass, given its number and its blocks.
 type Contribution = Callable[[int, Iterator[np.ndarray]], Iterable[np.ndarray]]
 
 _PARTIAL_SUM = "part bigint, vector binary"
 
+# A block counts as one row, so only a limit in bytes keeps a worker from getting many at once.
+_FEW_BLOCKS_AT_ONCE = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 class Blocks:
     """Rows of numbers, held as matrices with one column per column of the rows."""
@@ -58,7 +61,10 @@ def in_blocks(rows: DataFrame, dtype: type = np.float64, fan_in: int = 64) -> It
             matrix = np.stack([column.to_numpy() for column in batch.columns], axis=1, dtype=dtype)
             yield pa.record_batch({"block": [matrix.tobytes()]})
 
-    with cached(rows.mapInArrow(pack, "block binary")) as packed:
+    with (
+        configured(rows.sparkSession, _FEW_BLOCKS_AT_ONCE),
+        cached(rows.mapInArrow(pack, "block binary")) as packed,
+    ):
         yield Blocks(packed, dtype, len(rows.columns), fan_in)
 
 
