@@ -5,17 +5,21 @@ does Spark's own exact `median`. These operators cut the order into ranges inste
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cartscore.functions.columns import named
 from cartscore.operators.skew import as_lookup, sketched
 from cartscore.sources.folders import checkpointed
 
+# Merges neighbouring rows of a batch, keeping their order and the sum of each amount.
+type Condenser = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 # The lower 33 bits of a monotonically increasing id count the rows of its partition.
 _PLACE_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1}) + 1"
 
@@ -34,6 +38,7 @@ def with_running_totals(
     amounts: Sequence[str] = (),
     by: Sequence[str] = (),
     most_shifts: int = 200_000,
+    condense: Condenser | None = None,
 ) -> DataFrame:
     """Count rows, and sum whole-number columns, along the order of `in_ranges`.
 
@@ -42,16 +47,16 @@ def with_running_totals(
     whole group.
 
     Each range is summed on its own and then shifted by the ranges before it. There is one shift per
-    range and group; up to `most_shifts` of them are broadcast.
+    range and group; up to `most_shifts` of them are broadcast. Rows pass through `condense` first.
     """
+    rows = _summed_in_partition(ranges, amounts, condense) if amounts or condense else ranges
     # A struct as the key lets null group values match each other.
     local = named(
         stretch=f"struct({', '.join(['spark_partition_id() AS range_no', *by])})",
         running_rows=_PLACE_IN_PARTITION,
-        **{f"running_{name}": _sum_in_partition(name) for name in amounts},
     )
     # Each evaluation would draw new range bounds; the checkpoint fixes them for both readers.
-    summed = checkpointed(ranges.select("*", *local))
+    summed = checkpointed(rows.select("*", *local))
 
     steps = {"rows": "1", **{name: name for name in amounts}}
     stretches = summed.groupBy("stretch").agg(
@@ -71,18 +76,27 @@ def with_running_totals(
     )
 
 
-def _sum_in_partition(amount: str) -> Column:
-    """The running sum of counts in a partition's own order. A window would shuffle once more."""
-
-    @F.arrow_udf("bigint")
-    def running_sum(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        carried = 0
-        for batch in batches:
-            counts = batch.to_numpy()
-            yield pa.array(carried + np.cumsum(counts, dtype=np.int64))
-            carried += int(counts.sum())
+def _summed_in_partition(
+    rows: DataFrame, amounts: Sequence[str], condense: Condenser | None
+) -> DataFrame:
+    """Add running sums of counts in a partition's own order. A window would shuffle once more.
 
-    return running_sum.asNondeterministic()(amount)
+    It is one pass for all amounts, as each Python step of a stage costs every task its own worker.
+    """
+    sums = {name: f"running_{name}" for name in amounts}
+
+    def add_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(sums, 0)
+        for batch in map(condense, batches) if condense else batches:
+            for name, running in sums.items():
+                counts = batch[name].to_numpy()
+                totals = carried[name] + np.cumsum(counts, dtype=np.int64)
+                batch = batch.append_column(running, pa.array(totals))
+                carried[name] += int(counts.sum())
+            yield batch
+
+    added = (StructField(running, LongType()) for running in sums.values())
+    return rows.mapInArrow(add_sums, StructType([*rows.schema, *added]))
 
 
 def group_medians(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ Both come from *cuts*: one row per distinct score, with the positives and negati
 above it. Rows are counted per score first, so a score that a third of them share is one row.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,19 +36,18 @@ def exact_cuts(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame
     metric, and with rare positives it leaves a small fraction of the rows to be summed.
     """
 
-    def merge_negatives(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            positive = batch["pos"].to_numpy() > 0
-            ends_run = positive[:-1] | positive[1:]
-            for group in (batch[name].to_numpy(zero_copy_only=False) for name in by):
-                ends_run |= group[:-1] != group[1:]
-            kept = np.append(ends_run, True)
-            negatives = np.diff(np.cumsum(batch["neg"].to_numpy())[kept], prepend=0)
-            yield batch.filter(kept).drop_columns("neg").append_column("neg", pa.array(negatives))
+    def merge_negatives(batch: pa.RecordBatch) -> pa.RecordBatch:
+        positive = batch["pos"].to_numpy() > 0
+        ends_run = positive[:-1] | positive[1:]
+        for group in (batch[name].to_numpy(zero_copy_only=False) for name in by):
+            ends_run |= group[:-1] != group[1:]
+        kept = np.append(ends_run, True)
+        negatives = np.diff(np.cumsum(batch["neg"].to_numpy())[kept], prepend=0)
+        return batch.filter(kept).drop_columns("neg").append_column("neg", pa.array(negatives))
 
     counts = rows.groupBy(*by, score).agg(*label_counts())
-    ranges = in_ranges(counts, *by, F.desc(score)).mapInArrow(merge_negatives, counts.schema)
-    return with_running_totals(ranges, ["pos", "neg"], by)
+    ranges = in_ranges(counts, *by, F.desc(score))
+    return with_running_totals(ranges, ["pos", "neg"], by, condense=merge_negatives)
 
 
 def coarse_cuts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:

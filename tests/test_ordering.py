@@ -1,6 +1,7 @@
 """Running totals, medians, ranking metrics and skew helpers against brute force."""
 
 import random
+import re
 import statistics
 from collections import Counter
 
@@ -85,6 +86,19 @@ def test_exact_and_binned_quality_agree_with_brute_force(spark, spread):
     assert abs(binned.auprc - exact.auprc) <= binned.auprc_error + 1e-12
 
 
+def test_ranking_takes_one_python_worker_per_task(spark, monkeypatch):
+    plans, checkpointed = [], ordering.checkpointed
+
+    def recorded(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpointed(frame)
+
+    monkeypatch.setattr(ordering, "checkpointed", recorded)
+    table = spark.range(200).selectExpr("double(id) AS score", f"int(id >= 150) AS {LABEL}")
+    assert recorded(ranking.ranking_quality(table, "score")).first() == (200, 50, 1.0, 1.0)
+    assert len(re.findall("MapInArrow|EvalPython", "".join(plans))) == 1
+
+
 def test_the_repeats_of_a_hot_row_are_spread_over_tasks(spark):
     table = spark.createDataFrame([("hot", 995), ("one", 1), ("none", 0)], ["k", "copies"])
     rows = skew.repeat_copies(table, "k", chunk=10).select("*", F.spark_partition_id()).collect()
