@@ -1,7 +1,9 @@
 """What one training task does between two merges: draw from its shard and take Adam steps."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -15,6 +17,31 @@ _ADAM_EPSILON = 1e-8
 # Decay drives unused weights towards subnormal numbers, on which arithmetic is many times slower.
 _NEGLIGIBLE = 1e-15
 
+# So many batches are prepared together, however often a block's rows are drawn.
+_BATCHES_AT_ONCE = 32
+
+
+@dataclass(slots=True)
+class Batch:
+    """All that a step needs and that doesn't depend on the weights.
+
+    `signs` is -1 for a positive and 1 for a negative, `weights` each row's share of the loss, and
+    `spared` tells for each layer which units dropout leaves alone. `constants` are plain numbers
+    held as arrays, since converting one costs NumPy more than applying it to a layer's units.
+    """
+
+    features: np.ndarray
+    regions: np.ndarray
+    labels: np.ndarray
+    signs: np.ndarray
+    weights: np.ndarray
+    spared: Sequence[np.ndarray]
+    ones: np.ndarray
+    constants: Sequence[np.ndarray]
+
+    def __len__(self) -> int:
+        return len(self.labels)
+
 
 @dataclass(frozen=True)
 class Replica:
@@ -46,78 +73,131 @@ class Replica:
         gradient = np.zeros_like(state[0])
         network, slopes, decay = self.shape.over(state[0]), self.shape.over(gradient), self._decay()
         for batch in self.batches(blocks, random):
-            loss += self.backpropagate(network, slopes, batch, random) * len(batch)
+            loss += self._loss_and_slopes(network, slopes, batch) * len(batch)
             steps, draws = steps + 1, draws + len(batch)
             self._adam_step(state, gradient + decay * state[0], steps)
         if draws:
             yield draws * np.concatenate([[1, loss / draws, steps], state.ravel()])
 
-    def batches(
+    def batches(self, blocks: Iterable[np.ndarray], random: np.random.Generator) -> Iterator[Batch]:
+        """The shard's part of each batch, drawn from one block of rows at a time.
+
+        Each step has to wait for the one before it, so the next few batches are prepared meanwhile.
+        """
+        groups = (self._prepared(stack, random) for stack in self._stacks(blocks, random))
+        with ThreadPoolExecutor(1) as loader:
+            coming = loader.submit(next, groups, None)
+            while group := coming.result():
+                coming = loader.submit(next, groups, None)
+                yield from group
+
+    def backpropagate(
+        self, network: Network, slopes: Network, batch: np.ndarray, random: np.random.Generator
+    ) -> float:
+        """Return a batch's mean weighted log loss and write its gradient into `slopes`.
+
+        The network's running normalisation statistics move towards those of the batch.
+        """
+        [prepared] = self._prepared(batch[np.newaxis], random)
+        return self._loss_and_slopes(network, slopes, prepared)
+
+    def _stacks(
         self, blocks: Iterable[np.ndarray], random: np.random.Generator
     ) -> Iterator[np.ndarray]:
-        """The shard's part of each batch, drawn from one block of rows at a time."""
+        """The drawn rows, as stacks of a few batches of equal size."""
         size, waiting = self.batch_size // self.shards, []
+        most = size * _BATCHES_AT_ONCE
         for block in blocks:
             copies = random.poisson(np.take(self.draw_rates, block[:, -1].astype(int)))
             draws = random.permutation(np.repeat(np.arange(len(block)), copies))
-            for start in range(0, len(draws), size):
-                rows = np.concatenate([*waiting, block[draws[start : start + size]]])
-                if len(rows) > 2 * size:
-                    yield rows[:size]
-                    rows = rows[size:]
-                waiting = [rows]
+            for start in range(0, len(draws), most):
+                rows = np.concatenate([*waiting, block.take(draws[start : start + most], axis=0)])
+                ready = max((len(rows) - 1) // size - 1, 0)
+                if ready:
+                    yield rows[: ready * size].reshape(ready, size, -1)
+                waiting = [rows[ready * size :]]
         # A remainder of a few rows would give noisy batch statistics, so the last two share theirs.
         for rows in waiting:
-            yield from np.array_split(rows, -(-len(rows) // size))
-
-    def backpropagate(
-        self, network: Network, slopes: Network, batch: np.ndarray, random: np.random.Generator
-    ) -> float:
-        """Return a batch's mean weighted log loss and write its gradient into `slopes`.
+            yield from np.array_split(rows[np.newaxis], -(-len(rows) // size), axis=1)
 
-        The network's running normalisation statistics move towards those of the batch.
-        """
-        size, regions, labels = len(batch), batch[:, -2].astype(int), batch[:, -1]
-        ones = np.ones(size, batch.dtype)
-        units = np.hstack([batch[:, :-2], network.region_embedding[regions]])
+    def _prepared(self, stack: np.ndarray, random: np.random.Generator) -> list[Batch]:
+        count, size, _ = stack.shape
+        regions, labels = stack[..., -2].astype(int), stack[..., -1].copy()
+        signs = np.where(labels == 1, -1, 1).astype(stack.dtype)
+        weights = np.where(labels == 1, self.pos_weight, 1.0) / size
+        spared, ones = self._survivors(count, size, random), np.ones(size, stack.dtype)
+        boosts = (1 / (1 - dropout) for dropout in self.dropout)
+        numbers = (size, max(size - 1, 1), _NORM_MOMENTUM, NORM_EPSILON, *boosts)
+        constants = [np.array(number, stack.dtype) for number in numbers]
+        parts = zip(stack[..., :-2], regions, labels, signs, weights, spared)
+        return [Batch(*own, ones, constants) for own in parts]
+
+    def _survivors(
+        self, count: int, size: int, random: np.random.Generator
+    ) -> list[list[np.ndarray]]:
+        """Which units dropout spares, by batch and layer. Each 64 random bits serve four units."""
+        units = [size * len(self.shape.hidden_layers[n].bias) for n in range(len(self.dropout))]
+        starts = np.cumsum([0, *(number // 4 + 1 for number in units)])
+        draws = random.bit_generator.random_raw((count, starts[-1])).view(np.uint16)
+        layers = [
+            (draws[:, start : start + number] >= int(dropout * 2**16)).reshape(count, size, -1)
+            for start, number, dropout in zip(4 * starts, units, self.dropout)
+        ]
+        return [[spared[n] for spared in layers] for n in range(count)]
+
+    def _loss_and_slopes(self, network: Network, slopes: Network, batch: Batch) -> float:
+        size, freedom, momentum, epsilon, *boosts = batch.constants
+        ones, features = batch.ones, batch.features.shape[1]
+        vectors = network.region_embedding.take(batch.regions, axis=0)
+        units = np.concatenate([batch.features, vectors], axis=1)
         trace = []
-        for layer, dropout in zip(network.hidden_layers, self.dropout, strict=True):
-            inputs, centred = units, units @ layer.weight.T
-            mean = ones @ centred / size
+        for layer, boost, spared in zip(network.hidden_layers, boosts, batch.spared, strict=True):
+            inputs, centred = units, units.dot(layer.weight.T)
+            mean = ones.dot(centred) / size
             centred -= mean
             squares = np.einsum("ij,ij->j", centred, centred)
-            layer.norm_mean[:] += _NORM_MOMENTUM * (mean + layer.bias - layer.norm_mean)
-            layer.norm_var[:] += _NORM_MOMENTUM * (squares / max(size - 1, 1) - layer.norm_var)
-            spread, boost = np.sqrt(squares / size + NORM_EPSILON), 1 / (1 - dropout)
-            units = centred * (boost * layer.norm_gamma / spread)
+            usual_mean, usual_var = layer.norm_mean, layer.norm_var
+            usual_mean += momentum * (mean + layer.bias - usual_mean)
+            usual_var += momentum * (squares / freedom - usual_var)
+            spread = np.sqrt(squares / size + epsilon)
+            gain = boost * layer.norm_gamma / spread
+            units = centred * gain
             units += boost * layer.norm_beta
-            gate = ((units > 0) & _survivors(units.shape, dropout, random)).astype(units.dtype)
+            gate = ((units > 0) & spared).astype(units.dtype)
             units *= gate
-            trace.append((inputs, centred, spread, boost, gate))
-        logits = units @ network.output_weight + network.output_bias
+            trace.append((inputs, centred, spread, boost, gain[:, np.newaxis], gate))
+        logits = units.dot(network.output_weight) + network.output_bias
 
-        weights = np.where(labels == 1, self.pos_weight, 1.0) / size
-        loss = weights @ np.logaddexp(0, np.where(labels == 1, -logits, logits))
-        error = (weights * ((1 + np.tanh(logits / 2)) / 2 - labels)).astype(units.dtype)
+        loss = batch.weights.dot(np.logaddexp(0, batch.signs * logits))
+        error = (batch.weights * ((1 + np.tanh(logits / 2)) / 2 - batch.labels)).astype(units.dtype)
 
-        slopes.output_weight[:] = error @ units
-        slopes.output_bias[...] = error.sum()
-        error = np.outer(error, network.output_weight)
+        slopes.output_weight[:] = error.dot(units)
+        slopes.output_bias[...] = np.add.reduce(error)
+        error = error[:, np.newaxis] * network.output_weight
         for layer, slope in zip(reversed(network.hidden_layers), reversed(slopes.hidden_layers)):
-            inputs, centred, spread, boost, gate = trace.pop()
+            inputs, centred, spread, boost, gain, gate = trace.pop()
             error *= gate
-            shift, stretch = ones @ error, np.einsum("ij,ij->j", error, centred) / spread
-            slope.norm_beta[:], slope.norm_gamma[:] = boost * shift, boost * stretch
+            shift, stretch = ones.dot(error), np.einsum("ij,ij->j", error, centred) / spread
+            np.multiply(boost, shift, out=slope.norm_beta)
+            np.multiply(boost, stretch, out=slope.norm_gamma)
             centred *= stretch / (spread * size)
             error -= centred
             error -= shift / size
-            gain = (boost * layer.norm_gamma / spread)[:, np.newaxis]
-            slope.weight[:] = gain * (error.T @ inputs)
-            error = error @ (gain * layer.weight)
-        slopes.region_embedding[:] = 0
-        np.add.at(slopes.region_embedding, regions, error[:, batch.shape[1] - 2 :])
+            np.multiply(gain, error.T.dot(inputs), out=slope.weight)
+            # Of the first layer's inputs, only the region vector is learned.
+            error = error.dot(gain * (layer.weight if trace else layer.weight[:, features:]))
+        slopes.region_embedding.fill(0)
+        places = self._embedding_places.take(batch.regions, axis=0)
+        error = error[:, error.shape[1] - vectors.shape[1] :]
+        np.add.at(slopes.region_embedding.ravel(), places.ravel(), error.ravel())
         return float(loss)
 
+    @cached_property
+    def _embedding_places(self) -> np.ndarray:
+        """Where the entries of each region's vector lie when all vectors are put in a row."""
+        embedding = self.shape.region_embedding
+        return np.arange(embedding.size).reshape(embedding.shape)
+
     def _decay(self) -> np.ndarray:
         """The weight decay of each entry; running statistics are not learned and have none."""
         decay = np.full_like(self.state[0], self.weight_decay)
@@ -135,10 +215,3 @@ class Replica:
         scale = np.sqrt(second / (1 - _SECOND_DECAY**step)) + _ADAM_EPSILON
         weights -= self.learning_rate / (1 - _FIRST_DECAY**step) * first / scale
         state[:2] *= np.abs(state[:2]) > _NEGLIGIBLE
-
-
-def _survivors(shape: tuple[int, int], dropout: float, random: np.random.Generator) -> np.ndarray:
-    """Which units dropout spares. Each 64 random bits serve four units."""
-    count = shape[0] * shape[1]
-    draws = random.bit_generator.random_raw(count // 4 + 1).view(np.uint16)[:count]
-    return draws.reshape(shape) >= int(dropout * 2**16)
