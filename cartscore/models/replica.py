@@ -71,11 +71,12 @@ class Replica:
         random = np.random.default_rng([*self.seed, shard_no])
         state, steps, draws, loss = self.state.copy(), self.steps, 0, 0.0
         gradient = np.zeros_like(state[0])
-        network, slopes, decay = self.shape.over(state[0]), self.shape.over(gradient), self._decay()
+        network, slopes = self.shape.over(state[0]), self.shape.over(gradient)
+        optimiser = Adam(state, self._decay(), self.learning_rate, self.shards)
         for batch in self.batches(blocks, random):
             loss += self._loss_and_slopes(network, slopes, batch) * len(batch)
             steps, draws = steps + 1, draws + len(batch)
-            self._adam_step(state, gradient + decay * state[0], steps)
+            optimiser.step(gradient, steps)
         if draws:
             yield draws * np.concatenate([[1, loss / draws, steps], state.ravel()])
 
@@ -205,13 +206,43 @@ class Replica:
             layer.norm_mean[:] = layer.norm_var[:] = 0
         return decay
 
-    def _adam_step(self, state: np.ndarray, gradient: np.ndarray, step: float) -> None:
-        weights, first, second = state
-        first += (1 - _FIRST_DECAY) * (gradient - first)
+
+class Adam:
+    """Updates a `state`, rows of weights and of the two moments, in place and without copies."""
+
+    def __init__(
+        self, state: np.ndarray, decay: np.ndarray, learning_rate: float, shards: int
+    ) -> None:
+        self._decay, self._learning_rate, self._shards = decay, learning_rate, shards
+        self._signed, self._scratch = state[:2], np.empty_like(state[:2])
+        self._rows = (*state, *self._scratch)
+
+    def step(self, gradient: np.ndarray, step: float) -> None:
+        """Take the step of that number, from 1, against a gradient that has no decay in it yet."""
+        weights, first, second, slope, change = self._rows
+        np.multiply(self._decay, weights, out=slope)
+        slope += gradient
+        np.subtract(slope, first, out=change)
+        change *= 1 - _FIRST_DECAY
+        first += change
+
         # Adam shortens its steps by the gradient's noise. That of a whole batch is lower than a
         # shard sees, and without this allowance every further shard would slow the learning down.
-        squares = (gradient * gradient + (self.shards - 1) * first * first) / self.shards
-        second += (1 - _SECOND_DECAY) * (squares + _NEGLIGIBLE**2 - second)
-        scale = np.sqrt(second / (1 - _SECOND_DECAY**step)) + _ADAM_EPSILON
-        weights -= self.learning_rate / (1 - _FIRST_DECAY**step) * first / scale
-        state[:2] *= np.abs(state[:2]) > _NEGLIGIBLE
+        np.multiply(self._shards - 1, first, out=change)
+        change *= first
+        squares = np.multiply(slope, slope, out=slope)
+        squares += change
+        squares /= self._shards
+        squares += _NEGLIGIBLE**2
+        squares -= second
+        squares *= 1 - _SECOND_DECAY
+        second += squares
+
+        scale = np.divide(second, 1 - _SECOND_DECAY**step, out=squares)
+        np.sqrt(scale, out=scale)
+        scale += _ADAM_EPSILON
+        np.multiply(self._learning_rate / (1 - _FIRST_DECAY**step), first, out=change)
+        change /= scale
+        weights -= change
+
+        self._signed *= np.abs(self._signed, out=self._scratch) > _NEGLIGIBLE
