Summarise the lookup tables once in shared_profile_store_job

Symptom: shared_profile_store_job read and summarised geolocation, buyers, items, products, payments and reviews four times, although only the orders differ between its stages.
Evidence: The event log has the same summaries in the streams' lookups, both rebuilds and the merge, and the merge also scanned the known orders and reviews for a delivery without any review.
Fix: CurrentProfiles takes optional prepared lookups and joins them in rebuilds and merges, and a merge fetches only those known orders that have a late review.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2150 -> 1332 s, shuffle 5.08 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 9.11 -> 6.49 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 289 -> 134 MB; at 6 GB of input CPU 5022 -> 3121 s, shuffle 30.81 -> 23.82 GB, spill 0.00 -> 0.00 GB, read 51.15 -> 35.47 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 411 -> 403 MB; with hot keys, at 1 GB of input CPU 2035 -> 1333 s, shuffle 5.06 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 6.49 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 289 -> 134 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartscore.functions.times import time_literal
 from cartscore.operators import profiles
-from cartscore.operators.orders import join_delivery
+from cartscore.operators.orders import OrderLookups, join_delivery
 from cartscore.schemas import PERSON, PROFILE
 from cartscore.session import cached
 from cartscore.sources.profile_store import SavedProfiles, save_profiles
@@ -24,15 +24,23 @@ class CurrentProfiles:
     """A profile store that takes batches of orders, each whole or not at all, and only once.
 
     A store without totals, or with another cutoff, can't be continued and is refused.
+
+    Where only the orders differ between calls, the `lookups` of the other raw tables can be given.
+    Builds and merges then join these instead of summarising the same tables each time.
     """
 
     def __init__(
-        self, spark: SparkSession, store: str, cutoff: date = profiles.DEFAULT_CUTOFF
+        self,
+        spark: SparkSession,
+        store: str,
+        cutoff: date = profiles.DEFAULT_CUTOFF,
+        lookups: OrderLookups | None = None,
     ) -> None:
         totals = ", ".join(f"{name} {total.kind}" for name, total in profiles.TOTALS.items())
         schema = f"{PROFILE.toDDL()}, {totals}, was_stored boolean, version bigint"
         self._table = UpsertTable(spark, store, PERSON, schema, f"profiles_as_of_{cutoff}")
         self._cutoff = cutoff
+        self._lookups = lookups
 
     def is_new(self) -> bool:
         """Whether nothing has been stored yet."""
@@ -40,7 +48,7 @@ class CurrentProfiles:
 
     def build(self, raw: Mapping[str, DataFrame], backup: str | None = None) -> SavedProfiles:
         """Replace the whole store by the profiles of the raw tables, as `save_profiles` does."""
-        totals = profiles.person_totals(profiles.joined_orders(raw))
+        totals = profiles.person_totals(profiles.joined_orders(raw, self._lookups))
         rows = self._with_profile(totals.selectExpr("*", "false AS was_stored"), version=None)
         return save_profiles(rows, self._table.folder, backup, self._table.kind)
 
@@ -50,7 +58,8 @@ class CurrentProfiles:
         """Merge the `number`th delivery since the last build. `known` has the tables without it."""
         if number < 1:
             raise ValueError(f"Deliveries are numbered from 1, not {number}.")
-        self.add(join_delivery(known, orders, reviews), Batch("deliveries", number - 1))
+        changes = join_delivery(known, orders, reviews, self._lookups)
+        self.add(changes, Batch("deliveries", number - 1))
 
     def add(self, joined_orders: DataFrame, batch: Batch) -> None:
         """Add rows of `join_orders` to the totals, and rewrite only their people's profiles."""

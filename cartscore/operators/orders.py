@@ -168,24 +168,35 @@ def _join_all(
 
 
 def join_delivery(
-    known: Mapping[str, DataFrame], orders: DataFrame, reviews: DataFrame
+    known: Mapping[str, DataFrame],
+    orders: DataFrame,
+    reviews: DataFrame,
+    lookups: OrderLookups | None = None,
 ) -> DataFrame:
     """How new orders and reviews change the rows of `join_orders` over the `known` raw tables.
 
     A known order with a new review appears twice: as it was, with negative `copies` that take it
     back, and as it is now. The known tables are scanned, but only what is touched is shuffled.
+
+    If their `lookups` are given, they aren't summarised again. Those lack the new reviews, so a
+    new order is then revised just like a known one.
     """
-    touched = orders.select("order_id").union(reviews.select("order_id"))
-    by_order = ("shop_orders", "order_items", "order_payments", "order_reviews")
-    near = {table: skew.prefilter(known[table], touched, "order_id") for table in by_order}
-    buying = orders.unionByName(near["shop_orders"])
-    current = {
-        "shop_customers": skew.prefilter(known["shop_customers"], buying, "customer_id"),
-        "order_reviews": near["order_reviews"].unionByName(reviews),
-    }
-    buyers, *summaries = OrderLookups.from_raw({**known, **near, **current})
+    revisable = known["shop_orders"].unionByName(orders) if lookups else known["shop_orders"]
+    reviewed = skew.prefilter(revisable, reviews, "order_id")
+    earlier = skew.prefilter(known["order_reviews"], reviews, "order_id")
+    buying = orders.unionByName(reviewed)
+    if lookups:
+        buyers, *summaries = lookups.needed_by(buying)
+    else:
+        by_order = ("order_items", "order_payments", "order_reviews")
+        near = {table: skew.prefilter(known[table], orders, "order_id") for table in by_order}
+        current = {
+            "shop_customers": skew.prefilter(known["shop_customers"], buying, "customer_id"),
+            "order_reviews": near["order_reviews"].unionByName(reviews),
+        }
+        buyers, *summaries = OrderLookups.from_raw({**known, **near, **current})
     revised = (
-        _join_summaries(near["shop_orders"], revise_reviews(near["order_reviews"], reviews))
+        _join_summaries(reviewed, revise_reviews(earlier, reviews))
         .where("sign IS NOT NULL")
         .withColumn(skew.COPIES, F.expr(f"sign * {skew.COPIES}"))
     )

@@ -143,9 +143,12 @@ def with_profile(totals: DataFrame, cutoff: Column) -> DataFrame:
     return totals.select("*", *columns).fillna(0, list(MEASURES))
 
 
-def joined_orders(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """All orders of the raw tables, joined to everything that a profile needs."""
-    return join_orders(raw["shop_orders"], *OrderLookups.from_raw(raw))
+def joined_orders(raw: Mapping[str, DataFrame], lookups: OrderLookups | None = None) -> DataFrame:
+    """All orders of the raw tables, joined to everything that a profile needs.
+
+    If the `lookups` of these tables are given, they aren't summarised again.
+    """
+    return join_orders(raw["shop_orders"], *(lookups or OrderLookups.from_raw(raw)))
 
 
 def build_profiles(

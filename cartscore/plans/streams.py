@@ -53,7 +53,7 @@ def shared_profile_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw, store = read_tables(spark, data_dir, PROFILE_SOURCES), scratch_folder(spark, "profiles")
     lookups = orders.prepare_lookups(spark, data_dir, scratch_folder(spark, "lookups"))
-    current, ends = CurrentProfiles(spark, store), SNAPSHOT_CUTOFFS[:-1]
+    current, ends = CurrentProfiles(spark, store, lookups=lookups), SNAPSHOT_CUTOFFS[:-1]
     placed = parse_time(F.col("order_purchase_timestamp"))
     delivery_no = len(ends) - sum(flag(placed < time_literal(end)) for end in ends)
 

@@ -2,18 +2,21 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartscore.jobs import ingest
 from cartscore.jobs.deliveries import CurrentProfiles, merge_delivery
+from cartscore.operators.orders import join_delivery
 from cartscore.plans.inputs import stored_profiles
 from cartscore.plans.profiles import CUSTOMER_PROFILES_SQL
+from cartscore.plans.streams import STORE_STAGES_SQL, shared_profile_store_job
 from cartscore.schemas import PERSON, PROFILE, RAW_TABLES
 from cartscore.session import configured
 from cartscore.sources.profile_store import read_profiles, save_profiles
-from cartscore.sources.tables import read_table
+from cartscore.sources.tables import PROFILE_SOURCES, read_table, read_tables
 from cartscore.sources.upsert_table import Batch, UpsertTable
 from cartscore.streaming.commands import run_profiles
 from cartscore.streaming.orders import OrderLookups, prepare_lookups
@@ -96,3 +99,30 @@ def test_lookups_follow_changed_tables(spark, tmp_path: Path):
         buyers = [{"customer_id": person, PERSON: person} for person in people]
         data_dir = write_data_dir(tmp_path / "tables", shop_customers=buyers)
         assert prepare_lookups(spark, data_dir, f"{tmp_path}/lookups").buyers.count() == len(people)
+
+
+def test_all_writers_of_a_store_share_one_set_of_lookups(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(OrderLookups, "from_raw", summarise := Mock(wraps=OrderLookups.from_raw))
+    assert_matches_sql(shared_profile_store_job(spark, odd_dir), STORE_STAGES_SQL, odd_dir)
+    assert summarise.call_count == 1
+
+
+@pytest.mark.parametrize("prepared", [False, True])
+def test_late_reviews_reach_known_and_new_orders(spark, odd_dir, tmp_path, prepared):
+    tables, halved = odd_tables(), ("shop_orders", "order_reviews")
+    known_dir = write_data_dir(tmp_path / "known", **tables | {t: tables[t][::2] for t in halved})
+    known = read_tables(spark, known_dir, PROFILE_SOURCES)
+    lookups = prepare_lookups(spark, known_dir, f"{tmp_path}/lookups") if prepared else None
+    current = CurrentProfiles(spark, store := f"{tmp_path}/store", lookups=lookups)
+    assert_matches_sql(current.build(known).profiles, CUSTOMER_PROFILES_SQL, known_dir)
+    current.merge(known, *(frame(spark, t, tables[t][1::2]) for t in halved), number=1)
+    assert_matches_sql(read_profiles(spark, store), CUSTOMER_PROFILES_SQL, odd_dir)
+
+
+def test_a_delivery_without_reviews_needs_only_the_lookups(spark, odd_dir, tmp_path):
+    known = read_tables(spark, odd_dir, PROFILE_SOURCES)
+    lookups = prepare_lookups(spark, odd_dir, str(tmp_path))
+    orders = frame(spark, "shop_orders", [{"order_id": "o1", "customer_id": "c1"}])
+    changes = join_delivery(known, orders, known["order_reviews"].limit(0), lookups)
+    assert changes.count() == 1
+    assert not [file for file in changes.inputFiles() if odd_dir in file]
