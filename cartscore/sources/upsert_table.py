Read a store's parts in one scan in shared_profile_store_job

Symptom: Each batch of shared_profile_store_job took two more stages than the one before to fetch the stored totals of its people.
Evidence: UpsertTable scanned every part on its own and the key bitmap was rebuilt and broadcast for each, so the upsert grew from 4 stages with one part to 16 with seven.
Fix: The parts are read in one scan with one filter, and a row's version comes from the name of its folder.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2150 -> 1332 s, shuffle 5.08 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 9.11 -> 6.49 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 289 -> 134 MB; at 6 GB of input CPU 5022 -> 3121 s, shuffle 30.81 -> 23.82 GB, spill 0.00 -> 0.00 GB, read 51.15 -> 35.47 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 411 -> 403 MB; with hot keys, at 1 GB of input CPU 2035 -> 1333 s, shuffle 5.06 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 6.49 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 289 -> 134 MB.

@@ -8,7 +8,6 @@ may take turns, but must not overlap.
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,7 +109,9 @@ class UpsertTable:
 
     def near(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given keys and of few others; no other rows are shuffled."""
-        return self._newest([*map(key_filter(keys, self.key), self._read(self._live_parts()))])
+        parts = self._live_parts()
+        rows = key_filter(keys, self.key)(self._read(parts))
+        return self._newest(rows) if len(parts) > 1 else rows
 
     def superseded(self) -> list[str]:
         """The markers and folders that are no longer read, for a retention job to expire."""
@@ -145,24 +146,25 @@ class UpsertTable:
                 live.append(part)
         return live
 
-    def _read(self, parts: list[_Part]) -> list[DataFrame]:
-        reader = self.spark.read.schema(self.schema)
-        frames = [reader.parquet(f"{self.folder}/{part}") for part in parts]
-        return frames or [small_frame(self.spark, [], self.schema)]
+    def _read(self, parts: list[_Part]) -> DataFrame:
+        """All rows of some parts in one scan, so that a filter on them is built only once."""
+        if not parts:
+            return small_frame(self.spark, [], self.schema)
+        folders = (f"{self.folder}/{part}" for part in parts)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _merged(self, parts: list[_Part]) -> DataFrame:
         """The oldest part, usually the bulk, is only filtered, not regrouped."""
-        oldest, *newer = self._read(parts)
-        if not newer:
+        oldest = self._read(parts[:1])
+        if len(parts) < 2:
             return oldest
-        changed = reduce(DataFrame.union, newer).select(self.key)
-        untouched = oldest.join(changed, self.key, "anti")
+        newer = self._read(parts[1:])
+        untouched = oldest.join(newer.select(self.key), self.key, "anti")
         return untouched.unionByName(self._newest(newer)).selectExpr(*oldest.columns)
 
-    def _newest(self, frames: list[DataFrame]) -> DataFrame:
-        if len(frames) == 1:
-            return frames[0]
-        numbered = (rows.selectExpr("*", f"{n} AS _part") for n, rows in enumerate(frames))
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's last row. The name of a row's folder starts with its part's first version."""
+        version = "bigint(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1))"
         age = f"row_number() OVER (PARTITION BY {self.key} ORDER BY _part DESC) AS _age"
-        stacked = reduce(DataFrame.union, numbered).selectExpr("*", age)
+        stacked = rows.selectExpr("*", f"{version} AS _part").selectExpr("*", age)
         return stacked.where("_age = 1").drop("_age", "_part")

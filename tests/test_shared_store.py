@@ -126,3 +126,21 @@ def test_a_delivery_without_reviews_needs_only_the_lookups(spark, odd_dir, tmp_p
     changes = join_delivery(known, orders, known["order_reviews"].limit(0), lookups)
     assert changes.count() == 1
     assert not [file for file in changes.inputFiles() if odd_dir in file]
+
+
+def file_scans(rows) -> int:
+    return rows._jdf.queryExecution().sparkPlan().toString().count("FileScan")
+
+
+def test_more_parts_take_no_more_scans(spark, tmp_path):
+    folder = tmp_path / "day=7" / "3-4 my store"
+    table = UpsertTable(spark, str(folder), "id", "id bigint, version int")
+    assert table.near(spark.range(3)).isEmpty()
+    for version in range(12):
+        ids = spark.range(version, 0 if version == 5 else 20, numPartitions=1)
+        table.upsert(ids.selectExpr("id", f"nullif({version}, 3) AS version"), Batch("a", version))
+    expected = {key: min(key, 11) for key in range(20)} | {3: None, 5: 4}
+    few, many = (table.near(spark.range(count)) for count in (20, 2000))
+    for rows, scans in [(few, 1), (many, 1), (table.read(), 3)]:
+        assert file_scans(rows) == scans
+        assert sorted(rows.collect()) == list(expected.items())
