@@ -1,8 +1,9 @@
 """Summaries per order, and the wide table that joins them to orders, people and places."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
-from typing import NamedTuple, Self
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -119,13 +120,15 @@ def locate_buyers(customers: DataFrame, points: DataFrame, place: Sequence[str])
     return located.selectExpr("customer_id", PERSON, *places.columns)
 
 
-class OrderLookups(NamedTuple):
-    """What orders are joined to: one row per `customer_id`, then three with one per `order_id`."""
+@dataclass(frozen=True)
+class OrderLookups:
+    """What orders are joined to: one row per `customer_id`, then tables with one per `order_id`."""
 
     buyers: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
+    summaries: Sequence[DataFrame]
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        return iter([self.buyers, *self.summaries])
 
     @classmethod
     def from_raw(cls, raw: Mapping[str, DataFrame], place: Sequence[str] = ("region",)) -> Self:
@@ -134,18 +137,26 @@ class OrderLookups(NamedTuple):
         items = partial(
             summarise_items, raw["order_items"], raw["products"], raw["category_translation"]
         )
-        return cls(
-            *in_parallel(raw["order_items"].sparkSession, [buyers, items]),
-            summarise_payments(raw["order_payments"]),
-            summarise_reviews(raw["order_reviews"]),
-        )
+        located, bought = in_parallel(raw["order_items"].sparkSession, [buyers, items])
+        paid = summarise_payments(raw["order_payments"])
+        return cls(located, [bought, paid, summarise_reviews(raw["order_reviews"])])
+
+    def in_key_order(self) -> Self:
+        """The lookups sorted by key, with all summaries of an order side by side in one row.
+
+        The shuffle that sorts the summaries also brings them together, so they need no join.
+        """
+        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), self.summaries)
+        values = (F.max(name).alias(name) for name in stacked.columns[1:])
+        summary = stacked.repartitionByRange("order_id").groupBy("order_id").agg(*values)
+        buyers = self.buyers.orderBy("customer_id")
+        return type(self)(buyers, [summary.sortWithinPartitions("order_id")])
 
     def needed_by(self, orders: DataFrame) -> Self:
         """Little but the rows that some orders refer to, so that a small batch shuffles little."""
-        buyers, *summaries = self
         filters = (partial(skew.key_filter, orders, key) for key in ("customer_id", "order_id"))
         by_buyer, by_order = in_parallel(orders.sparkSession, filters)
-        return type(self)(by_buyer(buyers), *map(by_order, summaries))
+        return type(self)(by_buyer(self.buyers), [*map(by_order, self.summaries)])
 
 
 def join_orders(orders: DataFrame, buyers: DataFrame, *summaries: DataFrame) -> DataFrame:
@@ -220,7 +231,7 @@ def enrich_orders(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The wide order table: one row for each raw order row, repeats included."""
     place = ("lat_promedio", "lng_promedio", "region")
     lookups = OrderLookups.from_raw(raw, place)
-    summarised = [name for summary in lookups[1:] for name in summary.columns[1:]]
+    summarised = [name for summary in lookups.summaries for name in summary.columns[1:]]
     joined, folded = _join_all(raw["shop_orders"], *lookups)
     rows = skew.repeat_copies(joined, "order_id") if folded else joined
     return rows.selectExpr(*_ORDER_FACTS, PERSON, _PREFIX, *summarised, *place)

@@ -50,15 +50,17 @@ def prepare_lookups(spark: SparkSession, data_dir: str, folder: str) -> OrderLoo
         (sorted(rows.inputFiles()), size_in_bytes(spark, table_path(data_dir, table)))
         for table, rows in raw.items()
     ]
-    edition = f"{folder}/{hashlib.sha256(repr(files).encode()).hexdigest()[:32]}"
-    paths = [f"{edition}/{name}" for name in OrderLookups._fields]
+    names = ("buyers", "summaries")
+    edition = f"{folder}/{hashlib.sha256(repr((names, files)).encode()).hexdigest()[:32]}"
+    paths = [f"{edition}/{name}" for name in names]
     if exists(spark, f"{edition}/finished"):
-        return OrderLookups(*map(spark.read.parquet, paths))
-    in_key_order = (rows.orderBy(rows.columns[0]) for rows in OrderLookups.from_raw(raw))
-    writes = [partial(replace_table, rows, path) for rows, path in zip(in_key_order, paths)]
-    lookups = OrderLookups(*in_parallel(spark, writes))
-    create_marker(spark, f"{edition}/finished")
-    return lookups
+        buyers, *summaries = map(spark.read.parquet, paths)
+    else:
+        in_key_order = OrderLookups.from_raw(raw).in_key_order()
+        writes = [partial(replace_table, rows, path) for rows, path in zip(in_key_order, paths)]
+        buyers, *summaries = in_parallel(spark, writes)
+        create_marker(spark, f"{edition}/finished")
+    return OrderLookups(buyers, summaries)
 
 
 def update_profiles(

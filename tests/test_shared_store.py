@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from cartscore.jobs import ingest
 from cartscore.jobs.deliveries import CurrentProfiles, merge_delivery
-from cartscore.operators.orders import join_delivery
+from cartscore.operators.orders import join_delivery, join_orders
 from cartscore.plans.inputs import stored_profiles
 from cartscore.plans.profiles import CUSTOMER_PROFILES_SQL
 from cartscore.plans.streams import STORE_STAGES_SQL, shared_profile_store_job
@@ -20,7 +20,7 @@ from cartscore.sources.tables import PROFILE_SOURCES, read_table, read_tables
 from cartscore.sources.upsert_table import Batch, UpsertTable
 from cartscore.streaming.commands import run_profiles
 from cartscore.streaming.orders import OrderLookups, prepare_lookups
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.rows import frame, odd_tables, profile, write_data_dir, write_rows
 
 MANY_FILES = {
@@ -144,3 +144,17 @@ def test_more_parts_take_no_more_scans(spark, tmp_path):
     for rows, scans in [(few, 1), (many, 1), (table.read(), 3)]:
         assert file_scans(rows) == scans
         assert sorted(rows.collect()) == list(expected.items())
+
+
+def test_a_batch_finds_all_summaries_of_its_orders_in_one_scan(spark, tmp_path):
+    tables = odd_tables()
+    for name in ("shop_orders", "order_items", "order_payments", "order_reviews"):
+        tables[name] += [{"order_id": None, "price": 1.0, "payment_value": 1.0}] * 2
+    data_dir = write_data_dir(tmp_path / "tables", **tables)
+    orders = frame(spark, "shop_orders", tables["shop_orders"])
+    apart = OrderLookups.from_raw(read_tables(spark, data_dir, PROFILE_SOURCES))
+    with configured(spark, MANY_FILES):
+        lookups = prepare_lookups(spark, data_dir, f"{tmp_path}/lookups")
+    joined = join_orders(orders, *lookups.needed_by(orders))
+    assert file_scans(joined) == 2, "one of buyers and one of summaries"
+    assert_same_rows(joined, join_orders(orders, *apart))
