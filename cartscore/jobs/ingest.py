@@ -14,6 +14,7 @@ from cartscore.jobs.deliveries import CurrentProfiles
 from cartscore.operators.profiles import DEFAULT_CUTOFF, build_snapshots
 from cartscore.operators.quality import order_faults, payment_faults
 from cartscore.operators.sampling import LabelCounts, count_labels
+from cartscore.operators.skew import COPIES, count_copies
 from cartscore.schemas import PERSON
 from cartscore.session import in_parallel, small_frame
 from cartscore.sources.csv_exports import export_path, read_export, read_exports, write_csv
@@ -46,7 +47,16 @@ _REPORTED_FAULTS = {
 }
 
 # The bulky columns that no profile needs.
-_UNUSED_COLUMNS = ("review_comment_title", "review_comment_message", "geolocation_city")
+_UNUSED_COLUMNS = (
+    "review_id",
+    "review_comment_title",
+    "review_comment_message",
+    "review_creation_date",
+    "review_answer_timestamp",
+    "geolocation_lat",
+    "geolocation_lng",
+    "geolocation_city",
+)
 
 _PREVIEWED_PROFILES = 3
 
@@ -111,10 +121,15 @@ def _staged(table: str, records: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Parse an export once, into Parquet, and count its rows and faults on the way."""
     faults = {"shop_orders": order_faults, "order_payments": payment_faults}.get(table, dict)()
     reported = {name: F.count_if(test) for name, test in faults.items() if name in _REPORTED_FAULTS}
+    needed, rows = records.drop(*_UNUSED_COLUMNS), "count(*)"
+    if table == "geolocation":
+        # Repeats of a prefix and state change no region. They are counted after the shuffle,
+        # because a task that runs again before it would be observed twice.
+        needed, rows = count_copies(needed), f"coalesce(sum({COPIES}), 0)"
     counts = Observation()
-    observed = records.observe(counts, *named(rows="count(*)", **reported))
+    observed = needed.observe(counts, *named(rows=rows, **reported))
     folder = scratch_folder(records.sparkSession, table)
-    return replace_table(observed.drop(*_UNUSED_COLUMNS), folder), counts.get
+    return replace_table(observed, folder), counts.get
 
 
 def convert_exports(

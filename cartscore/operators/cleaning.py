@@ -1,5 +1,7 @@
 """Repairs of the raw exports. All but `locate_zip_prefixes` also work on streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,20 +75,21 @@ def categorise_products(products: DataFrame, translations: DataFrame) -> DataFra
     )
 
 
-def locate_zip_prefixes(points: DataFrame) -> DataFrame:
-    """One mean position and one region per postal prefix.
+def locate_zip_prefixes(
+    points: DataFrame, place: Sequence[str] = ("lat_promedio", "lng_promedio", "region")
+) -> DataFrame:
+    """One mean position and one region per postal prefix, or those that `place` names.
 
     Where a prefix's points disagree, the alphabetically first region wins. Regions are compared
     by number, because a text aggregate would make Spark sort this largest table.
     """
+    folds = {
+        "lat_promedio": "avg(geolocation_lat)",
+        "lng_promedio": "avg(geolocation_lng)",
+        "region": region_name(F.min(region_number(F.col("geolocation_state")))),
+    }
     return (
         points.where("geolocation_zip_code_prefix IS NOT NULL")
         .groupBy("geolocation_zip_code_prefix")
-        .agg(
-            *named(
-                lat_promedio="avg(geolocation_lat)",
-                lng_promedio="avg(geolocation_lng)",
-                region=region_name(F.min(region_number(F.col("geolocation_state")))),
-            )
-        )
+        .agg(*named(**{name: folds[name] for name in place}))
     )

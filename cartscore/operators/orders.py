@@ -113,7 +113,7 @@ def revise_reviews(earlier: DataFrame, late: DataFrame) -> DataFrame:
 
 def locate_buyers(customers: DataFrame, points: DataFrame, place: Sequence[str]) -> DataFrame:
     """Each buyer record's person and postal prefix, with the `place` columns of that prefix."""
-    places = cleaning.locate_zip_prefixes(points).selectExpr(
+    places = cleaning.locate_zip_prefixes(points, place).selectExpr(
         f"geolocation_zip_code_prefix AS {_PREFIX}", *place
     )
     located = skew.lookup_join(customers, places, _PREFIX, FEW_PREFIXES, spread_by="customer_id")

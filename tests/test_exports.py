@@ -8,14 +8,14 @@ from pathlib import Path
 import pytest
 
 from cartscore.jobs import ingest
-from cartscore.plans.exports import profile_documents_export
+from cartscore.plans.exports import INGESTED_PROFILES_SQL, profile_documents_export
 from cartscore.plans.inputs import store_path, stored_profiles
 from cartscore.schemas import PERSON, RAW_TABLES
 from cartscore.session import configured
 from cartscore.sources.csv_exports import MISSING_MARKERS, ExportError, read_export, write_csv
 from cartscore.sources.profile_store import read_profiles, save_profiles
-from tests.comparing import assert_same_rows, by_key, records
-from tests.rows import AWKWARD_TEXTS, frame, profile, write_data_dir
+from tests.comparing import assert_matches_sql, assert_same_rows, by_key, records
+from tests.rows import AWKWARD_TEXTS, frame, odd_tables, profile, write_data_dir
 
 REVIEW_COLUMNS = RAW_TABLES["order_reviews"].names
 
@@ -121,6 +121,25 @@ def test_an_ingest_counts_faults_and_falls_back_by_default(spark, tmp_path):
         ingest.ingest_profiles(spark, paths, str(store))
 
 
+@pytest.mark.parametrize("repeats", [0, 40])
+def test_an_ingest_counts_all_points_but_keeps_one_per_prefix_and_state(
+    spark, tmp_path, monkeypatch, repeats
+):
+    places = [(1, "SP"), (2, "RS"), (2, "BA"), (3, None), (4, "sp"), (None, "SP"), (None, None)]
+    points = [
+        dict(zip(RAW_TABLES["geolocation"].names, (prefix, n / 7, -n / 3, f"town {n}", state)))
+        for n in range(repeats)
+        for prefix, state in places
+    ]
+    data_dir = write_data_dir(tmp_path / "tables", **odd_tables() | {"geolocation": points})
+    ingest.export_tables(spark, data_dir, exports := f"{tmp_path}/exports", RAW_TABLES)
+    monkeypatch.setattr(ingest, "scratch_folder", lambda _, table: f"{tmp_path}/staged/{table}")
+    run = ingest.ingest_profiles(spark, exports, f"{tmp_path}/store")
+    assert run.rows["geolocation"] == len(points)
+    assert spark.read.parquet(f"{tmp_path}/staged/geolocation").count() <= len(places)
+    assert_matches_sql(run.saved.profiles, INGESTED_PROFILES_SQL, data_dir)
+
+
 def test_the_backup_takes_over_and_can_be_restored(spark, tmp_path, caplog):
     (tmp_path / "file").touch()
     store, backup = str(tmp_path / "file" / "store"), str(tmp_path / "backup")
