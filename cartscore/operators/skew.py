@@ -145,13 +145,22 @@ def key_filter(
     Up to `most_pushed` keys are pushed into the scan, which then skips the files and pages of a
     sorted table that can't hold them. More keys go to `prefilter`.
     """
-    keys = wanted.select(key).dropna().distinct().take(most_pushed + 1)
+    keys = _take_distinct(wanted.select(key).dropna(), most_pushed + 1)
     if len(keys) > most_pushed:
         return lambda rows: prefilter(rows, wanted, key)
     is_wanted = _is_any(F.col(key), [value for (value,) in keys])
     return lambda rows: rows.where(is_wanted)
 
 
+def _take_distinct(rows: DataFrame, count: int) -> list[Row]:
+    """`count` distinct rows, or all there are. Only a start full of repeats costs a shuffle."""
+    first = rows.take(2 * count)
+    distinct = list(dict.fromkeys(first))
+    if len(distinct) >= count or len(first) < 2 * count:
+        return distinct[:count]
+    return rows.distinct().take(count)
+
+
 def _is_any(column: Column, values: Sequence) -> Column:
     """Equalities one by one, since Parquet prunes by only the two ends of an IN list."""
     if len(values) < 2:

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from cartscore.jobs import ingest
 from cartscore.jobs.deliveries import CurrentProfiles, merge_delivery
 from cartscore.operators.orders import join_delivery, join_orders
+from cartscore.operators.skew import key_filter
 from cartscore.plans.inputs import stored_profiles
 from cartscore.plans.profiles import CUSTOMER_PROFILES_SQL
 from cartscore.plans.streams import STORE_STAGES_SQL, shared_profile_store_job
@@ -158,3 +159,21 @@ def test_a_batch_finds_all_summaries_of_its_orders_in_one_scan(spark, tmp_path):
     joined = join_orders(orders, *lookups.needed_by(orders))
     assert file_scans(joined) == 2, "one of buyers and one of summaries"
     assert_same_rows(joined, join_orders(orders, *apart))
+
+
+@pytest.mark.parametrize(
+    ("key", "expected", "shuffles"),
+    [
+        ("id", range(2000), False),
+        ("if(id < 1990, NULL, id % 5)", range(5), False),
+        ("bigint(NULL)", [], False),
+        ("greatest(id, 1997)", range(1997, 2000), True),
+        ("greatest(id, 1000)", range(1000, 2000), True),
+    ],
+)
+def test_only_repeats_cost_a_key_filter_a_shuffle(spark, monkeypatch, key, expected, shuffles):
+    wanted = spark.range(0, 2000, numPartitions=4).selectExpr(f"{key} AS id")
+    if not shuffles:
+        monkeypatch.setattr(type(wanted), "distinct", None)
+    kept = key_filter(wanted, "id")(spark.range(2000))
+    assert sorted(row.id for row in kept.collect()) == list(expected)
